@@ -1,0 +1,53 @@
+"""Safe spelling of names and constants inside Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots, spaces, brackets or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def all_quoted(names: Iterable[str]) -> list[str]:
+    return [quoted(name) for name in names]
+
+
+def named(expressions: Mapping[str, object]) -> list[str]:
+    """`expression AS name` for each entry of a mapping from names to expressions."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
+def columns(**expressions: object) -> list[Column]:
+    """Like `named`, for the methods that take no SQL text, such as `groupBy` and `agg`."""
+    return [F.expr(expression) for expression in named(expressions)]
+
+
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def date_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
+def double_literal(number: float) -> str:
+    return f"{float(number)!r}D"
+
+
+def array_of(items: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, items))})"
+
+
+def struct_of(fields: Mapping[str, object]) -> str:
+    return f"struct({', '.join(named(fields))})"
+
+
+def rows_of(rows: Iterable[Mapping[str, object]]) -> str:
+    """A generator that turns each input row into the given rows."""
+    return f"inline({array_of(map(struct_of, rows))})"

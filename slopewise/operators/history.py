@@ -1,0 +1,198 @@
+"""Line records up by age: the step that turns a table of any size into one row per entity.
+
+A *history* has one array per measure, indexed by age (0 is the newest period), and the array
+`OBSERVED`, which tells the periods that had a record.
+
+Each age is one slot of an aggregation buffer. Tasks fill their own buffers before the shuffle,
+so a buffer's size depends on the range and never on how many records an entity has. Short
+histories take one shuffle. Long ones are filled in blocks of ages that a second shuffle strings
+together, which keeps both the work per record and the shuffled rows small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from enum import Enum, auto
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.functions.numbers import usable, zero
+from slopewise.functions.sql import all_quoted, array_of, named, quoted, struct_of
+from slopewise.operators.snapshot import PICK_FUNCTIONS, ranked
+from slopewise.plans.spec import PICKS, PanelSpec
+
+AGE = "_age"
+OBSERVED = "_observed"
+CELLS = "_cells"
+TILE = "_tile"
+
+MAX_BLOCK_SIZE = 20
+TILE_BLOCK_SIZE = 14
+
+
+class Values(Enum):
+    """What the arrays of a history hold."""
+
+    RAW = auto()
+    """The records' own values and types; an absent period is null."""
+    EXACT = auto()
+    """Absent, null, NaN and infinite values are 0. Decimals stay decimals, integers are long."""
+    DOUBLE = auto()
+    """Zero-filled like `EXACT`, but all doubles."""
+
+
+def line_up(
+    aged: DataFrame,
+    spec: PanelSpec,
+    span: int,
+    values: Values = Values.DOUBLE,
+    *,
+    per: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The history over `span` ages of each entity, from records with `AGE` from 0 to `span - 1`.
+
+    Args:
+        per: Further columns to group by, next to the spec's keys.
+        carry: Further columns of the picked records to keep. If given, the output has the column
+            `CELLS`, with one struct of these and the measures for each observed period.
+    """
+    keys = all_quoted([*spec.keys, *per])
+    block_count = ceil(span / MAX_BLOCK_SIZE)
+    size = ceil(span / block_count)
+    if block_count == 1:
+        cells = _fill_slots(aged, keys, spec, size, values, carry)
+    else:
+        blocks = _fill_slots(_in_blocks(aged, size), [*keys, "_block"], spec, size, values, carry)
+        cells = _string_together(blocks, keys, size, span)
+    return _unpack(cells, keys, spec, values, keep_cells=bool(carry))
+
+
+def tile_length(spec: PanelSpec) -> int:
+    """The number of consecutive scoring periods that one tile serves."""
+    return 2 * _lookback_blocks(spec) * TILE_BLOCK_SIZE
+
+
+def line_up_tiles(aged: DataFrame, spec: PanelSpec, values: Values = Values.DOUBLE) -> DataFrame:
+    """Histories of unlimited length, as overlapping tiles of a fixed size.
+
+    Tile `t` starts at age `t * tile_length(spec)` and reaches far enough back to hold the whole
+    range of every scoring period that it serves. Stretches without records have no tile, so a
+    stray date centuries away costs one more row and not a longer array.
+    """
+    keys = all_quoted(spec.keys)
+    size, lookback = TILE_BLOCK_SIZE, _lookback_blocks(spec)
+    own = tile_length(spec) // size
+    blocks = _fill_slots(_in_blocks(aged, size), [*keys, "_block"], spec, size, values, ())
+    tiles = f"sequence(int(greatest(_block - {lookback}, 0) div {own}), int(_block div {own}))"
+    placed = blocks.selectExpr("*", f"explode({tiles}) AS {TILE}").selectExpr(
+        *keys, TILE, f"_block - {TILE} * {own} AS _block", CELLS
+    )
+    cells = _string_together(placed, [*keys, TILE], size, (own + lookback) * size)
+    return _unpack(cells, [*keys, TILE], spec, values, keep_cells=False)
+
+
+def cut_range(history: DataFrame, spec: PanelSpec, offset_column: str) -> DataFrame:
+    """Narrow each history to the range that starts at its offset; drop ranges without a record."""
+    arrays = {OBSERVED, *spec.measures}
+    columns = {
+        name: f"slice({quoted(name)}, {offset_column} + 1, {spec.feature_range})"
+        if name in arrays
+        else quoted(name)
+        for name in history.columns
+        if name != offset_column
+    }
+    return history.selectExpr(*named(columns)).where(f"array_contains({OBSERVED}, true)")
+
+
+def observed_count(start: int, count: int) -> str:
+    """How many of `count` periods from age `start` on had a record."""
+    return f"size(array_remove(slice({OBSERVED}, {start + 1}, {count}), false))"
+
+
+def any_observed(start: int, count: int) -> str:
+    """Whether any of `count` periods from age `start` on had a record."""
+    return f"array_contains(slice({OBSERVED}, {start + 1}, {count}), true)"
+
+
+def _lookback_blocks(spec: PanelSpec) -> int:
+    return ceil((spec.feature_range - 1) / TILE_BLOCK_SIZE)
+
+
+def _in_blocks(aged: DataFrame, size: int) -> DataFrame:
+    return aged.withColumns(
+        {"_block": F.expr(f"int({AGE} div {size})"), AGE: F.expr(f"{AGE} % {size}")}
+    )
+
+
+def _fill_slots(
+    aged: DataFrame,
+    keys: Sequence[str],
+    spec: PanelSpec,
+    size: int,
+    values: Values,
+    carry: Sequence[str],
+) -> DataFrame:
+    """One row per group with `CELLS`: for each of `size` ages, a struct of the measures."""
+    in_slot = [f"FILTER (WHERE {AGE} = {age})" for age in range(size)]
+    if spec.aggregate in PICKS:
+        measures = {
+            m: quoted(m) if values is Values.RAW else _filled(usable(aged, m), zero(aged, m), values)
+            for m in spec.measures
+        }
+        cell = struct_of({OBSERVED: "true", **measures, **{name: quoted(name) for name in carry}})
+        inputs = {"_ranked": ranked(aged, spec.order_by, cell)}
+        slots = [f"({PICK_FUNCTIONS[spec.aggregate]}(_ranked) {only}).payload" for only in in_slot]
+    else:
+        inputs = {m: usable(aged, m) for m in spec.measures}
+        slots = [_summary_cell(aged, spec, only, values) for only in in_slot]
+    return (
+        aged.selectExpr(*keys, AGE, *named(inputs))
+        .groupBy(*keys)
+        .agg(F.expr(f"{array_of(slots)} AS {CELLS}"))
+    )
+
+
+def _summary_cell(aged: DataFrame, spec: PanelSpec, only: str, values: Values) -> str:
+    measures = {
+        m: _filled(f"{spec.aggregate}({quoted(m)}) {only}", zero(aged, m), values)
+        for m in spec.measures
+    }
+    return struct_of({OBSERVED: f"count(1) {only} > 0", **measures})
+
+
+def _filled(value: str, exact_zero: str, values: Values) -> str:
+    if values is Values.DOUBLE:
+        return f"coalesce(double({value}), 0D)"
+    return f"coalesce({value}, {exact_zero})" if values is Values.EXACT else value
+
+
+def _string_together(blocks: DataFrame, keys: Sequence[str], size: int, span: int) -> DataFrame:
+    """Concatenate the blocks of each group, of which there are at most `ceil(span / size)`."""
+    block = f"coalesce(try_element_at(_blocks, number), array_repeat(NULL, {size}))"
+    in_order = f"transform(sequence(0, {ceil(span / size) - 1}), number -> {block})"
+    return (
+        blocks.groupBy(*keys)
+        .agg(F.expr(f"map_from_entries(collect_list(struct(_block, {CELLS}))) AS _blocks"))
+        .selectExpr(*keys, f"slice(flatten({in_order}), 1, {span}) AS {CELLS}")
+    )
+
+
+def _unpack(
+    cells: DataFrame, keys: Sequence[str], spec: PanelSpec, values: Values, keep_cells: bool
+) -> DataFrame:
+    """Fill the empty slots and split the array of structs into one array per measure."""
+    defaults = {OBSERVED: "false"}
+    if values is not Values.RAW:
+        defaults |= dict.fromkeys(spec.measures, "0")
+    absent = {
+        field.name: f"CAST({defaults.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+        for field in cells.schema[CELLS].dataType.elementType
+    }
+    columns = {name: f"_filled.{quoted(name)}" for name in [OBSERVED, *spec.measures]}
+    if keep_cells:
+        columns[CELLS] = f"array_compact({CELLS})"
+    filled = f"transform({CELLS}, cell -> coalesce(cell, {struct_of(absent)})) AS _filled"
+    return cells.selectExpr("*", filled).selectExpr(*keys, *named(columns))
