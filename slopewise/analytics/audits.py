@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
+from slopewise.functions.columns import add_up, indexes, stack_rows
 from slopewise.functions.numbers import usable
-from slopewise.functions.sql import all_quoted, array_of, columns, date_literal, rows_of
-from slopewise.operators.history import Values
 from slopewise.operators.resolve import resolve, with_measures
-from slopewise.operators.series import lag_series
+from slopewise.operators.series import AGE, OBSERVED, lag_series, with_gaps
 from slopewise.plans.spec import PanelSpec
 
 # 2^14 registers: a standard error of 0.8%.
@@ -29,36 +30,32 @@ def audit_grain(
     the next month. Undated rows are reported under a null month.
     """
     spec = with_measures(records, spec)
-    keys, day = all_quoted(spec.keys), dates.calendar_date(records, spec.date_column)
-    missing = " + ".join(f"int({usable(records, m)} IS NULL)" for m in spec.measures)
-    late = f"{dates.calendar_date(records, load_column)} > {dates.closing_date(day, closing_day)}"
-    null_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    return (
-        records.groupBy(*all_quoted(records.columns))
-        .agg(*columns(_copies="count(1)"))
-        .groupBy(*keys, *columns(_month=f"trunc({day}, 'MM')"))
-        .agg(
-            *columns(
-                _rows="sum(_copies)",
-                _distinct="count(1)",
-                _missing=f"sum({missing})",
-                _late=f"count_if({late})",
-            )
-        )
-        .groupBy(*columns(month_id="_month"))
+    day = dates.calendar_date(records, spec.date_column)
+    missing = add_up([usable(records, m).isNull().cast("int") for m in spec.measures])
+    is_late = dates.calendar_date(records, load_column) > dates.closing_date(day, closing_day)
+    has_null_key = reduce(or_, map(F.isnull, spec.keys))
+    distinct = F.col("_distinct")
+    per_entity = (
+        records.groupBy(records.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*spec.keys, F.trunc(day, "MM").alias("month_id"))
         .agg(
-            *columns(
-                row_count="sum(_rows)",
-                repeated_rows="sum(_rows - _distinct)",
-                entity_count="count(1)",
-                crowded_entities="count_if(_distinct > 1)",
-                max_entity_rows="max(_distinct)",
-                null_key_rows=f"sum(IF({null_key}, _distinct, 0))",
-                missing_values="sum(_missing)",
-                late_rows="sum(_late)",
-            )
+            F.sum("_copies").alias("_rows"),
+            F.count("*").alias("_distinct"),
+            F.sum(missing).alias("_missing"),
+            F.count_if(is_late).alias("_late"),
         )
     )
+    return per_entity.groupBy("month_id").agg(
+        F.sum("_rows").alias("row_count"),
+        F.sum(F.col("_rows") - distinct).alias("repeated_rows"),
+        F.count("*").alias("entity_count"),
+        F.count_if(distinct > 1).alias("crowded_entities"),
+        F.max(distinct).alias("max_entity_rows"),
+        F.sum(F.when(has_null_key, distinct).otherwise(0)).alias("null_key_rows"),
+        F.sum("_missing").alias("missing_values"),
+        F.sum("_late").alias("late_rows"),
+    )
 
 
 def audit_coverage(records: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -66,24 +63,21 @@ def audit_coverage(records: DataFrame, spec: PanelSpec) -> DataFrame:
 
     Periods that are missing for everyone have a row too. A range without any record has none.
     """
-    counted = records.selectExpr("*", "1 AS _records")
-    spec = resolve(counted, spec.but(measures=["_records"], aggregate="count", num_month=1))
-    newest = dates.period_start(date_literal(spec.scoring_day), spec.mode)
+    counted = records.withColumn("_one", F.lit(1))
+    spec = resolve(counted, spec.but(measures=["_one"], aggregate="count", num_month=1))
+    newest = dates.period_start(dates.literal(spec.scoring_day), spec.mode)
     return (
-        lag_series(counted, spec, Values.EXACT)
-        .selectExpr("posexplode(_records) AS (age, _records)")
-        .groupBy("age")
+        with_gaps(lag_series(counted, spec), spec)
+        .groupBy(F.col(AGE).alias("age"))
         .agg(
-            *columns(
-                record_count="sum(_records)",
-                entity_count="count_if(_records > 0)",
-                absent_entities="count_if(_records = 0)",
-            )
+            F.coalesce(F.sum("_one"), F.lit(0)).alias("record_count"),
+            F.count_if(OBSERVED).alias("entity_count"),
+            F.count_if(~F.col(OBSERVED)).alias("absent_entities"),
         )
-        .selectExpr(
-            f"{dates.step_back(newest, 'age', spec.mode)} AS period_start",
+        .select(
+            dates.step_back(newest, F.col("age"), spec.mode).alias("period_start"),
             "*",
-            "record_count = 0 AS period_missing",
+            (F.col("record_count") == 0).alias("period_missing"),
         )
     )
 
@@ -94,26 +88,26 @@ def estimate_entities(records: DataFrame, spec: PanelSpec, day_ranges: Sequence[
     Each task condenses its records into one HyperLogLog sketch per day, so no entity is ever
     shuffled. The ranges are then unions of daily sketches.
     """
-    day = dates.calendar_date(records, spec.date_column)
+    day, age = dates.calendar_date(records, spec.date_column), F.col(AGE)
     # The hash skips nulls; the flags keep (null, x) apart from (x, null).
-    entity = ", ".join(f"{key}, {key} IS NULL" for key in all_quoted(spec.keys))
+    entity = F.xxhash64(*spec.keys, *map(F.isnull, spec.keys))
     daily = (
-        records.where(f"{day} IS NOT NULL")
-        .groupBy(*columns(_day=day))
-        .agg(*columns(_sketch=f"hll_sketch_agg(xxhash64({entity}), {SKETCH_PRECISION})"))
-    )
-    estimates = array_of(
-        f"hll_sketch_estimate(hll_union_agg(_sketch) FILTER (WHERE _age < {days}))"
-        for days in day_ranges
+        records.where(day.isNotNull())
+        .groupBy(day.alias("_day"))
+        .agg(F.hll_sketch_agg(entity, SKETCH_PRECISION).alias("_sketch"))
     )
-    by_range = rows_of(
-        {"feature_range": days, "entity_estimate": f"_estimates[{i}]"}
+    unions = [F.hll_union_agg(F.when(age < days, F.col("_sketch"))) for days in day_ranges]
+    by_range = stack_rows(
+        {"feature_range": days, "entity_estimate": F.col("_estimates")[i]}
         for i, days in enumerate(day_ranges)
     )
     return (
-        daily.selectExpr("*", f"explode(sequence(0, {max(day_ranges) - 1})) AS _age")
-        .groupBy(*columns(scoring_day="date_add(_day, _age)"))
-        .agg(*columns(_estimates=estimates, _is_recorded="min(_age) = 0"))
-        .where("_is_recorded")
-        .selectExpr("scoring_day", by_range)
+        daily.withColumn(AGE, F.explode(indexes(max(day_ranges))))
+        .groupBy(F.date_add("_day", age).alias("scoring_day"))
+        .agg(
+            F.array(*map(F.hll_sketch_estimate, unions)).alias("_estimates"),
+            F.bool_or(age == 0).alias("_is_recorded"),
+        )
+        .where(F.col("_is_recorded"))
+        .select("scoring_day", by_range)
     )

@@ -1,19 +1,45 @@
-"""How the velocities of many measures move together."""
+"""How the velocities of many measures move together.
+
+Spark sums over the entities and projects them. Only matrices with one row and column per measure
+are handled locally.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.regression import linear_combination
-from slopewise.functions.sql import all_quoted, array_of, columns, named, text_literal
+from slopewise.functions.columns import dot, named
 from slopewise.operators.resolve import resolve
 from slopewise.operators.trend import newest_velocity
 from slopewise.plans.spec import TrendSpec
+from slopewise.sources.tables import small_table
 from slopewise.sources.workspace import materialize
 
+VELOCITIES = "_velocities"
+PAIR_SCHEMA = "measure_a string, measure_b string, entity_count bigint, correlation double"
+
+
+class JointSpread(NamedTuple):
+    """Statistics of some variables. A constant one has no deviation and correlates with none."""
+
+    count: int
+    means: np.ndarray
+    deviations: np.ndarray
+    correlations: np.ndarray
+
+    @property
+    def covariances(self) -> np.ndarray:
+        return self.correlations * np.outer(self.deviations, self.deviations)
+
 
 def velocity_correlations(records: DataFrame, spec: TrendSpec) -> DataFrame:
     """Pearson's coefficient between the newest velocities of every two measures.
@@ -21,70 +47,58 @@ def velocity_correlations(records: DataFrame, spec: TrendSpec) -> DataFrame:
     It is null where either velocity is the same for all entities.
     """
     spec = resolve(records, spec.but(num_month=1))
-    names = array_of(map(text_literal, spec.measures))
-    matrix = covariance_matrix(newest_velocity(records, spec), spec.measures)
-    deviations = "sqrt(get(_rows, _a).covariances[_a]) * sqrt(get(_rows, _b).covariances[_b])"
-    coefficient = f"try_divide(get(_rows, _a).covariances[_b], {deviations})"
-    return (
-        matrix.agg(*columns(_rows="array_sort(collect_list(struct(*)))"))
-        .selectExpr("*", f"posexplode({names}) AS (_a, measure_a)")
-        .selectExpr("*", f"posexplode({names}) AS (_b, measure_b)")
-        .where("measure_a < measure_b")
-        .selectExpr(
-            "measure_a",
-            "measure_b",
-            "coalesce(get(_rows, 0).row_count, 0) AS entity_count",
-            f"IF(get(_rows, _a).varies AND get(_rows, _b).varies, {coefficient}, NULL) AS correlation",
-        )
-    )
+    names = sorted(spec.measures)
+    spread = joint_spread(_velocities(records, spec.but(measures=names)), VELOCITIES, len(names))
+    varies = spread.deviations > 0
+    pairs = [
+        (a, b, spread.count, spread.correlations[i, j] if varies[i] and varies[j] else None)
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
+    ]
+    return small_table(records.sparkSession, pairs, PAIR_SCHEMA)
 
 
 def principal_components(records: DataFrame, spec: TrendSpec, count: int = 5) -> DataFrame:
-    """Each entity's coordinates `pc1`, `pc2`, ... along the main axes of the standardized velocities.
+    """Each entity's coordinates `pc1`, `pc2`, ... on the main axes of its standardized velocities.
 
-    Spark computes the covariances and the coordinates; only the measure-by-measure matrix is
-    decomposed locally. Constant velocities are dropped, and components beyond the rest are 0.
+    Constant velocities are dropped, and components beyond the number of the rest are 0.
     """
     spec = resolve(records, spec.but(num_month=1))
-    velocities = materialize(newest_velocity(records, spec))
-    rows = sorted(row for row in covariance_matrix(velocities, spec.measures).collect() if row.varies)
-    components = dict.fromkeys((f"pc{i + 1}" for i in range(count)), "0D")
-    if rows:
-        varying = [row.position for row in rows]
-        measures = all_quoted(spec.measures[position] for position in varying)
-        means = np.array([row.mean for row in rows])
-        covariances = np.array([row.covariances for row in rows])[:, varying]
-        for name, weights in zip(list(components), _component_weights(covariances), strict=False):
-            components[name] = linear_combination(measures, weights, -weights @ means)
-    return velocities.selectExpr(*all_quoted(spec.keys), *named(components))
-
-
-def covariance_matrix(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per column, by `position`, with its mean and its covariances with all columns.
-
-    This takes a single pass, and each task sends just one matrix into the shuffle.
-    """
-    covariances = array_of(f"covar_pop(_value, _values[{i}])" for i in range(len(names)))
-    return (
-        frame.selectExpr(f"{array_of(all_quoted(names))} AS _values")
-        .selectExpr("_values", "posexplode_outer(_values) AS (position, _value)")
-        .groupBy("position")
-        .agg(
-            *columns(
-                row_count="count(1)",
-                mean="avg(_value)",
-                varies="min(_value) < max(_value)",
-                covariances=covariances,
-            )
-        )
+    velocities = _velocities(records, spec)
+    spread = joint_spread(velocities, VELOCITIES, len(spec.measures))
+    components = {
+        f"pc{number}": dot(VELOCITIES, weights) - float(weights @ spread.means)
+        for number, weights in enumerate(_component_weights(spread, count), start=1)
+    }
+    return velocities.select(*spec.keys, *named(components))
+
+
+def joint_spread(frame: DataFrame, values: Column | str, size: int) -> JointSpread:
+    """Population statistics of an array of `size` doubles. `frame` is read several times."""
+    count = frame.count()
+    if count < 2:
+        return JointSpread(count, np.zeros(size), np.zeros(size), np.zeros((size, size)))
+    vectors = frame.select(array_to_vector(values).alias("vector"))
+    summary = vectors.select(Summarizer.metrics("mean", "std").summary(F.col("vector"))).first()[0]
+    deviations = summary.std.toArray() * np.sqrt((count - 1) / count)
+    # Spark takes a tiny variance for none, so the variables are brought to the same size first.
+    inverses = np.divide(1, deviations, out=np.zeros(size), where=deviations > 0)
+    scaling = ElementwiseProduct(
+        scalingVec=Vectors.dense(inverses), inputCol="vector", outputCol="scaled"
     )
+    correlations = Correlation.corr(scaling.transform(vectors), "scaled").first()[0].toArray()
+    return JointSpread(count, summary.mean.toArray(), deviations, np.nan_to_num(correlations))
+
+
+def _velocities(records: DataFrame, spec: TrendSpec) -> DataFrame:
+    as_array = F.array(*spec.measures).alias(VELOCITIES)
+    return materialize(newest_velocity(records, spec).select(*spec.keys, as_array))
 
 
-def _component_weights(covariances: np.ndarray) -> np.ndarray:
-    """Per component, largest first, the weights of the centred but unscaled columns."""
-    deviations = np.sqrt(np.diag(covariances))
-    _, vectors = np.linalg.eigh(covariances / np.outer(deviations, deviations))
-    axes = vectors.T[::-1]
-    # An axis has no natural direction; a positive largest loading makes reruns comparable.
-    largest = axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)]
-    return axes * np.sign(largest)[:, None] / deviations
+def _component_weights(spread: JointSpread, count: int) -> np.ndarray:
+    """Per component, largest first, the weights of the centred but unscaled variables."""
+    weights, varies = np.zeros((count, len(spread.means))), spread.deviations > 0
+    _, vectors = np.linalg.eigh(spread.correlations[np.ix_(varies, varies)])
+    for row, axis in zip(weights, vectors.T[::-1], strict=False):
+        # An axis has no natural direction; a positive largest loading makes reruns comparable.
+        row[varies] = axis * np.sign(axis[np.abs(axis).argmax()]) / spread.deviations[varies]
+    return weights

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.regression import Line
-from slopewise.functions.sql import all_quoted, columns, date_literal, quoted
-from slopewise.operators.history import OBSERVED, Values, any_observed
+from slopewise.functions.columns import indexes, named
+from slopewise.functions.numbers import in_whole_units
+from slopewise.functions.regression import Line, Weights
 from slopewise.operators.resolve import resolve_history
-from slopewise.operators.series import at_month_start, lag_series, rolling_series
+from slopewise.operators.series import (
+    AGE,
+    any_observed,
+    at_month_start,
+    lag_series,
+    line_up,
+    value_at,
+    window_line,
+    with_age,
+)
 from slopewise.plans.calendar import MONTHLY, first_day
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
@@ -25,20 +34,22 @@ def rank_decliners(
     `spark.sql.optimizer.windowGroupLimitThreshold` (1000), each task keeps only its own top rows
     before the shuffle, so a large group is never sorted in one place.
     """
-    keys, values = all_quoted(spec.keys), quoted(spec.measure)
-    slope = Line.in_window(values, spec.window_size).slope
+    series = lag_series(records, spec.but(feature_range=spec.window_size, num_month=1))
     falling = (
-        lag_series(records, spec.but(feature_range=spec.window_size, num_month=1), Values.EXACT)
-        .where(f"{OBSERVED}[0]")
-        .selectExpr(*keys, f"{values}[0] AS current_value", f"{slope} AS velo_m")
-        .where("velo_m < 0")
+        series.groupBy(*spec.keys)
+        .agg(
+            any_observed(0, 1).alias("_is_active"),
+            value_at(series, spec.measure, 0).alias("current_value"),
+            window_line(series, spec.measure, spec.window_size).slope.alias("velo_m"),
+        )
+        .where(F.col("_is_active") & (F.col("velo_m") < 0))
     )
-    steepest_first = Window.partitionBy(quoted(group_column)).orderBy("velo_m", *keys)
+    steepest_first = Window.partitionBy(group_column).orderBy("velo_m", *spec.keys)
     return (
-        falling.join(groups.select(*keys, quoted(group_column)), list(spec.keys), "left")
+        falling.join(groups.select(*spec.keys, group_column), list(spec.keys), "left")
         .withColumn("decline_rank", F.row_number().over(steepest_first))
-        .where(f"decline_rank <= {limit}")
-        .select(quoted(group_column), "decline_rank", *keys, "current_value", "velo_m")
+        .where(F.col("decline_rank") <= limit)
+        .select(group_column, "decline_rank", *spec.keys, "current_value", "velo_m")
     )
 
 
@@ -51,50 +62,56 @@ def state_transitions(records: DataFrame, spec: TrendSpec) -> DataFrame:
     """
     if spec.mode != MONTHLY or spec.window_count < 2:
         raise ValueError("states need a monthly spec with at least two windows")
-    longer = spec.but(feature_range=spec.feature_range + 1)
-    states = _state(spec, "from", shift=1) | _state(spec, "to", shift=0)
+    series = lag_series(records, spec.but(feature_range=spec.feature_range + 1))
+    states = _state(series, spec, "from", months_back=1) | _state(series, spec, "to", months_back=0)
     return at_month_start(
-        lag_series(records, longer, Values.EXACT)
-        .groupBy(SCORING_DATE, *columns(**states))
-        .agg(*columns(entity_count="count(1)"))
+        series.groupBy(*spec.labels)
+        .agg(*named(states))
+        .groupBy(SCORING_DATE, *states)
+        .agg(F.count("*").alias("entity_count"))
     )
 
 
 def find_streaks(records: DataFrame, spec: TrendSpec, min_length: int = 3) -> DataFrame:
     """Over the whole history, the unbroken runs of periods in which the velocity was negative."""
-    size = spec.window_size
-    spec, recorded_periods = resolve_history(records, spec.but(feature_range=size))
-    keys, newest = all_quoted(spec.keys), date_literal(first_day(spec.scoring_day, spec.mode))
+    spec, recorded_periods = resolve_history(records, spec)
+    size, age, position = spec.window_size, F.col(AGE), F.col("_position")
+    periods = line_up(with_age(records, spec), spec)
+    line = Line.fit(in_whole_units(periods, spec.measure), Weights.in_window(position, size), size)
     falling = (
-        rolling_series(records, spec, recorded_periods - size + 1, Values.EXACT)
-        .selectExpr(*keys, SCORING_DATE, f"{Line.in_window(quoted(spec.measure), size).slope} AS _slope")
-        .where("_slope < 0")
+        periods.withColumn("_position", F.explode(indexes(size)))
+        .withColumn(AGE, age - position)
+        .where(age.between(0, recorded_periods - size))
+        .groupBy(*spec.keys, AGE)
+        .agg(line.slope.alias("_slope"))
+        .where(F.col("_slope") < 0)
     )
-    # Along a streak the age falls as the row number rises, so their sum names the streak.
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(SCORING_DATE))
+    # Along a streak the age and the row number rise together, so their difference names it.
+    streak = age - F.row_number().over(Window.partitionBy(*spec.keys).orderBy(AGE))
+    newest = dates.literal(first_day(spec.scoring_day, spec.mode))
     return (
-        falling.withColumn("_streak", position + F.expr(dates.age(SCORING_DATE, newest, spec.mode)))
-        .groupBy(*keys, "_streak")
+        falling.withColumn("_streak", streak)
+        .groupBy(*spec.keys, "_streak")
         .agg(
-            *columns(
-                first_period=f"min({SCORING_DATE})",
-                last_period=f"max({SCORING_DATE})",
-                period_count="int(count(1))",
-                steepest_velocity="min(_slope)",
-                ongoing=f"max({SCORING_DATE}) = {newest}",
-            )
+            dates.step_back(newest, F.max(age), spec.mode).alias("first_period"),
+            dates.step_back(newest, F.min(age), spec.mode).alias("last_period"),
+            F.count("*").cast("int").alias("period_count"),
+            F.min("_slope").alias("steepest_velocity"),
+            (F.min(age) == 0).alias("ongoing"),
         )
-        .where(f"period_count >= {min_length}")
+        .where(F.col("period_count") >= min_length)
         .drop("_streak")
     )
 
 
-def _state(spec: TrendSpec, prefix: str, shift: int) -> dict[str, str]:
-    """The state `shift` months before the scoring month. A tilt has the sign of its slope."""
-    values = quoted(spec.measure)
-    tilts = [Line.in_window(values, spec.window_size, shift + s).tilt for s in spec.window_starts]
-    in_range = any_observed(shift, spec.feature_range)
+def _state(series: DataFrame, spec: TrendSpec, prefix: str, months_back: int) -> dict[str, Column]:
+    """The state some months before the scoring month. A tilt has the sign of its slope."""
+    tilts = [
+        window_line(series, spec.measure, spec.window_size, months_back + start).tilt
+        for start in spec.window_starts
+    ]
+    has_state = any_observed(months_back, spec.feature_range)
     return {
-        f"{prefix}_velocity": f"IF({in_range}, int(sign({tilts[0]})), NULL)",
-        f"{prefix}_acceleration": f"IF({in_range}, int(sign({Line.through(tilts).tilt})), NULL)",
+        f"{prefix}_velocity": F.when(has_state, F.sign(tilts[0])).cast("int"),
+        f"{prefix}_acceleration": F.when(has_state, F.sign(Line.through(tilts).tilt)).cast("int"),
     }

@@ -1,17 +1,21 @@
-"""How well trend lines fit, how they move through time, and where the data breaks away."""
+"""How well trend lines fit, how they move through time, and where the data breaks away.
+
+The windows here run over one entity's reduced periods, never over its raw records.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from slopewise.functions.numbers import usable
-from slopewise.functions.regression import Line
-from slopewise.functions.sql import all_quoted, named, quoted, rows_of
-from slopewise.operators.history import observed_count
+from slopewise.functions import dates
+from slopewise.functions.columns import count_up
+from slopewise.functions.numbers import in_whole_units, usable
+from slopewise.functions.regression import Line, Weights, lever, x_variation
 from slopewise.operators.resolve import resolve, resolve_history
-from slopewise.operators.series import lag_series, rolling_series
-from slopewise.operators.trend import one_row_per_window, with_sums
-from slopewise.plans.names import SCORING_DATE, WINDOW_NO
+from slopewise.operators.series import AGE, lag_series, line_up, with_age
+from slopewise.plans.calendar import first_day
+from slopewise.plans.names import WINDOW_NO
 from slopewise.plans.spec import PanelSpec, TrendSpec
 
 
@@ -21,18 +25,20 @@ def fit_quality(records: DataFrame, spec: TrendSpec) -> DataFrame:
     `r_squared` is null for a flat window; the standard error is null for a window of two.
     """
     spec = resolve(records, spec)
-    values, size = quoted(spec.measure), spec.window_size
-    windows = one_row_per_window(lag_series(records, spec), spec)
-    sums, [line] = with_sums(windows, [Line.in_window(values, size)])
-    variation = {
-        "_explained": f"pow({line.slope}, 2) * {line.x_variation}",
-        "_residual": line.squared_error(values),
-    }
-    return sums.selectExpr("*", *named(variation)).selectExpr(
-        *all_quoted([*spec.keys, SCORING_DATE, WINDOW_NO]),
-        f"{line.slope} AS velo_m",
-        "try_divide(_explained, _explained + _residual) AS r_squared",
-        f"sqrt(try_divide(_residual, {size - 2} * {line.x_variation})) AS slope_stderr",
+    series, size = lag_series(records, spec), spec.window_size
+    windows = F.arrays_zip(F.lit(list(spec.window_nos)), F.lit(list(spec.window_starts)))
+    y = in_whole_units(series, spec.measure)
+    weights = Weights.in_window(F.col(AGE) - F.col("_start"), size)
+    line, inside = Line.fit(y, weights, size), F.when(weights.total > 0, y.value)
+    overall, residual = line.variation(F.count(inside), F.var_pop(inside))
+    return (
+        series.select("*", F.inline(windows).alias(WINDOW_NO, "_start"))
+        .groupBy(*spec.labels, WINDOW_NO)
+        .agg(
+            line.slope.alias("velo_m"),
+            F.try_divide(overall - residual, overall).alias("r_squared"),
+            F.sqrt(_residual_variance(residual, size) / x_variation(size)).alias("slope_stderr"),
+        )
     )
 
 
@@ -40,17 +46,41 @@ def rolling_velocity(records: DataFrame, spec: PanelSpec) -> DataFrame:
     """One line through the whole range, at every period that has a full range of history.
 
     `observed_periods` tells how much of the line rests on records and not on filled zeros.
+
+    A period is added to running sums when it enters the range and subtracted when it leaves, so
+    the work per period does not depend on the length of the range.
     """
     spec, recorded_periods = resolve_history(records, spec)
-    size = spec.feature_range
-    series = rolling_series(records, spec, recorded_periods - size + 1)
-    sums, [line] = with_sums(series, [Line.in_window(quoted(spec.measure), size)])
-    return sums.selectExpr(
-        *all_quoted(spec.keys),
-        f"{SCORING_DATE} AS scoring_day",
-        f"{observed_count(0, size)} AS observed_periods",
-        f"{line.slope} AS velo_m",
-        f"{line.intercept(size)} AS velo_b",
+    size, age, sign = spec.feature_range, F.col(AGE), F.col("_sign")
+    periods = line_up(with_age(records, spec), spec)
+    y = in_whole_units(periods, spec.measure)
+
+    in_time = Window.partitionBy(*spec.keys).orderBy(F.desc("_from_age"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (
+        periods.withColumn("_sign", F.explode(F.lit([1, -1])))
+        .withColumn("_from_age", F.when(sign > 0, age).otherwise(age - size))
+        .select(
+            *spec.keys,
+            "_from_age",
+            F.lead("_from_age").over(in_time).alias("_next_change"),
+            F.sum(sign).over(so_far).cast("int").alias("observed_periods"),
+            F.sum(sign * y.value).over(so_far).alias("_total"),
+            F.sum(sign * y.value * age).over(so_far).alias("_aged_total"),
+        )
+        .where(F.col("observed_periods") > 0)
+    )
+    scoring_ages = count_up(
+        F.greatest(F.col("_next_change") + 1, F.lit(0)),
+        F.least("_from_age", F.lit(recorded_periods - size)),
+    )
+    line = _line_from_totals(age, size, y.scale)
+    return stretches.withColumn(AGE, F.explode(scoring_ages)).select(
+        *spec.keys,
+        _period_start(spec).alias("scoring_day"),
+        "observed_periods",
+        line.slope.alias("velo_m"),
+        line.value_at(size).alias("velo_b"),
     )
 
 
@@ -63,22 +93,47 @@ def trend_breaks(
     at least `min_observed` periods of that range had a record. A line that fits exactly gives no
     measure of noise, and so no break.
     """
-    has_value = f"int({usable(records, spec.measure)} IS NOT NULL) AS _has_value"
-    flagged = records.selectExpr("*", has_value)
-    values, size = quoted(spec.measure), spec.feature_range
-    with_tested = spec.but(measures=[spec.measure, "_has_value"], feature_range=size + 1)
-    with_tested, recorded_periods = resolve_history(flagged, with_tested)
-
-    tested = rolling_series(flagged, with_tested, recorded_periods).where(
-        f"_has_value[0] > 0 AND {observed_count(1, size)} >= {min_observed}"
+    spec = resolve(records, spec)
+    size, age = spec.feature_range, F.col(AGE)
+    periods = line_up(with_age(records, spec), spec)
+    y = in_whole_units(periods, spec.measure)
+
+    before = Window.partitionBy(*spec.keys).orderBy(AGE).rangeBetween(1, size)
+    sums = periods.select(
+        *spec.keys,
+        AGE,
+        usable(periods, spec.measure).alias("value"),
+        F.count("*").over(before).alias("_observed"),
+        F.sum(y.value).over(before).alias("_total"),
+        F.sum(y.value * age).over(before).alias("_aged_total"),
+        F.var_pop(y.value).over(before).alias("_variance"),
     )
-    sums, [line] = with_sums(tested, [Line.in_window(values, size, start=1)])
-    outcome = {
-        "value": f"{values}[0]",
-        "expected": line.value_at(1),
-        "residual_sd": f"sqrt(try_divide({line.squared_error(values, start=1)}, {size - 2}))",
-    }
-    # Behind a generator, the filter reads these columns instead of repeating their formulas.
-    return sums.selectExpr(
-        *all_quoted(spec.keys), f"{SCORING_DATE} AS period_start", rows_of([outcome])
-    ).where(f"residual_sd > 0 AND abs(value - expected) > {deviations} * residual_sd")
+    line = _line_from_totals(age + 1, size, y.scale)
+    residual = line.variation(F.col("_observed"), F.col("_variance")).residual
+    miss, noise = F.abs(F.col("value") - F.col("expected")), F.col("residual_sd")
+    return (
+        sums.where(F.col("_observed") >= min_observed)
+        .select(
+            *spec.keys,
+            _period_start(spec).alias("period_start"),
+            "value",
+            line.value_at(-1).alias("expected"),
+            F.sqrt(_residual_variance(residual, size)).alias("residual_sd"),
+        )
+        .where((noise > 0) & (miss > deviations * noise))
+    )
+
+
+def _line_from_totals(newest_age: Column, size: int, scale: float) -> Line:
+    """The line from the sums of y and of y * age, which do not depend on where a range lies."""
+    total = F.col("_total")
+    return Line(total, total * lever(-newest_age, size) - 2 * F.col("_aged_total"), size, scale)
+
+
+def _residual_variance(residual: Column, size: int) -> Column:
+    return F.try_divide(residual, F.lit(size - 2))
+
+
+def _period_start(spec: PanelSpec) -> Column:
+    newest = dates.literal(first_day(spec.scoring_day, spec.mode))
+    return dates.step_back(newest, F.col(AGE), spec.mode)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.regression import Line
-from slopewise.functions.sql import all_quoted, columns, quoted, rows_of
-from slopewise.operators.history import Values, any_observed
-from slopewise.operators.series import lag_series
+from slopewise.functions.columns import lookup
+from slopewise.operators.series import AGE, any_observed, lag_series, value_at, window_line
 from slopewise.operators.trend import trend_features
 from slopewise.plans.names import SCORING_DATE, feature_name
 from slopewise.plans.spec import PanelSpec, TrendSpec
 
-ACTUAL = "actual"
+# The age of the period that a forecast is for.
+TARGET = -1
 
 
 def project(records: DataFrame, spec: TrendSpec, horizons: int = 3) -> DataFrame:
@@ -24,40 +24,31 @@ def project(records: DataFrame, spec: TrendSpec, horizons: int = 3) -> DataFrame
     `linear_value` follows the newest velocity line. `curved_value` lets its slope keep changing
     by the acceleration once per stride, counted from the middle of the newest window.
     """
-    slope, intercept = (
-        quoted(feature_name(kind, spec.measure, spec.start_period)) for kind in ("velo_m", "velo_b")
-    )
-    acceleration = quoted(feature_name("accel_m", spec.measure))
-    linear = f"{slope} * ({spec.feature_range} + horizon) + {intercept}"
-    from_middle = f"(horizon + {spec.window_size - 1} / 2)"
-    bend = f"try_divide({acceleration} * pow({from_middle}, 2), {2 * spec.stride_size})"
-    target = dates.step_back(dates.period_start(SCORING_DATE, spec.mode), "-horizon", spec.mode)
+    slope = F.col(feature_name("velo_m", spec.measure, spec.start_period))
+    intercept = F.col(feature_name("velo_b", spec.measure, spec.start_period))
+    acceleration = F.col(feature_name("accel_m", spec.measure))
+    horizon = F.col("horizon")
+    linear = slope * (spec.feature_range + horizon) + intercept
+    from_middle = horizon + (spec.window_size - 1) / 2
+    bend = F.try_divide(acceleration * from_middle**2, F.lit(2 * spec.stride_size))
+    newest = dates.period_start(F.col(SCORING_DATE), spec.mode)
     return (
         trend_features(records, spec.but(num_month=1))
-        .selectExpr("*", f"explode(sequence(1, {horizons})) AS horizon")
-        .selectExpr(
-            *all_quoted(spec.keys),
-            "horizon",
-            f"{target} AS target_period",
-            f"{linear} AS linear_value",
-            f"{linear} + {bend} AS curved_value",
+        .withColumn("horizon", F.explode(F.lit(list(range(1, horizons + 1)))))
+        .select(
+            *spec.keys,
+            horizon,
+            dates.step_back(newest, -horizon, spec.mode).alias("target_period"),
+            linear.alias("linear_value"),
+            (linear + bend).alias("curved_value"),
         )
     )
 
 
-def forecast_cases(records: DataFrame, spec: PanelSpec, values: Values = Values.DOUBLE) -> DataFrame:
-    """With each scoring date as a target: the series just before it, and its `ACTUAL` value."""
-    measure, size = quoted(spec.measure), spec.feature_range
-    return (
-        lag_series(records, spec.but(feature_range=size + 1), values)
-        .where(any_observed(1, size))
-        .selectExpr(
-            *all_quoted(spec.keys),
-            SCORING_DATE,
-            f"{measure}[0] AS {ACTUAL}",
-            f"CAST(slice({measure}, 2, {size}) AS ARRAY<DOUBLE>) AS {measure}",
-        )
-    )
+def series_before_targets(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    """For each scoring date: the series just before it, plus its own period at age `TARGET`."""
+    longer = lag_series(records, spec.but(feature_range=spec.feature_range + 1))
+    return longer.withColumn(AGE, F.col(AGE) + TARGET)
 
 
 def backtest(records: DataFrame, spec: PanelSpec, window_sizes: Sequence[int]) -> DataFrame:
@@ -65,24 +56,27 @@ def backtest(records: DataFrame, spec: PanelSpec, window_sizes: Sequence[int]) -
 
     The spec's scoring dates are the targets. `naive_mae` is the error of repeating the last value.
     """
-    values = quoted(spec.measure)
-    errors = rows_of(
-        {"window_size": size, "_error": f"{Line.in_window(values, size).value_at(1)} - {ACTUAL}"}
-        for size in window_sizes
-    )
-    target = dates.period_start(SCORING_DATE, spec.mode)
-    return (
-        forecast_cases(records, spec)
-        .selectExpr("*", f"{target} AS target_period", f"abs({values}[0] - {ACTUAL}) AS _naive")
-        .selectExpr("target_period", "_naive", errors)
-        .groupBy("target_period", "window_size")
+    series, measure = series_before_targets(records, spec), spec.measure
+    forecasts = [window_line(series, measure, size).value_at(TARGET) for size in window_sizes]
+    cases = (
+        series.groupBy(*spec.labels)
         .agg(
-            *columns(
-                entity_count="count(1)",
-                bias="avg(_error)",
-                mae="avg(abs(_error))",
-                rmse="sqrt(avg(_error * _error))",
-                naive_mae="avg(_naive)",
-            )
+            any_observed(0, spec.feature_range).alias("_has_history"),
+            value_at(series, measure, TARGET).cast("double").alias("_actual"),
+            value_at(series, measure, 0).cast("double").alias("_last"),
+            F.array(*forecasts).alias("_forecasts"),
         )
+        .where(F.col("_has_history"))
+        .select("*", F.posexplode("_forecasts").alias("_size_no", "_forecast"))
+    )
+    error, naive_error = (F.col(name) - F.col("_actual") for name in ("_forecast", "_last"))
+    return cases.groupBy(
+        dates.period_start(F.col(SCORING_DATE), spec.mode).alias("target_period"),
+        lookup(window_sizes, "_size_no").alias("window_size"),
+    ).agg(
+        F.count("*").alias("entity_count"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(naive_error)).alias("naive_mae"),
     )

@@ -4,53 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from slopewise.functions.regression import array_sum
-from slopewise.functions.sql import (
-    all_quoted,
-    array_of,
-    columns,
-    date_literal,
-    double_literal,
-    quoted,
-    rows_of,
-    struct_of,
-    text_literal,
-)
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from slopewise.functions import dates
+from slopewise.functions.columns import add_up, lookup, named, stack_rows
 from slopewise.operators.ranking import with_weight_below
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import at_month_start, stack_measures
+from slopewise.operators.series import at_month_start
 from slopewise.operators.trend import newest_velocity, trend_features
 from slopewise.plans.names import MEASURE, SCORING_DATE, Layout, feature_names
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.workspace import materialize
 
-# The rank of an approximate percentile is off by at most this fraction of the rows, inverted.
+# The rank of an approximate percentile is off by at most one in this many rows.
 PERCENTILE_ACCURACY = 10_000
 
+STATISTICS = {
+    "mean_value": F.avg,
+    "stddev_value": F.stddev_pop,
+    "min_value": F.min,
+    "max_value": F.max,
+}
+
 
 def profile_features(records: DataFrame, spec: TrendSpec) -> DataFrame:
     """Count, mean, spread and extremes of every feature at the newest scoring date."""
-    names = feature_names([None], spec.window_nos)
-    statistics = {
-        name: struct_of(
-            {
-                "mean_value": f"avg({quoted(name)})",
-                "stddev_value": f"stddev_pop({quoted(name)})",
-                "min_value": f"min({quoted(name)})",
-                "max_value": f"max({quoted(name)})",
-            }
-        )
-        for name in names
-    }
-    by_feature = rows_of({"feature": text_literal(name), "_of": quoted(name)} for name in names)
+    profiles = [
+        F.struct(*named({"feature": name} | {s: of(name) for s, of in STATISTICS.items()}))
+        for name in feature_names([None], spec.window_nos)
+    ]
     return (
         trend_features(records, spec.but(num_month=1), Layout.BY_MEASURE)
         .groupBy(MEASURE)
-        .agg(*columns(entity_count="count(1)", **statistics))
-        .selectExpr(MEASURE, "entity_count", by_feature)
-        .select(MEASURE, "feature", "entity_count", "_of.*")
+        .agg(F.count("*").alias("entity_count"), F.array(*profiles).alias("_profiles"))
+        .select(MEASURE, "entity_count", F.inline("_profiles"))
+        .select(MEASURE, "feature", "entity_count", *STATISTICS)
     )
 
 
@@ -64,44 +53,49 @@ def velocity_drift(records: DataFrame, spec: TrendSpec, bins: int = 10) -> DataF
     spec = resolve(records, spec)
     if spec.num_month < 2:
         raise ValueError("drift needs at least two scoring months")
-    *later, oldest = map(date_literal, spec.scoring_dates)
+    *later, oldest = map(dates.literal, spec.scoring_dates)
     months = {"_baseline": oldest} | {f"_later{i}": day for i, day in enumerate(later)}
-    counts = {name: f"count_if({SCORING_DATE} = {day})" for name, day in months.items()}
-    distribution = _velocities(records, spec).groupBy(MEASURE, "velo_m").agg(*columns(**counts))
+    counts = {name: F.count_if(F.col(SCORING_DATE) == day) for name, day in months.items()}
+    distribution = _velocities(records, spec).groupBy(MEASURE, "velo_m").agg(*named(counts))
 
-    bin_no = f"least({bins} * weight_below div greatest(group_weight, 1), {bins - 1})"
-    per_month = rows_of({SCORING_DATE: day, "_count": f"_later{i}"} for i, day in enumerate(later))
+    share_below = F.try_divide(bins * F.col("weight_below"), "group_weight")
+    per_month = stack_rows(
+        {SCORING_DATE: day, "_count": F.col(f"_later{i}")} for i, day in enumerate(later)
+    )
+    histogram = Window.partitionBy(MEASURE, SCORING_DATE)
     histograms = (
         with_weight_below(distribution, [MEASURE], "velo_m", "_baseline")
-        .groupBy(MEASURE, *columns(_bin=bin_no))
-        .agg(*columns(**{name: f"sum({name})" for name in months}))
-        .selectExpr(MEASURE, "_baseline", per_month)
-        .groupBy(MEASURE, SCORING_DATE)
-        .agg(
-            *columns(
-                entity_count="sum(_count)",
-                _baseline_total="sum(_baseline)",
-                _bins="sort_array(collect_list(struct(_count, _baseline)))",
-            )
-        )
-        .where("entity_count > 0 AND _baseline_total > 0")
+        .groupBy(MEASURE, F.least(F.floor(share_below), F.lit(bins - 1)))
+        .agg(*named({name: F.sum(name) for name in months}))
+        .select(MEASURE, "_baseline", per_month)
+        .withColumn("entity_count", F.sum("_count").over(histogram))
+        .withColumn("_baseline_count", F.sum("_baseline").over(histogram))
+        .where(F.least("entity_count", "_baseline_count") > 0)
+    )
+
+    def term(count: Column, baseline: Column) -> Column:
+        share = (count + 0.5) / (F.col("entity_count") + bins / 2)
+        expected = (baseline + 0.5) / (F.col("_baseline_count") + bins / 2)
+        return (share - expected) * F.ln(share / expected)
+
+    used = F.sum(term(F.col("_count"), F.col("_baseline")))
+    empty = (bins - F.count("*")) * term(F.lit(0), F.lit(0))
+    return at_month_start(
+        histograms.groupBy(MEASURE, SCORING_DATE, "entity_count", "_baseline_count")
+        .agg((used + empty).alias("psi"))
+        .drop("_baseline_count")
     )
-    share = f"((coalesce(get(_bins, i)._count, 0) + 0.5D) / (entity_count + {bins} / 2))"
-    expected = f"((coalesce(get(_bins, i)._baseline, 0) + 0.5D) / (_baseline_total + {bins} / 2))"
-    term = f"({share} - {expected}) * ln({share} / {expected})"
-    psi = array_sum(f"transform(sequence(0, {bins - 1}), i -> {term})")
-    return at_month_start(histograms.selectExpr(MEASURE, SCORING_DATE, "entity_count", f"{psi} AS psi"))
 
 
 def velocity_percentiles(records: DataFrame, spec: TrendSpec, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of each measure's newest velocity, per scoring month."""
-    sketch = _percentiles([percent / 100 for percent in percents])
-    by_percent = rows_of({"pct": pct, "velo_m": f"_cuts[{i}]"} for i, pct in enumerate(percents))
+    cuts = _percentiles([percent / 100 for percent in percents])
     return at_month_start(
         _velocities(records, resolve(records, spec))
         .groupBy(SCORING_DATE, MEASURE)
-        .agg(*columns(entity_count="count(1)", _cuts=sketch))
-        .selectExpr("*", by_percent)
+        .agg(F.count("*").alias("entity_count"), cuts.alias("_cuts"))
+        .select("*", F.posexplode("_cuts").alias("_cut_no", "velo_m"))
+        .withColumn("pct", lookup(percents, "_cut_no"))
         .select(SCORING_DATE, MEASURE, "pct", "entity_count", "velo_m")
     )
 
@@ -112,20 +106,17 @@ def velocity_bands(records: DataFrame, spec: TrendSpec, bands: int = 10) -> Data
     Bands come from approximate cut points and not from a global sort, so equal velocities always
     share one.
     """
-    velocities = materialize(
-        newest_velocity(records, spec.but(num_month=1)).selectExpr(
-            *all_quoted(spec.keys), f"{quoted(spec.measure)} AS velo_m"
-        )
-    )
-    cuts = velocities.selectExpr(_percentiles([k / bands for k in range(1, bands)])).first()[0]
-    band = " + ".join(["1", *(f"int(velo_m > {double_literal(cut)})" for cut in cuts or ())])
-    return velocities.selectExpr("*", f"{band} AS band")
+    newest = newest_velocity(records, spec.but(num_month=1))
+    velocities = materialize(newest.select(*spec.keys, F.col(spec.measure).alias("velo_m")))
+    cuts = velocities.select(_percentiles([k / bands for k in range(1, bands)])).first()[0]
+    above = [(F.col("velo_m") > cut).cast("int") for cut in cuts or ()]
+    return velocities.withColumn("band", add_up([F.lit(1), *above]))
 
 
 def _velocities(records: DataFrame, spec: TrendSpec) -> DataFrame:
-    return stack_measures(newest_velocity(records, spec), spec.measures, "velo_m")
+    newest = newest_velocity(records, spec)
+    return newest.unpivot(SCORING_DATE, list(spec.measures), MEASURE, "velo_m")
 
 
-def _percentiles(fractions: Sequence[float]) -> str:
-    points = array_of(map(double_literal, fractions))
-    return f"approx_percentile(velo_m, {points}, {PERCENTILE_ACCURACY})"
+def _percentiles(fractions: list[float]) -> Column:
+    return F.approx_percentile("velo_m", fractions, PERCENTILE_ACCURACY)

@@ -1,25 +1,25 @@
 """Trends of groups of entities, and of entities within their groups.
 
-Features are linear in the series, so a group's features are those of its summed series. Groups
-are formed by partial aggregation, and may be of any size.
+Features are linear in the series, so those of a group's summed series are the sums of its
+members' features. Groups are formed by partial aggregation, and may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.sql import all_quoted, array_of, columns, date_literal, quoted
+from slopewise.functions.columns import add_up
 from slopewise.operators.chains import label_chains
-from slopewise.operators.history import AGE, line_up
 from slopewise.operators.joins import SALT, join_on, with_salt
 from slopewise.operators.ranking import with_weight_below
 from slopewise.operators.resolve import resolve, resolve_history
-from slopewise.operators.series import lag_series, with_age
-from slopewise.operators.trend import fit_trends, newest_velocity
+from slopewise.operators.series import AGE, line_up, with_age
+from slopewise.operators.trend import fit_groups, newest_velocity, trend_features
+from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.workspace import materialize
 
@@ -33,15 +33,13 @@ def rollup_trends(
     number of levels that a row is grouped by, which tells a null group from a subtotal.
     """
     spec = resolve(records, spec.but(num_month=1))
-    members = groups.select(*all_quoted([*spec.keys, *levels]))
-    depth = " + ".join(f"(1 - grouping({level}))" for level in all_quoted(levels))
-    segments = (
-        lag_series(records, spec)
-        .join(members, list(spec.keys), "left")
-        .rollup(*all_quoted(levels))
-        .agg(*columns(depth=depth, entity_count="count(1)", **_combined(spec, "sum")))
+    depth = len(levels) - add_up([F.grouping(level) for level in levels])
+    return (
+        trend_features(records, spec)
+        .join(groups.select(*spec.keys, *levels), list(spec.keys), "left")
+        .rollup(*levels)
+        .agg(depth.alias("depth"), *_combined(spec, F.sum))
     )
-    return fit_trends(segments, spec)
 
 
 def chain_trends(
@@ -54,18 +52,18 @@ def chain_trends(
     """
     spec = resolve(records, spec.but(num_month=1))
     [key] = spec.keys
-    chains = (
-        lag_series(records, spec)
+    return (
+        trend_features(records, spec)
         .join(label_chains(links, key, previous_column), key, "full")
-        .groupBy(*columns(_chain=f"coalesce(chain, {quoted(key)})"))
+        .groupBy(F.coalesce("chain", key).alias("_chain"))
         .agg(
-            *columns(chain_id=f"min({quoted(key)})", entity_count="count(1)"),
-            *columns(**_combined(spec, "sum")),
+            F.bool_or(F.isnotnull(SCORING_DATE)).alias("_in_range"),
+            F.min(key).alias("chain_id"),
+            *_combined(spec, F.sum),
         )
-        .where(f"{quoted(spec.measures[0])}[0] IS NOT NULL")
-        .drop("_chain")
+        .where(F.col("_in_range"))
+        .drop("_chain", "_in_range")
     )
-    return fit_trends(chains, spec)
 
 
 def cohort_trends(records: DataFrame, spec: TrendSpec, start_column: str) -> DataFrame:
@@ -76,19 +74,18 @@ def cohort_trends(records: DataFrame, spec: TrendSpec, start_column: str) -> Dat
     """
     spec, recorded_periods = resolve_history(records, spec)
     size, started = spec.feature_range, dates.calendar_date(records, start_column)
-    tenure = dates.age(started, date_literal(spec.scoring_day), spec.mode)
+    tenure = dates.age(started, dates.literal(spec.scoring_day), spec.mode)
     early = (
         with_age(records, spec)
-        .where(f"{tenure} BETWEEN {size} AND {recorded_periods}")
-        .withColumn(AGE, F.expr(f"{AGE} - ({tenure} - {size})"))
-        .where(f"{AGE} >= 0 AND {AGE} < {size}")
+        .where(tenure.between(size, recorded_periods))
+        .withColumn(AGE, F.col(AGE) - (tenure - size))
+        .where(F.col(AGE).between(0, size - 1))
     )
-    cohorts = (
-        line_up(early, spec, size)
-        .groupBy(*columns(cohort=dates.period_start(started, spec.mode)))
-        .agg(*columns(entity_count="count(1)", **_combined(spec, "avg")))
+    return (
+        fit_groups(line_up(early, spec, size), spec, spec.keys)
+        .groupBy(dates.period_start(started, spec.mode).alias("cohort"))
+        .agg(*_combined(spec, F.avg))
     )
-    return fit_trends(cohorts, spec)
 
 
 def rank_among_peers(
@@ -99,47 +96,34 @@ def rank_among_peers(
     Ranking works on distinct velocities, and the way back to the entities is salted: neither a
     large group nor a velocity that most entities share (often 0) ends up in one task.
     """
-    keys, group = all_quoted(spec.keys), quoted(group_column)
     entities = materialize(
         with_salt(newest_velocity(records, spec.but(num_month=1)), spec.keys)
-        .join(groups.select(*keys, group), list(spec.keys), "left")
-        .selectExpr(*keys, group, SALT, f"{quoted(spec.measure)} AS velo_m")
+        .join(groups.select(*spec.keys, group_column), list(spec.keys), "left")
+        .select(*spec.keys, group_column, SALT, F.col(spec.measure).alias("velo_m"))
     )
-    distribution = entities.groupBy(group, "velo_m").agg(
-        *columns(_entities="count(1)", _salts=f"collect_set({SALT})")
-    )
-    ranks = with_weight_below(distribution, [group_column], "velo_m", "_entities").selectExpr(
-        group,
+    salts, each_salt = F.collect_set(SALT).alias("_salts"), F.explode("_salts").alias(SALT)
+    distribution = entities.groupBy(group_column, "velo_m").agg(F.count("*").alias("_ties"), salts)
+    others = F.greatest(F.col("group_weight") - 1, F.lit(1))
+    ranks = with_weight_below(distribution, [group_column], "velo_m", "_ties").select(
+        group_column,
         "velo_m",
-        "group_weight AS peer_count",
-        "weight_below / greatest(group_weight - 1, 1) AS rank_share",
-        f"explode(_salts) AS {SALT}",
+        each_salt,
+        F.col("group_weight").alias("peer_count"),
+        (F.col("weight_below") / others).alias("rank_share"),
     )
-    spread = (
-        entities.groupBy(group)
-        .agg(
-            *columns(
-                _mean="avg(velo_m)",
-                _deviation="IF(min(velo_m) < max(velo_m), stddev_pop(velo_m), NULL)",
-                _salts=f"collect_set({SALT})",
-            )
-        )
-        .selectExpr(group, "_mean", "_deviation", f"explode(_salts) AS {SALT}")
+    spreads = (
+        entities.groupBy(group_column)
+        .agg(F.avg("velo_m").alias("_mean"), F.stddev_pop("velo_m").alias("_deviation"), salts)
+        .select(group_column, each_salt, "_mean", "_deviation")
     )
+    z_score = F.try_divide(F.col("velo_m") - F.col("_mean"), "_deviation")
     ranked = join_on(entities, ranks, [group_column, "velo_m", SALT])
-    return join_on(ranked, spread, [group_column, SALT]).selectExpr(
-        *keys,
-        group,
-        "velo_m",
-        "peer_count",
-        "try_divide(velo_m - _mean, _deviation) AS z_score",
-        "rank_share",
+    return join_on(ranked, spreads, [group_column, SALT]).select(
+        *spec.keys, group_column, "velo_m", "peer_count", z_score.alias("z_score"), "rank_share"
     )
 
 
-def _combined(spec: TrendSpec, function: str) -> dict[str, str]:
-    """Aggregates that combine the series of a group age by age."""
-    return {
-        m: array_of(f"{function}({quoted(m)}[{age}])" for age in range(spec.feature_range))
-        for m in spec.measures
-    }
+def _combined(spec: TrendSpec, combine: Callable[[str], Column]) -> list[Column]:
+    """The number of a group's entities, and each of their features combined."""
+    features = (combine(name).alias(name) for name in spec.feature_names)
+    return [F.count("*").alias("entity_count"), *features]

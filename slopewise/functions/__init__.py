@@ -1,5 +1 @@
-"""Scalar formulas, written as Spark SQL expressions for `selectExpr`, `where` and `F.expr`.
-
-A feature table has hundreds of columns with dozens of terms each. As text, a whole column
-reaches the JVM in one call; built from `Column` operators, every term would cost several.
-"""
+"""Formulas on columns: dates and periods, usable values, and least-squares lines."""

@@ -1,51 +1,57 @@
-"""Dates and periods of records."""
+"""Dates and periods of records. The same rules for a run's settings are in `plans.calendar`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from slopewise.functions.sql import quoted, text_literal
 from slopewise.plans.calendar import DAILY
 
 # Exactly yyyy-MM-dd in ASCII digits. A cast alone would also accept "2019", "2019-4-1" or padding.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def strict_date(text: str) -> str:
-    """The date that `text` spells as yyyy-MM-dd, or null."""
-    return f"CASE WHEN {text} RLIKE {text_literal(ISO_DATE)} THEN try_cast({text} AS DATE) END"
+def literal(day: date) -> Column:
+    """A date constant. It travels as text, which no time zone or calendar switch can shift."""
+    return F.lit(day.isoformat()).cast("date")
+
 
+def literals(days: Iterable[date]) -> Column:
+    """A constant array of dates."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
 
-def calendar_date(records: DataFrame, column: str) -> str:
-    """The calendar date in a date, timestamp or text column."""
-    kind = records.schema[column].dataType
+
+def calendar_date(records: DataFrame, column: str) -> Column:
+    """The calendar date in a date, timestamp or text column; null for text that is not a date."""
+    kind, value = records.schema[column].dataType, F.col(column)
     if isinstance(kind, StringType):
-        return strict_date(quoted(column))
+        return F.when(value.rlike(ISO_DATE), value.try_cast("date"))
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
-        return f"CAST({quoted(column)} AS DATE)"
+        return value.cast("date")
     raise TypeError(f"{column!r} must hold dates, timestamps or text, not {kind.simpleString()}")
 
 
-def age(day: str, scoring_day: str, mode: str) -> str:
+def age(day: Column | str, scoring_day: Column | str, mode: str) -> Column:
     """Days from `day` to `scoring_day`, or calendar months whatever the day of the month."""
     if mode == DAILY:
-        return f"datediff({scoring_day}, {day})"
-    return f"((year({scoring_day}) - year({day})) * 12 + month({scoring_day}) - month({day}))"
+        return F.datediff(scoring_day, day)
+    return (F.year(scoring_day) - F.year(day)) * 12 + F.month(scoring_day) - F.month(day)
 
 
-def step_back(day: str, periods: str | int, mode: str) -> str:
+def step_back(day: Column | str, periods: Column | int, mode: str) -> Column:
     """`day` minus a number of days, or of months clamped to the month's end."""
-    if mode == DAILY:
-        return f"date_sub({day}, {periods})"
-    return f"add_months({day}, -({periods}))"
+    return F.date_sub(day, periods) if mode == DAILY else F.add_months(day, -periods)
 
 
-def period_start(day: str, mode: str) -> str:
+def period_start(day: Column, mode: str) -> Column:
     """The first day of the period that holds `day`."""
-    return day if mode == DAILY else f"trunc({day}, 'MM')"
+    return day if mode == DAILY else F.trunc(day, "MM")
 
 
-def closing_date(day: str, closing_day: int) -> str:
+def closing_date(day: Column | str, closing_day: int) -> Column:
     """The `closing_day`-th of the month after that of `day`, by when its records are due."""
-    return f"date_add(last_day({day}), {closing_day})"
+    return F.date_add(F.last_day(day), closing_day)

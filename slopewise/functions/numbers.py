@@ -1,32 +1,45 @@
-"""What counts as a usable value of a measure."""
+"""What counts as a usable value of a measure, and how values are made fit for exact sums."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType
+from math import inf
+from typing import NamedTuple
 
-from slopewise.functions.sql import quoted
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 
-def usable(records: DataFrame, measure: str) -> str:
-    """The measure's value in its own type; null where it is null, NaN or infinite."""
-    value = quoted(measure)
+class Scaled(NamedTuple):
+    """A double that is `scale` times the quantity that it stands for."""
+
+    value: Column
+    scale: float | Column = 1.0
+
+
+def usable(records: DataFrame, measure: str) -> Column:
+    """The measure in its own type; null where it is null, NaN or infinite."""
+    value = F.col(measure)
     if isinstance(records.schema[measure].dataType, DoubleType | FloatType):
         # Spark sorts NaN above infinity, so one comparison rules out both.
-        return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
+        return F.when(F.abs(value) < inf, value)
     return value
 
 
-def zero(records: DataFrame, measure: str) -> str:
-    """A zero to fill gaps with. It widens small integers and floats, and leaves decimals alone."""
-    kind = records.schema[measure].dataType
-    if isinstance(kind, DecimalType):
-        return "0BD"
-    return "0L" if isinstance(kind, IntegralType) else "0D"
+def or_zero(value: Column, records: DataFrame, measure: str) -> Column:
+    """`value`, or where that is null a 0 of the measure's own type."""
+    return F.coalesce(value, F.lit(0).cast(records.schema[measure].dataType))
+
 
+def in_whole_units(records: DataFrame, measure: str) -> Scaled:
+    """The zero-filled measure as a double, with decimals counted in cents or the like.
 
-def in_smallest_units(records: DataFrame, measure: str) -> str:
-    """The measure as a double, with decimals counted in cents or the like, so that sums are exact."""
+    Doubles add whole numbers up to 2^53 without error and in any order, far faster than decimals
+    and with no overflow. So for integer and decimal measures, signs and ties can be relied on.
+    """
     kind = records.schema[measure].dataType
-    value = f"double({quoted(measure)})"
-    return f"rint({value} * 1E{kind.scale})" if isinstance(kind, DecimalType) else value
+    value = F.coalesce(usable(records, measure).cast("double"), F.lit(0.0))
+    if isinstance(kind, DecimalType):
+        scale = 10.0**kind.scale
+        return Scaled(F.rint(value * scale), scale)
+    return Scaled(value)

@@ -1,117 +1,113 @@
-"""Least-squares lines through equally spaced values, newest value first.
+"""Least-squares lines through equally spaced points.
 
-Because the x positions are fixed, two sums determine the line through `n` values:
+A point's *position* counts steps back from the line's newest point. Because the positions are
+fixed, two sums determine the line through `n` points:
 
-    total = sum of y[i]
-    tilt  = sum of (n - 1 - 2i) * y[i]
+    total = sum of y
+    tilt  = sum of y * (n - 1 - 2 * position)
 
-Both have whole-number weights, and every result below divides only once. Whole-number input
-therefore gives exact results: a flat series has a slope of exactly 0, even near 2^31.
+A point with y = 0 adds nothing to either. Aggregating only the periods that have a record thus
+gives the line through the zero-filled series, and gaps never need rows. The weights are whole
+numbers and each result divides only once, so a flat series has a slope of exactly 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from slopewise.functions.sql import array_of, double_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Sums of up to this many values are written out, which runs about ten times faster than a
-# higher-order function. Longer ones loop, so that plans stay small.
-MAX_WRITTEN_OUT = 32
+from slopewise.functions.columns import add_up
+from slopewise.functions.numbers import Scaled
 
+# The relative error up to which a sum of squares is rounding noise.
+NOISE = 1e-14
 
-@dataclass(frozen=True)
-class Line:
-    """A fitted line, held as SQL expressions. Time runs forward: a positive slope is a rise."""
+Number = int | float | Column
 
-    total: str
-    tilt: str
-    size: int | str
 
-    @classmethod
-    def through(cls, values: Sequence[str]) -> Line:
-        """The line through single values."""
-        size = len(values)
-        if size > MAX_WRITTEN_OUT:
-            return cls.over(array_of(values), size)
-        rises = (f"{size - 1 - 2 * i} * ({values[i]} - {values[-1 - i]})" for i in range(size // 2))
-        return cls(f"({' + '.join(values)})", f"({' + '.join(rises)})", size)
+class Weights(NamedTuple):
+    """What a row adds to the two sums of a line, per unit of its value."""
 
-    @classmethod
-    def in_window(cls, series: str, size: int, start: int = 0) -> Line:
-        """The line through `size` elements of an array, from index `start` on."""
-        if size > MAX_WRITTEN_OUT:
-            return cls.over(f"slice({series}, {start + 1}, {size})", size)
-        return cls.through([f"{series}[{start + i}]" for i in range(size)])
+    total: Column
+    tilt: Column
 
     @classmethod
-    def over(cls, values: str, size: int | str) -> Line:
-        """The line through an array, padded with zeros to a size that may differ by row."""
-        weighted = f"transform({values}, (y, i) -> ({size} - 1D - 2 * i) * y)"
-        return cls(array_sum(values), array_sum(weighted), size)
+    def in_window(cls, position: Column, size: Number) -> Weights:
+        """Weights for the positions from 0 to `size - 1`; other rows weigh nothing."""
+        inside = position.between(0, size - 1).cast("double")
+        return cls(inside, inside * lever(position, size))
 
-    @property
-    def slope(self) -> str:
-        """The change per step. Decimal input is summed exactly, so equal slopes stay equal."""
-        return tilt_to_slope(self.tilt, self.size)
 
-    @property
-    def x_variation(self) -> str:
-        """The sum of squared deviations of the x positions from their mean."""
-        return f"({self.size} * {_spread(self.size)} / 12)"
+@dataclass(frozen=True)
+class Line:
+    """A fitted line. Time runs forward, so a positive slope is a rise.
 
-    def value_at(self, steps_ahead: int | str) -> str:
-        """The line's value some steps after its newest point; negative steps look back."""
-        lever = f"3 * ({self.size} - 1 + 2D * {steps_ahead})"
-        scaled = f"{self.total} * {_spread(self.size)} + {self.tilt} * ({lever})"
-        return f"(({scaled}) / ({self.size} * {_spread(self.size)}))"
+    The sums are `scale` times those of the quantity that the line describes.
+    """
 
-    def intercept(self, newest_x: int | str) -> str:
-        """The line's value at x = 0, given the x position of its newest point."""
-        return self.value_at(f"-({newest_x})")
+    total: Column
+    tilt: Column
+    size: Number
+    scale: Number = 1.0
 
-    def squared_error(self, series: str, start: int = 0) -> str:
-        """The sum of squared residuals over the array elements that the line was fitted to.
+    @classmethod
+    def fit(cls, y: Scaled, weights: Weights, size: Number) -> Line:
+        """The line through the rows of a group. Its columns are aggregates."""
+        return cls(F.sum(y.value * weights.total), F.sum(y.value * weights.tilt), size, y.scale)
 
-        Summing residuals avoids the cancellation in `SST - SSR`: an exact fit gives exactly 0.
-        Every term repeats `total` and `tilt`, so these should be plain columns.
-        """
-        if self.size > MAX_WRITTEN_OUT:
-            window = f"slice({series}, {start + 1}, {self.size})"
-            return array_sum(f"transform({window}, (y, i) -> pow(y - {self.value_at('-i')}, 2))")
-        squares = (f"pow({series}[{start + i}] - {self.value_at(-i)}, 2)" for i in range(self.size))
-        return f"({' + '.join(squares)})"
+    @classmethod
+    def through(cls, values: Sequence[Column]) -> Line:
+        """The line through single columns, newest first."""
+        size = len(values)
+        tilt = add_up([value * lever(position, size) for position, value in enumerate(values)])
+        return cls(add_up(values), tilt, size)
+
+    @property
+    def slope(self) -> Column:
+        """The change per step."""
+        return self.tilt / (self.scale * tilt_per_slope(self.size))
 
+    def value_at(self, position: Number) -> Column:
+        """The line's value some steps before its newest point; negative steps look ahead."""
+        spread = self.size * self.size - 1.0
+        weighted = self.total * spread + self.tilt * (3.0 * lever(position, self.size))
+        return weighted / (self.scale * self.size * spread)
 
-def tilt_to_slope(tilt: str, size: int | str) -> str:
-    """Scale the tilt of `size` values to their slope."""
-    return f"({tilt} / ({size} * {_spread(size)} / 6))"
+    def variation(self, observed: Column, variance: Column) -> Variation:
+        """How the points scatter, given the number and the scaled variance of the observed ones.
 
+        Starting from a variance, and not from a sum of squares, keeps small changes of a very
+        large value from being rounded away.
+        """
+        mean = F.try_divide(self.total, observed)
+        around_mean = observed * (variance + mean * mean * (self.size - observed) / self.size)
+        overall = F.coalesce(around_mean, F.lit(0.0)) / self.scale**2
+        residual = overall - self.slope**2 * x_variation(self.size)
+        noise = NOISE * F.sqrt(overall * (overall + (self.total / self.scale) ** 2))
+        return Variation(overall, F.when(residual > noise, residual).otherwise(0.0))
 
-def linear_combination(values: Sequence[str], weights: Iterable[float], constant: float) -> str:
-    """`constant` plus the weighted sum of the values."""
-    terms = (f"{double_literal(w)} * {value}" for w, value in zip(weights, values, strict=True))
-    return "(" + " + ".join([double_literal(constant), *terms]) + ")"
 
+class Variation(NamedTuple):
+    """Sums of squared deviations: from the points' mean, and from their line."""
 
-def array_sum(values: str) -> str:
-    """The sum of a numeric array, as a double."""
-    return f"aggregate({values}, 0D, (subtotal, y) -> subtotal + y)"
+    overall: Column
+    residual: Column
 
 
-def sum_of_squares(series: str, size: int, start: int = 0) -> str:
-    """The sum of the squares of `size` array elements, from index `start` on."""
-    if size > MAX_WRITTEN_OUT:
-        return array_sum(f"transform(slice({series}, {start + 1}, {size}), y -> y * y)")
-    return "(" + " + ".join(f"pow({series}[{start + i}], 2)" for i in range(size)) + ")"
+def lever(position: Number, size: Number) -> Number:
+    """A point's weight in the tilt: twice its distance from the middle, positive if newer."""
+    return size - 1.0 - 2.0 * position
 
 
-def mean_magnitude(values: str) -> str:
-    """The mean absolute value of a numeric array."""
-    return f"({array_sum(f'transform({values}, y -> abs(y))')} / size({values}))"
+def tilt_per_slope(size: Number) -> Number:
+    """The tilt of `size` points that rise by 1 per step."""
+    return (size * size - 1.0) * size / 6
 
 
-def _spread(size: int | str) -> str:
-    """n^2 - 1 as a double."""
-    return f"{size**2 - 1}D" if isinstance(size, int) else f"(1D * {size} * {size} - 1)"
+def x_variation(size: Number) -> Number:
+    """The sum of squared deviations of `size` positions from their mean."""
+    return tilt_per_slope(size) / 2

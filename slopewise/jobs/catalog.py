@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.operators.snapshot import pick_record
 from slopewise.plans.calendar import DAILY
@@ -67,4 +68,4 @@ CHARGES_SCHEMA = """
 
 def current_usage(usage: DataFrame) -> DataFrame:
     """The latest version of each line's day, once, so that usage can be added up."""
-    return pick_record(usage.where("day_id IS NOT NULL"), [LINE, "day_id"], [LOAD_DATE], "last")
+    return pick_record(usage.where(F.isnotnull("day_id")), [LINE, "day_id"], [LOAD_DATE], "last")

@@ -22,17 +22,12 @@ from slopewise.jobs.catalog import (
 )
 from slopewise.operators import moments
 from slopewise.operators.joins import side_by_side
+from slopewise.operators.requests import trend_features_on_request
 from slopewise.operators.resolve import resolve
 from slopewise.operators.runs import check_settings, trend_runs
 from slopewise.operators.series import at_month_start, series_as_known
-from slopewise.operators.trend import fit_trends, trend_features, trend_features_on_request
-from slopewise.plans.names import (
-    SCORING_DATE,
-    Layout,
-    acceleration_names,
-    feature_names,
-    velocity_names,
-)
+from slopewise.operators.trend import fit_trends, trend_features
+from slopewise.plans.names import Layout, acceleration_names, feature_names, velocity_names
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.charges import distinct_charges, with_clean_service_code
 from slopewise.sources.tables import read_table
@@ -77,7 +72,7 @@ def trend_features_year_over_year(spark: SparkSession, data_dir: str) -> DataFra
 def trend_features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four months of data revenue features, each from the loads that its own run could see."""
     revenue, spec = read_table(spark, data_dir, "revenue_monthly"), RESTATED_DATA_REVENUE
-    return fit_trends(at_month_start(series_as_known(revenue, spec, LOAD_DATE, CLOSING_DAY)), spec)
+    return at_month_start(fit_trends(series_as_known(revenue, spec, LOAD_DATE, CLOSING_DAY), spec))
 
 
 def trend_features_daily(
@@ -162,9 +157,8 @@ def trend_features_multi_source(spark: SparkSession, data_dir: str) -> DataFrame
         trend_features(read_table(spark, data_dir, "revenue_monthly"), monthly),
         trend_features(usage, daily),
     ]
-    labels = [*SUBSCRIBER, SCORING_DATE]
     features = feature_names([monthly.measure, daily.measure], daily.window_nos)
-    return side_by_side(sources, labels).select(*labels, *features)
+    return side_by_side(sources, daily.labels).select(*daily.labels, *features)
 
 
 def trend_features_other_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.analytics.correlation import principal_components
-from slopewise.analytics.forecast import ACTUAL
 from slopewise.jobs.catalog import BILLED_MEASURES, DATA_REVENUE, FOUR_MONTHS, NEWEST_MONTH
 from slopewise.models.churn import ChurnModel, score_churn, train_churn_model
 from slopewise.models.clusters import cluster_shapes
@@ -38,7 +37,7 @@ def trend_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month's data revenue next to what the trend line and a learned model predicted."""
     forecasts = learn_forecast(read_table(spark, data_dir, "revenue_monthly"), DATA_REVENUE)
-    return forecasts.withColumnRenamed(ACTUAL, "actual_rev")
+    return forecasts.withColumnRenamed("actual", "actual_rev")
 
 
 def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

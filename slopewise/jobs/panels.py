@@ -6,6 +6,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.functions.dates import calendar_date
 from slopewise.jobs.catalog import FOUR_MONTHS, NEWEST_MONTH, NINETY_DAYS, RERUN_DAY, current_usage
@@ -29,8 +30,8 @@ def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name, column in DATE_COLUMNS.items():
         table = read_table(spark, data_dir, name)
-        newest = f"max({calendar_date(table, column)}) AS latest_date"
-        rows.append(table.selectExpr(f"'{name}' AS source_table", newest))
+        newest = F.max(calendar_date(table, column))
+        rows.append(table.select(F.lit(name).alias("source_table"), newest.alias("latest_date")))
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -39,7 +40,9 @@ def trailing_range_monthly(
 ) -> DataFrame:
     """The revenue records of the seven months up to a given day, unchanged."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
-    return trailing_range(revenue, "month_id", mode=MONTHLY, feature_range=7, scoring_day=scoring_day)
+    return trailing_range(
+        revenue, "month_id", mode=MONTHLY, feature_range=7, scoring_day=scoring_day
+    )
 
 
 def trailing_range_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.analytics import declines, fit, forecast, monitoring, segments
-from slopewise.jobs.catalog import (
-    BILLED_MEASURES,
-    DATA_REVENUE,
-    DATA_REVENUE_BY_LINE,
-    DATA_TRAFFIC,
-    SUBSCRIBER,
-)
+from slopewise.functions.columns import add_up, lookup
+from slopewise.jobs.catalog import BILLED_MEASURES, DATA_REVENUE, DATA_REVENUE_BY_LINE, DATA_TRAFFIC
 from slopewise.sources.tables import read_table
 
 
 def top_decliners(spark: SparkSession, data_dir: str, per_region: int = 100) -> DataFrame:
     """A call list: in each region, the still-billed lines whose revenue falls fastest."""
-    billed = " + ".join(f"coalesce({measure}, 0)" for measure in BILLED_MEASURES)
+    billed = add_up([F.coalesce(measure, F.lit(0)) for measure in BILLED_MEASURES])
     ranked = declines.rank_decliners(
-        read_table(spark, data_dir, "revenue_monthly").selectExpr("*", f"{billed} AS billed_rev"),
+        read_table(spark, data_dir, "revenue_monthly").withColumn("billed_rev", billed),
         DATA_REVENUE_BY_LINE.but(measures=["billed_rev"]),
         read_table(spark, data_dir, "subscriptions"),
         "region_code",
@@ -60,16 +56,16 @@ def segment_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue = read_table(spark, data_dir, "revenue_monthly")
     lines = read_table(spark, data_dir, "subscriptions")
     levels = ("region_code", "plan_code")
-    return segments.rollup_trends(revenue, DATA_REVENUE_BY_LINE, lines, levels).selectExpr(
-        "array('total', 'region', 'plan')[depth] AS grain",
+    return segments.rollup_trends(revenue, DATA_REVENUE_BY_LINE, lines, levels).select(
+        lookup(("total", "region", "plan"), "depth").alias("grain"),
         *levels,
-        "entity_count AS line_count",
+        F.col("entity_count").alias("line_count"),
         *DATA_REVENUE_BY_LINE.feature_names,
     )
 
 
 def chain_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data revenue features per chain of replaced lines, so a new line is not mistaken for growth."""
+    """Data revenue features per chain of replaced lines, so a new line does not pass for growth."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
     lines = read_table(spark, data_dir, "subscriptions")
     chains = segments.chain_trends(revenue, DATA_REVENUE_BY_LINE, lines, "previous_subscription_id")
@@ -98,10 +94,6 @@ def rolling_daily_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a subscriber's data traffic broke away from the four weeks before."""
     usage = read_table(spark, data_dir, "usage_daily")
-    return fit.trend_breaks(usage, DATA_TRAFFIC, min_observed=14).selectExpr(
-        *SUBSCRIBER,
-        "period_start AS day_id",
-        "int(value) AS data_kb",
-        "expected AS expected_kb",
-        "residual_sd",
+    return fit.trend_breaks(usage, DATA_TRAFFIC, min_observed=14).withColumnsRenamed(
+        {"period_start": "day_id", "value": "data_kb", "expected": "expected_kb"}
     )

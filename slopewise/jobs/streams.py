@@ -18,6 +18,7 @@ from slopewise.jobs.catalog import (
     SUBSCRIBER,
     USAGE_SCHEMA,
 )
+from slopewise.maintenance.carried import COUNTED_RECORDS
 from slopewise.sources.stored import StoredTable, by_bucket, by_month
 from slopewise.sources.tables import read_table, stream_table
 from slopewise.sources.workspace import new_workspace
@@ -28,11 +29,7 @@ from slopewise.streaming.charges import (
     set_late_charges_aside,
 )
 from slopewise.streaming.runner import StreamRunner, wait_for
-from slopewise.streaming.trends import (
-    COUNTED_RECORDS,
-    maintain_newest_trends,
-    maintain_own_day_trends,
-)
+from slopewise.streaming.trends import maintain_newest_trends, maintain_own_day_trends
 
 SUBSCRIBER_LAYOUT = by_bucket(SUBSCRIBER, 8)
 

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.functions import dates
 from slopewise.jobs.catalog import (
     DATA_TRAFFIC,
     LINE,
@@ -21,9 +22,9 @@ from slopewise.jobs.catalog import (
 )
 from slopewise.maintenance import advance, repair
 from slopewise.maintenance.backfill import backfill
+from slopewise.maintenance.carried import COUNTED_RECORDS
 from slopewise.maintenance.restatements import merge_versions
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import SERIES
 from slopewise.sources import billing_feed
 from slopewise.sources.charges import monthly_amounts_by_group
 from slopewise.sources.stored import StoredTable, by_month
@@ -62,8 +63,8 @@ def revenue_restatement_merge(
 ) -> DataFrame:
     """Store the current version of each line's bills from the first loads, then merge the rest."""
     table = StoredTable(spark, output_dir or new_workspace(spark, "revenue"), MONTHLY_LAYOUT)
-    revenue = read_table(spark, data_dir, "revenue_monthly").where("month_id IS NOT NULL")
-    is_first = F.col(LOAD_DATE) <= first_loads_through
+    revenue = read_table(spark, data_dir, "revenue_monthly").where(F.isnotnull("month_id"))
+    is_first = F.col(LOAD_DATE) <= dates.literal(first_loads_through)
     if not table.exists():
         merge_versions(revenue.where(is_first), table, [LINE, "month_id"], LOAD_DATE)
     merge_versions(revenue.where(~is_first), table, [LINE, "month_id"], LOAD_DATE)
@@ -89,7 +90,7 @@ def feature_table_daily_advance(
     start = spec.scoring_day - timedelta(days=start_days_back)
     advance.initialize(usage, spec.but(scoring_day=start), table)
     advance.catch_up(usage, spec, table, until=spec.scoring_day)
-    return table.read().drop(SERIES)
+    return table.read().drop(COUNTED_RECORDS)
 
 
 def feature_table_late_upsert(
@@ -103,4 +104,4 @@ def feature_table_late_upsert(
     revenue = read_table(spark, data_dir, "revenue_monthly")
     repair.initialize(revenue, RESTATED_DATA_REVENUE, table, LOAD_DATE, first_loads_through)
     repair.repair(revenue, RESTATED_DATA_REVENUE, table, LOAD_DATE)
-    return table.read().drop(SERIES)
+    return table.read().drop(repair.SERIES)

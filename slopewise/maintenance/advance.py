@@ -1,7 +1,6 @@
 """Move a daily feature table forward one day at a time.
 
-Each row keeps its series next to its features, so that a night's run needs only the stored table
-and that day's records, never the source's history.
+A night's run reads only the stored table and that day's records, never the source's history.
 """
 
 from __future__ import annotations
@@ -9,32 +8,31 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.sql import all_quoted, date_literal, named, quoted
-from slopewise.operators.history import OBSERVED, line_up
-from slopewise.operators.joins import side_by_side
+from slopewise.functions import dates
+from slopewise.maintenance.carried import counted_records, fit_and_carry
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import SERIES, keep_series, lag_series, with_age
-from slopewise.operators.trend import fit_trends
+from slopewise.operators.series import AGE, line_up, with_age
 from slopewise.plans.calendar import DAILY
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.stored import StoredTable
 
+DAY = "_day"
+
 
 def initialize(records: DataFrame, spec: TrendSpec, table: StoredTable) -> None:
     """Store the starting state as of the spec's scoring day, unless the table already has one."""
     if spec.mode != DAILY:
         raise ValueError("a table that advances by days needs a daily spec")
-    if table.exists():
-        return
-    spec = resolve(records, spec).but(num_month=1)
-    last_seen = f"date_sub({SCORING_DATE}, int(array_position({OBSERVED}, true)) - 1) AS last_seen"
-    _store(lag_series(records, spec).selectExpr("*", last_seen), spec, table)
+    if not table.exists():
+        spec = resolve(records, spec)
+        _store(_last_days(records, spec, spec.feature_range), spec, table)
 
 
 def advance(records: DataFrame, spec: TrendSpec, table: StoredTable, day: date) -> bool:
-    """Take in the records dated `day`: shift every series, add new entities, drop aged-out ones.
+    """Take in the records dated `day`: move every series on, add new entities, drop aged-out ones.
 
     A day that the table has already taken in changes nothing and gives False.
     """
@@ -43,15 +41,9 @@ def advance(records: DataFrame, spec: TrendSpec, table: StoredTable, day: date)
         return False
     if day != as_of + timedelta(days=1):
         raise ValueError(f"the table is as of {as_of}; it cannot skip ahead to {day}")
-
-    spec = resolve(records, spec.but(scoring_day=day, num_month=1))
-    keys, today = all_quoted(spec.keys), date_literal(day)
-    arrivals = line_up(with_age(records, spec, 1), spec, 1)
-    stored = table.read().select(*keys, "last_seen", SERIES)
-    columns = {SCORING_DATE: today, "last_seen": f"IF({OBSERVED} IS NULL, last_seen, {today})"}
-    columns |= {m: _shifted(m, spec.feature_range) for m in spec.measures}
-    moved = side_by_side([stored, arrivals], spec.keys).selectExpr(*keys, *named(columns))
-    _store(moved.where(f"datediff({today}, last_seen) < {spec.feature_range}"), spec, table)
+    spec = resolve(records, spec.but(scoring_day=day))
+    known = counted_records(table.read(), spec)
+    _store(known.unionByName(_last_days(records, spec, 1)), spec, table)
     return True
 
 
@@ -66,14 +58,15 @@ def stored_day(table: StoredTable) -> date:
     return date.fromisoformat(table.notes()["as_of"])
 
 
-def _shifted(measure: str, feature_range: int) -> str:
-    """Today's value, followed by the stored series without its oldest value."""
-    older = f"slice({SERIES}.{quoted(measure)}, 1, {feature_range - 1})"
-    return (
-        f"concat(coalesce({quoted(measure)}, array(0D)),"
-        f" coalesce({older}, array_repeat(0D, {feature_range - 1})))"
-    )
+def _last_days(records: DataFrame, spec: TrendSpec, count: int) -> DataFrame:
+    day = F.date_sub(dates.literal(spec.scoring_day), AGE)
+    periods = line_up(with_age(records, spec, count), spec, count)
+    return periods.select(*spec.keys, day.alias(DAY), *spec.measures)
 
 
-def _store(series: DataFrame, spec: TrendSpec, table: StoredTable) -> None:
-    table.overwrite(fit_trends(keep_series(series, spec), spec), as_of=spec.scoring_day.isoformat())
+def _store(days: DataFrame, spec: TrendSpec, table: StoredTable) -> None:
+    today = dates.literal(spec.scoring_day)
+    aged = days.withColumns({SCORING_DATE: today, AGE: F.datediff(today, DAY)})
+    in_range = aged.where(F.col(AGE) < spec.feature_range)
+    features = fit_and_carry(in_range, spec, spec.labels, [DAY], last_seen=F.max(DAY))
+    table.overwrite(features, as_of=spec.scoring_day.isoformat())

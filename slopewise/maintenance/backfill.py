@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slopewise.operators.resolve import resolve_history, with_measures
-from slopewise.operators.series import at_month_start, lag_series
+from slopewise.operators.resolve import NO_RECORDS_DAY, resolve_history, with_measures
+from slopewise.operators.series import lag_series
 from slopewise.operators.trend import fit_trends
-from slopewise.plans.calendar import MONTHLY, first_day, month_end, periods_before, periods_between
-from slopewise.plans.names import SCORING_DATE
+from slopewise.plans.calendar import MONTHLY, first_day, month_end, periods_before
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.stored import StoredTable
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def backfill(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, months_per_step: int = 12
+    records: DataFrame, spec: TrendSpec, table: StoredTable, months_per_step: int = 10
 ) -> list[date]:
     """Build every scoring month with a full range behind it that is not finished yet.
 
@@ -33,31 +33,28 @@ def backfill(
     months = [periods_before(newest, age, MONTHLY) for age in ages]
     finished = set(table.notes().get("finished_months", ()))
     pending = [month for month in months if month.isoformat() not in finished]
-    for start in range(0, len(pending), months_per_step):
-        rebuild_months(records, spec, table, pending[start : start + months_per_step])
+    for step in batched(pending, months_per_step):
+        rebuild_months(records, spec, table, step)
     if not table.exists():
-        table.overwrite(_features(records.where("false"), spec, [newest]))
+        table.overwrite(_features(records.limit(0), spec, [NO_RECORDS_DAY]))
     return pending
 
 
 def rebuild_months(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, months: list[date]
+    records: DataFrame, spec: TrendSpec, table: StoredTable, months: Sequence[date]
 ) -> None:
     """Replace the given scoring months and leave all others untouched."""
-    months = [first_day(month, MONTHLY) for month in months]
-    log.info("Building %d scoring months from %s to %s", len(months), min(months), max(months))
+    months = sorted({first_day(month, MONTHLY) for month in months})
+    log.info("Building %d scoring months from %s to %s", len(months), months[0], months[-1])
     finished = {*table.notes().get("finished_months", ()), *map(date.isoformat, months)}
     table.replace_partitions(
         _features(records, spec, months), emptied=months, finished_months=sorted(finished)
     )
 
 
-def _features(records: DataFrame, spec: TrendSpec, months: list[date]) -> DataFrame:
+def _features(records: DataFrame, spec: TrendSpec, months: Sequence[date]) -> DataFrame:
     if spec.mode != MONTHLY:
         raise ValueError("a backfill by scoring month needs a monthly spec")
-    step = with_measures(records, spec).but(
-        scoring_day=min(month_end(max(months)), spec.scoring_day or date.max),
-        num_month=periods_between(min(months), max(months), MONTHLY) + 1,
-    )
-    series = at_month_start(lag_series(records, step))
-    return fit_trends(series.where(F.col(SCORING_DATE).isin(months)), step)
+    last_day = min(month_end(months[-1]), spec.scoring_day or date.max)
+    spec = with_measures(records, spec).but(scoring_day=last_day)
+    return fit_trends(lag_series(records, spec, months), spec)

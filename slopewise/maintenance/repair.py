@@ -1,7 +1,7 @@
 """Repair a monthly feature table after late and restated records.
 
-Each row keeps its series next to its features. That tells exactly which rows a repair changed,
-so that consumers need to rescore only those.
+Each row keeps its zero-filled series next to its features. That tells exactly which rows a repair
+changed, so that consumers need to rescore only those.
 """
 
 from __future__ import annotations
@@ -11,37 +11,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.dates import calendar_date
-from slopewise.functions.sql import all_quoted, date_literal
+from slopewise.functions import dates
 from slopewise.operators.joins import join_on
 from slopewise.operators.ranges import between_dates
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import SERIES, at_month_start, keep_series, lag_series
-from slopewise.operators.trend import fit_trends
-from slopewise.plans.names import SCORING_DATE
+from slopewise.operators.series import lag_series, values_by_age
+from slopewise.operators.trend import fit_groups
+from slopewise.plans.calendar import first_day
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.stored import StoredTable
 from slopewise.sources.workspace import materialize
 
+SERIES = "series"
+
 # Up to this many touched entities are broadcast: some tens of megabytes of keys.
 MAX_BROADCAST_ENTITIES = 1_000_000
 
-CHANGE_KIND = f"""
-    CASE WHEN _stored_series IS NULL THEN 'inserted'
-         WHEN _stored_series = {SERIES} THEN 'unchanged'
-         ELSE 'updated' END"""
-
 
 def initialize(
     records: DataFrame, spec: TrendSpec, table: StoredTable, load_column: str, loaded_through: date
 ) -> None:
-    """Build the table from the loads up to a day, unless it exists. This fixes its scoring months."""
+    """Build the table from the loads up to a day, unless it exists. This fixes its months."""
     if table.exists():
         return
     spec = resolve(records, spec)
     known = between_dates(records, load_column, date.min, loaded_through)
     table.overwrite(
-        _features(lag_series(known, spec), spec).withColumn("change_kind", F.lit("unchanged")),
+        _unchanged(_features(known, spec)),
         scoring_day=spec.scoring_day.isoformat(),
         loaded_through=loaded_through.isoformat(),
     )
@@ -61,35 +57,40 @@ def repair(
     """
     notes = table.notes()
     spec = resolve(records, spec.but(scoring_day=notes["scoring_day"]))
-    keys, loaded = all_quoted(spec.keys), calendar_date(records, load_column)
-    later = records.where(f"{loaded} > {date_literal(date.fromisoformat(notes['loaded_through']))}")
-    loads = materialize(later.groupBy(*keys).agg(F.expr(f"max({loaded}) AS _loaded")))
-    entity_count, loaded_through = loads.selectExpr("count(1)", "max(_loaded)").first()
+    loaded = dates.calendar_date(records, load_column)
+    later = records.where(loaded > dates.literal(date.fromisoformat(notes["loaded_through"])))
+    loads = materialize(later.groupBy(*spec.keys).agg(F.max(loaded).alias("_loaded")))
+    entity_count, loaded_through = loads.select(F.count("*"), F.max("_loaded")).first()
     if entity_count == 0:
         return 0
 
-    touched = loads.select(*keys)
+    touched = loads.select(*spec.keys)
     if entity_count <= max_broadcast_entities:
         touched = F.broadcast(touched)
-        series = lag_series(join_on(records, touched, spec.keys, "left_semi"), spec)
+        recomputed = _features(join_on(records, touched, spec.keys, "left_semi"), spec)
     else:
         # A shuffled join on raw records would put a hot entity into one task, so reduce first.
-        series = join_on(lag_series(records, spec), touched, spec.keys, "left_semi")
+        recomputed = join_on(_features(records, spec), touched, spec.keys, "left_semi")
 
     stored = table.read()
-    before = stored.selectExpr(*keys, SCORING_DATE, f"{SERIES} AS _stored_series")
-    recomputed = (
-        join_on(_features(series, spec), before, [*spec.keys, SCORING_DATE], "left")
-        .withColumn("change_kind", F.expr(CHANGE_KIND))
-        .drop("_stored_series")
-    )
-    untouched = join_on(stored, touched, spec.keys, "left_anti")
-    table.overwrite(
-        recomputed.unionByName(untouched.withColumn("change_kind", F.lit("unchanged"))),
-        loaded_through=loaded_through.isoformat(),
+    before = stored.select(*spec.labels, F.col(SERIES).alias("_before"))
+    change_kind = (
+        F.when(F.isnull("_before"), "inserted")
+        .when(F.col("_before") == F.col(SERIES), "unchanged")
+        .otherwise("updated")
     )
+    compared = join_on(recomputed, before, spec.labels, "left")
+    repaired = compared.withColumn("change_kind", change_kind).drop("_before")
+    untouched = _unchanged(join_on(stored, touched, spec.keys, "left_anti"))
+    table.overwrite(repaired.unionByName(untouched), loaded_through=loaded_through.isoformat())
     return entity_count
 
 
-def _features(series: DataFrame, spec: TrendSpec) -> DataFrame:
-    return fit_trends(keep_series(at_month_start(series), spec), spec)
+def _features(records: DataFrame, spec: TrendSpec) -> DataFrame:
+    series = lag_series(records, spec, [first_day(day, spec.mode) for day in spec.scoring_dates])
+    values = (values_by_age(series, m, spec.feature_range).alias(m) for m in spec.measures)
+    return fit_groups(series, spec, spec.labels, **{SERIES: F.struct(*values)})
+
+
+def _unchanged(features: DataFrame) -> DataFrame:
+    return features.withColumn("change_kind", F.lit("unchanged"))

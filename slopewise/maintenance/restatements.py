@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.sql import quoted
 from slopewise.operators.snapshot import pick_record
 from slopewise.sources.stored import StoredTable
 
@@ -23,8 +22,8 @@ def merge_versions(
     must follow from the keys.
     """
     first_load = f"first_{load_column}"
-    versions = loads.withColumn(first_load, F.col(quoted(load_column)))
+    versions = loads.withColumn(first_load, F.col(load_column))
     if table.exists():
         versions = versions.unionByName(table.read(table.partitions_of(loads)))
-    earliest = {first_load: f"min({quoted(first_load)})"}
+    earliest = {first_load: F.min(first_load)}
     table.replace_partitions(pick_record(versions, keys, [load_column], "last", **earliest))

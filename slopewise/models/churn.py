@@ -9,30 +9,25 @@ from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.functions.regression import array_sum
-from slopewise.functions.sql import all_quoted, array_of, double_literal, rows_of
-from slopewise.models.labels import CHURNED, LABEL_MONTH, STAYED, labelled_series
-from slopewise.operators.resolve import resolve
+from slopewise.functions import dates
+from slopewise.functions.columns import dot, stack_rows
+from slopewise.models.labels import CHURNED, STAYED, series_in_label_months, with_labels
+from slopewise.operators.resolve import resolve, with_measures
 from slopewise.operators.series import at_month_start
 from slopewise.operators.trend import fit_trends, trend_features
 from slopewise.plans.calendar import MONTHLY, first_day
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
-from slopewise.sources.files import Folder
+from slopewise.sources.files import Versions
 from slopewise.sources.workspace import materialize
 
 INPUTS = "_inputs"
 RIDGE = 1e-3
 
 
-def model_inputs(features: Sequence[str]) -> str:
-    """The features as an array of signed logarithms, which tames their heavy tails."""
-    return f"transform({array_of(all_quoted(features))}, x -> sign(x) * log1p(abs(x)))"
-
-
 @dataclass(frozen=True)
 class ChurnModel:
     """The log-odds of churn: an intercept plus a weight for the input made from each feature."""
@@ -40,54 +35,63 @@ class ChurnModel:
     intercept: float
     weights: dict[str, float]
 
-    def log_odds(self, inputs: str) -> str:
-        """An expression over an array of inputs in the order of `weights`."""
-        weights = array_of(map(double_literal, self.weights.values()))
-        weighted = f"zip_with({inputs}, {weights}, (x, weight) -> x * weight)"
-        return f"({double_literal(self.intercept)} + {array_sum(weighted)})"
+    def log_odds(self, inputs: Column | str) -> Column:
+        """The score of an array of inputs that are in the order of `weights`."""
+        return self.intercept + dot(inputs, self.weights.values())
 
-    @property
-    def probability(self) -> str:
-        """An expression over the feature columns."""
-        return f"1 / (1 + exp(-{self.log_odds(model_inputs(list(self.weights)))}))"
+    def probability(self) -> Column:
+        """The chance of churn, from a row's feature columns."""
+        return 1 / (1 + F.exp(-self.log_odds(model_inputs(list(self.weights)))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as the next numbered version in a folder; earlier ones stay."""
-        folder = Folder(spark, path)
-        folder.publish(f"{folder.count('*.json') + 1}.json", json.dumps(asdict(self), indent=1))
+        """Store the model as the next version in a folder; earlier ones stay."""
+        versions = Versions(spark, path)
+        versions.publish(versions.latest() + 1, json.dumps(asdict(self), indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
         """The newest version in a folder."""
-        folder = Folder(spark, path)
-        return cls(**json.loads(folder.read(f"{folder.count('*.json')}.json")))
+        versions = Versions(spark, path)
+        return cls(**json.loads(versions.read(versions.latest())))
+
+
+def model_inputs(features: Sequence[str]) -> Column:
+    """The features as an array of signed logarithms, which tames their heavy tails."""
+    return F.transform(F.array(*features), lambda x: F.sign(x) * F.log1p(F.abs(x)))
+
+
+def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> DataFrame:
+    """The `INPUTS` and label counts of each entity and month that has both, checkpointed."""
+    spec = with_measures(records, spec)
+    features = fit_trends(series_in_label_months(records, spec, label_counts), spec)
+    inputs = features.select(*spec.labels, model_inputs(spec.feature_names).alias(INPUTS))
+    return materialize(with_labels(inputs, spec, label_counts).drop(*spec.keys))
 
 
 def fit_model(examples: DataFrame, features: Sequence[str]) -> ChurnModel:
     """Fit rows that have `INPUTS` and label counts. With a class missing, the model is constant."""
-    totals = (f"coalesce(sum({name}), 0)" for name in (CHURNED, STAYED))
-    churned, stayed = examples.selectExpr(*totals).first()
+    churned, stayed = (n or 0 for n in examples.select(F.sum(CHURNED), F.sum(STAYED)).first())
     if not (churned and stayed):
         return ChurnModel(log((churned + 0.5) / (stayed + 0.5)), dict.fromkeys(features, 0.0))
-    classes = rows_of([{"label": "1D", "weight": CHURNED}, {"label": "0D", "weight": STAYED}])
-    weighted = examples.select(array_to_vector(INPUTS).alias("features"), F.expr(classes))
+    classes = stack_rows(
+        [{"label": 1.0, "weight": F.col(CHURNED)}, {"label": 0.0, "weight": F.col(STAYED)}]
+    )
+    weighted = examples.select(INPUTS, classes).where(F.col("weight") > 0)
     trainer = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4)
-    fitted = trainer.fit(weighted.where("weight > 0"))
-    return ChurnModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    fitted = trainer.fit(weighted.withColumn("features", array_to_vector(INPUTS)))
+    weights = fitted.coefficients.toArray().tolist()
+    return ChurnModel(fitted.intercept, dict(zip(features, weights, strict=True)))
 
 
 def train_churn_model(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> ChurnModel:
     """Learn from all labels before the spec's scoring months; later ones are never read."""
     spec = resolve(records, spec)
-    earlier = label_counts.where(F.col(LABEL_MONTH) < first_day(spec.scoring_dates[-1], MONTHLY))
-    examples = fit_trends(labelled_series(records, spec, earlier), spec).selectExpr(
-        CHURNED, STAYED, f"{model_inputs(spec.feature_names)} AS {INPUTS}"
-    )
-    return fit_model(materialize(examples), spec.feature_names)
+    first_scored = dates.literal(first_day(spec.scoring_dates[-1], MONTHLY))
+    earlier = label_counts.where(F.col(SCORING_DATE) < first_scored)
+    return fit_model(labelled_examples(records, spec, earlier), spec.feature_names)
 
 
 def score_churn(records: DataFrame, spec: TrendSpec, model: ChurnModel) -> DataFrame:
     """Each entity's chance of leaving, at each of the spec's scoring months."""
-    return at_month_start(trend_features(records, spec)).selectExpr(
-        *all_quoted(spec.keys), SCORING_DATE, f"{model.probability} AS churn_score"
-    )
+    features = at_month_start(trend_features(records, spec))
+    return features.select(*spec.labels, model.probability().alias("churn_score"))

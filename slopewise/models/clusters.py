@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.regression import Line, mean_magnitude
-from slopewise.functions.sql import all_quoted, array_of, double_literal, named, quoted
-from slopewise.operators.series import lag_series
-from slopewise.plans.names import feature_name
+from slopewise.functions.columns import lookup, named
+from slopewise.functions.numbers import in_whole_units
+from slopewise.operators.series import lag_series, window_line
+from slopewise.plans.names import window_name
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.workspace import materialize
 
@@ -23,28 +23,27 @@ def cluster_shapes(
     The best of several seeded runs is kept. Clusters are numbered by their centre's newest slope,
     so 0 falls fastest and numbers stay comparable between runs.
     """
-    values = quoted(spec.measure)
-    shape = {
-        feature_name("shape", window_no=number): (
-            f"IF(_size = 0, 0D, {Line.in_window(values, spec.window_size, start).slope} / _size)"
-        )
-        for number, start in zip(spec.window_nos, spec.window_starts, strict=True)
-    }
-    shapes = materialize(
-        lag_series(records, spec.but(num_month=1))
-        .selectExpr("*", f"{mean_magnitude(values)} AS _size")
-        .selectExpr(*all_quoted(spec.keys), *named(shape))
-    )
+    shapes = materialize(trend_shapes(records, spec))
     if shapes.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))
 
-    axes = all_quoted(shape)
-    points = shapes.select(array_to_vector(F.array(*axes)).alias("features"))
-    runs = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(restarts))
+    points = shapes.withColumn("_point", array_to_vector(F.array(*shapes.columns[len(spec.keys) :])))
+    trainer = KMeans(k=clusters, featuresCol="_point", predictionCol="_nearest", maxIter=100, tol=1e-3)
+    runs = [trainer.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
-    distances = array_of(
-        " + ".join(f"pow({axis} - {double_literal(x)}, 2)" for axis, x in zip(axes, centre, strict=True))
-        for centre in sorted(map(tuple, best.clusterCenters()))
-    )
-    nearest = f"int(array_position({distances}, array_min({distances}))) - 1"
-    return shapes.selectExpr("*", f"{nearest} AS cluster_id")
+    centres = list(map(tuple, best.clusterCenters()))
+    numbers = [sorted(centres).index(centre) for centre in centres]
+    return best.transform(points).select(*shapes.columns, lookup(numbers, "_nearest").alias("cluster_id"))
+
+
+def trend_shapes(records: DataFrame, spec: TrendSpec) -> DataFrame:
+    """Each entity's newest window slopes, relative to the mean magnitude of its series."""
+    series = lag_series(records, spec.but(num_month=1))
+    y = in_whole_units(series, spec.measure)
+    magnitude = F.sum(F.abs(y.value)) / (y.scale * spec.feature_range)
+    slopes = (window_line(series, spec.measure, spec.window_size, s).slope for s in spec.window_starts)
+    shape = {
+        window_name("shape", number): F.when(magnitude > 0, slope / magnitude).otherwise(0.0)
+        for number, slope in zip(spec.window_nos, slopes, strict=True)
+    }
+    return series.groupBy(*spec.keys).agg(*named(shape))

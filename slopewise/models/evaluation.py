@@ -3,33 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.numbers import in_smallest_units
-from slopewise.functions.regression import Line
-from slopewise.functions.sql import all_quoted, columns, named, quoted, rows_of, text_literal
-from slopewise.models.labels import CHURNED, STAYED, labelled_series
+from slopewise.functions.numbers import in_whole_units
+from slopewise.functions.regression import Line, Weights
+from slopewise.models.labels import CHURNED, STAYED, series_in_label_months, with_labels
 from slopewise.operators.ranking import with_weight_below
 from slopewise.operators.resolve import with_measures
+from slopewise.operators.series import AGE
 from slopewise.plans.names import MEASURE
 from slopewise.plans.spec import PanelSpec
+from slopewise.sources.tables import small_table
 
+SCORE_NO = "score_no"
 
-def area_under_curve(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
-    """Per group, the label counts and the chance that a churned label outscores a stayed one.
 
-    Ties count half; `auc` is null without both classes. Pairs are counted from running totals
-    over the distinct scores and are never formed.
+def area_under_curves(examples: DataFrame, scores: Column | str) -> DataFrame:
+    """For each position `SCORE_NO` in an array of scores, the label counts and the `auc`.
+
+    That is the chance that a churned label outscores a stayed one. Ties count half, and it is
+    null without both classes. Pairs are counted from running totals over the distinct scores and
+    are never formed.
     """
-    totals = columns(**{name: f"sum({name})" for name in (CHURNED, STAYED)})
-    distribution = scored.groupBy(*all_quoted([*groups, score])).agg(*totals)
-    wins = f"sum({CHURNED} * (weight_below + {STAYED} / 2))"
+    churned, stayed = F.sum(CHURNED), F.sum(STAYED)
+    counts = [churned.alias(CHURNED), stayed.alias(STAYED)]
+    distribution = (
+        examples.select(CHURNED, STAYED, F.posexplode(scores).alias(SCORE_NO, "_score"))
+        .groupBy(SCORE_NO, "_score")
+        .agg(*counts)
+    )
+    wins = F.sum(F.col(CHURNED) * (F.col("weight_below") + F.col(STAYED) / 2))
     return (
-        with_weight_below(distribution, groups, score, STAYED)
-        .groupBy(*all_quoted(groups))
-        .agg(*totals, *columns(auc=f"try_divide({wins}, 1D * sum({CHURNED}) * sum({STAYED}))"))
+        with_weight_below(distribution, [SCORE_NO], "_score", STAYED)
+        .groupBy(SCORE_NO)
+        .agg(*counts, F.try_divide(wins, churned.cast("double") * stayed).alias("auc"))
     )
 
 
@@ -40,20 +50,16 @@ def signal_by_window(
     spec = with_measures(records, spec)
     if not all(2 <= size <= spec.feature_range for size in window_sizes):
         raise ValueError(f"window sizes must lie between 2 and {spec.feature_range}")
-    # Only the order of velocities matters, so tilts in cents do; they also make ties exact.
-    whole = records.withColumns({m: F.expr(in_smallest_units(records, m)) for m in spec.measures})
-    candidates = [(measure, size) for measure in spec.measures for size in window_sizes]
-    declines = rows_of(
-        {
-            MEASURE: text_literal(measure),
-            "window_size": size,
-            "_decline": f"-{Line.in_window(quoted(measure), size).tilt}",
-        }
-        for measure, size in candidates
-    )
-    scored = labelled_series(whole, spec, label_counts).selectExpr(CHURNED, STAYED, declines)
-    # A weightless label keeps every candidate in the report when no real label has records.
-    flat = {m: f"array_repeat(0D, {spec.feature_range})" for m in spec.measures}
-    weightless = records.sparkSession.range(1).selectExpr(*named({CHURNED: "0L", STAYED: "0L", **flat}))
-    scored = scored.unionByName(weightless.selectExpr(CHURNED, STAYED, declines))
-    return area_under_curve(scored, [MEASURE, "window_size"], "_decline")
+    series = series_in_label_months(records, spec, label_counts)
+    values = {m: in_whole_units(series, m) for m in spec.measures}
+    weights = {size: Weights.in_window(F.col(AGE), size) for size in window_sizes}
+    candidates = list(product(values, weights))
+    # Only the order of velocities matters, and tilts have it without any division.
+    declines = (-Line.fit(values[m], weights[size], size).tilt for m, size in candidates)
+    scored = series.groupBy(*spec.labels).agg(F.array(*declines).alias("_declines"))
+    aucs = area_under_curves(with_labels(scored, spec, label_counts), "_declines")
+
+    numbered = [(number, *candidate) for number, candidate in enumerate(candidates)]
+    schema = f"{SCORE_NO} int, {MEASURE} string, window_size int"
+    report = small_table(records.sparkSession, numbered, schema).join(aucs, SCORE_NO, "left")
+    return report.fillna(0, [CHURNED, STAYED]).drop(SCORE_NO)

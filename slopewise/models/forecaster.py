@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.analytics.forecast import ACTUAL, forecast_cases
-from slopewise.functions.regression import Line, linear_combination, mean_magnitude
-from slopewise.functions.sql import all_quoted, array_of, quoted
-from slopewise.operators.history import Values
+from slopewise.analytics.forecast import TARGET, series_before_targets
+from slopewise.functions import dates
+from slopewise.functions.columns import add_up, dot
 from slopewise.operators.resolve import resolve
-from slopewise.operators.trend import fit_trends
+from slopewise.operators.series import any_observed, value_at, window_line
+from slopewise.operators.trend import fit_groups
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.workspace import materialize
@@ -30,32 +30,37 @@ def learn_forecast(records: DataFrame, spec: TrendSpec, training_months: int = 1
     `model_forecast`. Without anything to learn from, the model is the line.
     """
     spec = resolve(records, spec.but(num_month=training_months + 1))
-    line = Line.in_window(quoted(spec.measure), spec.window_size).value_at(1)
-    cases = forecast_cases(records, spec, Values.EXACT).selectExpr("*", f"{line} AS line_forecast")
-    cases = materialize(fit_trends(cases, spec))
-    is_held_out = F.col(SCORING_DATE) == spec.scoring_day
-    model = _fit(cases.where(~is_held_out), all_quoted(spec.feature_names)) or "line_forecast"
-    return cases.where(is_held_out).selectExpr(
-        *all_quoted(spec.keys), ACTUAL, "line_forecast", f"{model} AS model_forecast"
+    series = series_before_targets(records, spec)
+    cases = fit_groups(
+        series,
+        spec,
+        spec.labels,
+        has_history=any_observed(0, spec.feature_range),
+        actual=value_at(series, spec.measure, TARGET),
+        line_forecast=window_line(series, spec.measure, spec.window_size).value_at(TARGET),
+    )
+    cases = materialize(cases.where(F.col("has_history")))
+    is_held_out = F.col(SCORING_DATE) == dates.literal(spec.scoring_day)
+    forecast = _learned_forecast(cases.where(~is_held_out), spec.feature_names)
+    return cases.where(is_held_out).select(
+        *spec.keys, "actual", "line_forecast", forecast.alias("model_forecast")
     )
 
 
-def _fit(cases: DataFrame, features: list[str]) -> str | None:
-    """A linear model as an expression over the features, or None if they are all zero.
+def _learned_forecast(cases: DataFrame, features: list[str]) -> Column:
+    """A linear model over the features; the plain line if these are all zero.
 
     Errors grow with an entity's size, so each case is weighted by the inverse of its size. That
     keeps a few huge bills from deciding the fit, and still takes only one pass.
     """
-    sized = cases.selectExpr(ACTUAL, f"{array_of(features)} AS _features").selectExpr(
-        "*", f"{mean_magnitude('_features')} AS _size"
-    )
-    mean_size = sized.agg(F.avg("_size")).first()[0]
+    size = add_up([F.abs(name) for name in features])
+    mean_size = cases.select(F.avg(size)).first()[0]
     if not mean_size:
-        return None
-    examples = sized.select(
-        array_to_vector("_features").alias("features"),
-        F.col(ACTUAL).cast("double").alias("label"),
-        (1 / (F.col("_size") / mean_size + SMALL_SIZE)).alias("weight"),
+        return F.col("line_forecast")
+    examples = cases.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("actual").cast("double").alias("label"),
+        (1 / (size / mean_size + SMALL_SIZE)).alias("weight"),
     )
     model = LinearRegression(weightCol="weight", solver="normal", regParam=RIDGE).fit(examples)
-    return linear_combination(features, model.coefficients, model.intercept)
+    return model.intercept + dot(F.array(*features), model.coefficients)

@@ -3,26 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from slopewise.functions.sql import all_quoted, columns, quoted
-from slopewise.operators.series import series_at
+from pyspark.sql import functions as F
+
+from slopewise.operators.joins import join_on
+from slopewise.operators.ranges import recorded_months
+from slopewise.operators.resolve import NO_RECORDS_DAY
+from slopewise.operators.series import lag_series
+from slopewise.plans.calendar import month_end
+from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import PanelSpec
 
-LABEL_MONTH = "label_month"
 CHURNED = "churned_count"
 STAYED = "stayed_count"
 
 
 def count_labels(labels: DataFrame, spec: PanelSpec, date_column: str, outcome: str) -> DataFrame:
-    """One row per entity and `LABEL_MONTH` with its numbers of `CHURNED` and `STAYED` labels.
+    """One row per entity and scoring month with its numbers of `CHURNED` and `STAYED` labels.
 
     Counting first lets every label weigh in, yet leaves no entity with enough rows to skew a join.
     """
-    counts = {CHURNED: f"count_if({quoted(outcome)})", STAYED: f"count_if(NOT {quoted(outcome)})"}
-    month = {LABEL_MONTH: f"trunc({quoted(date_column)}, 'MM')"}
-    return labels.groupBy(*all_quoted(spec.keys), *columns(**month)).agg(*columns(**counts))
+    return labels.groupBy(*spec.keys, F.trunc(date_column, "MM").alias(SCORING_DATE)).agg(
+        F.count_if(outcome).alias(CHURNED), F.count_if(~F.col(outcome)).alias(STAYED)
+    )
+
+
+def series_in_label_months(
+    records: DataFrame, spec: PanelSpec, label_counts: DataFrame
+) -> DataFrame:
+    """Every entity's series at each month that has labels."""
+    months = recorded_months(label_counts, SCORING_DATE) or [NO_RECORDS_DAY]
+    return lag_series(records, spec.but(scoring_day=month_end(months[-1])), months)
 
 
-def labelled_series(records: DataFrame, spec: PanelSpec, label_counts: DataFrame) -> DataFrame:
-    """The label counts that have a record in range, each with its series as of its month."""
-    return series_at(records, spec, label_counts, LABEL_MONTH)
+def with_labels(rows: DataFrame, spec: PanelSpec, label_counts: DataFrame) -> DataFrame:
+    """Add the label counts to rows per entity and scoring month; drop those without a label."""
+    return join_on(rows, label_counts, spec.labels)

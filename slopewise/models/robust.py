@@ -5,9 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.regression import Line, array_sum
-from slopewise.functions.sql import all_quoted, quoted
-from slopewise.operators.series import lag_series
+from slopewise.operators.series import lag_series, values_by_age, window_line
 from slopewise.plans.spec import PanelSpec
 
 # Each step halves the interval; this many use up the precision of a double.
@@ -19,44 +17,41 @@ def robust_lines(records: DataFrame, spec: PanelSpec) -> DataFrame:
 
     `abs_error` is its sum of absolute residuals; `velo_m` is the least-squares slope.
     """
-    values, size = quoted(spec.measure), spec.feature_range
-    offsets = f"sort_array(transform({values}, (y, age) -> y - robust_m * ({size} - age)))"
-    median = f"(_offsets[{(size - 1) // 2}] + _offsets[{size // 2}]) / 2"
+    series, size = lag_series(records, spec.but(num_month=1)), spec.feature_range
     return (
-        lag_series(records, spec.but(num_month=1))
-        .withColumn("robust_m", _slope_solver(size)(values))
-        .selectExpr("*", f"{offsets} AS _offsets")
-        .selectExpr("*", f"{median} AS robust_b")
-        .selectExpr(
-            *all_quoted(spec.keys),
-            f"{Line.in_window(values, size).slope} AS velo_m",
-            "robust_m",
-            "robust_b",
-            f"{array_sum('transform(_offsets, y -> abs(y - robust_b))')} AS abs_error",
+        series.groupBy(*spec.keys)
+        .agg(
+            window_line(series, spec.measure, size).slope.alias("velo_m"),
+            values_by_age(series, spec.measure, size).cast("array<double>").alias("_values"),
         )
+        .withColumn("_line", _line_solver(size)("_values"))
+        .select(*spec.keys, "velo_m", "_line.*")
     )
 
 
-def _slope_solver(size: int):
-    """A function from series of one size, newest value first, to their robust slopes.
+def _line_solver(size: int):
+    """A function from series of one size, newest value first, to their robust lines.
 
     For a given slope the best intercept is the median offset, and the error is the sum of the
     upper half of the offsets minus that of the lower half. That is convex in the slope, and falls
     as long as the upper half lies later in time than the lower, so bisection finds its minimum.
-    The solver iterates, which SQL cannot; it works on a whole Arrow batch at once.
+    The solver iterates, which built-in functions cannot; it works on a whole Arrow batch at once.
     """
-    half, steps = size // 2, BISECTION_STEPS
+    half, x = size // 2, np.arange(size, 0, -1)
 
-    @F.arrow_udf("double")
-    def robust_slope(series: pa.Array) -> pa.Array:
+    @F.arrow_udf("robust_m double, robust_b double, abs_error double")
+    def robust_line(series: pa.Array) -> pa.Array:
         y = series.flatten().to_numpy().reshape(-1, size)
         rises = y[:, :-1] - y[:, 1:]
         low, high = rises.min(axis=1), rises.max(axis=1)
-        for _ in range(steps):
+        for _ in range(BISECTION_STEPS):
             slope = (low + high) / 2
-            ages = np.argsort(y + slope[:, None] * np.arange(size), axis=1, kind="stable")
-            too_flat = ages[:, -half:].sum(axis=1) < ages[:, :half].sum(axis=1)
+            by_offset = x[np.argsort(y - np.outer(slope, x), axis=1, kind="stable")]
+            too_flat = by_offset[:, -half:].sum(axis=1) > by_offset[:, :half].sum(axis=1)
             low, high = np.where(too_flat, slope, low), np.where(too_flat, high, slope)
-        return pa.array(high)
+        offsets = y - np.outer(high, x)
+        intercept = np.median(offsets, axis=1)
+        error = np.abs(offsets - intercept[:, None]).sum(axis=1)
+        return pa.StructArray.from_arrays([high, intercept, error], ["robust_m", "robust_b", "abs_error"])
 
-    return robust_slope
+    return robust_line

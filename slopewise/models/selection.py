@@ -8,26 +8,23 @@ search needs only the covariance matrix, so it costs no pass over the data per c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.regression import linear_combination
-from slopewise.functions.sql import array_of, columns, double_literal, rows_of, text_literal
-from slopewise.models.churn import INPUTS, fit_model, model_inputs
-from slopewise.models.evaluation import area_under_curve
-from slopewise.models.labels import CHURNED, LABEL_MONTH, STAYED, labelled_series
+from slopewise.analytics.correlation import joint_spread
+from slopewise.functions import dates
+from slopewise.functions.columns import dot
+from slopewise.models.churn import INPUTS, fit_model, labelled_examples
+from slopewise.models.evaluation import SCORE_NO, area_under_curves
 from slopewise.operators.ranges import latest_date
-from slopewise.operators.resolve import NO_RECORDS_DAY, resolve
-from slopewise.operators.trend import fit_trends
+from slopewise.operators.resolve import NO_RECORDS_DAY, with_measures
 from slopewise.plans.calendar import MONTHLY, periods_before
+from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
-from slopewise.sources.workspace import materialize
+from slopewise.sources.tables import small_table
 
 # A feature with less of its variance left than this is a combination of those already chosen.
 MIN_OWN_VARIANCE = 1e-6
@@ -38,7 +35,7 @@ REPORT_SCHEMA = """
 
 
 class Choice(NamedTuple):
-    """A chosen column, its gain, and the weights of all columns chosen up to and including it."""
+    """A chosen input, its gain, and the weights of all inputs chosen up to and including it."""
 
     position: int
     gain: float
@@ -61,70 +58,55 @@ def select_features(
     this rank, and `all_features_auc` the full model, on the newest `holdout_months` of labels,
     which neither the fit nor the search sees.
     """
-    spec = resolve(records, spec)
-    features = spec.feature_names
-    examples = materialize(
-        fit_trends(labelled_series(records, spec, label_counts), spec).selectExpr(
-            LABEL_MONTH, CHURNED, STAYED, f"{model_inputs(features)} AS {INPUTS}"
-        )
-    )
-    newest = latest_date(examples, LABEL_MONTH) or NO_RECORDS_DAY
-    is_held_out = F.col(LABEL_MONTH) > periods_before(newest, holdout_months, MONTHLY)
+    features = with_measures(records, spec).feature_names
+    examples = labelled_examples(records, spec, label_counts)
+    newest = latest_date(examples, SCORING_DATE) or NO_RECORDS_DAY
+    last_trained = dates.literal(periods_before(newest, holdout_months, MONTHLY))
+    is_held_out = F.col(SCORING_DATE) > last_trained
     training = examples.where(~is_held_out)
     full_model = fit_model(training, features)
     if not any(full_model.weights.values()):
-        return records.sparkSession.createDataFrame([], REPORT_SCHEMA)
-
-    log_odds = full_model.log_odds(INPUTS)
-    covariances = _covariances(training, f"concat({INPUTS}, array({log_odds}))")
-    choices = forward_select(covariances, max_features, enough)
-    chosen = [f"{INPUTS}[{choice.position}]" for choice in choices]
-    scores = [log_odds]
-    scores += [linear_combination(chosen[: len(c.weights)], c.weights, 0) for c in choices]
-    scored = examples.where(is_held_out).selectExpr(
-        CHURNED, STAYED, f"posexplode({array_of(scores)}) AS (_rank, _score)"
-    )
-    return _report(area_under_curve(scored, ["_rank"], "_score"), choices, features)
-
-
-def forward_select(covariances: np.ndarray, limit: int, enough: float) -> list[Choice]:
-    """Greedy least squares on a covariance matrix whose last row and column are the target's."""
-    left = covariances.copy()
-    floor = MIN_OWN_VARIANCE * np.diag(covariances)[:-1]
+        return small_table(records.sparkSession, [], REPORT_SCHEMA)
+
+    covariances = joint_spread(training, INPUTS, len(features)).covariances
+    target = np.array(list(full_model.weights.values()))
+    choices = forward_select(covariances, target, max_features, enough)
+    aucs = _holdout_aucs(examples.where(is_held_out), target, choices)
+    explained = np.cumsum([choice.gain for choice in choices])
+    report = [
+        (i + 1, features[c.position], c.gain, explained[i], weight, aucs.get(i + 1), aucs.get(0))
+        for i, (c, weight) in enumerate(zip(choices, choices[-1].weights, strict=True))
+    ]
+    return small_table(records.sparkSession, report, REPORT_SCHEMA)
+
+
+def forward_select(
+    covariances: np.ndarray, target: np.ndarray, limit: int, enough: float
+) -> list[Choice]:
+    """Greedy least squares for the sum of some inputs that has the weights `target`."""
+    with_target = covariances @ target
+    total = target @ with_target
+    left, floor = covariances.copy(), MIN_OWN_VARIANCE * np.diag(covariances)
     choices: list[Choice] = []
     while len(choices) < limit and sum(choice.gain for choice in choices) < enough:
-        own = np.diag(left)[:-1]
-        gains = np.divide(left[-1, :-1] ** 2, own, out=np.zeros_like(own), where=own > floor)
+        own = np.diag(left)
+        gains = np.divide((left @ target) ** 2, own, out=np.zeros_like(own), where=own > floor)
         best = int(gains.argmax())
         if gains[best] <= 0:
             break
         left -= np.outer(left[best], left[best]) / left[best, best]
         chosen = [*(choice.position for choice in choices), best]
-        weights = np.linalg.solve(covariances[np.ix_(chosen, chosen)], covariances[chosen, -1])
-        choices.append(Choice(best, gains[best] / covariances[-1, -1], weights))
+        weights = np.linalg.solve(covariances[np.ix_(chosen, chosen)], with_target[chosen])
+        choices.append(Choice(best, gains[best] / total, weights))
     return choices
 
 
-def _covariances(frame: DataFrame, values: str) -> np.ndarray:
-    vectors = frame.select(array_to_vector(F.expr(values)).alias("vector"))
-    deviations = vectors.select(Summarizer.std(F.col("vector"))).first()[0].toArray()
-    correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    return correlations * np.outer(deviations, deviations)
-
-
-def _report(aucs: DataFrame, choices: Sequence[Choice], features: Sequence[str]) -> DataFrame:
-    explained = np.cumsum([choice.gain for choice in choices])
-    report = rows_of(
-        {
-            "importance_rank": i + 1,
-            "feature": text_literal(features[choice.position]),
-            "importance": double_literal(choice.gain),
-            "explained_share": double_literal(explained[i]),
-            "weight": double_literal(choices[-1].weights[i]),
-            "holdout_auc": f"_aucs[{i + 1}]",
-            "all_features_auc": "_aucs[0]",
-        }
-        for i, choice in enumerate(choices)
-    )
-    by_rank = aucs.agg(*columns(_aucs="map_from_entries(collect_list(struct(_rank, auc)))"))
-    return by_rank.selectExpr(report)
+def _holdout_aucs(
+    held_out: DataFrame, target: np.ndarray, choices: list[Choice]
+) -> dict[int, float | None]:
+    """By number of chosen features, the area under the curve; that of the full model is at 0."""
+    chosen = F.array(*(F.col(INPUTS)[choice.position] for choice in choices))
+    partial = (dot(F.slice("_chosen", 1, len(c.weights)), c.weights) for c in choices)
+    scores = F.array(dot(INPUTS, target), *partial)
+    aucs = area_under_curves(held_out.withColumn("_chosen", chosen), scores)
+    return dict(aucs.select(SCORE_NO, "auc").collect())

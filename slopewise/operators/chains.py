@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.sql import quoted
 from slopewise.sources.workspace import materialize
 
 
@@ -20,10 +19,12 @@ def label_chains(links: DataFrame, node: str, previous: str) -> DataFrame:
     point to the same one, but each meets exactly one row, and adaptive execution splits such a
     partition of the join.
     """
-    nodes = links.selectExpr(f"{quoted(node)} AS node", f"{quoted(previous)} AS ahead")
-    linked = nodes.join(nodes.selectExpr("node AS ahead"), "ahead", "left_semi")
-    state = materialize(linked.selectExpr("node", "ahead", "ahead AS chain", "false AS settled"))
-    while not state.where("NOT settled").isEmpty():
+    nodes = links.select(node, previous).toDF("node", "ahead")
+    linked = nodes.join(nodes.select("node").toDF("ahead"), "ahead", "left_semi")
+    state = materialize(
+        linked.select("node", "ahead", F.col("ahead").alias("chain"), F.lit(False).alias("settled"))
+    )
+    while not state.where(~F.col("settled")).isEmpty():
         state = materialize(_jump(state))
     return nodes.join(state.select("node", "chain"), "node", "left").select(
         F.col("node").alias(node), F.coalesce("chain", "node").alias("chain")
@@ -38,16 +39,17 @@ def _jump(state: DataFrame) -> DataFrame:
     node was passed twice, so it is the lowest of a circle.
     """
     onward = state.toDF("ahead", "next_ahead", "next_chain", "next_settled")
+    reaches_first, reaches_settled = F.isnull("next_settled"), F.col("next_settled")
+    closes_circle = F.col("chain") == F.col("next_chain")
+    chain = (
+        F.when(reaches_first, F.col("ahead"))
+        .when(reaches_settled, F.col("next_chain"))
+        .otherwise(F.least("chain", "next_chain"))
+    )
     jumped = (
-        state.where("NOT settled")
+        state.where(~F.col("settled"))
         .join(onward, "ahead", "left")
-        .selectExpr(
-            "node",
-            "next_ahead AS ahead",
-            """CASE WHEN next_settled IS NULL THEN ahead
-                    WHEN next_settled THEN next_chain
-                    ELSE least(chain, next_chain) END AS chain""",
-            "next_settled IS NOT FALSE OR chain = next_chain AS settled",
-        )
+        .select("node", "next_ahead", chain, reaches_first | reaches_settled | closes_circle)
+        .toDF(*state.columns)
     )
-    return state.where("settled").unionByName(jumped)
+    return state.where(F.col("settled")).unionByName(jumped)

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.sql import all_quoted, quoted
-
 SALT = "_salt"
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null."""
     aliases = {key: f"_right_key{i}" for i, key in enumerate(keys)}
-    matches = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(matches), how)
-    return joined.drop(*aliases.values())
+    matches = reduce(and_, (F.equal_null(key, alias) for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of frames with one row per key, as a single aggregation."""
-    stacked = frames[0]
-    for frame in frames[1:]:
-        stacked = stacked.unionByName(frame, allowMissingColumns=True)
-    columns = all_quoted(name for name in stacked.columns if name not in keys)
-    return stacked.groupBy(*all_quoted(keys)).agg(*(F.expr(f"max({c}) AS {c}") for c in columns))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    columns = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in columns))
 
 
 def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -36,5 +35,4 @@ def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     cost nothing extra. The salt is a hash of `identity`, and thus the same when a task is retried.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = f"pmod(xxhash64({', '.join(all_quoted(identity))}), {salts})"
-    return rows.selectExpr("*", f"{salt} AS {SALT}")
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*identity), F.lit(salts)))

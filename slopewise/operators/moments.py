@@ -5,18 +5,19 @@ The sums run over all points of a line, observed or not, so those of x are the s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.regression import Line, sum_of_squares
-from slopewise.functions.sql import all_quoted, array_of, named, quoted
+from slopewise.functions.columns import add_up, named
+from slopewise.functions.numbers import Scaled, in_whole_units
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import lag_series
-from slopewise.operators.trend import NEWEST_X, one_row_per_window
-from slopewise.plans.names import SCORING_DATE, WINDOW_NO, feature_name
+from slopewise.operators.series import AGE, lag_series
+from slopewise.operators.trend import trend_features, unpivot_windows
+from slopewise.plans.names import feature_name, window_name
 from slopewise.plans.spec import TrendSpec
 
 MOMENTS = ("xy", "x", "x2", "y", "y2")
-MAX_INT = 2**31 - 1
+WINDOW_TAG = "pm"
 
 
 def velocity_moments(records: DataFrame, spec: TrendSpec, *, wide: bool = True) -> DataFrame:
@@ -25,56 +26,54 @@ def velocity_moments(records: DataFrame, spec: TrendSpec, *, wide: bool = True)
     The wide form ends each name with `_pm{window_no}`; the other has one row per window.
     """
     spec = resolve(records, spec)
-    series = lag_series(records, spec)
-    labels = [*spec.keys, SCORING_DATE]
-    if wide:
-        windows = {
-            number: (start, spec.feature_range - start)
-            for number, start in zip(spec.window_nos, spec.window_starts, strict=True)
-        }
-    else:
-        series, labels = one_row_per_window(series, spec), [*labels, WINDOW_NO]
-        windows = {None: (0, NEWEST_X)}
-    sums = {
-        (m, number): _moments(quoted(m), start, spec.window_size, newest_x, spec.feature_range)
-        for m in spec.measures
-        for number, (start, newest_x) in windows.items()
-    }
+    series, x = lag_series(records, spec), spec.feature_range - F.col(AGE)
+    newest_xs = [spec.feature_range - start for start in spec.window_starts]
+    windows = [range(newest - spec.window_size + 1, newest + 1) for newest in newest_xs]
+    values = {m: in_whole_units(series, m) for m in spec.measures}
+    sums = {m: [_sums_over_rows(x, y, xs) for xs in windows] for m, y in values.items()}
+
+    names = {(moment, m): feature_name(f"sumv_{moment}", m) for moment in MOMENTS for m in sums}
     columns = {
-        feature_name(f"sumv_{moment}", measure, number, tag="pm"): of_window[moment]
-        for moment in MOMENTS
-        for (measure, number), of_window in sums.items()
+        window_name(name, window_no, WINDOW_TAG): of_window[moment]
+        for (moment, measure), name in names.items()
+        for window_no, of_window in zip(spec.window_nos, sums[measure], strict=True)
     }
-    return series.selectExpr(*all_quoted(labels), *named(columns))
+    moments = series.groupBy(*spec.labels).agg(*named(columns))
+    if wide:
+        return moments
+    by_window = unpivot_windows(list(names.values()), spec.window_nos, WINDOW_TAG)
+    return moments.select(*spec.labels, by_window)
 
 
 def acceleration_moments(records: DataFrame, spec: TrendSpec) -> DataFrame:
     """The same sums over each measure's window slopes, as `suma_{moment}_window_{measure}`."""
     spec = resolve(records, spec)
-    labels = all_quoted([*spec.keys, SCORING_DATE])
-    count = spec.window_count
-    slopes = {
-        m: array_of(Line.in_window(quoted(m), spec.window_size, s).slope for s in spec.window_starts)
+    xs = range(spec.window_count, 0, -1)
+    sums = {
+        m: _sums_over_columns([F.col(feature_name("velo_m", m, no)) for no in spec.window_nos], xs)
         for m in spec.measures
     }
-    sums = {m: _moments(quoted(m), 0, count, count, count) for m in spec.measures}
-    columns = {
-        feature_name(f"suma_{moment}", m): sums[m][moment] for moment in MOMENTS for m in sums
+    columns = {feature_name(f"suma_{name}", m): sums[m][name] for name in MOMENTS for m in sums}
+    return trend_features(records, spec).select(*spec.labels, *named(columns))
+
+
+def _sums_over_rows(x: Column, y: Scaled, xs: range) -> dict[str, Column]:
+    """Aggregates over the rows whose `x` is in `xs`."""
+    value = F.when(x.between(min(xs), max(xs)), y.value).otherwise(0.0)
+    return _sums_of_x(xs) | {
+        "xy": F.sum(x * value) / y.scale,
+        "y": F.sum(value) / y.scale,
+        "y2": F.sum(value * value) / y.scale**2,
     }
-    slope_series = lag_series(records, spec).selectExpr(*labels, *named(slopes))
-    return slope_series.selectExpr(*labels, *named(columns))
-
-
-def _moments(series: str, start: int, size: int, newest_x: int | str, max_x: int) -> dict[str, str]:
-    """The sums over `size` array elements whose x positions count down from `newest_x`."""
-    line = Line.in_window(series, size, start)
-    x = f"bigint({newest_x})"
-    steps, squared_steps = sum(range(size)), sum(i * i for i in range(size))
-    whole = "int" if size * max_x**2 <= MAX_INT else "bigint"
-    return {
-        "xy": f"((2 * {x} - {size - 1}) * {line.total} + {line.tilt}) / 2",
-        "x": f"{whole}({size} * {x} - {steps})",
-        "x2": f"{whole}({size} * {x} * {x} - {2 * steps} * {x} + {squared_steps})",
-        "y": line.total,
-        "y2": sum_of_squares(series, size, start),
+
+
+def _sums_over_columns(ys: list[Column], xs: range) -> dict[str, Column]:
+    return _sums_of_x(xs) | {
+        "xy": add_up([y * x for x, y in zip(xs, ys, strict=True)]),
+        "y": add_up(ys),
+        "y2": add_up([y * y for y in ys]),
     }
+
+
+def _sums_of_x(xs: range) -> dict[str, Column]:
+    return {"x": F.lit(sum(xs)), "x2": F.lit(sum(x * x for x in xs))}

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.sql import all_quoted, named, quoted
-from slopewise.operators.history import AGE, OBSERVED, Values
+from slopewise.functions.columns import named
+from slopewise.functions.numbers import or_zero, usable
 from slopewise.operators.ranges import latest_date
 from slopewise.operators.resolve import NO_RECORDS_DAY, resolve, with_measures
-from slopewise.operators.series import lag_series
+from slopewise.operators.series import AGE, OBSERVED, lag_series, with_gaps
 from slopewise.plans.names import SCORING_DATE, lag_name
 from slopewise.plans.spec import PanelSpec
 
@@ -34,14 +35,18 @@ def lag_panel(records: DataFrame, spec: PanelSpec, *, wide: bool = True) -> LagP
     """
     spec = with_measures(records, spec)
     scoring_day = spec.scoring_day or latest_date(records, spec.date_column)
-    series = lag_series(records, spec.but(scoring_day=scoring_day or NO_RECORDS_DAY), Values.RAW)
+    series = lag_series(records, spec.but(scoring_day=scoring_day or NO_RECORDS_DAY))
     if wide:
-        ages = reversed(range(spec.feature_range))
-        columns = {lag_name(m, age): f"{quoted(m)}[{age}]" for age in ages for m in spec.measures}
+        ages = list(reversed(range(spec.feature_range)))
+        frame = (
+            series.groupBy(*spec.labels)
+            .pivot(AGE, ages)
+            .agg(*map(F.first, spec.measures))
+            .toDF(*spec.labels, *(lag_name(m, age) for age in ages for m in spec.measures))
+        )
     else:
-        series = _one_row_per_age(series)
-        columns = _beside_measures({"age": AGE}, spec)
-    frame = series.selectExpr(*all_quoted(spec.keys), SCORING_DATE, *named(columns))
+        position = _beside_measures({"age": F.col(AGE)}, spec)
+        frame = with_gaps(series, spec).select(*spec.labels, *position, *spec.measures)
     return LagPanel(frame, spec.measures, scoring_day)
 
 
@@ -51,23 +56,19 @@ def zero_filled(records: DataFrame, spec: PanelSpec) -> DataFrame:
     `x` is the point's position, and `observed` tells a recorded period from a filled one.
     """
     spec = resolve(records, spec)
-    newest = dates.period_start(SCORING_DATE, spec.mode)
-    point = {
-        "age": AGE,
-        "period_start": dates.step_back(newest, AGE, spec.mode),
-        "x": f"{spec.feature_range} - {AGE}",
-        "observed": "_has_record",
+    points, age = with_gaps(lag_series(records, spec), spec), F.col(AGE)
+    newest = dates.period_start(F.col(SCORING_DATE), spec.mode)
+    position = {
+        "age": age,
+        "period_start": dates.step_back(newest, age, spec.mode),
+        "x": spec.feature_range - age,
+        "observed": F.col(OBSERVED),
     }
-    return _one_row_per_age(lag_series(records, spec, Values.EXACT)).selectExpr(
-        *all_quoted(spec.keys), SCORING_DATE, *named(_beside_measures(point, spec))
-    )
+    values = {m: or_zero(usable(points, m), points, m) for m in spec.measures}
+    return points.select(*spec.labels, *_beside_measures(position, spec), *named(values))
 
 
-def _one_row_per_age(series: DataFrame) -> DataFrame:
-    return series.selectExpr("*", f"posexplode({OBSERVED}) AS ({AGE}, _has_record)")
-
-
-def _beside_measures(columns: dict[str, str], spec: PanelSpec) -> dict[str, str]:
+def _beside_measures(columns: Mapping[str, Column], spec: PanelSpec) -> list[Column]:
     if clashes := [name for name in [*spec.keys, *spec.measures] if name in columns]:
         raise ValueError(f"rename {clashes}: this layout has columns of the same name")
-    return columns | {m: f"{quoted(m)}[{AGE}]" for m in spec.measures}
+    return named(columns)

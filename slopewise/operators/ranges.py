@@ -5,33 +5,39 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from slopewise.functions.dates import calendar_date
-from slopewise.functions.sql import date_literal, quoted
+from slopewise.functions import dates
 from slopewise.plans.calendar import DAILY, MODES, periods_before
 
 
 def latest_date(records: DataFrame, date_column: str) -> date | None:
     """The newest date in a date, timestamp or text column; None if it holds no valid one."""
-    return records.selectExpr(f"max({calendar_date(records, date_column)})").first()[0]
+    return records.select(F.max(dates.calendar_date(records, date_column))).first()[0]
 
 
 def date_bounds(records: DataFrame, date_column: str) -> tuple[date, date] | None:
     """The oldest and the newest date in a column, from one scan; None if it holds no valid one."""
-    day = calendar_date(records, date_column)
-    oldest, newest = records.selectExpr(f"min({day})", f"max({day})").first()
+    day = dates.calendar_date(records, date_column)
+    oldest, newest = records.select(F.min(day), F.max(day)).first()
     return None if newest is None else (oldest, newest)
 
 
+def recorded_months(records: DataFrame, date_column: str) -> list[date]:
+    """The first days of the months that have a record, oldest first: twelve a year at most."""
+    month = F.trunc(dates.calendar_date(records, date_column), "MM")
+    return sorted(records.select(F.collect_set(month)).first()[0])
+
+
 def between_dates(records: DataFrame, date_column: str, first: date, last: date) -> DataFrame:
     """Records dated from `first` to `last` inclusive, with bounds that reach the file scan."""
-    day = calendar_date(records, date_column)
+    day = dates.calendar_date(records, date_column)
     if isinstance(records.schema[date_column].dataType, StringType):
         # Valid ISO dates sort like their text, and only a test of the raw text is pushed down.
-        in_range = f"{quoted(date_column)} BETWEEN '{first}' AND '{last}'"
-        return records.where(f"{in_range} AND {day} IS NOT NULL")
-    return records.where(f"{day} >= {date_literal(first)} AND {day} <= {date_literal(last)}")
+        in_range = F.col(date_column).between(first.isoformat(), last.isoformat())
+        return records.where(in_range & day.isNotNull())
+    return records.where(day.between(dates.literal(first), dates.literal(last)))
 
 
 def trailing_range(
@@ -52,6 +58,6 @@ def trailing_range(
         raise ValueError(f"feature_range must be at least 1, not {feature_range}")
     last = scoring_day or latest_date(records, date_column)
     if last is None:
-        return records.where("false")
+        return records.limit(0)
     first = periods_before(periods_before(last, feature_range, mode), -1, DAILY)
     return between_dates(records, date_column, first, last)

@@ -7,12 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.functions.sql import all_quoted, quoted
 from slopewise.operators.joins import join_on
-
-# Each band of values is about 0.3% wide, at any magnitude.
-BANDS_PER_DOUBLING = 256
-SMALLEST_DOUBLE_EXPONENT = -1075
+from slopewise.sources.workspace import materialize
 
 
 def with_weight_below(
@@ -20,31 +16,30 @@ def with_weight_below(
 ) -> DataFrame:
     """Add the weight of all lower values of a group, `weight_below`, and the `group_weight`.
 
-    `distribution` has one row per group and finite value, so ties are already collapsed. Ranks,
-    exact quantile bins and the area under a ROC curve all follow from these two columns.
+    `distribution` has one row per group and value, so ties are already collapsed. Ranks, exact
+    quantile bins and the area under a ROC curve all follow from these two columns.
 
-    A window over a whole group would sort it in one task. Here the values are cut into narrow
-    logarithmic bands, which need no sampling pass. Only the band totals, whose number the range
-    of a double bounds, meet per group; the rest is summed within each band.
+    A window over a whole group would sort it in one task. Here the values are cut into slices of
+    about equal size, whatever their distribution. Only one total per slice meets the rest of its
+    group; everything else is summed within its slice. The slices are checkpointed, so that both
+    steps see the same ones even if an executor is lost in between.
     """
-    magnitude = f"floor((log2(abs({quoted(value)})) - {SMALLEST_DOUBLE_EXPONENT}) * {BANDS_PER_DOUBLING})"
-    band = f"coalesce(int(sign({quoted(value)})) * {magnitude}, 0)"
-    banded = distribution.selectExpr("*", f"{band} AS _band")
-    group, own_weight = all_quoted(groups), F.col(quoted(weight))
-
-    in_group = Window.partitionBy(*group).orderBy("_band")
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        banded.groupBy(*group, "_band")
-        .agg(F.sum(own_weight).alias("_band_weight"))
+    sliced = materialize(
+        distribution.repartitionByRange(*groups, value).withColumn("_slice", F.spark_partition_id())
+    )
+    whole_group, slice_weight = Window.partitionBy(*groups), F.col("_slice_weight")
+    lower_slices = F.sum(slice_weight).over(whole_group.orderBy("_slice")) - slice_weight
+    slices = (
+        sliced.groupBy(*groups, "_slice")
+        .agg(F.sum(weight).alias("_slice_weight"))
         .select(
-            *group,
-            "_band",
-            (F.sum("_band_weight").over(in_group) - F.col("_band_weight")).alias("_lower_bands"),
-            F.sum("_band_weight").over(whole_group).alias("group_weight"),
+            *groups,
+            "_slice",
+            lower_slices.alias("_lower_slices"),
+            F.sum(slice_weight).over(whole_group).alias("group_weight"),
         )
     )
-    in_band = Window.partitionBy(*group, "_band").orderBy(quoted(value))
-    below = F.col("_lower_bands") + F.sum(own_weight).over(in_band) - own_weight
-    placed = join_on(banded, bands, [*groups, "_band"])
-    return placed.withColumn("weight_below", below).drop("_band", "_lower_bands")
+    in_slice = Window.partitionBy(*groups, "_slice").orderBy(value)
+    below = F.col("_lower_slices") + F.sum(weight).over(in_slice) - F.col(weight)
+    placed = join_on(sliced, slices, [*groups, "_slice"])
+    return placed.withColumn("weight_below", below).drop("_slice", "_lower_slices")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -11,20 +10,15 @@ from pyspark.sql.types import NumericType
 from slopewise.operators.ranges import date_bounds, latest_date
 from slopewise.plans.spec import PanelSpec
 
-Spec = TypeVar("Spec", bound=PanelSpec)
-
 # A table without dated records is scored as of this day, which gives empty results that still
 # have all their columns.
 NO_RECORDS_DAY = date(1970, 1, 1)
 
 
-def with_measures(records: DataFrame, spec: Spec) -> Spec:
+def with_measures[Spec: PanelSpec](records: DataFrame, spec: Spec) -> Spec:
     """Check the spec's columns against the schema and fill in the default measures."""
     types = {field.name: field.dataType for field in records.schema}
-    roles = [*spec.keys, spec.date_column, *spec.order_columns]
-    if spec.period_column:
-        roles.append(spec.period_column)
-    if missing := [name for name in [*roles, *(spec.measures or ())] if name not in types]:
+    if missing := [name for name in spec.columns if name not in types]:
         raise ValueError(f"columns {missing} are missing; the table has {list(types)}")
 
     numeric = [name for name, kind in types.items() if isinstance(kind, NumericType)]
@@ -32,20 +26,20 @@ def with_measures(records: DataFrame, spec: Spec) -> Spec:
         if unusable := [name for name in spec.measures if name not in numeric]:
             raise TypeError(f"measures {unusable} are not numeric")
         return spec
-    measures = [name for name in numeric if name not in roles and name not in spec.exclude]
+    measures = [name for name in numeric if name not in (*spec.columns, *spec.exclude)]
     if not measures:
         raise ValueError("the table has no numeric column left to take as a measure")
     return spec.but(measures=measures)
 
 
-def resolve(records: DataFrame, spec: Spec) -> Spec:
+def resolve[Spec: PanelSpec](records: DataFrame, spec: Spec) -> Spec:
     """Fill in the measures and the scoring day. Only a missing scoring day costs a scan."""
     spec = with_measures(records, spec)
     scoring_day = spec.scoring_day or latest_date(records, spec.date_column) or NO_RECORDS_DAY
     return spec.but(scoring_day=scoring_day)
 
 
-def resolve_history(records: DataFrame, spec: Spec) -> tuple[Spec, int]:
+def resolve_history[Spec: PanelSpec](records: DataFrame, spec: Spec) -> tuple[Spec, int]:
     """Like `resolve`; also counts the periods from the oldest record's to the scoring day's."""
     spec = with_measures(records, spec)
     oldest, newest = date_bounds(records, spec.date_column) or (NO_RECORDS_DAY, NO_RECORDS_DAY)

@@ -7,54 +7,61 @@ A settings table has the columns `run_id`, `period_mode`, `feature_range`, `wind
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.regression import Line, tilt_to_slope
-from slopewise.functions.sql import all_quoted, date_literal, named, quoted, rows_of, text_literal
-from slopewise.operators.history import AGE, OBSERVED, line_up
-from slopewise.operators.resolve import resolve_history
-from slopewise.operators.series import with_age
+from slopewise.functions.columns import indexes, lookup, stack_rows
+from slopewise.functions.numbers import in_whole_units
+from slopewise.operators.resolve import resolve
+from slopewise.operators.series import AGE, line_up, with_age
+from slopewise.operators.trend import Windows, fit_in_rows
 from slopewise.plans.calendar import MODES, MONTHLY
-from slopewise.plans.names import SCORING_DATE, WINDOW_NO
+from slopewise.plans.names import SCORING_DATE, WINDOW_NO, feature_names
 from slopewise.plans.spec import TrendSpec
 
 log = logging.getLogger(__name__)
 
-# The rules that a run's settings must meet, in the order in which they are checked.
-CHECKS = {
-    "mode": f"period_mode IN ({', '.join(map(text_literal, MODES))})",
-    "feature_range": "feature_range >= 2",
-    "stride_size": "stride_size >= 0",
-    "window_size": "window_size >= 2",
-    "window_over_range": "window_size <= feature_range",
-    "num_month": "num_month >= 1",
-}
 WINDOW_SETTINGS = ("feature_range", "window_size", "stride_size", "num_month")
 
 # Settings become constants of the query plan, so a batch of runs has to stay small.
 MAX_RUNS = 2_000
 
 
+def failed_check() -> Column:
+    """The name of the first rule that a row of settings breaks; a null setting breaks its rule."""
+    feature_range, size, stride, months = map(F.col, WINDOW_SETTINGS)
+    rules = {
+        "mode": F.col("period_mode").isin(*MODES),
+        "feature_range": feature_range >= 2,
+        "stride_size": stride >= 0,
+        "window_size": size >= 2,
+        "window_over_range": size <= feature_range,
+        "num_month": months >= 1,
+    }
+    return F.coalesce(*(F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()))
+
+
 def check_settings(settings: DataFrame) -> DataFrame:
     """Per run: the first failed check, or else its window count and the ages in no window."""
-    more_windows = "IF(stride_size = 0, 0, (feature_range - window_size) div stride_size)"
-    covered = f"window_size + {more_windows} * least(stride_size, window_size)"
-    return _with_failed_check(settings).selectExpr(
+    feature_range, size, stride, _ = map(F.col, WINDOW_SETTINGS)
+    more_windows = F.when(stride == 0, 0).otherwise(F.floor((feature_range - size) / stride))
+    covered = size + more_windows * F.least(stride, size)
+    is_valid = F.isnull("failed_check")
+    return settings.withColumn("failed_check", failed_check()).select(
         "run_id",
         "failed_check",
-        f"IF(failed_check IS NULL, int({more_windows} + 1), NULL) AS num_iterate",
-        f"IF(failed_check IS NULL, int(feature_range - ({covered})), NULL) AS unused_periods",
+        F.when(is_valid, more_windows + 1).cast("int").alias("num_iterate"),
+        F.when(is_valid, feature_range - covered).cast("int").alias("unused_periods"),
     )
 
 
 def load_runs(settings: DataFrame, base: TrendSpec) -> dict[int, TrendSpec]:
     """The valid runs of `base`'s mode, as variations of `base`. Each skipped run is logged."""
-    rows = _with_failed_check(settings).limit(MAX_RUNS + 1).collect()
+    rows = settings.withColumn("failed_check", failed_check()).take(MAX_RUNS + 1)
     if len(rows) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} runs; split the settings into several batches")
     runs = {}
@@ -75,96 +82,62 @@ def load_runs(settings: DataFrame, base: TrendSpec) -> dict[int, TrendSpec]:
 def trend_runs(records: DataFrame, base: TrendSpec, settings: DataFrame) -> DataFrame:
     """Trend features of `base`'s one measure for every valid run, one row per window.
 
-    All runs share one scan and one plan: runs with the same scoring day share a history, and the
-    window settings travel with the rows as columns.
+    All runs share one scan and one plan. Runs with the same scoring day see the same records, so
+    these are reduced once for all of them.
     """
-    runs = load_runs(settings, base)
-    base, recorded_periods = resolve_history(records, base)
-    runs = {i: run.but(scoring_day=run.scoring_day or base.scoring_day) for i, run in runs.items()}
-    if not runs:
-        records, runs = records.where("false"), {0: base}
-
-    # Ages beyond the oldest record are all zeros and need no room, however long a range is.
-    spans: dict[date, int] = {}
-    for run in runs.values():
-        span = min(run.span, recorded_periods - base.age_of(run.scoring_day))
-        spans[run.scoring_day] = max(spans.get(run.scoring_day, 1), span)
-    series = _series_per_run(_history_per_scoring_day(records, base, spans), base, runs)
-    return _fit_with_row_settings(series, ["run_id", *all_quoted(base.keys), SCORING_DATE])
+    by_id = load_runs(settings, base)
+    base = resolve(records, base)
+    if not by_id:
+        records, by_id = records.limit(0), {0: base}
+    runs = [run.but(scoring_day=run.scoring_day or base.scoring_day) for run in by_id.values()]
+
+    series = _series_per_run(_periods_per_scoring_day(records, base, runs), base, runs)
+    windows = Windows(*map(_of_run, zip(*map(Windows.of, runs), strict=True)))
+    by = [*base.keys, "_scoring_day", "_run", SCORING_DATE]
+    return fit_in_rows(series, by, {None: in_whole_units(series, base.measure)}, windows).select(
+        _of_run(list(by_id)).alias("run_id"),
+        *base.labels,
+        WINDOW_NO,
+        *feature_names([None], [None]),
+    )
 
 
-def _with_failed_check(settings: DataFrame) -> DataFrame:
-    cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in CHECKS.items())
-    return settings.selectExpr("*", f"CASE {cases} END AS failed_check")
+def _of_run(setting: Sequence[int]) -> Column:
+    """A setting of the run that a row belongs to."""
+    return lookup(setting, "_run").cast("long")
 
 
-def _history_per_scoring_day(
-    records: DataFrame, base: TrendSpec, spans: Mapping[date, int]
+def _periods_per_scoring_day(
+    records: DataFrame, base: TrendSpec, runs: Sequence[TrendSpec]
 ) -> DataFrame:
+    spans: dict[date, int] = {}
+    for run in runs:
+        spans[run.scoring_day] = max(spans.get(run.scoring_day, 0), run.span_of(run.scoring_dates))
     newest = base.but(scoring_day=max(spans))
-    scoring_days = rows_of(
-        {"_scoring_day": date_literal(day), "_offset": newest.age_of(day), "_span": span}
+    scoring_days = stack_rows(
+        {"_scoring_day": dates.literal(day), "_offset": newest.age_of(day), "_span": span}
         for day, span in spans.items()
     )
-    day = dates.calendar_date(records, base.date_column)
+    is_visible = dates.calendar_date(records, base.date_column) <= F.col("_scoring_day")
     aged = (
-        with_age(records, newest, max(newest.age_of(d) + span for d, span in spans.items()))
-        .selectExpr("*", scoring_days)
-        .withColumn(AGE, F.expr(f"{AGE} - _offset"))
-        .where(f"{AGE} >= 0 AND {AGE} < _span AND {day} <= _scoring_day")
+        with_age(records, newest, max(newest.age_of(day) + span for day, span in spans.items()))
+        .select("*", scoring_days)
+        .withColumn(AGE, F.col(AGE) - F.col("_offset"))
+        .where(is_visible & (F.col(AGE) < F.col("_span")))
     )
     return line_up(aged, base, max(spans.values()), per=["_scoring_day"])
 
 
-def _series_per_run(history: DataFrame, base: TrendSpec, runs: Mapping[int, TrendSpec]) -> DataFrame:
-    """One row per entity, run and scoring date, with the run's settings and the `_series`."""
-    settings = rows_of(
-        {
-            "run_id": f"{run_id}L",
-            "_run_day": date_literal(run.scoring_day),
-            "_dates": len(run.scoring_dates),
-            "_range": run.feature_range,
-            "_size": run.window_size,
-            "_stride": run.stride_size,
-            "_count": run.window_count,
-            "_first_no": f"{run.start_period}L",
-        }
-        for run_id, run in runs.items()
-    )
-    scoring_date = dates.step_back("_run_day", "_back", MONTHLY)
-    offset = dates.age(SCORING_DATE, "_run_day", base.mode)
-    in_range = f"{offset} + 1, least(_range, size({OBSERVED}))"
-    return (
-        history.selectExpr("*", settings)
-        .where("_run_day = _scoring_day")
-        .selectExpr("*", "explode(sequence(0, _dates - 1)) AS _back")
-        .selectExpr("*", f"{scoring_date} AS {SCORING_DATE}")
-        .where(f"array_contains(slice({OBSERVED}, {in_range}), true)")
-        .selectExpr("*", f"slice({quoted(base.measure)}, {in_range}) AS _series")
-    )
-
-
-def _fit_with_row_settings(series: DataFrame, labels: list[str]) -> DataFrame:
-    window = Line.over("slice(_series, j * _stride + 1, least(_size, size(_series)))", "_size")
-    velocity = Line("_totals[_window]", "_tilt", "_size")
-    change = Line.over("_tilts", "_count")
-    acceleration = {
-        name: f"IF(_count > 1, {tilt_to_slope(fitted, '_size')}, NULL)"
-        for name, fitted in (("accel_m", change.slope), ("accel_b", change.intercept("_count")))
-    }
+def _series_per_run(periods: DataFrame, base: TrendSpec, runs: Sequence[TrendSpec]) -> DataFrame:
+    """Each period once for every run and scoring date whose range holds it."""
+    scoring_day, age = F.col("_scoring_day"), F.col(AGE)
+    run_days = F.posexplode(dates.literals(run.scoring_day for run in runs))
+    months_back = indexes(_of_run([len(run.scoring_dates) for run in runs]).cast("int"))
     return (
-        series.selectExpr(
-            "*",
-            f"transform(sequence(0, _count - 1), j -> {window.total}) AS _totals",
-            f"transform(sequence(0, _count - 1), j -> {window.tilt}) AS _tilts",
-        )
-        .selectExpr("*", *named(acceleration))
-        .selectExpr("*", "posexplode_outer(_tilts) AS (_window, _tilt)")
-        .selectExpr(
-            *labels,
-            f"_first_no + _window AS {WINDOW_NO}",
-            f"{velocity.slope} AS velo_m",
-            f"{velocity.intercept('_range - _window * _stride')} AS velo_b",
-            *acceleration,
-        )
+        periods.select("*", run_days.alias("_run", "_run_day"))
+        .where(F.col("_run_day") == scoring_day)
+        .withColumn("_back", F.explode(months_back))
+        .withColumn(SCORING_DATE, dates.step_back(scoring_day, F.col("_back"), MONTHLY))
+        .withColumn(AGE, age - dates.age(SCORING_DATE, scoring_day, base.mode))
+        .where((age >= 0) & (age < _of_run([run.feature_range for run in runs])))
     )

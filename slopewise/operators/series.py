@@ -1,8 +1,13 @@
-"""Series: the trailing range of each entity at each scoring date, as arrays indexed by age.
+"""Line records up by age: the step that turns a table of any size into short series.
 
-A series frame has the keys, the scoring date, one array of `feature_range` values per measure
-and `history.OBSERVED`. An entity has a row for a scoring date if it has a record in that range.
-Lag panels, trend features and most analyses are plain projections of such a frame.
+A *series frame* has the keys, the scoring date, `AGE` and the measures, with one row for each
+period of the range that has a record. Gaps have no row. Lag panels, trend features and most
+analyses are one grouped aggregation of such a frame.
+
+Records are first reduced to one per entity and period, by an aggregation that starts in each map
+task. Only then does an entity meet in one task, so its size there depends on the range and not on
+how many records it has. The frame stays partitioned by entity: neither further scoring dates nor
+grouping by entity cost another shuffle.
 """
 
 from __future__ import annotations
@@ -10,50 +15,44 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.sql import all_quoted, date_literal, quoted, rows_of, text_literal
-from slopewise.operators.history import (
-    AGE,
-    TILE,
-    Values,
-    cut_range,
-    line_up,
-    line_up_tiles,
-    tile_length,
-)
-from slopewise.operators.joins import join_on
+from slopewise.functions.columns import indexes
+from slopewise.functions.numbers import in_whole_units, or_zero, usable
+from slopewise.functions.regression import Line, Weights
 from slopewise.operators.ranges import between_dates
 from slopewise.operators.resolve import resolve
+from slopewise.operators.snapshot import picked, ranked, reduce_records
 from slopewise.plans.calendar import first_day, periods_before
-from slopewise.plans.names import MEASURE, SCORING_DATE
-from slopewise.plans.spec import PanelSpec
+from slopewise.plans.names import SCORING_DATE
+from slopewise.plans.spec import PICKS, PanelSpec
+
+AGE = "_age"
+OBSERVED = "_observed"
+# The scoring date's name while it sits next to a source's own columns, which may include its name.
+SCORED_ON = "_scored_on"
 
-SERIES = "series"
+# Up to this many periods, one shuffle with a slot per period beats two shuffles of narrow rows.
+MAX_PIVOT_SPAN = 16
 
 
-def lag_series(records: DataFrame, spec: PanelSpec, values: Values = Values.DOUBLE) -> DataFrame:
-    """The series of every entity at each of the spec's scoring dates.
+def lag_series(
+    records: DataFrame, spec: PanelSpec, scoring_dates: Sequence[date] | None = None
+) -> DataFrame:
+    """The series of every entity at each scoring date that has one of its records in range.
 
-    The source is read and shuffled once, however many scoring dates there are: their ranges are
-    cut from one shared history afterwards.
+    The source is read once, however many scoring dates there are. `scoring_dates` replace those
+    of the spec; records after the spec's scoring day are ignored either way.
     """
     spec = resolve(records, spec)
-    if spec.period_column not in (None, spec.date_column):
-        day = dates.calendar_date(records, spec.date_column)
-        range_start = dates.step_back("_scoring_date", spec.feature_range, spec.mode)
-        in_range = f"{day} > {range_start} AND {day} <= _scoring_date"
-        return _series_of_visible(records, spec, in_range, values)
-
-    history = line_up(with_age(records, spec, spec.span), spec, spec.span, values)
-    if spec.num_month == 1:
-        return history.selectExpr("*", f"{date_literal(spec.scoring_day)} AS {SCORING_DATE}")
-    scoring_dates = rows_of(
-        {SCORING_DATE: date_literal(day), "_offset": spec.age_of(day)} for day in spec.scoring_dates
-    )
-    return cut_range(history.selectExpr("*", scoring_dates), spec, "_offset")
+    scoring_dates = scoring_dates or spec.scoring_dates
+    if spec.period_source != spec.date_column:
+        return _line_up_each_date(_records_in_range(records, spec, scoring_dates), spec)
+    span = spec.span_of(scoring_dates)
+    periods = line_up(with_age(records, spec, span), spec, span)
+    return _as_series(_under_scoring_dates(periods, spec, scoring_dates), spec)
 
 
 def series_as_known(
@@ -64,100 +63,132 @@ def series_as_known(
     A scoring date runs on the `closing_day`-th of the next month. Training on these series keeps
     late records and restatements from leaking into the past.
     """
-    loaded = dates.calendar_date(records, load_column)
-    known = f"{loaded} <= {dates.closing_date('_scoring_date', closing_day)}"
-    return _series_of_visible(records, resolve(records, spec), known, Values.DOUBLE)
-
+    spec = resolve(records, spec)
+    known = dates.calendar_date(records, load_column) <= dates.closing_date(SCORED_ON, closing_day)
+    in_range = _records_in_range(records, spec, spec.scoring_dates)
+    return _line_up_each_date(in_range.where(known), spec)
 
-def rolling_series(
-    records: DataFrame, spec: PanelSpec, periods: int, values: Values = Values.DOUBLE
-) -> DataFrame:
-    """The series of every entity with each of the last `periods` periods as scoring date.
 
-    Scoring dates are the first days of their periods; `spec.num_month` plays no part.
-    """
+def unreduced_series(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Like `lag_series`, but with all the records of each period, and without any shuffle."""
     spec = resolve(records, spec)
-    aged = with_age(records, spec, max(periods, 1) + spec.feature_range - 1)
-    age = f"{TILE} * {tile_length(spec)} + _offset"
-    newest = date_literal(first_day(spec.scoring_day, spec.mode))
-    scored = (
-        line_up_tiles(aged, spec, values)
-        .selectExpr("*", f"explode(sequence(0, {tile_length(spec) - 1})) AS _offset")
-        .where(f"{age} < {periods}")
-        .selectExpr("*", f"{dates.step_back(newest, age, spec.mode)} AS {SCORING_DATE}")
-    )
-    return cut_range(scored.drop(TILE), spec, "_offset")
+    return _as_series(_records_in_range(records, spec, spec.scoring_dates), spec)
+
 
+def with_age(records: DataFrame, spec: PanelSpec, span: int | None = None) -> DataFrame:
+    """The records of the last `span` periods up to the scoring day (default: all), with `AGE`."""
+    if spec.period_source != spec.date_column:
+        raise ValueError("a separate period_column works only with fixed scoring dates")
+    return _aged(records, spec, span)
 
-def series_at(records: DataFrame, spec: PanelSpec, wanted: DataFrame, day_column: str) -> DataFrame:
-    """Attach to each row of `wanted` its entity's series as of the date in `day_column`.
 
-    Rows without a date, or without a record in their range, are left out. Each row meets exactly
-    one tile in an equi-join, so there is no range join and no fan-out. `wanted` should be reduced
-    to a bounded number of rows per entity and date.
+def line_up(
+    aged: DataFrame,
+    spec: PanelSpec,
+    span: int | None = None,
+    *,
+    per: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Reduce records with an `AGE` to one row per entity and age, partitioned by entity.
+
+    Args:
+        span: If known, the ages are those from 0 to `span - 1`.
+        per: Further columns to group by, next to the spec's keys.
+        carry: Further columns to take from a picked record.
     """
-    spec = resolve(records, spec)
-    # A range can still hold a record when it ends after the newest one.
-    horizon = spec.feature_range - 1
-    aged = with_age(records, spec).withColumn(AGE, F.expr(f"{AGE} + {horizon}"))
-    day = dates.calendar_date(wanted, day_column)
-    age = f"({dates.age(day, date_literal(spec.scoring_day), spec.mode)} + {horizon})"
-    length = tile_length(spec)
-    placed = wanted.where(f"{age} >= 0").selectExpr(
-        "*", f"int({age} div {length}) AS {TILE}", f"{age} % {length} AS _offset"
+    by = [*spec.keys, *per]
+    if spec.aggregate not in PICKS or span is None or span > MAX_PIVOT_SPAN:
+        return reduce_records(aged, spec, [*by, AGE], carry).repartition(*by)
+
+    ranking = ranked(aged, spec.order_by, F.struct(*spec.measures, *carry))
+    slots = (
+        aged.select(*by, AGE, ranking.alias("_ranking"))
+        .groupBy(*by)
+        .pivot(AGE, list(range(span)))
+        .agg(picked("_ranking", spec.aggregate))
+    )
+    periods = F.posexplode(F.array(*slots.columns[len(by) :])).alias(AGE, "_record")
+    return slots.select(*by, periods).where(F.isnotnull("_record")).select(*by, AGE, "_record.*")
+
+
+def with_gaps(series: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Give a series frame a row for every age; gaps have null measures and are not `OBSERVED`."""
+    by_age = F.map_from_entries(F.collect_list(F.struct(AGE, F.struct(*spec.measures))))
+    return (
+        series.groupBy(*spec.labels)
+        .agg(by_age.alias("_records"))
+        .withColumn(AGE, F.explode(indexes(spec.feature_range)))
+        .withColumn("_record", F.try_element_at("_records", AGE))
+        .select(*spec.labels, AGE, F.isnotnull("_record").alias(OBSERVED), "_record.*")
     )
-    joined = join_on(placed, line_up_tiles(aged, spec), [*spec.keys, TILE])
-    return cut_range(joined.drop(TILE), spec, "_offset")
 
 
-def stack_measures(frame: DataFrame, measures: Sequence[str], value_column: str) -> DataFrame:
-    """One row per measure: its name in `measure` and its content in `value_column`."""
-    others = all_quoted(name for name in frame.columns if name not in measures)
-    stacked = rows_of({MEASURE: text_literal(m), value_column: quoted(m)} for m in measures)
-    return frame.selectExpr(*others, stacked)
+def at_month_start(frame: DataFrame) -> DataFrame:
+    """Label each scoring date by the first day of its month."""
+    return frame.withColumn(SCORING_DATE, F.trunc(SCORING_DATE, "MM"))
 
 
-def keep_series(series: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Copy the arrays into the struct `SERIES`, so that they can be stored with their features."""
-    return series.withColumn(SERIES, F.struct(*all_quoted(spec.measures)))
+def window_line(series: DataFrame, measure: str, size: int, start: int = 0) -> Line:
+    """Aggregates over a series: the line through `size` of its ages, from `start` on."""
+    weights = Weights.in_window(F.col(AGE) - start, size)
+    return Line.fit(in_whole_units(series, measure), weights, size)
 
 
-def at_month_start(frame: DataFrame) -> DataFrame:
-    """Label each scoring date by the first day of its month."""
-    return frame.withColumn(SCORING_DATE, F.trunc(SCORING_DATE, "MM"))
+def value_at(series: DataFrame, measure: str, age: int) -> Column:
+    """An aggregate over a series: its zero-filled value at one age, in the measure's own type."""
+    return or_zero(F.max(F.when(F.col(AGE) == age, usable(series, measure))), series, measure)
 
 
-def with_age(records: DataFrame, spec: PanelSpec, span: int | None = None) -> DataFrame:
-    """The records of the last `span` periods up to the scoring day (default: all), with `AGE`."""
-    if spec.period_column not in (None, spec.date_column):
-        raise ValueError("a separate period_column works only with fixed scoring dates")
-    day = dates.calendar_date(records, spec.date_column)
-    age = dates.age(day, date_literal(spec.scoring_day), spec.mode)
-    return _last_periods(records, spec, span).selectExpr("*", f"{age} AS {AGE}")
+def values_by_age(series: DataFrame, measure: str, count: int) -> Column:
+    """An aggregate over a series: an array of its newest `count` zero-filled values."""
+    return F.array(*(value_at(series, measure, age) for age in range(count)))
+
 
+def any_observed(start: int, count: int) -> Column:
+    """An aggregate over a series: whether any of `count` ages from `start` on has a record."""
+    return F.bool_or(F.col(AGE).between(start, start + count - 1))
 
-def _last_periods(records: DataFrame, spec: PanelSpec, span: int | None) -> DataFrame:
+
+def _aged(records: DataFrame, spec: PanelSpec, span: int | None) -> DataFrame:
     oldest = date.min if span is None else periods_before(spec.scoring_day, span - 1, spec.mode)
-    return between_dates(records, spec.date_column, first_day(oldest, spec.mode), spec.scoring_day)
+    first = first_day(oldest, spec.mode)
+    period = dates.calendar_date(records, spec.period_source)
+    return between_dates(records, spec.date_column, first, spec.scoring_day).withColumn(
+        AGE, dates.age(period, dates.literal(spec.scoring_day), spec.mode)
+    )
 
 
-def _series_of_visible(
-    records: DataFrame, spec: PanelSpec, visible: str, values: Values
+def _under_scoring_dates(
+    aged: DataFrame, spec: PanelSpec, scoring_dates: Sequence[date]
 ) -> DataFrame:
-    """Series for scoring dates that see different records, and so cannot share a history."""
-    period = dates.calendar_date(records, spec.period_column or spec.date_column)
-    age = dates.age(period, date_literal(spec.scoring_day), spec.mode)
-    scoring_dates = rows_of(
-        {"_scoring_date": date_literal(day), "_offset": spec.age_of(day)}
-        for day in spec.scoring_dates
+    """Each row once for every scoring date whose range holds it, with its age at that date."""
+    offsets = F.lit([spec.age_of(day) for day in scoring_dates])
+    calendar = F.arrays_zip(dates.literals(scoring_dates), offsets)
+    return (
+        aged.select("*", F.inline(calendar).alias(SCORED_ON, "_offset"))
+        .withColumn(AGE, F.col(AGE) - F.col("_offset"))
+        .where(F.col(AGE).between(0, spec.feature_range - 1))
     )
-    aged = (
-        # A range with day bounds reaches into one more calendar month.
-        _last_periods(records, spec, spec.span + 1)
-        .selectExpr("*", f"{age} AS _newest_age")
-        .selectExpr("*", scoring_dates)
-        .selectExpr("*", f"_newest_age - _offset AS {AGE}")
-        .where(f"{AGE} >= 0 AND {AGE} < {spec.feature_range} AND {visible}")
-    )
-    series = line_up(aged, spec, spec.feature_range, values, per=["_scoring_date"])
-    return series.withColumnRenamed("_scoring_date", SCORING_DATE)
+
+
+def _records_in_range(
+    records: DataFrame, spec: PanelSpec, scoring_dates: Sequence[date]
+) -> DataFrame:
+    span = spec.span_of(scoring_dates)
+    if spec.period_source == spec.date_column:
+        return _under_scoring_dates(_aged(records, spec, span), spec, scoring_dates)
+    # The date column selects records to the day, which reaches into one more calendar month.
+    day = dates.calendar_date(records, spec.date_column)
+    range_start = dates.step_back(SCORED_ON, spec.feature_range, spec.mode)
+    placed = _under_scoring_dates(_aged(records, spec, span + 1), spec, scoring_dates)
+    return placed.where((day > range_start) & (day <= F.col(SCORED_ON)))
+
+
+def _line_up_each_date(in_range: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Series for scoring dates that see different records, and so cannot share their periods."""
+    return _as_series(line_up(in_range, spec, spec.feature_range, per=[SCORED_ON]), spec)
+
+
+def _as_series(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    return rows.select(*spec.keys, F.col(SCORED_ON).alias(SCORING_DATE), AGE, *spec.measures)

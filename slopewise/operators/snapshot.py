@@ -8,43 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
-from slopewise.functions.dates import calendar_date, period_start
+from slopewise.functions import dates
+from slopewise.functions.columns import named
 from slopewise.functions.numbers import usable
-from slopewise.functions.sql import all_quoted, columns, quoted, struct_of
 from slopewise.operators.resolve import with_measures
 from slopewise.plans.spec import PICKS, SUMMARIES, PanelSpec
 
-PICK_FUNCTIONS = {"first": "min", "last": "max"}
-
-
-def ranked(records: DataFrame, order_by: Sequence[str], payload: str) -> str:
-    """A struct that sorts by `order_by`, so that its `min` or `max` carries a whole `payload`."""
-    fields = {f"key{i}": _sort_key(records, name) for i, name in enumerate(order_by)}
-    return struct_of({**fields, "payload": payload})
-
-
-def pick_record(
-    records: DataFrame,
-    by: Sequence[str],
-    order_by: Sequence[str],
-    pick: str = "first",
-    **summaries: str,
-) -> DataFrame:
-    """The first or last whole record of each group, nulls included.
-
-    `summaries` add aggregates over all of a group's records, replacing columns of the same name.
-    """
-    carried = [name for name in records.columns if name not in by and name not in summaries]
-    record = ranked(records, order_by, f"struct({', '.join(all_quoted(carried))})")
-    return (
-        records.groupBy(*all_quoted(by))
-        .agg(*columns(_picked=f"{PICK_FUNCTIONS[pick]}({record}).payload", **summaries))
-        .selectExpr(*all_quoted(by), "_picked.*", *all_quoted(summaries))
-    )
+PERIOD = "_period"
 
 
 def snapshot(records: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -53,16 +27,9 @@ def snapshot(records: DataFrame, spec: PanelSpec) -> DataFrame:
     The period column holds the period's first day; `record_count` counts the records behind it.
     """
     spec = with_measures(records, spec)
-    dated, grain = _in_periods(records, spec)
-    if spec.aggregate in PICKS:
-        needed = dict.fromkeys([*grain, *spec.order_columns, *spec.measures])
-        dated = dated.select(*all_quoted(needed))
-        rows = pick_record(dated, grain, spec.order_by, spec.aggregate, record_count="count(1)")
-    else:
-        summaries = {m: f"{spec.aggregate}({usable(records, m)})" for m in spec.measures}
-        rows = dated.groupBy(*all_quoted(grain)).agg(*columns(**summaries, record_count="count(1)"))
-    rows = rows.select(*all_quoted([*grain, *spec.measures]), "record_count")
-    return rows.withColumnRenamed("_period", spec.period_column or spec.date_column)
+    grain = [*spec.keys, PERIOD]
+    rows = reduce_records(with_period(records, spec), spec, grain, record_count=F.count("*"))
+    return rows.withColumnRenamed(PERIOD, spec.period_source)
 
 
 def summarize_periods(
@@ -73,34 +40,83 @@ def summarize_periods(
     `functions` may name any one-argument Spark aggregate.
     """
     spec = with_measures(records, spec)
-    dated, grain = _in_periods(records, spec)
-    aggregates = [
-        F.call_function(function, F.expr(usable(records, measure))).alias(f"{measure}_{function}")
+    summaries = {
+        f"{measure}_{function}": F.call_function(function, usable(records, measure))
         for measure in spec.measures
         for function in functions
-    ]
-    rows = dated.groupBy(*all_quoted(grain)).agg(*aggregates)
-    return rows.withColumnRenamed("_period", spec.period_column or spec.date_column)
+    }
+    rows = with_period(records, spec).groupBy(*spec.keys, PERIOD).agg(*named(summaries))
+    return rows.withColumnRenamed(PERIOD, spec.period_source)
+
+
+def with_period(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The dated records, each with the first day of its period in `PERIOD`."""
+    day = dates.calendar_date(records, spec.period_source)
+    return records.where(day.isNotNull()).withColumn(PERIOD, dates.period_start(day, spec.mode))
+
+
+def reduce_records(
+    records: DataFrame,
+    spec: PanelSpec,
+    by: Sequence[str],
+    carry: Sequence[str] = (),
+    **aggregates: Column,
+) -> DataFrame:
+    """One row per group with its measures, reduced by `spec.aggregate`.
+
+    `carry` names further columns to take from a picked record.
+    """
+    if spec.aggregate in PICKS:
+        columns = [*spec.measures, *carry]
+        return pick_record(records, by, spec.order_by, spec.aggregate, columns, **aggregates)
+    summaries = {m: F.call_function(spec.aggregate, usable(records, m)) for m in spec.measures}
+    return records.groupBy(*by).agg(*named(summaries | aggregates))
+
+
+def pick_record(
+    records: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    pick: str = "first",
+    columns: Sequence[str] | None = None,
+    **aggregates: Column,
+) -> DataFrame:
+    """The first or last record of each group, with its nulls: all of its columns, or `columns`.
+
+    `aggregates` are taken over all of a group's records, and replace columns of the same name.
+    """
+    if columns is None:
+        columns = [name for name in records.columns if name not in (*by, *aggregates)]
+    record = picked(ranked(records, order_by, F.struct(*columns)), pick)
+    return (
+        records.groupBy(*by)
+        .agg(record.alias("_record"), *named(aggregates))
+        .select(*by, "_record.*", *aggregates)
+    )
+
+
+def ranked(records: DataFrame, order_by: Sequence[str], payload: Column) -> Column:
+    """A struct that sorts by `order_by` and then by the `payload` that it carries."""
+    keys = {f"key{i}": _sort_key(records, entry) for i, entry in enumerate(order_by)}
+    return F.struct(*named(keys), payload.alias("payload"))
 
 
-def _in_periods(records: DataFrame, spec: PanelSpec) -> tuple[DataFrame, list[str]]:
-    day = calendar_date(records, spec.period_column or spec.date_column)
-    dated = records.where(f"{day} IS NOT NULL")
-    dated = dated.selectExpr("*", f"{period_start(day, spec.mode)} AS _period")
-    return dated, [*spec.keys, "_period"]
+def picked(ranking: Column | str, pick: str) -> Column:
+    """The aggregate that takes the payload of the first or last of some `ranked` structs."""
+    return (F.min(ranking) if pick == "first" else F.max(ranking))["payload"]
 
 
-def _sort_key(records: DataFrame, entry: str) -> str:
-    """An expression that ascends as the `order_by` entry asks."""
+def _sort_key(records: DataFrame, entry: str) -> Column:
+    """A column that ascends as the `order_by` entry asks."""
     name = entry.removeprefix("-")
-    column, kind = quoted(name), records.schema[name].dataType
+    column, kind = F.col(name), records.schema[name].dataType
     if name == entry:
         return column
     if isinstance(kind, DateType):
-        return f"-unix_date({column})"
+        return -F.unix_date(column)
     if isinstance(kind, TimestampType | TimestampNTZType):
-        return f"CAST('1970-01-01' AS {kind.simpleString()}) - {column}"
+        return F.lit("1970-01-01").cast(kind) - column
     if isinstance(kind, NumericType):
         # The complement reverses integers without overflowing at the smallest one.
-        return f"~{column}" if isinstance(kind, IntegralType) else f"-{column}"
+        return F.bitwise_not(column) if isinstance(kind, IntegralType) else -column
     raise TypeError(f"only dates, timestamps and numbers can be ordered in reverse, not {name!r}")

@@ -5,28 +5,52 @@ x = feature_range - age. *Acceleration* is the line through the window slopes, a
 oldest window up to the number of windows; with a single window it is undefined and null.
 Both come as a slope (`_m`) and an intercept (`_b`).
 
-Fitting is a projection of a series frame and adds no shuffle.
+Every feature is a weighted sum of the series, so fitting is one aggregation of a series frame.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.functions.regression import Line, array_sum, tilt_to_slope
-from slopewise.functions.sql import all_quoted, named, quoted
-from slopewise.operators.history import OBSERVED, Values
-from slopewise.operators.joins import SALT, join_on, with_salt
+from slopewise.functions.columns import indexes, lookup, named
+from slopewise.functions.numbers import Scaled, in_whole_units
+from slopewise.functions.regression import Line, Number, Weights, tilt_per_slope
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import lag_series, series_at, stack_measures
-from slopewise.plans.names import SCORING_DATE, WINDOW_NO, Layout, feature_names
+from slopewise.operators.series import AGE, lag_series, unreduced_series
+from slopewise.plans.names import (
+    MEASURE,
+    WINDOW_NO,
+    Layout,
+    acceleration_names,
+    velocity_names,
+    window_name,
+)
 from slopewise.plans.spec import TrendSpec
 
-NEWEST_X = "_newest_x"
+# Up to this many windows, rows per window are fastest made by fitting in columns and unpivoting.
+MAX_UNPIVOTED_WINDOWS = 8
 
-# Array reads that fit into one generated method before the JVM stops compiling it to native code.
-MAX_FUSED_READS = 48
+# Measures by the label that their features carry in column names; None if they carry none.
+Measures = Mapping[str | None, Scaled]
+
+
+class Windows(NamedTuple):
+    """The sliding windows of a run. Each setting is a number, or a column if it differs by row."""
+
+    feature_range: Number
+    size: Number
+    stride: Number
+    count: Number
+    first_no: Number
+
+    @classmethod
+    def of(cls, spec: TrendSpec) -> Windows:
+        stride, count = spec.window_starts.step, spec.window_count
+        return cls(spec.feature_range, spec.window_size, stride, count, spec.start_period)
 
 
 def trend_features(
@@ -39,113 +63,128 @@ def trend_features(
     """
     layout = Layout(layout)
     spec = resolve(records, spec)
+    if spec.aggregate == "sum" and spec.num_month == 1 and layout is Layout.WIDE:
+        # A fit is itself a sum, so adding up each period first would only cost a shuffle.
+        return fit_trends(unreduced_series(records, spec), spec)
     return fit_trends(lag_series(records, spec), spec, layout)
 
 
-def trend_features_on_request(
-    records: DataFrame, spec: TrendSpec, requests: DataFrame, day_column: str
-) -> DataFrame:
-    """Append to each request the wide features of its entity as of its own day.
-
-    Features are null where the request has no day or its range holds no record. Repeated
-    requests share their work, and are salted so that a popular one does not land in one task.
-    """
+def newest_velocity(records: DataFrame, spec: TrendSpec) -> DataFrame:
+    """The newest window's slope, under each measure's own name, per entity and scoring date."""
     spec = resolve(records, spec)
-    salted = with_salt(requests, requests.columns)
-    request_key = [*spec.keys, day_column, SALT]
-    wanted = salted.select(*all_quoted(request_key)).distinct()
-    features = fit_trends(series_at(records, spec, wanted, day_column), spec)
-    return join_on(salted, features, request_key, "left").drop(SALT)
+    series, size = lag_series(records, spec), spec.window_size
+    weights = Weights.in_window(F.col(AGE), size)
+    slopes = {m: Line.fit(in_whole_units(series, m), weights, size).slope for m in spec.measures}
+    return series.groupBy(*spec.labels).agg(*named(slopes))
 
 
-def newest_velocity(records: DataFrame, spec: TrendSpec) -> DataFrame:
-    """The slope of the newest window, under each measure's own name, per entity and scoring date.
+def fit_trends(series: DataFrame, spec: TrendSpec, layout: Layout = Layout.WIDE) -> DataFrame:
+    """The features of a series frame, in any layout."""
+    by, measures = spec.labels, {m: in_whole_units(series, m) for m in spec.measures}
+    if layout.measures_in_rows:
+        # Measures go by number while rows are grouped, and get their names afterwards.
+        values, scales = zip(*measures.values(), strict=True)
+        series = series.select(*by, AGE, F.posexplode(F.array(*values)).alias(MEASURE, "_y"))
+        by, measures = [*by, MEASURE], {None: Scaled(F.col("_y"), lookup(scales, MEASURE))}
+
+    if layout.windows_in_rows and spec.window_count > MAX_UNPIVOTED_WINDOWS:
+        features = fit_in_rows(series, by, measures, Windows.of(spec))
+    else:
+        features = _fit_in_columns(series, by, measures, spec, {})
+        if layout.windows_in_rows:
+            by_window = unpivot_windows(velocity_names(measures, [None]), spec.window_nos)
+            features = features.select(*by, by_window, *acceleration_names(measures))
+
+    if layout.measures_in_rows:
+        return features.withColumn(MEASURE, lookup(spec.measures, MEASURE))
+    return features
 
-    Decimal measures are summed exactly, so that ties and signs can be relied on.
+
+def fit_groups(
+    aged: DataFrame, spec: TrendSpec, by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """The wide features of each group of rows with an `AGE`, after any further `aggregates`."""
+    measures = {m: in_whole_units(aged, m) for m in spec.measures}
+    return _fit_in_columns(aged, by, measures, spec, aggregates)
+
+
+def fit_in_rows(
+    series: DataFrame, by: Sequence[str], measures: Measures, windows: Windows
+) -> DataFrame:
+    """The features of each group, one row per window. Settings must follow from `by`.
+
+    A period feeds only the windows that hold it, so its cost does not grow with their number.
+    Windows without any period are filled in at the end.
     """
-    spec = resolve(records, spec)
-    slopes = {m: Line.in_window(quoted(m), spec.window_size).slope for m in spec.measures}
-    return lag_series(records, spec, Values.EXACT).selectExpr(
-        *all_quoted(spec.keys), SCORING_DATE, *named(slopes)
+    age, window = F.col(AGE), F.col("_window")
+    last = F.least(F.floor(age / windows.stride), F.lit(windows.count - 1))
+    first = F.greatest(F.ceil((age - windows.size + 1) / windows.stride), F.lit(0))
+    # A period outside all windows goes to a neighbouring one, where it weighs nothing.
+    holding = F.sequence(F.least(first, last).cast("int"), last.cast("int"))
+
+    start = window * windows.stride
+    in_window = Weights.in_window(age - start, windows.size)
+    lines = [Line.fit(y, in_window, windows.size) for y in measures.values()]
+    velocity = [line.slope for line in lines]
+    velocity += [line.value_at(windows.feature_range - start) for line in lines]
+    names = velocity_names(measures, [None])
+    per_window = (
+        series.withColumn("_window", F.explode(holding))
+        .groupBy(*by, window)
+        .agg(
+            F.array(*velocity).alias("_velocity"),
+            F.array(*(line.tilt for line in lines)).alias("_tilts"),
+        )
     )
 
+    tilts = {m: Scaled(F.col("_tilts")[i], y.scale) for i, (m, y) in enumerate(measures.items())}
+    acceleration = _acceleration(tilts, Weights.in_window(window, windows.count), windows)
+    by_window = F.map_from_entries(F.collect_list(F.struct(window, "_velocity")))
+    filled = {name: F.coalesce(F.col("_velocity")[i], F.lit(0.0)) for i, name in enumerate(names)}
+    return (
+        per_window.groupBy(*by)
+        .agg(by_window.alias("_by_window"), *named(acceleration))
+        .withColumn("_window", F.explode(indexes(windows.count)))
+        .withColumn("_velocity", F.try_element_at("_by_window", window))
+        .select(*by, (window + windows.first_no).alias(WINDOW_NO), *named(filled), *acceleration)
+    )
 
-def fit_trends(series: DataFrame, spec: TrendSpec, layout: Layout = Layout.WIDE) -> DataFrame:
-    """Replace the arrays of a series frame with their features; other columns stay, in front."""
-    measure_labels = spec.measures
-    if layout.measures_in_rows:
-        series = stack_measures(series, spec.measures, "_series")
-        spec, measure_labels = spec.but(measures=["_series"]), [None]
-    kept = [name for name in series.columns if name not in (OBSERVED, *spec.measures)]
-    if layout.windows_in_rows:
-        sums, features = _fit_windows_in_rows(series, spec)
-        kept, window_labels = [*kept, WINDOW_NO], [None]
-    else:
-        sums, features = _fit_windows_in_columns(series, spec)
-        window_labels = spec.window_nos
-    columns = dict(zip(feature_names(measure_labels, window_labels), features, strict=True))
-    return sums.selectExpr(*all_quoted(kept), *named(columns))
-
-
-def one_row_per_window(series: DataFrame, spec: TrendSpec) -> DataFrame:
-    """Cut each series into its windows, adding `window_no` and `NEWEST_X`."""
-    start = f"_window * {spec.stride_size}"
-    columns = {name: quoted(name) for name in series.columns if name != OBSERVED}
-    columns |= {m: f"slice({quoted(m)}, {start} + 1, {spec.window_size})" for m in spec.measures}
-    columns[WINDOW_NO] = f"_window + {spec.start_period}"
-    columns[NEWEST_X] = f"{spec.feature_range} - {start}"
-    windows = f"explode(sequence(0, {spec.window_count - 1})) AS _window"
-    return series.selectExpr("*", windows).selectExpr(*named(columns))
-
-
-def with_sums(frame: DataFrame, lines: list[Line], tag: str = "") -> tuple[DataFrame, list[Line]]:
-    """Compute the sums behind some lines once, as columns; return lines that read these columns."""
-    stored = [Line(f"_total{tag}{i}", f"_tilt{tag}{i}", line.size) for i, line in enumerate(lines)]
-    if sum(line.size for line in lines) > MAX_FUSED_READS:
-        # Whole-stage code generation would fuse all sums into one method too long for the JIT,
-        # about six times slower. One loop among them makes Spark compile them in small methods.
-        lines = [replace(lines[0], tilt=array_sum(f"array({lines[0].tilt})")), *lines[1:]]
-    columns = {}
-    for line, names in zip(lines, stored, strict=True):
-        columns |= {names.total: f"coalesce({line.total}, 0)", names.tilt: f"coalesce({line.tilt}, 0)"}
-    return frame.selectExpr("*", *named(columns)), stored
-
-
-def _fit_windows_in_columns(series: DataFrame, spec: TrendSpec) -> tuple[DataFrame, list[str]]:
-    windows = [(m, start) for m in spec.measures for start in spec.window_starts]
-    lines = [Line.in_window(quoted(m), spec.window_size, start) for m, start in windows]
-    sums, lines = with_sums(series, lines)
-    slopes = [line.slope for line in lines]
-    intercepts = [
-        line.intercept(spec.feature_range - start)
-        for line, (_, start) in zip(lines, windows, strict=True)
+
+def unpivot_windows(names: Sequence[str], window_nos: Sequence[int], tag: str = "wm") -> Column:
+    """A generator of one row per window, from columns that end in a window's number."""
+    rows = ([F.lit(no), *(window_name(name, no, tag) for name in names)] for no in window_nos)
+    cells = [cell for row in rows for cell in row]
+    return F.stack(F.lit(len(window_nos)), *cells).alias(WINDOW_NO, *names)
+
+
+def _fit_in_columns(
+    series: DataFrame,
+    by: Sequence[str],
+    measures: Measures,
+    spec: TrendSpec,
+    aggregates: Mapping[str, Column],
+) -> DataFrame:
+    size, starts = spec.window_size, spec.window_starts
+    in_windows = [Weights.in_window(F.col(AGE) - start, size) for start in starts]
+    lines = [
+        (Line.fit(y, weights, size), spec.feature_range - start)
+        for y in measures.values()
+        for weights, start in zip(in_windows, starts, strict=True)
     ]
-    count = spec.window_count
-    tilts = [line.tilt for line in lines]
-    changes = [Line.through(tilts[i : i + count]) for i in range(0, len(tilts), count)]
-    return sums, slopes + intercepts + _acceleration(changes, spec)
-
-
-def _fit_windows_in_rows(series: DataFrame, spec: TrendSpec) -> tuple[DataFrame, list[str]]:
-    size, count = spec.window_size, spec.window_count
-    tilts = {}
-    for i, measure in enumerate(spec.measures):
-        window = f"slice({quoted(measure)}, _j * {spec.stride_size} + 1, {size})"
-        windows = f"transform(sequence(0, {count - 1}), _j -> {window})"
-        tilts[f"_tilts{i}"] = f"transform({windows}, _y -> {Line.in_window('_y', size).tilt})"
-    changes = [Line.over(name, count) for name in tilts]
-    series, changes = with_sums(series.selectExpr("*", *named(tilts)), changes, tag="_of_tilts")
-
-    windows = one_row_per_window(series.drop(*tilts), spec)
-    sums, lines = with_sums(windows, [Line.in_window(quoted(m), size) for m in spec.measures])
-    velocity = [line.slope for line in lines] + [line.intercept(NEWEST_X) for line in lines]
-    return sums, velocity + _acceleration(changes, spec)
-
-
-def _acceleration(changes: list[Line], spec: TrendSpec) -> list[str]:
-    """Slopes, then intercepts, of lines through window tilts, rescaled from tilts to slopes."""
-    if spec.window_count == 1:
-        return ["CAST(NULL AS DOUBLE)"] * (2 * len(changes))
-    fitted = [line.slope for line in changes]
-    fitted += [line.intercept(spec.window_count) for line in changes]
-    return [tilt_to_slope(value, spec.window_size) for value in fitted]
+    fitted = [line.slope for line, _ in lines] + [line.value_at(origin) for line, origin in lines]
+    velocity = dict(zip(velocity_names(measures, spec.window_nos), fitted, strict=True))
+
+    # The line through the windows' tilts is linear in them, and so in the periods' own values.
+    across = Line.through([weights.tilt for weights in in_windows])
+    acceleration = _acceleration(measures, Weights(across.total, across.tilt), Windows.of(spec))
+    return series.groupBy(*by).agg(*named({**aggregates, **velocity, **acceleration}))
+
+
+def _acceleration(measures: Measures, weights: Weights, windows: Windows) -> dict[str, Column]:
+    """The line through the window slopes, from `weights` that give the one through their tilts."""
+    slopes = (Scaled(y.value, y.scale * tilt_per_slope(windows.size)) for y in measures.values())
+    lines = [Line.fit(slope, weights, windows.count) for slope in slopes]
+    fitted = [line.slope for line in lines] + [line.value_at(windows.count) for line in lines]
+    is_defined = F.lit(windows.count > 1)
+    names = acceleration_names(measures)
+    return {name: F.when(is_defined, value) for name, value in zip(names, fitted, strict=True)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from enum import StrEnum
 
 SCORING_DATE = "month_id"
@@ -13,6 +13,10 @@ WINDOW_NO = "window_no"
 VELOCITY = ("velo_m", "velo_b")
 ACCELERATION = ("accel_m", "accel_b")
 
+# `[None]` stands for measures or windows that a layout keeps in rows.
+Measures = Collection[str | None]
+WindowNos = Collection[int | None]
+
 
 class Layout(StrEnum):
     """Whether measures and windows are spread over columns or over rows."""
@@ -31,25 +35,27 @@ class Layout(StrEnum):
         return self in (Layout.BY_MEASURE, Layout.LONG)
 
 
-def feature_name(
-    kind: str, measure: str | None = None, window_no: int | None = None, tag: str = "wm"
-) -> str:
-    """`{kind}_window_{measure}_{tag}{window_no}`, less the parts that a layout keeps in rows."""
-    name = kind if measure is None else f"{kind}_window_{measure}"
+def window_name(name: str, window_no: int | None, tag: str = "wm") -> str:
+    """The column that holds `name` for one window, in a layout that spreads windows out."""
     return name if window_no is None else f"{name}_{tag}{window_no}"
 
 
-def velocity_names(measures: Sequence[str | None], window_nos: Sequence[int | None]) -> list[str]:
+def feature_name(kind: str, measure: str | None = None, window_no: int | None = None) -> str:
+    """`{kind}_window_{measure}_wm{window_no}`, less the parts that a layout keeps in rows."""
+    return window_name(kind if measure is None else f"{kind}_window_{measure}", window_no)
+
+
+def velocity_names(measures: Measures, window_nos: WindowNos) -> list[str]:
     """Velocity columns in output order: slopes, then intercepts, each by measure and window."""
     return [feature_name(kind, m, j) for kind in VELOCITY for m in measures for j in window_nos]
 
 
-def acceleration_names(measures: Sequence[str | None]) -> list[str]:
+def acceleration_names(measures: Measures) -> list[str]:
     """Acceleration columns in output order: slopes, then intercepts."""
     return [feature_name(kind, m) for kind in ACCELERATION for m in measures]
 
 
-def feature_names(measures: Sequence[str | None], window_nos: Sequence[int | None]) -> list[str]:
+def feature_names(measures: Measures, window_nos: WindowNos) -> list[str]:
     """All trend feature columns in output order."""
     return velocity_names(measures, window_nos) + acceleration_names(measures)
 

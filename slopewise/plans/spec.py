@@ -69,6 +69,8 @@ class PanelSpec:
             len(set(names)) == len(names),
             f"keys and measures must differ from each other and from {SCORING_DATE!r}",
         )
+        ambiguous = [name for name in self.columns if "." in name or "`" in name]
+        _require(not ambiguous, f"rename {ambiguous}: Spark reads dots and backticks as syntax")
 
     def but(self, **changes) -> Self:
         """A copy with some settings changed, validated again."""
@@ -84,17 +86,32 @@ class PanelSpec:
     def order_columns(self) -> list[str]:
         return [name.removeprefix("-") for name in self.order_by]
 
+    @property
+    def period_source(self) -> str:
+        """The column that assigns records to periods."""
+        return self.period_column or self.date_column
+
+    @property
+    def columns(self) -> list[str]:
+        """Every column that has a role in this spec, once."""
+        roles = [*self.keys, self.date_column, self.period_source, *self.order_columns]
+        return list(dict.fromkeys([*roles, *(self.measures or ())]))
+
+    @property
+    def labels(self) -> list[str]:
+        """The columns that identify a series: the keys and the scoring date."""
+        return [*self.keys, SCORING_DATE]
+
     @property
     def scoring_dates(self) -> list[date]:
-        """All scoring dates, newest first. Each is counted from `scoring_day`, not from the last."""
+        """All scoring dates, newest first, each counted back from `scoring_day` itself."""
         _require(self.scoring_day is not None, "scoring_day is not known yet")
         count = min(self.num_month, periods_between(date.min, self.scoring_day, MONTHLY) + 1)
         return [periods_before(self.scoring_day, back, MONTHLY) for back in range(count)]
 
-    @property
-    def span(self) -> int:
-        """Periods that the ranges of all scoring dates cover together."""
-        return self.age_of(self.scoring_dates[-1]) + self.feature_range
+    def span_of(self, scoring_dates: Sequence[date]) -> int:
+        """Periods from the start of the oldest scoring date's range to the scoring day."""
+        return self.age_of(min(scoring_dates)) + self.feature_range
 
     def age_of(self, day: date) -> int:
         """Periods from `day` to the scoring day."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.functions.dates import ISO_DATE
-from slopewise.functions.sql import named, text_literal
 from slopewise.sources.stored import StoredTable
 
 
@@ -17,6 +19,11 @@ class Field(NamedTuple):
     sql_type: str
     required: bool = False
 
+    @property
+    def text(self) -> str:
+        """The column that holds the field as it was written."""
+        return f"_{self.name}"
+
 
 # The fields of a line, in order.
 FIELDS = (
@@ -47,20 +54,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is `shape`, `id`, `date` or `amount`, and null for a good line. The typed fields
     mean something only for good lines.
     """
-    texts = {f"_{field.name}": f"trim(get(_fields, {i}))" for i, field in enumerate(FIELDS)}
-    values = {field.name: _typed(field) for field in FIELDS}
-    faults = {"shape": f"raw_line IS NULL OR size(_fields) != {len(FIELDS)}"}
-    for kind in PATTERNS:
-        faults[kind] = " OR ".join(_is_bad(field) for field in FIELDS if field.kind == kind)
-    reason = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults.items())
     # One piece more than expected is enough to tell that there are too many.
-    pieces = f"split(raw_line, '\\\\|', {len(FIELDS) + 1})"
+    pieces = F.split("raw_line", r"\|", len(FIELDS) + 1)
+    texts = {field.text: F.trim(F.get("_pieces", i)) for i, field in enumerate(FIELDS)}
+    reason = F.when(F.isnull("raw_line") | (F.size("_pieces") != len(FIELDS)), "shape")
+    for kind in PATTERNS:
+        faults = (_is_bad(field) for field in FIELDS if field.kind == kind)
+        reason = reason.when(reduce(or_, faults), kind)
     return (
-        lines.selectExpr("*", f"{pieces} AS _fields")
-        .selectExpr("*", *named(texts))
-        .selectExpr("*", *named(values))
-        .selectExpr("*", f"CASE {reason} END AS reject_reason")
-        .drop("_fields", *texts)
+        lines.withColumn("_pieces", pieces)
+        .withColumns(texts)
+        .withColumns({field.name: _typed(field) for field in FIELDS})
+        .withColumn("reject_reason", reason)
+        .drop("_pieces", *texts)
     )
 
 
@@ -70,11 +76,10 @@ def ingest(lines: DataFrame, records: StoredTable, quarantine: StoredTable) -> N
     Lines are known by `line_id`. Each table takes only those that it lacks, so a load can be
     repeated, also after a stop between the two writes.
     """
-    parsed = parse_lines(lines).persist()
+    parsed, is_good = parse_lines(lines).persist(), F.isnull("reject_reason")
     try:
-        _append_new(parsed.where("reject_reason IS NULL").select("line_id", *FIELD_NAMES), records)
-        rejected = parsed.where("reject_reason IS NOT NULL")
-        _append_new(rejected.select("line_id", "file_name", "raw_line", "reject_reason"), quarantine)
+        _append_new(parsed.where(is_good).select("line_id", *FIELD_NAMES), records)
+        _append_new(parsed.where(~is_good).select(*lines.columns, "reject_reason"), quarantine)
     finally:
         parsed.unpersist()
 
@@ -85,16 +90,15 @@ def load_report(records: StoredTable, quarantine: StoredTable) -> DataFrame:
     return rejected.unionByName(records.read(), allowMissingColumns=True)
 
 
-def _typed(field: Field) -> str:
-    well_formed = f"_{field.name} RLIKE {text_literal(PATTERNS[field.kind])}"
-    return f"IF({well_formed}, try_cast(_{field.name} AS {field.sql_type}), NULL)"
+def _typed(field: Field) -> Column:
+    text = F.col(field.text)
+    return F.when(text.rlike(PATTERNS[field.kind]), text.try_cast(field.sql_type))
 
 
-def _is_bad(field: Field) -> str:
+def _is_bad(field: Field) -> Column:
     if field.required:
-        return f"{field.name} IS NULL"
-    left_out = ", ".join(map(text_literal, NULL_SPELLINGS[field.kind]))
-    return f"({field.name} IS NULL AND _{field.name} NOT IN ({left_out}))"
+        return F.isnull(field.name)
+    return F.isnull(field.name) & ~F.col(field.text).isin(*NULL_SPELLINGS[field.kind])
 
 
 def _append_new(rows: DataFrame, table: StoredTable) -> None:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.sql import all_quoted, columns, text_literal
+from slopewise.functions.columns import named
 
 UNKNOWN_GROUP = "unknown"
 MAIN_GROUPS = ("voice", "data", "sms", "roaming")
-IS_LATE = "received_at > charged_at + INTERVAL 72 HOURS"
+LATE_AFTER = timedelta(hours=72)
 
 
 def distinct_charges(charges: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -21,7 +22,12 @@ def distinct_charges(charges: DataFrame, names: Sequence[str]) -> DataFrame:
     A charge that is delivered again is an exact copy. Comparing all selected columns therefore
     equals comparing ids, and lets each task drop its own copies by hashing.
     """
-    return charges.select("charge_id", *all_quoted(names)).dropDuplicates()
+    return charges.select("charge_id", *names).dropDuplicates()
+
+
+def is_late() -> Column:
+    """Whether a charge was first received too long after the service was used."""
+    return F.col("received_at") > F.col("charged_at") + LATE_AFTER
 
 
 def with_clean_service_code(charges: DataFrame) -> DataFrame:
@@ -40,9 +46,10 @@ def with_service_group(charges: DataFrame, services: DataFrame) -> DataFrame:
     return grouped.fillna({"service_group": UNKNOWN_GROUP})
 
 
-def amount_sum(condition: str = "true") -> str:
-    """The summed amount of the charges that meet a condition; 0 if there are none."""
-    return f"coalesce(sum(amount) FILTER (WHERE {condition}), 0BD)"
+def amount_sum(only: Column | None = None) -> Column:
+    """The summed amount of all charges, or `only` of those that meet a condition; 0 for none."""
+    amount = F.col("amount") if only is None else F.when(only, F.col("amount"))
+    return F.coalesce(F.sum(amount), F.lit(0))
 
 
 def monthly_amounts_by_group(
@@ -52,13 +59,12 @@ def monthly_amounts_by_group(
     groups: Sequence[str] = MAIN_GROUPS,
 ) -> DataFrame:
     """One row per entity and month, with `{group}_amt` columns and the rest in `other_amt`."""
-    listed = ", ".join(map(text_literal, groups))
-    sums = {f"{g}_amt": amount_sum(f"service_group = {text_literal(g)}") for g in groups}
-    sums["other_amt"] = amount_sum(f"service_group NOT IN ({listed})")
-    sums["charge_count"] = "count(1)"
+    service_group = F.col("service_group")
+    sums = {f"{group}_amt": amount_sum(service_group == group) for group in groups}
+    sums |= {"other_amt": amount_sum(~service_group.isin(*groups)), "charge_count": F.count("*")}
     counted = distinct_charges(charges, [*keys, "service_code", "charged_at", "amount"])
     return (
         with_service_group(counted, services)
-        .groupBy(*all_quoted(keys), F.trunc("charged_at", "MM").alias("month_id"))
-        .agg(*columns(**sums))
+        .groupBy(*keys, F.trunc("charged_at", "MM").alias("month_id"))
+        .agg(*named(sums))
     )

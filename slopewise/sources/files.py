@@ -7,38 +7,56 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder of short text files that are written once and appear whole."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def has(self, name: str) -> bool:
-        return self._fs.exists(self._new_path(self._path, name))
-
-    def count(self, pattern: str) -> int:
-        """The number of files whose names match a glob pattern."""
-        return len(self._fs.globStatus(self._new_path(self._path, pattern)) or ())
-
-    def names(self) -> list[str]:
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
-
-    def read(self, name: str) -> str:
-        stream = self._fs.open(self._new_path(self._path, name))
+class Versions:
+    """Numbered JSON documents in a folder. Each is written once and appears whole."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._files = _file_system(spark, folder)
+        stems = (name.removesuffix(".json") for name in list_folder(spark, folder))
+        self._latest = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+    def latest(self) -> int:
+        """The newest version's number; 0 if there is none."""
+        while self._files.exists(self._path(self._latest + 1)):
+            self._latest += 1
+        return self._latest
+
+    def read(self, number: int) -> str:
+        if not self._files.exists(self._path(number)):
+            raise FileNotFoundError(f"{self._folder} has no version {number}")
+        stream = self._files.open(self._path(number))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Write a file under a draft name, then rename it. An existing file is never replaced."""
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def publish(self, number: int, text: str) -> None:
+        """Write a document under a draft name, then rename it. None is ever replaced."""
+        draft, target = self._path(f"_draft-{uuid.uuid4().hex}"), self._path(number)
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"another writer has published {self._path.toString()}/{name}")
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"another writer has published version {number} of {self._folder}")
+
+    def _path(self, stem: int | str):
+        return _hadoop_path(self._spark, f"{self._folder}/{stem}.json")
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    files, path = _file_system(spark, folder), _hadoop_path(spark, folder)
+    if not files.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(path)]
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -16,42 +16,42 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slopewise.functions.sql import all_quoted, quoted
 from slopewise.operators.joins import join_on
-from slopewise.sources.files import Folder
+from slopewise.sources.files import Versions, list_folder
 
 
 def by_month(column: str) -> str:
     """Partition by the calendar month of a date or timestamp column."""
-    return f"trunc({quoted(column)}, 'MM')"
+    return f"trunc(`{column}`, 'MM')"
 
 
 def by_bucket(keys: Sequence[str], buckets: int) -> str:
     """Partition by a hash of the keys."""
-    return f"pmod(xxhash64({', '.join(all_quoted(keys))}), {buckets})"
+    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {buckets})"
 
 
 class StoredTable:
-    """A table at `path`, partitioned by the SQL expression `partition_by`.
+    """A table at `path`, partitioned by a date or integer.
 
+    `partition_by` is SQL text, because it is stored with the table and checked at every write.
     Every write takes `notes`: JSON values, such as how far a job has come, that become visible
     together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "'all'") -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition = f"coalesce(string({partition_by}), 'null')"
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self.partition_by = partition_by
+        self._versions = Versions(spark, f"{self.path}/versions")
 
     @property
     def version(self) -> int:
         """The number of completed writes."""
-        return self._versions.count("*.json")
+        return self._versions.latest()
 
     def exists(self) -> bool:
         return self.version > 0
@@ -64,25 +64,30 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong to."""
-        return [row[0] for row in rows.selectExpr(self._partition).distinct().collect()]
+        return rows.select(F.collect_set(self._partition())).first()[0]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Later writes do not change the frame."""
         state = self._state()
         if state["version"] == 0:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        if paths := self._paths(state, partitions):
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(0).select(*nulls)
+        folders, schema = state["folders"], StructType.fromJson(state["schema"])
+        paths = [
+            f"{self.path}/data/{folder}/part={name}"
+            for name in sorted(folders if partitions is None else set(map(str, partitions)))
+            for folder in folders.get(name, ())
+        ]
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table."""
         self.replace_partitions(rows, self.partitions(), **notes)
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[object] = (), **notes) -> None:
-        """Replace the partitions that occur in `rows`, and those in `emptied` even if they don't."""
+        """Replace the partitions that occur in `rows`, and those in `emptied` in any case."""
         state = self._state()
         gone = set(map(str, emptied))
         kept = {name: folders for name, folders in state["folders"].items() if name not in gone}
@@ -102,8 +107,7 @@ class StoredTable:
         """
         if self.exists():
             stored = self.read(self.partitions_of(rows))
-            replaced = rows.select(*all_quoted(keys))
-            rows = rows.unionByName(join_on(stored, replaced, keys, "left_anti"))
+            rows = rows.unionByName(join_on(stored, rows.select(*keys), keys, "left_anti"))
         self.replace_partitions(rows, **notes)
 
     def obsolete_folders(self) -> list[str]:
@@ -111,33 +115,40 @@ class StoredTable:
 
         A retention job can remove them while no write is running and no older reader is left.
         """
-        live = {folder for folders in self._state()["folders"].values() for folder in folders}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{folder}" for folder in sorted(set(written) - live)]
+        folders = self._state()["folders"]
+        live = {f"{folder}/part={name}" for name in folders for folder in folders[name]}
+        data = f"{self.path}/data"
+        written = {
+            f"{folder}/part={name}"
+            for folder in list_folder(self.spark, data)
+            for name in self._partitions_in(folder)
+        }
+        return [f"{data}/{partition}" for partition in sorted(written - live)]
 
     def _state(self) -> dict:
         if version := self.version:
-            return json.loads(self._versions.read(f"{version}.json"))
-        return {"version": 0, "partition": self._partition, "folders": {}, "notes": {}}
+            return json.loads(self._versions.read(version))
+        return {"version": 0, "partition_by": self.partition_by, "folders": {}, "notes": {}}
 
-    def _paths(self, state: dict, partitions: Iterable[object] | None) -> list[str]:
-        names = state["folders"] if partitions is None else set(map(str, partitions))
-        return [
-            f"{self.path}/data/{folder}/part={name}"
-            for name in sorted(names)
-            for folder in state["folders"].get(name, ())
-        ]
+    def _partition(self) -> Column:
+        if self.partition_by is None:
+            return F.lit("all")
+        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("null"))
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = list_folder(self.spark, f"{self.path}/data/{folder}")
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
     def _write(self, rows: DataFrame, state: dict) -> dict[str, list[str]]:
-        if state["partition"] != self._partition:
-            raise ValueError(f"{self.path} is partitioned by {state['partition']}")
+        if state["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {state['partition_by']}")
         folder = uuid.uuid4().hex
-        target = f"{self.path}/data/{folder}"
-        # Rebalancing gives few files per partition, yet splits a large one over many tasks.
-        placed = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(target)
-        names = Folder(self.spark, target).names()
-        return {name.removeprefix("part="): [folder] for name in names if name.startswith("part=")}
+        placed = rows.select("*", self._partition().alias("part"))
+        if self.partition_by is not None:
+            # Rebalancing gives few files per partition, yet splits a large one over many tasks.
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
+        return {name: [folder] for name in self._partitions_in(folder)}
 
     def _commit(self, state: dict, rows: DataFrame, folders: dict, notes: dict) -> None:
         state = state | {
@@ -146,4 +157,4 @@ class StoredTable:
             "folders": folders,
             "notes": state["notes"] | notes,
         }
-        self._versions.publish(f"{state['version']}.json", json.dumps(state))
+        self._versions.publish(state["version"], json.dumps(state))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +22,10 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a glob; the braces make it one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A frame of a few local rows, such as a report. Going through Arrow starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

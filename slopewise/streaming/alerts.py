@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopewise.functions.dates import calendar_date
-from slopewise.functions.numbers import usable, zero
+from slopewise.functions import dates
+from slopewise.functions.columns import add_up, indexes, named
+from slopewise.functions.numbers import usable
 from slopewise.functions.regression import Line
-from slopewise.functions.sql import all_quoted, columns
-from slopewise.operators.snapshot import PICK_FUNCTIONS, ranked
+from slopewise.operators.series import AGE, value_at
+from slopewise.operators.snapshot import picked, ranked
+from slopewise.plans.names import lag_name
 from slopewise.plans.spec import PanelSpec
 from slopewise.sources.stored import StoredTable
 from slopewise.streaming.runner import StreamRunner
+from slopewise.streaming.trends import require_pick
 
 WEEK_END = "week_end"
 WEEKS_COMPARED = 3
-IS_STEEP_DECLINE = "total_tm2 > total_tm1 AND total_tm1 > total_tm0 AND 2 * total_tm0 <= total_tm2"
 
 
 def maintain_decline_alerts(
@@ -41,9 +43,10 @@ def maintain_decline_alerts(
     week without records counts as 0, so falling silent raises an alert too. Late records correct
     or withdraw alerts. Both tables must be partitioned by `WEEK_END`.
     """
+    require_pick(spec)
 
     def apply(changed: DataFrame) -> None:
-        weeks, last_day = changed.selectExpr(f"collect_set({WEEK_END})", "max(_last_day)").first()
+        weeks, last_day = changed.select(F.collect_set(WEEK_END), F.max("_last_day")).first()
         totals.upsert(changed.drop("_last_day"), [*spec.keys, WEEK_END])
 
         judged_through = date.fromisoformat(alerts.notes().get("judged_through", str(date.min)))
@@ -54,25 +57,19 @@ def maintain_decline_alerts(
         raised = _judge(totals.read(_neighbours(due, -1)), spec, due)
         alerts.replace_partitions(raised, emptied=due, judged_through=newest.isoformat())
 
-    return runner.for_each_batch(_weekly_totals(records, spec), "decline_alerts", apply)
+    return runner.for_each_change(_weekly_totals(records, spec), "decline_alerts", apply)
 
 
 def _weekly_totals(records: DataFrame, spec: PanelSpec) -> DataFrame:
-    keys, day = all_quoted(spec.keys), calendar_date(records, spec.date_column)
-    nothing = zero(records, spec.measure)
-    pick = PICK_FUNCTIONS[spec.aggregate]
-    weekdays = (f"{pick}(IF(_weekday = {weekday}, _ranked, NULL)).payload" for weekday in range(7))
-    total = " + ".join(f"coalesce({value}, {nothing})" for value in weekdays)
+    day, weekday = dates.calendar_date(records, spec.date_column), F.col("_weekday")
+    ranking = ranked(records, spec.order_by, usable(records, spec.measure))
+    counted = (picked(F.when(weekday == d, F.col("_ranking")), spec.aggregate) for d in range(7))
+    total = add_up([F.coalesce(value, F.lit(0).cast("long")) for value in counted])
     return (
-        records.where(f"{day} IS NOT NULL")
-        .selectExpr(
-            *keys,
-            f"{day} AS _day",
-            f"weekday({day}) AS _weekday",
-            f"{ranked(records, spec.order_by, usable(records, spec.measure))} AS _ranked",
-        )
-        .groupBy(*keys, *columns(**{WEEK_END: "date_add(_day, 6 - _weekday)"}))
-        .agg(*columns(total=total, _last_day="max(_day)"))
+        records.where(day.isNotNull())
+        .select(*spec.keys, *named({"_day": day, "_weekday": F.weekday(day), "_ranking": ranking}))
+        .groupBy(*spec.keys, F.date_add("_day", 6 - weekday).alias(WEEK_END))
+        .agg(total.alias("total"), F.max("_day").alias("_last_day"))
     )
 
 
@@ -83,16 +80,15 @@ def _neighbours(weeks: Iterable[date], direction: int) -> set[date]:
 
 
 def _judge(totals: DataFrame, spec: PanelSpec, weeks: Collection[date]) -> DataFrame:
-    lags = {
-        f"total_tm{age}": f"coalesce(max(total) FILTER (WHERE _age = {age}), 0)"
-        for age in reversed(range(WEEKS_COMPARED))
-    }
+    ages = reversed(range(WEEKS_COMPARED))
+    lags = {lag_name("total", age): value_at(totals, "total", age) for age in ages}
+    first, second, last = map(F.col, lags)
     return (
-        totals.selectExpr("*", f"explode(sequence(0, {WEEKS_COMPARED - 1})) AS _age")
-        .withColumn(WEEK_END, F.expr(f"date_add({WEEK_END}, 7 * _age)"))
-        .where(F.col(WEEK_END).isin(list(weeks)))
-        .groupBy(*all_quoted(spec.keys), WEEK_END)
-        .agg(*columns(**lags))
-        .where(IS_STEEP_DECLINE)
-        .selectExpr("*", f"{Line.through(sorted(lags)).slope} AS velo_m")
+        totals.withColumn(AGE, F.explode(indexes(WEEKS_COMPARED)))
+        .withColumn(WEEK_END, F.date_add(WEEK_END, 7 * F.col(AGE)))
+        .where(F.array_contains(dates.literals(weeks), F.col(WEEK_END)))
+        .groupBy(*spec.keys, WEEK_END)
+        .agg(*named(lags))
+        .where((first > second) & (second > last) & (2 * last <= first))
+        .withColumn("velo_m", Line.through([last, second, first]).slope)
     )

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopewise.functions.regression import Line
-from slopewise.functions.sql import all_quoted, columns, date_literal
+from slopewise.functions import dates
+from slopewise.functions.columns import indexes
 from slopewise.operators.ranges import latest_date
 from slopewise.operators.resolve import NO_RECORDS_DAY
-from slopewise.sources.charges import IS_LATE, amount_sum, distinct_charges, with_service_group
+from slopewise.operators.series import AGE, window_line
+from slopewise.sources.charges import amount_sum, distinct_charges, is_late, with_service_group
 from slopewise.sources.stored import StoredTable
 from slopewise.streaming.runner import StreamRunner
 
@@ -26,24 +28,22 @@ def maintain_daily_snapshot(
     """Keep one row per entity and day of charging; each batch upserts the days that it changed."""
     days = (
         distinct_charges(charges, [*keys, "charged_at", "received_at", "amount"])
-        .groupBy(*all_quoted(keys), *columns(day_id="CAST(charged_at AS DATE)"))
+        .groupBy(*keys, F.to_date("charged_at").alias("day_id"))
         .agg(
-            *columns(
-                charge_count="count(1)",
-                amount_sum=amount_sum(),
-                first_amount="min_by(amount, struct(charged_at, charge_id))",
-                late_count=f"count_if({IS_LATE})",
-            )
+            F.count("*").alias("charge_count"),
+            amount_sum().alias("amount_sum"),
+            F.min_by("amount", F.struct("charged_at", "charge_id")).alias("first_amount"),
+            F.count_if(is_late()).alias("late_count"),
         )
     )
-    return runner.for_each_batch(
+    return runner.for_each_change(
         days, "daily_snapshot", lambda changed: table.upsert(changed, [*keys, "day_id"])
     )
 
 
 def set_late_charges_aside(charges: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
     """Append each charge that came too late for live figures to a Parquet table, once."""
-    late = charges.where(IS_LATE).dropDuplicates()
+    late = charges.where(is_late()).dropDuplicates()
     return runner.start(late.writeStream.format("parquet").option("path", path), "late_charges")
 
 
@@ -60,35 +60,31 @@ def maintain_service_velocity(
     The stream maintains one sum per group and day. That table is small at any volume of charges,
     so the windows are simply rebuilt from it; a new day thus also moves silent groups on.
     """
-    punctual = distinct_charges(
-        charges.where(f"NOT ({IS_LATE})"), ["service_code", "charged_at", "amount"]
-    )
+    punctual = distinct_charges(charges.where(~is_late()), ["service_code", "charged_at", "amount"])
     days = (
         with_service_group(punctual, services)
-        .groupBy("service_group", *columns(day_id="CAST(charged_at AS DATE)"))
-        .agg(*columns(charge_count="count(1)", amount=amount_sum()))
+        .groupBy("service_group", F.to_date("charged_at").alias("day_id"))
+        .agg(F.count("*").alias("charge_count"), amount_sum().alias("amount"))
     )
 
     def apply(changed: DataFrame) -> None:
         daily_sums.upsert(changed, ["service_group", "day_id"])
         velocities.overwrite(_sliding_velocity(daily_sums.read(), window_days))
 
-    return runner.for_each_batch(days, "service_velocity", apply)
+    return runner.for_each_change(days, "service_velocity", apply)
 
 
 def _sliding_velocity(days: DataFrame, size: int) -> DataFrame:
-    newest = date_literal(latest_date(days, "day_id") or NO_RECORDS_DAY)
-    line = Line("sum(amount)", f"sum(({size - 1} - 2 * _age) * amount)", size)
+    newest = dates.literal(latest_date(days, "day_id") or NO_RECORDS_DAY)
+    line = window_line(days, "amount", size)
     return (
-        days.selectExpr("*", f"explode(sequence(0, {size - 1})) AS _age")
-        .groupBy("service_group", *columns(window_end="date_add(day_id, _age)"))
+        days.withColumn(AGE, F.explode(indexes(size)))
+        .groupBy("service_group", F.date_add("day_id", AGE).alias("window_end"))
         .agg(
-            *columns(
-                charge_count="sum(charge_count)",
-                amount_sum=f"CAST(sum(amount) AS {days.schema['amount'].dataType.simpleString()})",
-                velo_m=line.slope,
-                velo_b=line.intercept(size),
-            )
+            F.sum("charge_count").alias("charge_count"),
+            F.sum("amount").cast(days.schema["amount"].dataType).alias("amount_sum"),
+            line.slope.alias("velo_m"),
+            line.value_at(size).alias("velo_b"),
         )
-        .where(f"window_end <= {newest}")
+        .where(F.col("window_end") <= newest)
     )

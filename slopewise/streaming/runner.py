@@ -29,11 +29,18 @@ class StreamRunner:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, changes: DataFrame, name: str, apply: Callable[[DataFrame], None]
+        self, rows: DataFrame, name: str, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
         """Hand the new or changed rows of each micro-batch to `apply`, at least once."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+        return self.start(writer, name)
 
-        def apply_cached(batch: DataFrame, _batch_id: int) -> None:
+    def for_each_change(
+        self, aggregates: DataFrame, name: str, apply: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
+        """Like `for_each_batch` for a stateful stream, whose state each batch updates only once."""
+
+        def apply_cached(batch: DataFrame) -> None:
             # Spark cannot cache the raw output of a sort-based streaming aggregation, whose sort
             # order names columns of the stream's own plan. Coalescing drops that order for free.
             partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -43,7 +50,7 @@ class StreamRunner:
             finally:
                 batch.unpersist()
 
-        return self.start(changes.writeStream.outputMode("update").foreachBatch(apply_cached), name)
+        return self.for_each_batch(aggregates, name, apply_cached)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -19,21 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopewise.functions import dates
-from slopewise.functions.sql import all_quoted, date_literal
-from slopewise.operators.history import AGE, CELLS, OBSERVED, line_up
+from slopewise.maintenance.carried import counted_records, fit_and_carry
 from slopewise.operators.joins import join_on
 from slopewise.operators.ranges import latest_date
 from slopewise.operators.resolve import NO_RECORDS_DAY, with_measures
-from slopewise.operators.series import with_age
-from slopewise.operators.snapshot import pick_record
-from slopewise.operators.trend import fit_trends
+from slopewise.operators.series import AGE, SCORED_ON, line_up, with_age
+from slopewise.operators.snapshot import PERIOD, reduce_records, with_period
 from slopewise.plans.names import SCORING_DATE
-from slopewise.plans.spec import PICKS, TrendSpec
+from slopewise.plans.spec import PICKS, PanelSpec, TrendSpec
 from slopewise.sources.stored import StoredTable
 from slopewise.streaming.runner import StreamRunner
 
-COUNTED_RECORDS = "counted_records"
-OWN_SCORING_DAY = "scoring_day"
+Scoring = Callable[[DataFrame, TrendSpec], DataFrame]
 
 
 def maintain_newest_trends(
@@ -49,14 +46,13 @@ def maintain_newest_trends(
     def apply(batch: DataFrame) -> None:
         noted = table.notes().get("scoring_day")
         stored_day = date.fromisoformat(noted) if noted else None
-        seen = filter(None, [stored_day, latest_date(batch, spec.date_column)])
-        newest = max(seen, default=None)
+        newest = max(filter(None, [stored_day, latest_date(batch, spec.date_column)]), default=None)
         current = spec.but(scoring_day=newest or NO_RECORDS_DAY)
         if newest == stored_day:
-            _refresh_touched(batch, spec, table, lambda known: _score_on_shared_day(known, current))
+            _refresh_touched(batch, current, table, _score_on_shared_day)
         else:
             if table.exists():
-                batch = batch.unionByName(_counted_records(table.read(), spec))
+                batch = batch.unionByName(counted_records(table.read(), spec))
             table.overwrite(_score_on_shared_day(batch, current), scoring_day=newest.isoformat())
 
     return runner.for_each_batch(records, "newest_trends", apply)
@@ -67,64 +63,55 @@ def maintain_own_day_trends(
 ) -> StreamingQuery:
     """Keep every entity's features as of its own newest period, however long ago that was."""
     records, spec = _prepare(records, spec)
+    return runner.for_each_batch(
+        records, "own_day_trends", lambda batch: _refresh_touched(batch, spec, table, _score_on_own_day)
+    )
 
-    def apply(batch: DataFrame) -> None:
-        _refresh_touched(batch, spec, table, lambda known: _score_on_own_day(known, spec))
 
-    return runner.for_each_batch(records, "own_day_trends", apply)
+def require_pick(spec: PanelSpec) -> None:
+    if spec.aggregate not in PICKS:
+        raise ValueError(f"only the aggregates {PICKS} are unaffected by repeated records")
 
 
 def _prepare(records: DataFrame, spec: TrendSpec) -> tuple[DataFrame, TrendSpec]:
-    """The dated records, narrowed to the columns and types in which they are stored."""
-    if spec.aggregate not in PICKS:
-        raise ValueError(f"only the aggregates {PICKS} are unaffected by replayed records")
+    """The dated records, narrowed to the columns that are stored."""
+    require_pick(spec)
     spec = with_measures(records, spec)
-    dated = records.where(f"{dates.calendar_date(records, spec.date_column)} IS NOT NULL")
-    measures = (f"double({m}) AS {m}" for m in all_quoted(spec.measures))
-    return dated.selectExpr(*all_quoted([*spec.keys, *_carried(spec)]), *measures), spec
+    is_dated = dates.calendar_date(records, spec.date_column).isNotNull()
+    return records.where(is_dated).select(spec.columns), spec
 
 
 def _carried(spec: TrendSpec) -> list[str]:
     """What it takes, besides keys and measures, to date a stored record and rank it again."""
-    names = dict.fromkeys([spec.date_column, *spec.order_columns])
-    return [name for name in names if name not in (*spec.keys, *spec.measures)]
+    return [name for name in spec.columns if name not in (*spec.keys, *spec.measures)]
 
 
-def _refresh_touched(
-    batch: DataFrame, spec: TrendSpec, table: StoredTable, score: Callable[[DataFrame], DataFrame]
-) -> None:
+def _refresh_touched(batch: DataFrame, spec: TrendSpec, table: StoredTable, score: Scoring) -> None:
     if not table.exists():
-        table.overwrite(score(batch))
+        table.overwrite(score(batch, spec))
         return
-    touched = batch.select(*all_quoted(spec.keys)).distinct()
+    touched = batch.select(*spec.keys).distinct()
     stored = table.read(table.partitions_of(batch))
-    earlier = _counted_records(join_on(stored, touched, spec.keys, "left_semi"), spec)
+    earlier = counted_records(join_on(stored, touched, spec.keys, "left_semi"), spec)
     untouched = join_on(stored, touched, spec.keys, "left_anti")
-    table.replace_partitions(score(batch.unionByName(earlier)).unionByName(untouched))
-
-
-def _counted_records(stored: DataFrame, spec: TrendSpec) -> DataFrame:
-    return stored.selectExpr(*all_quoted(spec.keys), f"inline({COUNTED_RECORDS})").drop(OBSERVED)
+    table.replace_partitions(score(batch.unionByName(earlier), spec).unionByName(untouched))
 
 
 def _score_on_shared_day(records: DataFrame, spec: TrendSpec) -> DataFrame:
-    aged = with_age(records, spec, spec.feature_range)
-    series = line_up(aged, spec, spec.feature_range, carry=_carried(spec))
-    series = series.selectExpr("*", f"{date_literal(spec.scoring_day)} AS {SCORING_DATE}")
-    return fit_trends(series, spec).withColumnRenamed(CELLS, COUNTED_RECORDS)
+    span, carried = spec.feature_range, _carried(spec)
+    periods = line_up(with_age(records, spec, span), spec, span, carry=carried)
+    periods = periods.withColumn(SCORED_ON, dates.literal(spec.scoring_day))
+    features = fit_and_carry(periods, spec, [*spec.keys, SCORED_ON], carried)
+    return features.withColumnRenamed(SCORED_ON, SCORING_DATE)
 
 
 def _score_on_own_day(records: DataFrame, spec: TrendSpec) -> DataFrame:
-    period = dates.period_start(dates.calendar_date(records, spec.date_column), spec.mode)
-    in_periods = records.selectExpr("*", f"{period} AS _period")
     # Picking comes first, so that the window sees one row per period even of a hot entity.
-    entity = Window.partitionBy(*all_quoted(spec.keys))
-    aged = (
-        pick_record(in_periods, [*spec.keys, "_period"], spec.order_by, spec.aggregate)
-        .withColumn(OWN_SCORING_DAY, F.max("_period").over(entity))
-        .withColumn(AGE, F.expr(dates.age("_period", OWN_SCORING_DAY, spec.mode)))
-        .where(f"{AGE} < {spec.feature_range}")
+    periods = (
+        reduce_records(with_period(records, spec), spec, [*spec.keys, PERIOD], _carried(spec))
+        .withColumn("scoring_day", F.max(PERIOD).over(Window.partitionBy(*spec.keys)))
+        .withColumn(AGE, dates.age(PERIOD, "scoring_day", spec.mode))
+        .where(F.col(AGE) < spec.feature_range)
     )
-    series = line_up(aged, spec, spec.feature_range, per=[OWN_SCORING_DAY], carry=_carried(spec))
-    series = series.selectExpr("*", f"size({CELLS}) AS observed_periods")
-    return fit_trends(series, spec).withColumnRenamed(CELLS, COUNTED_RECORDS)
+    by, observed = [*spec.keys, "scoring_day"], F.count("*").cast("int")
+    return fit_and_carry(periods, spec, by, _carried(spec), observed_periods=observed)
