@@ -48,4 +48,4 @@ def count_up(first: Column, last: Column) -> Column:
 
 def indexes(count: int | Column) -> Column:
     """The integers from 0 to `count - 1`, for a count of at least 1."""
-    return F.sequence(F.lit(0), F.lit(count - 1))
+    return F.sequence(F.lit(0), F.lit(count - 1).cast("int"))

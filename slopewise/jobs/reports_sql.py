@@ -101,7 +101,8 @@ CHAIN_TRENDS = f"""
     reachable AS (
         SELECT {LINE}, {LINE} AS other FROM subscriptions
         UNION
-        SELECT {LINE}, b FROM reachable JOIN (FROM links UNION SELECT b, a FROM links) ON a = other),
+        SELECT {LINE}, b
+        FROM reachable JOIN (FROM links UNION SELECT b, a FROM links) ON a = other),
     chains AS (SELECT {LINE}, min(other) AS lowest, count(*) AS size FROM reachable GROUP BY ALL),
     line_points AS ({_LINE_POINTS}),
     points AS (

@@ -156,14 +156,14 @@ def wide_trends(
 
 def newest_velocities(measures: Sequence[str], keys: str = SUBSCRIBER) -> str:
     """From `panel`: `newest_velocities`, each measure's exact three-period slope."""
-    return "newest_velocities AS ({})".format(
-        " UNION ALL ".join(
-            f"""SELECT {keys}, CAST(date_trunc('month', month_id) AS DATE) AS month_id,
-                       '{m}' AS measure, CAST({lag(m, 0)} - {lag(m, 2)} AS DOUBLE) / 2 AS velo_m
-                FROM panel GROUP BY ALL"""
-            for m in measures
-        )
+    finite = {m: f"if(isfinite({m}::DOUBLE), {m}, NULL)" for m in measures}
+    slopes = " UNION ALL ".join(
+        f"""SELECT {keys}, CAST(date_trunc('month', month_id) AS DATE) AS month_id,
+                   '{m}' AS measure, CAST({lag(y, 0)} - {lag(y, 2)} AS DOUBLE) / 2 AS velo_m
+            FROM panel GROUP BY ALL"""
+        for m, y in finite.items()
     )
+    return f"newest_velocities AS ({slopes})"
 
 
 def lag(value: str, age: int) -> str:

@@ -38,7 +38,7 @@ SERVICE_GROUP_VELOCITY = f"""
            regr_intercept(coalesce(amount, 0), 7 - age) AS velo_b
     FROM panel GROUP BY ALL"""
 
-USAGE_TRENDS_ON_LAST_ACTIVE_DAY = f"""
+LAST_ACTIVE_DAY_TRENDS = f"""
     WITH {USAGE_CELLS},
     dated AS (SELECT *, max(day) OVER (PARTITION BY {SUBSCRIBER}) AS own_day FROM cells),
     aged AS (

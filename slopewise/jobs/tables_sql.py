@@ -38,7 +38,8 @@ PARSED_BILLING_LINES = r"""
                 [regexp_full_match(x, '[0-9]{0,18}') FOR x IN f[1:2]], false) THEN 'id'
             WHEN f[4] = '' OR list_contains(
                 [x = '' OR (regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND x >= '0001'
-                            AND try_cast(x AS DATE) IS NOT NULL) FOR x IN f[3:4]], false) THEN 'date'
+                            AND try_cast(x AS DATE) IS NOT NULL) FOR x IN f[3:4]], false)
+                THEN 'date'
             WHEN list_contains(
                 [regexp_full_match(x, '|NaN|-?[0-9]{1,10}(\.[0-9]{1,2})?') FOR x IN f[5:8]], false)
                 THEN 'amount'

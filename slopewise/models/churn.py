@@ -64,7 +64,7 @@ def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFra
     """The `INPUTS` and label counts of each entity and month that has both, checkpointed."""
     spec = with_measures(records, spec)
     features = fit_trends(series_in_label_months(records, spec, label_counts), spec)
-    inputs = features.select(*spec.labels, model_inputs(spec.feature_names).alias(INPUTS))
+    inputs = features.select(*spec.labels, model_inputs(spec.defined_features).alias(INPUTS))
     return materialize(with_labels(inputs, spec, label_counts).drop(*spec.keys))
 
 
@@ -88,7 +88,7 @@ def train_churn_model(records: DataFrame, spec: TrendSpec, label_counts: DataFra
     spec = resolve(records, spec)
     first_scored = dates.literal(first_day(spec.scoring_dates[-1], MONTHLY))
     earlier = label_counts.where(F.col(SCORING_DATE) < first_scored)
-    return fit_model(labelled_examples(records, spec, earlier), spec.feature_names)
+    return fit_model(labelled_examples(records, spec, earlier), spec.defined_features)
 
 
 def score_churn(records: DataFrame, spec: TrendSpec, model: ChurnModel) -> DataFrame:

@@ -27,13 +27,15 @@ def cluster_shapes(
     if shapes.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))
 
-    points = shapes.withColumn("_point", array_to_vector(F.array(*shapes.columns[len(spec.keys) :])))
-    trainer = KMeans(k=clusters, featuresCol="_point", predictionCol="_nearest", maxIter=100, tol=1e-3)
+    axes = shapes.drop(*spec.keys).columns
+    points = shapes.withColumn("_point", array_to_vector(F.array(*axes)))
+    trainer = KMeans(k=clusters, featuresCol="_point", maxIter=100, tol=1e-3)
     runs = [trainer.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
     centres = list(map(tuple, best.clusterCenters()))
     numbers = [sorted(centres).index(centre) for centre in centres]
-    return best.transform(points).select(*shapes.columns, lookup(numbers, "_nearest").alias("cluster_id"))
+    cluster_id = lookup(numbers, best.getPredictionCol()).alias("cluster_id")
+    return best.transform(points).select(*shapes.columns, cluster_id)
 
 
 def trend_shapes(records: DataFrame, spec: TrendSpec) -> DataFrame:
@@ -41,9 +43,9 @@ def trend_shapes(records: DataFrame, spec: TrendSpec) -> DataFrame:
     series = lag_series(records, spec.but(num_month=1))
     y = in_whole_units(series, spec.measure)
     magnitude = F.sum(F.abs(y.value)) / (y.scale * spec.feature_range)
-    slopes = (window_line(series, spec.measure, spec.window_size, s).slope for s in spec.window_starts)
+    lines = (window_line(series, spec.measure, spec.window_size, s) for s in spec.window_starts)
     shape = {
-        window_name("shape", number): F.when(magnitude > 0, slope / magnitude).otherwise(0.0)
-        for number, slope in zip(spec.window_nos, slopes, strict=True)
+        window_name("shape", number): F.when(magnitude > 0, line.slope / magnitude).otherwise(0.0)
+        for number, line in zip(spec.window_nos, lines, strict=True)
     }
     return series.groupBy(*spec.keys).agg(*named(shape))

@@ -41,7 +41,7 @@ def learn_forecast(records: DataFrame, spec: TrendSpec, training_months: int = 1
     )
     cases = materialize(cases.where(F.col("has_history")))
     is_held_out = F.col(SCORING_DATE) == dates.literal(spec.scoring_day)
-    forecast = _learned_forecast(cases.where(~is_held_out), spec.feature_names)
+    forecast = _learned_forecast(cases.where(~is_held_out), spec.defined_features)
     return cases.where(is_held_out).select(
         *spec.keys, "actual", "line_forecast", forecast.alias("model_forecast")
     )

@@ -52,6 +52,7 @@ def _line_solver(size: int):
         offsets = y - np.outer(high, x)
         intercept = np.median(offsets, axis=1)
         error = np.abs(offsets - intercept[:, None]).sum(axis=1)
-        return pa.StructArray.from_arrays([high, intercept, error], ["robust_m", "robust_b", "abs_error"])
+        fitted = {"robust_m": high, "robust_b": intercept, "abs_error": error}
+        return pa.record_batch(fitted).to_struct_array()
 
     return robust_line

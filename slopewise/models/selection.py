@@ -58,7 +58,7 @@ def select_features(
     this rank, and `all_features_auc` the full model, on the newest `holdout_months` of labels,
     which neither the fit nor the search sees.
     """
-    features = with_measures(records, spec).feature_names
+    features = with_measures(records, spec).defined_features
     examples = labelled_examples(records, spec, label_counts)
     newest = latest_date(examples, SCORING_DATE) or NO_RECORDS_DAY
     last_trained = dates.literal(periods_before(newest, holdout_months, MONTHLY))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import add_up, named
 from slopewise.functions.numbers import Scaled, in_whole_units
+from slopewise.operators.fitting import unpivot_windows
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import AGE, lag_series
-from slopewise.operators.trend import trend_features, unpivot_windows
+from slopewise.operators.trend import trend_features
 from slopewise.plans.names import feature_name, window_name
 from slopewise.plans.spec import TrendSpec
 

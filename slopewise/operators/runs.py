@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from slopewise.functions import dates
 from slopewise.functions.columns import indexes, lookup, stack_rows
 from slopewise.functions.numbers import in_whole_units
+from slopewise.operators.fitting import Windows, fit_window_by_window, windows_to_rows
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import AGE, line_up, with_age
-from slopewise.operators.trend import Windows, fit_in_rows
 from slopewise.plans.calendar import MODES, MONTHLY
-from slopewise.plans.names import SCORING_DATE, WINDOW_NO, feature_names
+from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 
 log = logging.getLogger(__name__)
@@ -93,12 +93,13 @@ def trend_runs(records: DataFrame, base: TrendSpec, settings: DataFrame) -> Data
 
     series = _series_per_run(_periods_per_scoring_day(records, base, runs), base, runs)
     windows = Windows(*map(_of_run, zip(*map(Windows.of, runs), strict=True)))
-    by = [*base.keys, "_scoring_day", "_run", SCORING_DATE]
-    return fit_in_rows(series, by, {None: in_whole_units(series, base.measure)}, windows).select(
-        _of_run(list(by_id)).alias("run_id"),
-        *base.labels,
-        WINDOW_NO,
-        *feature_names([None], [None]),
+    measure = {None: in_whole_units(series, base.measure)}
+    fitted = fit_window_by_window(series, [*base.labels, "_scoring_day", "_run"], measure, windows)
+    return windows_to_rows(
+        fitted.withColumn("run_id", _of_run(list(by_id))),
+        ["run_id", *base.labels],
+        measure,
+        first_no=_of_run([run.start_period for run in runs]),
     )
 
 
@@ -132,7 +133,7 @@ def _series_per_run(periods: DataFrame, base: TrendSpec, runs: Sequence[TrendSpe
     """Each period once for every run and scoring date whose range holds it."""
     scoring_day, age = F.col("_scoring_day"), F.col(AGE)
     run_days = F.posexplode(dates.literals(run.scoring_day for run in runs))
-    months_back = indexes(_of_run([len(run.scoring_dates) for run in runs]).cast("int"))
+    months_back = indexes(_of_run([len(run.scoring_dates) for run in runs]))
     return (
         periods.select("*", run_days.alias("_run", "_run_day"))
         .where(F.col("_run_day") == scoring_day)

@@ -35,7 +35,7 @@ OBSERVED = "_observed"
 SCORED_ON = "_scored_on"
 
 # Up to this many periods, one shuffle with a slot per period beats two shuffles of narrow rows.
-MAX_PIVOT_SPAN = 16
+MAX_PIVOT_SPAN = 18
 
 
 def lag_series(

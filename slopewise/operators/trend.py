@@ -5,20 +5,20 @@ x = feature_range - age. *Acceleration* is the line through the window slopes, a
 oldest window up to the number of windows; with a single window it is undefined and null.
 Both come as a slope (`_m`) and an intercept (`_b`).
 
-Every feature is a weighted sum of the series, so fitting is one aggregation of a series frame.
+Fitting only groups a series frame by entity, and so adds no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import indexes, lookup, named
+from slopewise.functions.columns import lookup, named
 from slopewise.functions.numbers import Scaled, in_whole_units
-from slopewise.functions.regression import Line, Number, Weights, tilt_per_slope
+from slopewise.functions.regression import Line, Weights
+from slopewise.operators import fitting
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import AGE, lag_series, unreduced_series
 from slopewise.plans.names import (
@@ -26,31 +26,15 @@ from slopewise.plans.names import (
     WINDOW_NO,
     Layout,
     acceleration_names,
+    feature_names,
     velocity_names,
-    window_name,
 )
 from slopewise.plans.spec import TrendSpec
 
-# Up to this many windows, rows per window are fastest made by fitting in columns and unpivoting.
-MAX_UNPIVOTED_WINDOWS = 8
-
-# Measures by the label that their features carry in column names; None if they carry none.
-Measures = Mapping[str | None, Scaled]
-
-
-class Windows(NamedTuple):
-    """The sliding windows of a run. Each setting is a number, or a column if it differs by row."""
-
-    feature_range: Number
-    size: Number
-    stride: Number
-    count: Number
-    first_no: Number
-
-    @classmethod
-    def of(cls, spec: TrendSpec) -> Windows:
-        stride, count = spec.window_starts.step, spec.window_count
-        return cls(spec.feature_range, spec.window_size, stride, count, spec.start_period)
+# An aggregation of many more sums is no longer compiled as one loop, and runs about ten times
+# slower. Beyond these limits, windows and measures are fitted as rows and spread out afterwards.
+MAX_SUMS = 56
+MAX_WINDOWS_AT_ONCE = 8
 
 
 def trend_features(
@@ -63,9 +47,9 @@ def trend_features(
     """
     layout = Layout(layout)
     spec = resolve(records, spec)
-    if spec.aggregate == "sum" and spec.num_month == 1 and layout is Layout.WIDE:
+    if spec.aggregate == "sum" and spec.num_month == 1 and _fits_at_once(spec, layout):
         # A fit is itself a sum, so adding up each period first would only cost a shuffle.
-        return fit_trends(unreduced_series(records, spec), spec)
+        return fit_trends(unreduced_series(records, spec), spec, layout)
     return fit_trends(lag_series(records, spec), spec, layout)
 
 
@@ -80,24 +64,18 @@ def newest_velocity(records: DataFrame, spec: TrendSpec) -> DataFrame:
 
 def fit_trends(series: DataFrame, spec: TrendSpec, layout: Layout = Layout.WIDE) -> DataFrame:
     """The features of a series frame, in any layout."""
-    by, measures = spec.labels, {m: in_whole_units(series, m) for m in spec.measures}
+    measures = {m: in_whole_units(series, m) for m in spec.measures}
+    if not layout.measures_in_rows and _sum_count(spec) <= MAX_SUMS:
+        return _fit(series, spec.labels, measures, spec, layout)
+
+    # Measures go by number while rows are grouped, and get their names afterwards.
+    values, scales = zip(*measures.values(), strict=True)
+    stacked = series.select(*spec.labels, AGE, F.posexplode(F.array(*values)).alias(MEASURE, "_y"))
+    any_measure = {None: Scaled(F.col("_y"), lookup(scales, MEASURE))}
+    by_measure = _fit(stacked, [*spec.labels, MEASURE], any_measure, spec, layout)
     if layout.measures_in_rows:
-        # Measures go by number while rows are grouped, and get their names afterwards.
-        values, scales = zip(*measures.values(), strict=True)
-        series = series.select(*by, AGE, F.posexplode(F.array(*values)).alias(MEASURE, "_y"))
-        by, measures = [*by, MEASURE], {None: Scaled(F.col("_y"), lookup(scales, MEASURE))}
-
-    if layout.windows_in_rows and spec.window_count > MAX_UNPIVOTED_WINDOWS:
-        features = fit_in_rows(series, by, measures, Windows.of(spec))
-    else:
-        features = _fit_in_columns(series, by, measures, spec, {})
-        if layout.windows_in_rows:
-            by_window = unpivot_windows(velocity_names(measures, [None]), spec.window_nos)
-            features = features.select(*by, by_window, *acceleration_names(measures))
-
-    if layout.measures_in_rows:
-        return features.withColumn(MEASURE, lookup(spec.measures, MEASURE))
-    return features
+        return by_measure.withColumn(MEASURE, lookup(spec.measures, MEASURE))
+    return _measures_to_columns(by_measure, spec, layout)
 
 
 def fit_groups(
@@ -105,86 +83,44 @@ def fit_groups(
 ) -> DataFrame:
     """The wide features of each group of rows with an `AGE`, after any further `aggregates`."""
     measures = {m: in_whole_units(aged, m) for m in spec.measures}
-    return _fit_in_columns(aged, by, measures, spec, aggregates)
+    return aged.groupBy(*by).agg(*named(aggregates | fitting.feature_aggregates(measures, spec)))
 
 
-def fit_in_rows(
-    series: DataFrame, by: Sequence[str], measures: Measures, windows: Windows
+def _fit(
+    series: DataFrame, by: list[str], measures: fitting.Measures, spec: TrendSpec, layout: Layout
 ) -> DataFrame:
-    """The features of each group, one row per window. Settings must follow from `by`.
+    if spec.window_count > MAX_WINDOWS_AT_ONCE:
+        fitted = fitting.fit_window_by_window(series, by, measures, fitting.Windows.of(spec))
+        if layout.windows_in_rows:
+            return fitting.windows_to_rows(fitted, by, measures, spec.start_period)
+        return fitting.windows_to_columns(fitted, by, measures, spec.window_nos)
+
+    wide = series.groupBy(*by).agg(*named(fitting.feature_aggregates(measures, spec)))
+    if not layout.windows_in_rows:
+        return wide
+    by_window = fitting.unpivot_windows(velocity_names(measures, [None]), spec.window_nos)
+    return wide.select(*by, by_window, *acceleration_names(measures))
 
-    A period feeds only the windows that hold it, so its cost does not grow with their number.
-    Windows without any period are filled in at the end.
-    """
-    age, window = F.col(AGE), F.col("_window")
-    last = F.least(F.floor(age / windows.stride), F.lit(windows.count - 1))
-    first = F.greatest(F.ceil((age - windows.size + 1) / windows.stride), F.lit(0))
-    # A period outside all windows goes to a neighbouring one, where it weighs nothing.
-    holding = F.sequence(F.least(first, last).cast("int"), last.cast("int"))
-
-    start = window * windows.stride
-    in_window = Weights.in_window(age - start, windows.size)
-    lines = [Line.fit(y, in_window, windows.size) for y in measures.values()]
-    velocity = [line.slope for line in lines]
-    velocity += [line.value_at(windows.feature_range - start) for line in lines]
-    names = velocity_names(measures, [None])
-    per_window = (
-        series.withColumn("_window", F.explode(holding))
-        .groupBy(*by, window)
-        .agg(
-            F.array(*velocity).alias("_velocity"),
-            F.array(*(line.tilt for line in lines)).alias("_tilts"),
-        )
-    )
 
-    tilts = {m: Scaled(F.col("_tilts")[i], y.scale) for i, (m, y) in enumerate(measures.items())}
-    acceleration = _acceleration(tilts, Weights.in_window(window, windows.count), windows)
-    by_window = F.map_from_entries(F.collect_list(F.struct(window, "_velocity")))
-    filled = {name: F.coalesce(F.col("_velocity")[i], F.lit(0.0)) for i, name in enumerate(names)}
+def _measures_to_columns(by_measure: DataFrame, spec: TrendSpec, layout: Layout) -> DataFrame:
+    by = [*spec.labels, WINDOW_NO] if layout.windows_in_rows else spec.labels
+    window_nos = [None] if layout.windows_in_rows else spec.window_nos
     return (
-        per_window.groupBy(*by)
-        .agg(by_window.alias("_by_window"), *named(acceleration))
-        .withColumn("_window", F.explode(indexes(windows.count)))
-        .withColumn("_velocity", F.try_element_at("_by_window", window))
-        .select(*by, (window + windows.first_no).alias(WINDOW_NO), *named(filled), *acceleration)
+        by_measure.groupBy(*by)
+        .pivot(MEASURE, list(range(len(spec.measures))))
+        .agg(*map(F.first, feature_names([None], window_nos)))
+        .toDF(*by, *(name for m in spec.measures for name in feature_names([m], window_nos)))
+        .select(*by, *feature_names(spec.measures, window_nos))
     )
 
 
-def unpivot_windows(names: Sequence[str], window_nos: Sequence[int], tag: str = "wm") -> Column:
-    """A generator of one row per window, from columns that end in a window's number."""
-    rows = ([F.lit(no), *(window_name(name, no, tag) for name in names)] for no in window_nos)
-    cells = [cell for row in rows for cell in row]
-    return F.stack(F.lit(len(window_nos)), *cells).alias(WINDOW_NO, *names)
+def _sum_count(spec: TrendSpec) -> int:
+    """The sums that one aggregation needs for all measures: two for each line that it fits."""
+    lines = spec.window_count + 1 if spec.window_count <= MAX_WINDOWS_AT_ONCE else 1
+    return 2 * lines * len(spec.measures)
 
 
-def _fit_in_columns(
-    series: DataFrame,
-    by: Sequence[str],
-    measures: Measures,
-    spec: TrendSpec,
-    aggregates: Mapping[str, Column],
-) -> DataFrame:
-    size, starts = spec.window_size, spec.window_starts
-    in_windows = [Weights.in_window(F.col(AGE) - start, size) for start in starts]
-    lines = [
-        (Line.fit(y, weights, size), spec.feature_range - start)
-        for y in measures.values()
-        for weights, start in zip(in_windows, starts, strict=True)
-    ]
-    fitted = [line.slope for line, _ in lines] + [line.value_at(origin) for line, origin in lines]
-    velocity = dict(zip(velocity_names(measures, spec.window_nos), fitted, strict=True))
-
-    # The line through the windows' tilts is linear in them, and so in the periods' own values.
-    across = Line.through([weights.tilt for weights in in_windows])
-    acceleration = _acceleration(measures, Weights(across.total, across.tilt), Windows.of(spec))
-    return series.groupBy(*by).agg(*named({**aggregates, **velocity, **acceleration}))
-
-
-def _acceleration(measures: Measures, weights: Weights, windows: Windows) -> dict[str, Column]:
-    """The line through the window slopes, from `weights` that give the one through their tilts."""
-    slopes = (Scaled(y.value, y.scale * tilt_per_slope(windows.size)) for y in measures.values())
-    lines = [Line.fit(slope, weights, windows.count) for slope in slopes]
-    fitted = [line.slope for line in lines] + [line.value_at(windows.count) for line in lines]
-    is_defined = F.lit(windows.count > 1)
-    names = acceleration_names(measures)
-    return {name: F.when(is_defined, value) for name, value in zip(names, fitted, strict=True)}
+def _fits_at_once(spec: TrendSpec, layout: Layout) -> bool:
+    """Whether a single aggregation by entity gives all features."""
+    is_narrow = spec.window_count <= MAX_WINDOWS_AT_ONCE and _sum_count(spec) <= MAX_SUMS
+    return is_narrow and not layout.measures_in_rows

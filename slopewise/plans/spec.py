@@ -8,7 +8,7 @@ from datetime import date, datetime
 from typing import Self
 
 from slopewise.plans.calendar import MODES, MONTHLY, periods_before, periods_between
-from slopewise.plans.names import SCORING_DATE, feature_names
+from slopewise.plans.names import SCORING_DATE, feature_names, velocity_names
 
 # Ways to reduce the records of one entity and period: pick a whole record, or summarize all.
 PICKS = ("first", "last")
@@ -165,6 +165,13 @@ class TrendSpec(PanelSpec):
         _require(self.measures is not None, "measures are not known yet")
         return feature_names(self.measures, self.window_nos)
 
+    @property
+    def defined_features(self) -> list[str]:
+        """The features that are never null: all but the acceleration of a single window."""
+        if self.window_count > 1:
+            return self.feature_names
+        return velocity_names(self.measures, self.window_nos)
+
 
 def _as_names(names: str | Sequence[str] | None) -> tuple[str, ...] | None:
     if names is None:

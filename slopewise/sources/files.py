@@ -40,7 +40,7 @@ class Versions:
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another writer has published version {number} of {self._folder}")
+            raise FileExistsError(f"another writer published version {number} of {self._folder}")
 
     def _path(self, stem: int | str):
         return _hadoop_path(self._spark, f"{self._folder}/{stem}.json")

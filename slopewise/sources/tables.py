@@ -25,7 +25,7 @@ def stream_table(
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A frame of a few local rows, such as a report. Going through Arrow starts no Python worker."""
+    """A frame of a few local rows, such as a report. With Arrow it needs no Python worker."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)

@@ -63,9 +63,11 @@ def maintain_own_day_trends(
 ) -> StreamingQuery:
     """Keep every entity's features as of its own newest period, however long ago that was."""
     records, spec = _prepare(records, spec)
-    return runner.for_each_batch(
-        records, "own_day_trends", lambda batch: _refresh_touched(batch, spec, table, _score_on_own_day)
-    )
+
+    def apply(batch: DataFrame) -> None:
+        _refresh_touched(batch, spec, table, _score_on_own_day)
+
+    return runner.for_each_batch(records, "own_day_trends", apply)
 
 
 def require_pick(spec: PanelSpec) -> None:

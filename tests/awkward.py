@@ -110,7 +110,8 @@ def _usage(random: Random) -> list[dict]:
         for day in _active(random, days, random.choice([0.05, 0.5, 0.95])):
             billed = random.choice([day] * 8 + [day + timedelta(20), None])
             month = billed and billed.replace(day=1)
-            rows += [{**load, "day_id": day, "month_id": month} for load in _loads(random, line, day)]
+            dated = {"day_id": day, "month_id": month}
+            rows += [load | dated for load in _loads(random, line, day)]
     for row in rows:
         row |= {name: random.choice(COUNTS) for name in ("voice_sec", "sms_cnt")}
         row["data_kb"] = 2**31 - 1 if random.random() < 0.01 else random.choice(COUNTS)
@@ -157,7 +158,9 @@ def _subscriptions(random: Random) -> list[dict]:
             "crm_subscription_id": line,
             "plan_code": "LONE" if line == 20 else random.choice([None, "", "A", "a", "B"]),
             "region_code": random.choice([None, "", "R1", "R2"]),
-            "previous_subscription_id": random.choice([None, line, 1, 999, *random.sample(lines, 4)]),
+            "previous_subscription_id": random.choice(
+                [None, line, 1, 999, *random.sample(lines, 4)]
+            ),
         }
         for line in lines
     ]
@@ -202,6 +205,7 @@ def _feed(random: Random) -> list[dict]:
 
 
 def _settings(random: Random) -> list[dict]:
+    days = [date(2019, 3, 30), date(2019, 4, 9), date(2019, 7, 31), date(1990, 1, 1)]
     return [
         {
             "run_id": run_id,
@@ -211,9 +215,7 @@ def _settings(random: Random) -> list[dict]:
             "stride_size": random.choice([None, -1, 0, 1, 2, 2, 5, 2**31 - 1]),
             "start_period": random.choice([None, 0, -4, 2**31 - 1]),
             "num_month": random.choice([None, 0, 1, 1, 2, 3, 5, 14]),
-            "scoring_day": random.choice(
-                [None, None, date(2019, 3, 30), date(2019, 4, 9), date(2019, 7, 31), date(1990, 1, 1)]
-            ),
+            "scoring_day": random.choice([None, None, *days]),
         }
         for run_id in range(80)
     ]

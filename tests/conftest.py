@@ -4,8 +4,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
+from slopewise.session import build_session
+from slopewise.sources.tables import small_table
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
@@ -13,21 +14,42 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        # Far from UTC and with daylight saving, so that any use of the zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Far from UTC and with daylight saving, so that any use of the zone shows.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from a schema and some tuples."""
+    return lambda schema, rows: small_table(spark, list(rows), schema)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of a test."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -35,7 +57,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Enough subscribers to judge the accuracy of models and sketches."""
+    """Enough subscribers to measure the accuracy of models and sketches."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -18,7 +18,8 @@ from slopewise.jobs import (
     tables,
     tables_sql,
 )
-from tests.compare import assert_matches_sql
+from slopewise.plans.names import feature_names
+from tests.compare import assert_matches_sql, run_sql
 
 STATEMENTS = {
     features.trend_features_multi_anchor: features_sql.FOUR_MONTHS_OF_TRENDS,
@@ -84,7 +85,7 @@ STATEMENTS = {
     streams.stream_daily_snapshot: streams_sql.DAILY_CHARGE_SNAPSHOT,
     streams.stream_service_velocity: streams_sql.SERVICE_GROUP_VELOCITY,
     streams.stream_trend_features: features_sql.NEWEST_MONTH_TRENDS,
-    streams.stream_latest_usage_trend: streams_sql.USAGE_TRENDS_ON_LAST_ACTIVE_DAY,
+    streams.stream_latest_usage_trend: streams_sql.LAST_ACTIVE_DAY_TRENDS,
     streams.stream_decline_alerts: streams_sql.WEEKLY_DECLINE_ALERTS,
     models.churn_signal_by_window: models_sql.CHURN_SIGNAL,
 }
@@ -99,3 +100,13 @@ def test_job_matches_sql(spark, request, job, tables_in):
     data_dir = request.getfixturevalue(tables_in)
     tolerance = 1e-3 if job in COARSE_JOBS else 1e-6
     assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir, tolerance)
+
+
+def test_the_wide_indicator_row_matches_the_rows_per_measure(spark, awkward_dir):
+    wide = features.trend_features_wide_source_wide(spark, awkward_dir).toArrow().to_pylist()
+    by_label = {tuple(row.values())[:3]: row for row in wide}
+    expected = run_sql(features_sql.INDICATOR_TRENDS_BY_MEASURE, awkward_dir).to_pylist()
+    assert (len(wide[0]), 40 * len(wide)) == (3 + 320, len(expected))
+    for row in expected:
+        values, names = tuple(row.values()), feature_names([row["measure"]], range(3))
+        assert [by_label[values[:3]][name] for name in names] == pytest.approx(values[4:], abs=1e-3)
