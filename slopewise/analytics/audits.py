@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from slopewise.functions import dates
 from slopewise.functions.columns import add_up, indexes, stack_rows
 from slopewise.functions.numbers import usable
+from slopewise.operators.joins import side_by_side
 from slopewise.operators.resolve import resolve, with_measures
-from slopewise.operators.series import AGE, OBSERVED, lag_series, with_gaps
-from slopewise.plans.spec import PanelSpec
+from slopewise.operators.series import AGE, lag_series, series_as_known, weighted_sum, with_age
+from slopewise.plans.formulas import slope, window
+from slopewise.plans.names import SCORING_DATE
+from slopewise.plans.spec import PanelSpec, TrendSpec
 
 # 2^14 registers: a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -63,21 +66,64 @@ def audit_coverage(records: DataFrame, spec: PanelSpec) -> DataFrame:
 
     Periods that are missing for everyone have a row too. A range without any record has none.
     """
-    counted = records.withColumn("_one", F.lit(1))
-    spec = resolve(counted, spec.but(measures=["_one"], aggregate="count", num_month=1))
-    newest = dates.period_start(dates.literal(spec.scoring_day), spec.mode)
+    spec = resolve(records, spec)
+    # Each entity is also counted once without an age, which gives the entities of the whole range.
+    per_age = (
+        with_age(records, spec, spec.feature_range)
+        .groupingSets([[*spec.keys, AGE], spec.keys], *spec.keys, AGE)
+        .agg(F.count("*").alias("_records"))
+        .groupBy(AGE)
+        .agg(F.sum("_records").alias("records"), F.count("*").alias("entities"))
+    )
+    entry = F.when(F.isnotnull(AGE), F.struct(AGE, F.struct("records", "entities")))
+    overview = per_age.select(
+        F.map_from_entries(F.collect_list(entry)).alias("_by_age"),
+        F.max("entities").alias("_entities_in_range"),
+    )
+    age, newest = F.col("age"), dates.period_start(dates.literal(spec.scoring_day), spec.mode)
+    found = F.try_element_at("_by_age", age)
+    record_count, entity_count = (F.coalesce(found[n], F.lit(0)) for n in ("records", "entities"))
     return (
-        with_gaps(lag_series(counted, spec), spec)
-        .groupBy(F.col(AGE).alias("age"))
-        .agg(
-            F.coalesce(F.sum("_one"), F.lit(0)).alias("record_count"),
-            F.count_if(OBSERVED).alias("entity_count"),
-            F.count_if(~F.col(OBSERVED)).alias("absent_entities"),
-        )
+        overview.where(F.isnotnull("_entities_in_range"))
+        .withColumn("age", F.explode(indexes(spec.feature_range)))
         .select(
-            dates.step_back(newest, F.col("age"), spec.mode).alias("period_start"),
-            "*",
-            (F.col("record_count") == 0).alias("period_missing"),
+            dates.step_back(newest, age, spec.mode).alias("period_start"),
+            age,
+            record_count.alias("record_count"),
+            entity_count.alias("entity_count"),
+            (F.col("_entities_in_range") - entity_count).alias("absent_entities"),
+            F.isnull(found).alias("period_missing"),
+        )
+    )
+
+
+def audit_late_loads(
+    records: DataFrame, spec: TrendSpec, load_column: str, closing_day: int
+) -> DataFrame:
+    """Per scoring date, how far the newest velocities of its own run differ from today's.
+
+    A model that is trained on rebuilt features meets this difference when it scores fresh ones.
+    Entities that the run did not know yet are `missed`; the other columns compare the rest.
+    """
+    spec = resolve(records, spec)
+    formula, then, now = slope(window(spec.window_size)), F.col("_then"), F.col("_now")
+    versions = {
+        "_then": series_as_known(records, spec, load_column, closing_day),
+        "_now": lag_series(records, spec),
+    }
+    velocities = [
+        series.groupBy(*spec.labels).agg(weighted_sum(series, spec.measure, formula).alias(name))
+        for name, series in versions.items()
+    ]
+    return (
+        side_by_side(velocities, spec.labels)
+        .groupBy(SCORING_DATE)
+        .agg(
+            F.count("*").alias("entity_count"),
+            F.count_if(F.isnull(then)).alias("missed_entities"),
+            F.count_if(then != now).alias("changed_entities"),
+            F.count_if(F.sign(then) != F.sign(now)).alias("changed_direction"),
+            F.avg(F.abs(now - then)).alias("mean_abs_change"),
         )
     )
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from slopewise.functions import dates
 from slopewise.functions.columns import indexes, named
-from slopewise.functions.numbers import in_whole_units
-from slopewise.functions.regression import Line, Weights
 from slopewise.operators.resolve import resolve_history
 from slopewise.operators.series import (
     AGE,
@@ -17,10 +15,11 @@ from slopewise.operators.series import (
     lag_series,
     line_up,
     value_at,
-    window_line,
+    weighted_sum,
     with_age,
 )
 from slopewise.plans.calendar import MONTHLY, first_day
+from slopewise.plans.formulas import slope, window
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 
@@ -40,7 +39,7 @@ def rank_decliners(
         .agg(
             any_observed(0, 1).alias("_is_active"),
             value_at(series, spec.measure, 0).alias("current_value"),
-            window_line(series, spec.measure, spec.window_size).slope.alias("velo_m"),
+            weighted_sum(series, spec.measure, slope(window(spec.window_size))).alias("velo_m"),
         )
         .where(F.col("_is_active") & (F.col("velo_m") < 0))
     )
@@ -75,29 +74,30 @@ def state_transitions(records: DataFrame, spec: TrendSpec) -> DataFrame:
 def find_streaks(records: DataFrame, spec: TrendSpec, min_length: int = 3) -> DataFrame:
     """Over the whole history, the unbroken runs of periods in which the velocity was negative."""
     spec, recorded_periods = resolve_history(records, spec)
-    size, age, position = spec.window_size, F.col(AGE), F.col("_position")
+    size, ended = spec.window_size, F.col("_ended")
     periods = line_up(with_age(records, spec), spec)
-    line = Line.fit(in_whole_units(periods, spec.measure), Weights.in_window(position, size), size)
+    # Each period goes to all windows that hold it. A window is known by how long ago it ended.
     falling = (
-        periods.withColumn("_position", F.explode(indexes(size)))
-        .withColumn(AGE, age - position)
-        .where(age.between(0, recorded_periods - size))
-        .groupBy(*spec.keys, AGE)
-        .agg(line.slope.alias("_slope"))
+        periods.withColumnRenamed(AGE, "_period_age")
+        .withColumn(AGE, F.explode(indexes(size)))
+        .withColumn("_ended", F.col("_period_age") - F.col(AGE))
+        .where(ended.between(0, recorded_periods - size))
+        .groupBy(*spec.keys, ended)
+        .agg(weighted_sum(periods, spec.measure, slope(window(size))).alias("_slope"))
         .where(F.col("_slope") < 0)
     )
     # Along a streak the age and the row number rise together, so their difference names it.
-    streak = age - F.row_number().over(Window.partitionBy(*spec.keys).orderBy(AGE))
+    streak = ended - F.row_number().over(Window.partitionBy(*spec.keys).orderBy(ended))
     newest = dates.literal(first_day(spec.scoring_day, spec.mode))
     return (
         falling.withColumn("_streak", streak)
         .groupBy(*spec.keys, "_streak")
         .agg(
-            dates.step_back(newest, F.max(age), spec.mode).alias("first_period"),
-            dates.step_back(newest, F.min(age), spec.mode).alias("last_period"),
+            dates.step_back(newest, F.max(ended), spec.mode).alias("first_period"),
+            dates.step_back(newest, F.min(ended), spec.mode).alias("last_period"),
             F.count("*").cast("int").alias("period_count"),
             F.min("_slope").alias("steepest_velocity"),
-            (F.min(age) == 0).alias("ongoing"),
+            (F.min(ended) == 0).alias("ongoing"),
         )
         .where(F.col("period_count") >= min_length)
         .drop("_streak")
@@ -105,13 +105,11 @@ def find_streaks(records: DataFrame, spec: TrendSpec, min_length: int = 3) -> Da
 
 
 def _state(series: DataFrame, spec: TrendSpec, prefix: str, months_back: int) -> dict[str, Column]:
-    """The state some months before the scoring month. A tilt has the sign of its slope."""
-    tilts = [
-        window_line(series, spec.measure, spec.window_size, months_back + start).tilt
-        for start in spec.window_starts
-    ]
+    """The state some months before the scoring month."""
+    slopes = [slope(window(spec.window_size, months_back + start)) for start in spec.window_starts]
     has_state = any_observed(months_back, spec.feature_range)
+    formulas = {f"{prefix}_velocity": slopes[0], f"{prefix}_acceleration": slope(slopes)}
     return {
-        f"{prefix}_velocity": F.when(has_state, F.sign(tilts[0])).cast("int"),
-        f"{prefix}_acceleration": F.when(has_state, F.sign(Line.through(tilts).tilt)).cast("int"),
+        name: F.when(has_state, F.sign(weighted_sum(series, spec.measure, formula))).cast("int")
+        for name, formula in formulas.items()
     }

@@ -13,8 +13,9 @@ from slopewise.functions.columns import count_up
 from slopewise.functions.numbers import in_whole_units, usable
 from slopewise.functions.regression import Line, Weights, lever, x_variation
 from slopewise.operators.resolve import resolve, resolve_history
-from slopewise.operators.series import AGE, lag_series, line_up, with_age
+from slopewise.operators.series import AGE, lag_series, line_up, weighted_sum, with_age
 from slopewise.plans.calendar import first_day
+from slopewise.plans.formulas import slope, window
 from slopewise.plans.names import WINDOW_NO
 from slopewise.plans.spec import PanelSpec, TrendSpec
 
@@ -42,6 +43,21 @@ def fit_quality(records: DataFrame, spec: TrendSpec) -> DataFrame:
     )
 
 
+def gap_aware_velocity(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The slope of the whole range twice: with gaps as zeros, and through the usable values alone.
+
+    Where only `velo_m` falls, an entity shows up less often; where `observed_velo_m` falls too, it
+    also does less each time. The latter is null with fewer than two usable values.
+    """
+    series, whole_range = lag_series(records, spec), slope(window(spec.feature_range))
+    value = usable(series, spec.measure)
+    return series.groupBy(*spec.labels).agg(
+        F.count(value).cast("int").alias("usable_periods"),
+        weighted_sum(series, spec.measure, whole_range).alias("velo_m"),
+        F.regr_slope(value, spec.feature_range - F.col(AGE)).alias("observed_velo_m"),
+    )
+
+
 def rolling_velocity(records: DataFrame, spec: PanelSpec) -> DataFrame:
     """One line through the whole range, at every period that has a full range of history.
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
 from slopewise.functions.columns import lookup
-from slopewise.operators.series import AGE, any_observed, lag_series, value_at, window_line
+from slopewise.operators.series import AGE, any_observed, lag_series, value_at, weighted_sum
 from slopewise.operators.trend import trend_features
+from slopewise.plans.formulas import line_at, window
 from slopewise.plans.names import SCORING_DATE, feature_name
 from slopewise.plans.spec import PanelSpec, TrendSpec
 
@@ -51,13 +52,18 @@ def series_before_targets(records: DataFrame, spec: PanelSpec) -> DataFrame:
     return longer.withColumn(AGE, F.col(AGE) + TARGET)
 
 
+def line_forecast(series: DataFrame, measure: str, window_size: int) -> Column:
+    """An aggregate over a series: its newest window's line, extended to the `TARGET`."""
+    return weighted_sum(series, measure, line_at(window(window_size), TARGET))
+
+
 def backtest(records: DataFrame, spec: PanelSpec, window_sizes: Sequence[int]) -> DataFrame:
     """Per target period and window size, the errors of predicting the period by a trend line.
 
     The spec's scoring dates are the targets. `naive_mae` is the error of repeating the last value.
     """
     series, measure = series_before_targets(records, spec), spec.measure
-    forecasts = [window_line(series, measure, size).value_at(TARGET) for size in window_sizes]
+    forecasts = [line_forecast(series, measure, size) for size in window_sizes]
     cases = (
         series.groupBy(*spec.labels)
         .agg(

@@ -1,4 +1,9 @@
-"""What counts as a usable value of a measure, and how values are made fit for exact sums."""
+"""What counts as a usable value of a measure, and how values are made fit for exact sums.
+
+Doubles add whole numbers up to 2^53 without error and in any order, far faster than decimals and
+with no overflow. So measures are summed as doubles, with decimals counted in cents or the like.
+For integer and decimal measures, signs and ties can then be relied on.
+"""
 
 from __future__ import annotations
 
@@ -32,14 +37,27 @@ def or_zero(value: Column, records: DataFrame, measure: str) -> Column:
 
 
 def in_whole_units(records: DataFrame, measure: str) -> Scaled:
-    """The zero-filled measure as a double, with decimals counted in cents or the like.
+    """The zero-filled measure as a double that counts its smallest units."""
+    return Scaled(F.expr(zero_filled_sql(units_sql(records, measure))), scale_of(records, measure))
+
 
-    Doubles add whole numbers up to 2^53 without error and in any order, far faster than decimals
-    and with no overflow. So for integer and decimal measures, signs and ties can be relied on.
-    """
+def scale_of(records: DataFrame, measure: str) -> float:
+    """How many of a measure's smallest units make 1."""
     kind = records.schema[measure].dataType
-    value = F.coalesce(usable(records, measure).cast("double"), F.lit(0.0))
+    return 10.0**kind.scale if isinstance(kind, DecimalType) else 1.0
+
+
+def units_sql(records: DataFrame, measure: str) -> str:
+    """SQL for the measure as a double that counts its smallest units; null or NaN if unusable."""
+    kind, value = records.schema[measure].dataType, f"double(`{measure}`)"
     if isinstance(kind, DecimalType):
-        scale = 10.0**kind.scale
-        return Scaled(F.rint(value * scale), scale)
-    return Scaled(value)
+        return f"rint({value} * {scale_of(records, measure)}D)"
+    if isinstance(kind, DoubleType | FloatType):
+        # The difference is 0 for finite values and NaN for infinite ones.
+        return f"{value} + ({value} - {value})"
+    return value
+
+
+def zero_filled_sql(units: str) -> str:
+    """SQL for a result of `units_sql` with 0 in place of an unusable value."""
+    return f"nanvl(coalesce({units}, 0D), 0D)"

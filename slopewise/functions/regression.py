@@ -1,4 +1,4 @@
-"""Least-squares lines through equally spaced points.
+"""Least-squares lines whose window differs from row to row. Fixed ones are in `plans.formulas`.
 
 A point's *position* counts steps back from the line's newest point. Because the positions are
 fixed, two sums determine the line through `n` points:
@@ -13,14 +13,12 @@ numbers and each result divides only once, so a flat series has a slope of exact
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import add_up
 from slopewise.functions.numbers import Scaled
 
 # The relative error up to which a sum of squares is rounding noise.
@@ -59,13 +57,6 @@ class Line:
         """The line through the rows of a group. Its columns are aggregates."""
         return cls(F.sum(y.value * weights.total), F.sum(y.value * weights.tilt), size, y.scale)
 
-    @classmethod
-    def through(cls, values: Sequence[Column]) -> Line:
-        """The line through single columns, newest first."""
-        size = len(values)
-        tilt = add_up([value * lever(position, size) for position, value in enumerate(values)])
-        return cls(add_up(values), tilt, size)
-
     @property
     def slope(self) -> Column:
         """The change per step."""

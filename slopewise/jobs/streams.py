@@ -19,16 +19,13 @@ from slopewise.jobs.catalog import (
     USAGE_SCHEMA,
 )
 from slopewise.maintenance.carried import COUNTED_RECORDS
-from slopewise.sources.stored import StoredTable, by_bucket, by_month
+from slopewise.sources.stored import StoredTable, by_bucket, by_month, by_week
 from slopewise.sources.tables import read_table, stream_table
 from slopewise.sources.workspace import new_workspace
 from slopewise.streaming.alerts import WEEK_END, maintain_decline_alerts
-from slopewise.streaming.charges import (
-    maintain_daily_snapshot,
-    maintain_service_velocity,
-    set_late_charges_aside,
-)
-from slopewise.streaming.runner import StreamRunner, wait_for
+from slopewise.streaming.charges import maintain_daily_snapshot, maintain_service_velocity
+from slopewise.streaming.ledger import Ledger
+from slopewise.streaming.runner import StreamRunner
 from slopewise.streaming.trends import maintain_newest_trends, maintain_own_day_trends
 
 SUBSCRIBER_LAYOUT = by_bucket(SUBSCRIBER, 8)
@@ -39,10 +36,12 @@ def stream_daily_snapshot(
 ) -> DataFrame:
     """Keep one record per subscriber and day current from the charges."""
     output_dir = output_dir or new_workspace(spark, "daily_snapshot")
-    table = StoredTable(spark, f"{output_dir}/days", by_month("day_id"))
+    table = StoredTable(spark, f"{output_dir}/days", by_week("day_id"))
     charges = stream_table(spark, data_dir, "charges", CHARGES_SCHEMA)
-    wait_for(maintain_daily_snapshot(charges, SUBSCRIBER, table, _runner(output_dir)))
-    return table.read()
+    ledger, runner = _charge_ledger(spark, output_dir), _runner(output_dir)
+    maintain_daily_snapshot(charges, SUBSCRIBER, table, ledger, runner).awaitTermination()
+    figures = ["charge_count", "amount_sum", "first_amount", "late_count"]
+    return table.read().select(*SUBSCRIBER, "day_id", *figures)
 
 
 def stream_service_velocity(
@@ -50,14 +49,16 @@ def stream_service_velocity(
 ) -> DataFrame:
     """Keep each service group's seven-day revenue velocity current; set very late charges aside."""
     output_dir = output_dir or new_workspace(spark, "service_velocity")
-    daily_sums = StoredTable(spark, f"{output_dir}/daily_sums")
     velocities = StoredTable(spark, f"{output_dir}/velocities")
-    charges = stream_table(spark, data_dir, "charges", CHARGES_SCHEMA)
-    services, runner = read_table(spark, data_dir, "services"), _runner(output_dir)
-    wait_for(
-        maintain_service_velocity(charges, services, daily_sums, velocities, runner),
-        set_late_charges_aside(charges, f"{output_dir}/late_charges", runner),
-    )
+    maintain_service_velocity(
+        stream_table(spark, data_dir, "charges", CHARGES_SCHEMA),
+        read_table(spark, data_dir, "services"),
+        late_charges=StoredTable(spark, f"{output_dir}/late_charges", by_month("received_at")),
+        daily_sums=StoredTable(spark, f"{output_dir}/daily_sums"),
+        velocities=velocities,
+        ledger=_charge_ledger(spark, output_dir),
+        runner=_runner(output_dir),
+    ).awaitTermination()
     return velocities.read()
 
 
@@ -68,7 +69,7 @@ def stream_trend_features(
     output_dir = output_dir or new_workspace(spark, "newest_trends")
     table = StoredTable(spark, f"{output_dir}/features", SUBSCRIBER_LAYOUT)
     revenue = stream_table(spark, data_dir, "revenue_monthly", REVENUE_SCHEMA)
-    wait_for(maintain_newest_trends(revenue, NEWEST_MONTH, table, _runner(output_dir)))
+    maintain_newest_trends(revenue, NEWEST_MONTH, table, _runner(output_dir)).awaitTermination()
     return table.read().drop(COUNTED_RECORDS)
 
 
@@ -79,7 +80,7 @@ def stream_latest_usage_trend(
     output_dir = output_dir or new_workspace(spark, "usage_trends")
     table = StoredTable(spark, f"{output_dir}/features", SUBSCRIBER_LAYOUT)
     usage = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA)
-    wait_for(maintain_own_day_trends(usage, FOUR_WEEKS, table, _runner(output_dir)))
+    maintain_own_day_trends(usage, FOUR_WEEKS, table, _runner(output_dir)).awaitTermination()
     return table.read().drop(COUNTED_RECORDS).withColumnRenamed("observed_periods", "observed_days")
 
 
@@ -90,10 +91,14 @@ def stream_decline_alerts(
     output_dir = output_dir or new_workspace(spark, "decline_alerts")
     totals = StoredTable(spark, f"{output_dir}/weekly_totals", WEEK_END)
     alerts = StoredTable(spark, f"{output_dir}/alerts", WEEK_END)
-    usage = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA)
-    wait_for(maintain_decline_alerts(usage, DATA_TRAFFIC, totals, alerts, _runner(output_dir)))
+    usage, runner = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA), _runner(output_dir)
+    maintain_decline_alerts(usage, DATA_TRAFFIC, totals, alerts, runner).awaitTermination()
     return alerts.read()
 
 
+def _charge_ledger(spark: SparkSession, output_dir: str) -> Ledger:
+    return Ledger(spark, f"{output_dir}/counted_charges", "charge_id", "received_at")
+
+
 def _runner(output_dir: str) -> StreamRunner:
     return StreamRunner(f"{output_dir}/progress")

@@ -42,7 +42,7 @@ def advance(records: DataFrame, spec: TrendSpec, table: StoredTable, day: date)
     if day != as_of + timedelta(days=1):
         raise ValueError(f"the table is as of {as_of}; it cannot skip ahead to {day}")
     spec = resolve(records, spec.but(scoring_day=day))
-    known = counted_records(table.read(), spec)
+    known = counted_records(table.read(), spec.keys)
     _store(known.unionByName(_last_days(records, spec, 1)), spec, table)
     return True
 

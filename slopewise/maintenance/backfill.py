@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from slopewise.operators.resolve import NO_RECORDS_DAY, resolve_history, with_measures
-from slopewise.operators.series import lag_series
-from slopewise.operators.trend import fit_trends
-from slopewise.plans.calendar import MONTHLY, first_day, month_end, periods_before
+from slopewise.operators.ranges import recorded_months
+from slopewise.operators.resolve import NO_RECORDS_DAY
+from slopewise.operators.trend import trend_features
+from slopewise.plans.calendar import MONTHLY, first_day, month_end, periods_before, periods_between
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.stored import StoredTable
 
@@ -27,14 +27,14 @@ def backfill(
     `table` is partitioned by scoring month. The months of one step share a scan and a shuffle,
     and are committed together; a stop loses at most one step. Returns the months built.
     """
-    spec, recorded_months = resolve_history(records, spec)
-    newest = first_day(spec.scoring_day, MONTHLY)
-    ages = reversed(range(recorded_months - spec.feature_range + 1))
-    months = [periods_before(newest, age, MONTHLY) for age in ages]
     finished = set(table.notes().get("finished_months", ()))
-    pending = [month for month in months if month.isoformat() not in finished]
-    for step in batched(pending, months_per_step):
-        rebuild_months(records, spec, table, step)
+    pending = [m for m in _scoring_months(records, spec) if m.isoformat() not in finished]
+
+    def step_of(month: date) -> int:
+        return periods_between(pending[0], month, MONTHLY) // months_per_step
+
+    for _, step in groupby(pending, step_of):
+        rebuild_months(records, spec, table, list(step))
     if not table.exists():
         table.overwrite(_features(records.limit(0), spec, [NO_RECORDS_DAY]))
     return pending
@@ -52,9 +52,20 @@ def rebuild_months(
     )
 
 
+def _scoring_months(records: DataFrame, spec: TrendSpec) -> list[date]:
+    """The months whose range is full and holds a record; a stray old date adds only a few."""
+    recorded = recorded_months(records, spec.date_column)
+    if not recorded:
+        return []
+    newest = first_day(spec.scoring_day or recorded[-1], MONTHLY)
+    recorded_ages = [periods_between(month, newest, MONTHLY) for month in recorded]
+    with_record = {age - later for age in recorded_ages for later in range(spec.feature_range)}
+    full = reversed(range(recorded_ages[0] - spec.feature_range + 2))
+    return [periods_before(newest, age, MONTHLY) for age in full if age in with_record]
+
+
 def _features(records: DataFrame, spec: TrendSpec, months: Sequence[date]) -> DataFrame:
     if spec.mode != MONTHLY:
         raise ValueError("a backfill by scoring month needs a monthly spec")
     last_day = min(month_end(months[-1]), spec.scoring_day or date.max)
-    spec = with_measures(records, spec).but(scoring_day=last_day)
-    return fit_trends(lag_series(records, spec, months), spec)
+    return trend_features(records, spec.but(scoring_day=last_day), scoring_dates=months)

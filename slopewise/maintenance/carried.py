@@ -29,6 +29,7 @@ def fit_and_carry(
     return fit_groups(periods, spec, by, **aggregates)
 
 
-def counted_records(features: DataFrame, spec: TrendSpec) -> DataFrame:
-    """The records that some feature rows carry, one per row, next to their keys."""
-    return features.select(*spec.keys, F.inline(COUNTED_RECORDS))
+def counted_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records that some stored rows carry, one per row, next to their keys."""
+    records = rows.select(*keys, F.explode(COUNTED_RECORDS).alias("_record"))
+    return records.where(F.isnotnull("_record")).select(*keys, "_record.*")

@@ -22,8 +22,6 @@ def merge_versions(
     must follow from the keys.
     """
     first_load = f"first_{load_column}"
-    versions = loads.withColumn(first_load, F.col(load_column))
-    if table.exists():
-        versions = versions.unionByName(table.read(table.partitions_of(loads)))
+    versions = table.with_stored_neighbours(loads.withColumn(first_load, F.col(load_column)))
     earliest = {first_load: F.min(first_load)}
     table.replace_partitions(pick_record(versions, keys, [load_column], "last", **earliest))

@@ -7,25 +7,28 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from math import log
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.functions.columns import dot, stack_rows
-from slopewise.models.labels import CHURNED, STAYED, series_in_label_months, with_labels
+from slopewise.functions.columns import dot
+from slopewise.models.labels import CHURNED, STAYED, for_label_months, with_labels
 from slopewise.operators.resolve import resolve, with_measures
 from slopewise.operators.series import at_month_start
-from slopewise.operators.trend import fit_trends, trend_features
+from slopewise.operators.trend import trend_features
 from slopewise.plans.calendar import MONTHLY, first_day
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.files import Versions
-from slopewise.sources.workspace import materialize
+from slopewise.sources.workspace import cached, materialize
 
 INPUTS = "_inputs"
-RIDGE = 1e-3
+
+# The penalty on squared weights, relative to the summed variance of the labels.
+RIDGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -62,8 +65,8 @@ def model_inputs(features: Sequence[str]) -> Column:
 
 def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> DataFrame:
     """The `INPUTS` and label counts of each entity and month that has both, checkpointed."""
-    spec = with_measures(records, spec)
-    features = fit_trends(series_in_label_months(records, spec, label_counts), spec)
+    spec, months = for_label_months(with_measures(records, spec), label_counts)
+    features = trend_features(records, spec, scoring_dates=months)
     inputs = features.select(*spec.labels, model_inputs(spec.defined_features).alias(INPUTS))
     return materialize(with_labels(inputs, spec, label_counts).drop(*spec.keys))
 
@@ -71,16 +74,28 @@ def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFra
 def fit_model(examples: DataFrame, features: Sequence[str]) -> ChurnModel:
     """Fit rows that have `INPUTS` and label counts. With a class missing, the model is constant."""
     churned, stayed = (n or 0 for n in examples.select(F.sum(CHURNED), F.sum(STAYED)).first())
+    constant = ChurnModel(log((churned + 0.5) / (stayed + 0.5)), dict.fromkeys(features, 0.0))
     if not (churned and stayed):
-        return ChurnModel(log((churned + 0.5) / (stayed + 0.5)), dict.fromkeys(features, 0.0))
-    classes = stack_rows(
-        [{"label": 1.0, "weight": F.col(CHURNED)}, {"label": 0.0, "weight": F.col(STAYED)}]
+        return constant
+
+    labels = F.col(CHURNED) + F.col(STAYED)
+    shares = examples.where(labels > 0).select(
+        array_to_vector(INPUTS).alias(INPUTS),
+        (F.col(CHURNED) / labels).alias("label"),
+        labels.alias("weight"),
+    )
+    varying = VarianceThresholdSelector(featuresCol=INPUTS, outputCol="features").fit(shares)
+    names = [features[position] for position in varying.selectedFeatures]
+    if not names:
+        return constant
+    # Newton steps need about ten passes over these correlated inputs; L-BFGS needs a hundred.
+    trainer = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=RIDGE, tol=1e-3
     )
-    weighted = examples.select(INPUTS, classes).where(F.col("weight") > 0)
-    trainer = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4)
-    fitted = trainer.fit(weighted.withColumn("features", array_to_vector(INPUTS)))
-    weights = fitted.coefficients.toArray().tolist()
-    return ChurnModel(fitted.intercept, dict(zip(features, weights, strict=True)))
+    with cached(varying.transform(shares).drop(INPUTS)) as training:
+        fitted = trainer.fit(training)
+    weights = dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True))
+    return ChurnModel(fitted.intercept, constant.weights | weights)
 
 
 def train_churn_model(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> ChurnModel:

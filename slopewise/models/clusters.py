@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import lookup, named
 from slopewise.functions.numbers import in_whole_units
-from slopewise.operators.series import lag_series, window_line
+from slopewise.operators.series import lag_series, weighted_sum
+from slopewise.plans.formulas import trend_formulas
 from slopewise.plans.names import window_name
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.workspace import materialize
@@ -43,9 +44,8 @@ def trend_shapes(records: DataFrame, spec: TrendSpec) -> DataFrame:
     series = lag_series(records, spec.but(num_month=1))
     y = in_whole_units(series, spec.measure)
     magnitude = F.sum(F.abs(y.value)) / (y.scale * spec.feature_range)
-    lines = (window_line(series, spec.measure, spec.window_size, s) for s in spec.window_starts)
-    shape = {
-        window_name("shape", number): F.when(magnitude > 0, line.slope / magnitude).otherwise(0.0)
-        for number, line in zip(spec.window_nos, lines, strict=True)
-    }
+    shape = {}
+    for number, formula in trend_formulas(spec)["velo_m"].items():
+        relative = weighted_sum(series, spec.measure, formula) / magnitude
+        shape[window_name("shape", number)] = F.when(magnitude > 0, relative).otherwise(0.0)
     return series.groupBy(*spec.keys).agg(*named(shape))

@@ -8,12 +8,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.numbers import in_whole_units
-from slopewise.functions.regression import Line, Weights
-from slopewise.models.labels import CHURNED, STAYED, series_in_label_months, with_labels
+from slopewise.models.labels import CHURNED, STAYED, for_label_months, with_labels
 from slopewise.operators.ranking import with_weight_below
 from slopewise.operators.resolve import with_measures
-from slopewise.operators.series import AGE
+from slopewise.operators.trend import recent_slopes
 from slopewise.plans.names import MEASURE
 from slopewise.plans.spec import PanelSpec
 from slopewise.sources.tables import small_table
@@ -50,15 +48,12 @@ def signal_by_window(
     spec = with_measures(records, spec)
     if not all(2 <= size <= spec.feature_range for size in window_sizes):
         raise ValueError(f"window sizes must lie between 2 and {spec.feature_range}")
-    series = series_in_label_months(records, spec, label_counts)
-    values = {m: in_whole_units(series, m) for m in spec.measures}
-    weights = {size: Weights.in_window(F.col(AGE), size) for size in window_sizes}
-    candidates = list(product(values, weights))
-    # Only the order of velocities matters, and tilts have it without any division.
-    declines = (-Line.fit(values[m], weights[size], size).tilt for m, size in candidates)
-    scored = series.groupBy(*spec.labels).agg(F.array(*declines).alias("_declines"))
-    aucs = area_under_curves(with_labels(scored, spec, label_counts), "_declines")
+    spec, months = for_label_months(spec, label_counts)
+    slopes = recent_slopes(records, spec, window_sizes, months)
+    declines = F.array(*map(F.negative, slopes.columns[len(spec.labels) :]))
+    aucs = area_under_curves(with_labels(slopes, spec, label_counts), declines)
 
+    candidates = product(spec.measures, dict.fromkeys(window_sizes))
     numbered = [(number, *candidate) for number, candidate in enumerate(candidates)]
     schema = f"{SCORE_NO} int, {MEASURE} string, window_size int"
     report = small_table(records.sparkSession, numbered, schema).join(aucs, SCORE_NO, "left")

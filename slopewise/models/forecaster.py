@@ -7,11 +7,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.analytics.forecast import TARGET, series_before_targets
+from slopewise.analytics.forecast import TARGET, line_forecast, series_before_targets
 from slopewise.functions import dates
 from slopewise.functions.columns import add_up, dot
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import any_observed, value_at, window_line
+from slopewise.operators.series import any_observed, value_at
 from slopewise.operators.trend import fit_groups
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
@@ -37,7 +37,7 @@ def learn_forecast(records: DataFrame, spec: TrendSpec, training_months: int = 1
         spec.labels,
         has_history=any_observed(0, spec.feature_range),
         actual=value_at(series, spec.measure, TARGET),
-        line_forecast=window_line(series, spec.measure, spec.window_size).value_at(TARGET),
+        line_forecast=line_forecast(series, spec.measure, spec.window_size),
     )
     cases = materialize(cases.where(F.col("has_history")))
     is_held_out = F.col(SCORING_DATE) == dates.literal(spec.scoring_day)

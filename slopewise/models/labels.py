@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.operators.joins import join_on
 from slopewise.operators.ranges import recorded_months
 from slopewise.operators.resolve import NO_RECORDS_DAY
-from slopewise.operators.series import lag_series
 from slopewise.plans.calendar import month_end
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import PanelSpec
@@ -27,12 +28,12 @@ def count_labels(labels: DataFrame, spec: PanelSpec, date_column: str, outcome:
     )
 
 
-def series_in_label_months(
-    records: DataFrame, spec: PanelSpec, label_counts: DataFrame
-) -> DataFrame:
-    """Every entity's series at each month that has labels."""
+def for_label_months[Spec: PanelSpec](
+    spec: Spec, label_counts: DataFrame
+) -> tuple[Spec, list[date]]:
+    """The spec and the scoring dates of a run for each month that has labels."""
     months = recorded_months(label_counts, SCORING_DATE) or [NO_RECORDS_DAY]
-    return lag_series(records, spec.but(scoring_day=month_end(months[-1])), months)
+    return spec.but(scoring_day=month_end(months[-1])), months
 
 
 def with_labels(rows: DataFrame, spec: PanelSpec, label_counts: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.operators.series import lag_series, values_by_age, window_line
+from slopewise.operators.series import lag_series, values_by_age, weighted_sum
+from slopewise.plans import formulas
 from slopewise.plans.spec import PanelSpec
 
 # Each step halves the interval; this many use up the precision of a double.
@@ -18,10 +19,11 @@ def robust_lines(records: DataFrame, spec: PanelSpec) -> DataFrame:
     `abs_error` is its sum of absolute residuals; `velo_m` is the least-squares slope.
     """
     series, size = lag_series(records, spec.but(num_month=1)), spec.feature_range
+    least_squares = formulas.slope(formulas.window(size))
     return (
         series.groupBy(*spec.keys)
         .agg(
-            window_line(series, spec.measure, size).slope.alias("velo_m"),
+            weighted_sum(series, spec.measure, least_squares).alias("velo_m"),
             values_by_age(series, spec.measure, size).cast("array<double>").alias("_values"),
         )
         .withColumn("_line", _line_solver(size)("_values"))

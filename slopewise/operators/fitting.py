@@ -1,136 +1,103 @@
-"""Two ways to aggregate series into velocity and acceleration, which give the same values.
+"""Apply formulas to series, whether their periods lie side by side or in rows.
 
-Every feature is a weighted sum of a series. With few windows, one aggregation holds all the sums.
-With many, a period would update mostly sums that it has no part in, so it is instead sent to just
-the windows that hold it.
+A run has up to thousands of terms. Building each from `Column` objects takes several calls into
+the JVM and adds seconds to a job, so the sums are written as SQL over generated column names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import indexes, named
-from slopewise.functions.numbers import Scaled
-from slopewise.functions.regression import Line, Number, Weights, tilt_per_slope
-from slopewise.operators.series import AGE
-from slopewise.plans.names import WINDOW_NO, acceleration_names, velocity_names, window_name
-from slopewise.plans.spec import TrendSpec
+from slopewise.functions.numbers import Scaled, zero_filled_sql
+from slopewise.operators.series import LAGS, weight_at_age
+from slopewise.plans.formulas import Features, Formula
+from slopewise.plans.names import feature_name
 
-VELOCITIES = "_velocities"
+# Measures go by the label that their features carry in column names; None if they carry none.
+Label = str | None
 
-# Measures by the label that their features carry in column names; None if they carry none.
-Measures = Mapping[str | None, Scaled]
 
+class Element(NamedTuple):
+    """Where a measure lies in each period's array of values: an index, or a column holding one."""
 
-class Windows(NamedTuple):
-    """The sliding windows of a run. Each setting is a number, or a column if it differs by row."""
+    index: int | str
+    scale: float | Column
 
-    feature_range: Number
-    size: Number
-    stride: Number
-    count: Number
 
-    @classmethod
-    def of(cls, spec: TrendSpec) -> Windows:
-        return cls(spec.feature_range, spec.window_size, spec.window_starts.step, spec.window_count)
-
-
-def feature_aggregates(measures: Measures, spec: TrendSpec) -> dict[str, Column]:
-    """All wide features by name, as aggregates over a series."""
-    age, size, starts = F.col(AGE), spec.window_size, spec.window_starts
-    in_windows = [Weights.in_window(age - start, size) for start in starts]
-    lines = [
-        (Line.fit(y, weights, size), spec.feature_range - start)
-        for y in measures.values()
-        for weights, start in zip(in_windows, starts, strict=True)
+def fit_arrays(
+    lags: DataFrame, by: Sequence[str], measures: Mapping[Label, Element], features: Features
+) -> DataFrame:
+    """Replace `LAGS`, which holds an array of doubles for each age, with the features."""
+    ages = sorted({age for formula in _defined(features) for age in formula.weights})
+    periods = [f"coalesce(get({LAGS}, {age}), array()) AS _period{age}" for age in ages]
+    values = [
+        zero_filled_sql(f"get(_period{age}, {measure.index})") + f" AS _y{i}_{age}"
+        for i, measure in enumerate(measures.values())
+        for age in ages
     ]
-    fitted = [line.slope for line, _ in lines] + [line.value_at(origin) for line, origin in lines]
-    velocity = dict(zip(velocity_names(measures, spec.window_nos), fitted, strict=True))
 
-    # The line through the windows' tilts is linear in them, and so in the periods' own values.
-    across = Line.through([weights.tilt for weights in in_windows])
-    return velocity | _acceleration(measures, Weights(across.total, across.tilt), Windows.of(spec))
+    def weighted_sum(i: int, formula: Formula) -> str:
+        return " + ".join(f"{weight}D * _y{i}_{age}" for age, weight in formula.weights.items())
 
-
-def fit_window_by_window(
-    series: DataFrame, by: Sequence[str], measures: Measures, windows: Windows
-) -> DataFrame:
-    """One row per group with the acceleration, and a struct per window in `VELOCITIES`.
-
-    Settings and scales that are columns must follow from `by`.
-    """
-    age, window = F.col(AGE), F.col("_window")
-    last = F.least(F.floor(age / windows.stride), F.lit(windows.count - 1))
-    first = F.greatest(F.ceil((age - windows.size + 1) / windows.stride), F.lit(0))
-    # A period outside all windows goes to a neighbouring one, where it weighs nothing.
-    holding = F.sequence(F.least(first, last).cast("int"), last.cast("int"))
-
-    start, names = window * windows.stride, velocity_names(measures, [None])
-    in_window = Weights.in_window(age - start, windows.size)
-    lines = [Line.fit(y, in_window, windows.size) for y in measures.values()]
-    fitted = [line.slope for line in lines]
-    fitted += [line.value_at(windows.feature_range - start) for line in lines]
-    per_window = (
-        series.withColumn("_window", F.explode(holding))
-        .groupBy(*by, window)
-        .agg(
-            F.struct(*named(dict(zip(names, fitted, strict=True)))).alias("_velocity"),
-            F.array(*(line.tilt for line in lines)).alias("_tilts"),
-        )
-    )
-
-    tilts = {m: Scaled(F.col("_tilts")[i], y.scale) for i, (m, y) in enumerate(measures.items())}
-    acceleration = _acceleration(tilts, Weights.in_window(window, windows.count), windows)
-    flat = F.struct(*named(dict.fromkeys(names, 0.0)))
-    every_window = F.transform(
-        indexes(windows.count), lambda j: F.coalesce(F.try_element_at(VELOCITIES, j), flat)
-    )
-    recorded = F.map_from_entries(F.collect_list(F.struct(window, "_velocity")))
+    columns = _feature_sql(measures, features, weighted_sum)
     return (
-        per_window.groupBy(*by)
-        .agg(recorded.alias(VELOCITIES), *named(acceleration))
-        .withColumn(VELOCITIES, every_window)
+        lags.withColumns(_scales(measures.values()))
+        .selectExpr("*", *periods)
+        .selectExpr("*", *values)
+        .select(*by, *map(F.expr, columns.values()))
+        .toDF(*by, *columns)
     )
 
 
-def windows_to_rows(
-    fitted: DataFrame, by: Sequence[str], measures: Measures, first_no: Number
+def fit_rows(
+    series: DataFrame,
+    by: Sequence[str],
+    measures: Mapping[Label, Scaled],
+    features: Features,
+    /,
+    **aggregates: Column,
 ) -> DataFrame:
-    """Lay out the result of `fit_window_by_window` with one row per window."""
-    rows = fitted.select("*", F.posexplode_outer(VELOCITIES).alias("_window", "_velocity"))
-    window_no = (F.col("_window") + first_no).alias(WINDOW_NO)
-    return rows.select(*by, window_no, "_velocity.*", *acceleration_names(measures))
+    """The features of each group of rows with an `AGE`, after any further `aggregates`."""
+    formulas, scales = list(_defined(features)), _scales(measures.values())
+    values = {f"_y{i}": y.value for i, y in enumerate(measures.values())}
+    weights = {f"_weight{n}": weight_at_age(formula) for n, formula in enumerate(formulas)}
 
+    def weighted_sum(i: int, formula: Formula) -> str:
+        return f"sum(_y{i} * _weight{formulas.index(formula)})"
 
-def windows_to_columns(
-    fitted: DataFrame, by: Sequence[str], measures: Measures, window_nos: Sequence[int]
-) -> DataFrame:
-    """Lay out the result of `fit_window_by_window` with columns for each window."""
-    windows = {number: F.col(VELOCITIES)[j] for j, number in enumerate(window_nos)}
-    velocity = {
-        window_name(name, number): window[name]
-        for name in velocity_names(measures, [None])
-        for number, window in windows.items()
-    }
-    return fitted.select(*by, *named(velocity), *acceleration_names(measures))
+    columns = _feature_sql(measures, features, weighted_sum)
+    return (
+        series.withColumns(values | weights | scales)
+        .groupBy(*by, *scales)
+        .agg(*aggregates.values(), *map(F.expr, columns.values()))
+        .drop(*scales)
+        .toDF(*by, *aggregates, *columns)
+    )
 
 
-def unpivot_windows(names: Sequence[str], window_nos: Sequence[int], tag: str = "wm") -> Column:
-    """A generator of one row per window, from columns that end in a window's number."""
-    rows = ([F.lit(no), *(window_name(name, no, tag) for name in names)] for no in window_nos)
-    cells = [cell for row in rows for cell in row]
-    return F.stack(F.lit(len(window_nos)), *cells).alias(WINDOW_NO, *names)
+def _defined(features: Features) -> Iterator[Formula]:
+    return (formula for by_window in features.values() for formula in by_window.values() if formula)
 
 
-def _acceleration(measures: Measures, weights: Weights, windows: Windows) -> dict[str, Column]:
-    """The line through the window slopes, from `weights` that give the one through their tilts."""
-    slopes = (Scaled(y.value, y.scale * tilt_per_slope(windows.size)) for y in measures.values())
-    lines = [Line.fit(slope, weights, windows.count) for slope in slopes]
-    fitted = [line.slope for line in lines] + [line.value_at(windows.count) for line in lines]
-    is_defined = F.lit(windows.count > 1)
-    names = acceleration_names(measures)
-    return {name: F.when(is_defined, value) for name, value in zip(names, fitted, strict=True)}
+def _scales(measures: Collection[Element | Scaled]) -> dict[str, Column]:
+    return {f"_scale{i}": F.lit(measure.scale) for i, measure in enumerate(measures)}
+
+
+def _feature_sql(
+    labels: Collection[Label], features: Features, weighted_sum: Callable[[int, Formula], str]
+) -> dict[str, str]:
+    """Each feature by name and in output order, given the SQL for a numbered measure's sums."""
+    return {
+        feature_name(kind, label, window_no): (
+            f"({weighted_sum(i, formula)}) / ({formula.divisor}D * _scale{i})"
+            if formula
+            else "double(NULL)"
+        )
+        for kind, by_window in features.items()
+        for i, label in enumerate(labels)
+        for window_no, formula in by_window.items()
+    }

@@ -1,19 +1,19 @@
 """The five regression sums behind each line, for users who derive statistics of their own.
 
 The sums run over all points of a line, observed or not, so those of x are the same in every row.
+As in `fitting`, they are too many to build one `Column` at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import add_up, named
-from slopewise.functions.numbers import Scaled, in_whole_units
-from slopewise.operators.fitting import unpivot_windows
+from slopewise.functions.numbers import in_whole_units, scale_of
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import AGE, lag_series
 from slopewise.operators.trend import trend_features
+from slopewise.operators.windows import unpivot_windows
 from slopewise.plans.names import feature_name, window_name
 from slopewise.plans.spec import TrendSpec
 
@@ -27,19 +27,24 @@ def velocity_moments(records: DataFrame, spec: TrendSpec, *, wide: bool = True)
     The wide form ends each name with `_pm{window_no}`; the other has one row per window.
     """
     spec = resolve(records, spec)
-    series, x = lag_series(records, spec), spec.feature_range - F.col(AGE)
+    series = lag_series(records, spec)
+    points = {m: in_whole_units(series, m).value for m in spec.measures}
+    points["_x"] = spec.feature_range - F.col(AGE)
     newest_xs = [spec.feature_range - start for start in spec.window_starts]
     windows = [range(newest - spec.window_size + 1, newest + 1) for newest in newest_xs]
-    values = {m: in_whole_units(series, m) for m in spec.measures}
-    sums = {m: [_sums_over_rows(x, y, xs) for xs in windows] for m, y in values.items()}
-
-    names = {(moment, m): feature_name(f"sumv_{moment}", m) for moment in MOMENTS for m in sums}
-    columns = {
-        window_name(name, window_no, WINDOW_TAG): of_window[moment]
-        for (moment, measure), name in names.items()
-        for window_no, of_window in zip(spec.window_nos, sums[measure], strict=True)
+
+    names = {(sum_of, m): feature_name(f"sumv_{sum_of}", m) for sum_of, m in _in_order(spec)}
+    sums = {
+        window_name(name, no, WINDOW_TAG): _sums_over_rows(m, scale_of(series, m), xs)[moment]
+        for (moment, m), name in names.items()
+        for no, xs in zip(spec.window_nos, windows, strict=True)
     }
-    moments = series.groupBy(*spec.labels).agg(*named(columns))
+    moments = (
+        series.withColumns(points)
+        .groupBy(*spec.labels)
+        .agg(*map(F.expr, sums.values()))
+        .toDF(*spec.labels, *sums)
+    )
     if wide:
         return moments
     by_window = unpivot_windows(list(names.values()), spec.window_nos, WINDOW_TAG)
@@ -50,31 +55,36 @@ def acceleration_moments(records: DataFrame, spec: TrendSpec) -> DataFrame:
     """The same sums over each measure's window slopes, as `suma_{moment}_window_{measure}`."""
     spec = resolve(records, spec)
     xs = range(spec.window_count, 0, -1)
+    slopes = {m: [feature_name("velo_m", m, no) for no in spec.window_nos] for m in spec.measures}
     sums = {
-        m: _sums_over_columns([F.col(feature_name("velo_m", m, no)) for no in spec.window_nos], xs)
-        for m in spec.measures
+        feature_name(f"suma_{moment}", m): _sums_over_columns(slopes[m], xs)[moment]
+        for moment, m in _in_order(spec)
     }
-    columns = {feature_name(f"suma_{name}", m): sums[m][name] for name in MOMENTS for m in sums}
-    return trend_features(records, spec).select(*spec.labels, *named(columns))
+    moments = trend_features(records, spec).select(*spec.labels, *map(F.expr, sums.values()))
+    return moments.toDF(*spec.labels, *sums)
+
+
+def _in_order(spec: TrendSpec) -> list[tuple[str, str]]:
+    return [(moment, measure) for moment in MOMENTS for measure in spec.measures]
 
 
-def _sums_over_rows(x: Column, y: Scaled, xs: range) -> dict[str, Column]:
-    """Aggregates over the rows whose `x` is in `xs`."""
-    value = F.when(x.between(min(xs), max(xs)), y.value).otherwise(0.0)
+def _sums_over_rows(measure: str, scale: float, xs: range) -> dict[str, str]:
+    """SQL aggregates over the rows whose `_x` is in `xs`."""
+    y = f"if(_x >= {min(xs)} AND _x <= {max(xs)}, `{measure}`, 0D)"
     return _sums_of_x(xs) | {
-        "xy": F.sum(x * value) / y.scale,
-        "y": F.sum(value) / y.scale,
-        "y2": F.sum(value * value) / y.scale**2,
+        "xy": f"sum({y} * _x) / {scale}D",
+        "y": f"sum({y}) / {scale}D",
+        "y2": f"sum({y} * `{measure}`) / {scale**2}D",
     }
 
 
-def _sums_over_columns(ys: list[Column], xs: range) -> dict[str, Column]:
+def _sums_over_columns(ys: list[str], xs: range) -> dict[str, str]:
     return _sums_of_x(xs) | {
-        "xy": add_up([y * x for x, y in zip(xs, ys, strict=True)]),
-        "y": add_up(ys),
-        "y2": add_up([y * y for y in ys]),
+        "xy": " + ".join(f"`{y}` * {x}" for x, y in zip(xs, ys, strict=True)),
+        "y": " + ".join(f"`{y}`" for y in ys),
+        "y2": " + ".join(f"`{y}` * `{y}`" for y in ys),
     }
 
 
-def _sums_of_x(xs: range) -> dict[str, Column]:
-    return {"x": F.lit(sum(xs)), "x2": F.lit(sum(x * x for x in xs))}
+def _sums_of_x(xs: range) -> dict[str, str]:
+    return {"x": str(sum(xs)), "x2": str(sum(x * x for x in xs))}

@@ -14,7 +14,15 @@ from slopewise.functions.columns import named
 from slopewise.functions.numbers import or_zero, usable
 from slopewise.operators.ranges import latest_date
 from slopewise.operators.resolve import NO_RECORDS_DAY, resolve, with_measures
-from slopewise.operators.series import AGE, OBSERVED, lag_series, with_gaps
+from slopewise.operators.series import (
+    AGE,
+    LAGS,
+    OBSERVED,
+    is_short,
+    lag_arrays,
+    lag_series,
+    with_gaps,
+)
 from slopewise.plans.names import SCORING_DATE, lag_name
 from slopewise.plans.spec import PanelSpec
 
@@ -35,18 +43,12 @@ def lag_panel(records: DataFrame, spec: PanelSpec, *, wide: bool = True) -> LagP
     """
     spec = with_measures(records, spec)
     scoring_day = spec.scoring_day or latest_date(records, spec.date_column)
-    series = lag_series(records, spec.but(scoring_day=scoring_day or NO_RECORDS_DAY))
+    spec = spec.but(scoring_day=scoring_day or NO_RECORDS_DAY)
     if wide:
-        ages = list(reversed(range(spec.feature_range)))
-        frame = (
-            series.groupBy(*spec.labels)
-            .pivot(AGE, ages)
-            .agg(*map(F.first, spec.measures))
-            .toDF(*spec.labels, *(lag_name(m, age) for age in ages for m in spec.measures))
-        )
+        frame = _ages_in_columns(records, spec)
     else:
-        position = _beside_measures({"age": F.col(AGE)}, spec)
-        frame = with_gaps(series, spec).select(*spec.labels, *position, *spec.measures)
+        points, position = with_gaps(lag_series(records, spec), spec), {"age": F.col(AGE)}
+        frame = points.select(*spec.labels, *_beside_measures(position, spec), *spec.measures)
     return LagPanel(frame, spec.measures, scoring_day)
 
 
@@ -68,6 +70,18 @@ def zero_filled(records: DataFrame, spec: PanelSpec) -> DataFrame:
     return points.select(*spec.labels, *_beside_measures(position, spec), *named(values))
 
 
+def _ages_in_columns(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    ages = list(reversed(range(spec.feature_range)))
+    if is_short(spec, spec.scoring_dates):
+        lags = lag_arrays(records, spec, spec.scoring_dates, F.struct(*spec.measures))
+        by_age = {f"_age{age}": F.get(LAGS, age) for age in ages}
+        panel = lags.withColumns(by_age).select(*spec.labels, *(f"{name}.*" for name in by_age))
+    else:
+        series = lag_series(records, spec)
+        panel = series.groupBy(*spec.labels).pivot(AGE, ages).agg(*map(F.first, spec.measures))
+    return panel.toDF(*spec.labels, *(lag_name(m, age) for age in ages for m in spec.measures))
+
+
 def _beside_measures(columns: Mapping[str, Column], spec: PanelSpec) -> list[Column]:
     if clashes := [name for name in [*spec.keys, *spec.measures] if name in columns]:
         raise ValueError(f"rename {clashes}: this layout has columns of the same name")

@@ -9,6 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from slopewise.functions import dates
 from slopewise.functions.columns import indexes, lookup, stack_rows
 from slopewise.functions.numbers import in_whole_units
-from slopewise.operators.fitting import Windows, fit_window_by_window, windows_to_rows
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import AGE, line_up, with_age
+from slopewise.operators.windows import Windows, fit_window_by_window, windows_to_rows
 from slopewise.plans.calendar import MODES, MONTHLY
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
@@ -27,8 +29,8 @@ log = logging.getLogger(__name__)
 
 WINDOW_SETTINGS = ("feature_range", "window_size", "stride_size", "num_month")
 
-# Settings become constants of the query plan, so a batch of runs has to stay small.
-MAX_RUNS = 2_000
+# Settings become constants of the query plan, so the runs that share a scan have to stay few.
+RUNS_PER_SCAN = 500
 
 
 def failed_check() -> Column:
@@ -61,11 +63,8 @@ def check_settings(settings: DataFrame) -> DataFrame:
 
 def load_runs(settings: DataFrame, base: TrendSpec) -> dict[int, TrendSpec]:
     """The valid runs of `base`'s mode, as variations of `base`. Each skipped run is logged."""
-    rows = settings.withColumn("failed_check", failed_check()).take(MAX_RUNS + 1)
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs; split the settings into several batches")
     runs = {}
-    for row in rows:
+    for row in settings.withColumn("failed_check", failed_check()).toLocalIterator():
         if row.failed_check:
             log.warning("Skipping run %s: it fails the %s check", row.run_id, row.failed_check)
         elif row.period_mode != base.mode:
@@ -79,16 +78,23 @@ def load_runs(settings: DataFrame, base: TrendSpec) -> dict[int, TrendSpec]:
     return runs
 
 
-def trend_runs(records: DataFrame, base: TrendSpec, settings: DataFrame) -> DataFrame:
+def trend_runs(
+    records: DataFrame, base: TrendSpec, settings: DataFrame, runs_per_scan: int = RUNS_PER_SCAN
+) -> DataFrame:
     """Trend features of `base`'s one measure for every valid run, one row per window.
 
-    All runs share one scan and one plan. Runs with the same scoring day see the same records, so
-    these are reduced once for all of them.
+    Runs share one scan, or one per batch if there are very many. Those with the same scoring day
+    see the same records, so these are reduced once for all of them.
     """
     by_id = load_runs(settings, base)
     base = resolve(records, base)
     if not by_id:
         records, by_id = records.limit(0), {0: base}
+    batches = map(dict, batched(by_id.items(), runs_per_scan))
+    return reduce(DataFrame.unionByName, (_run_together(records, base, b) for b in batches))
+
+
+def _run_together(records: DataFrame, base: TrendSpec, by_id: dict[int, TrendSpec]) -> DataFrame:
     runs = [run.but(scoring_day=run.scoring_day or base.scoring_day) for run in by_id.values()]
 
     series = _series_per_run(_periods_per_scoring_day(records, base, runs), base, runs)
@@ -99,6 +105,7 @@ def trend_runs(records: DataFrame, base: TrendSpec, settings: DataFrame) -> Data
         fitted.withColumn("run_id", _of_run(list(by_id))),
         ["run_id", *base.labels],
         measure,
+        windows.count,
         first_no=_of_run([run.start_period for run in runs]),
     )
 

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from slopewise.functions import dates
 from slopewise.functions.columns import indexes
 from slopewise.functions.numbers import in_whole_units, or_zero, usable
-from slopewise.functions.regression import Line, Weights
 from slopewise.operators.ranges import between_dates
 from slopewise.operators.resolve import resolve
 from slopewise.operators.snapshot import picked, ranked, reduce_records
 from slopewise.plans.calendar import first_day, periods_before
+from slopewise.plans.formulas import Formula
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import PICKS, PanelSpec
 
 AGE = "_age"
+LAGS = "_lags"
 OBSERVED = "_observed"
 # The scoring date's name while it sits next to a source's own columns, which may include its name.
 SCORED_ON = "_scored_on"
@@ -55,6 +56,28 @@ def lag_series(
     return _as_series(_under_scoring_dates(periods, spec, scoring_dates), spec)
 
 
+def is_short(spec: PanelSpec, scoring_dates: Sequence[date]) -> bool:
+    """Whether one record is picked per period, for few enough periods to lie side by side."""
+    return spec.period_source == spec.date_column and _can_pivot(spec, spec.span_of(scoring_dates))
+
+
+def lag_arrays(
+    records: DataFrame, spec: PanelSpec, scoring_dates: Sequence[date], payload: Column
+) -> DataFrame:
+    """The series of a run that `is_short`, with one row per entity and scoring date.
+
+    `LAGS` holds the `payload` of each age's picked record, newest first, and null for a gap.
+    """
+    span = spec.span_of(scoring_dates)
+    in_range = F.slice(LAGS, F.col("_offset") + 1, spec.feature_range)
+    return (
+        pivot_picks(with_age(records, spec, span), spec, span, spec.keys, payload)
+        .select("*", _each_scoring_date(spec, scoring_dates))
+        .select(*spec.keys, F.col(SCORED_ON).alias(SCORING_DATE), in_range.alias(LAGS))
+        .where(F.isnotnull(F.array_max(LAGS)))
+    )
+
+
 def series_as_known(
     records: DataFrame, spec: PanelSpec, load_column: str, closing_day: int
 ) -> DataFrame:
@@ -69,10 +92,11 @@ def series_as_known(
     return _line_up_each_date(in_range.where(known), spec)
 
 
-def unreduced_series(records: DataFrame, spec: PanelSpec) -> DataFrame:
+def unreduced_series(
+    records: DataFrame, spec: PanelSpec, scoring_dates: Sequence[date]
+) -> DataFrame:
     """Like `lag_series`, but with all the records of each period, and without any shuffle."""
-    spec = resolve(records, spec)
-    return _as_series(_records_in_range(records, spec, spec.scoring_dates), spec)
+    return _as_series(_records_in_range(records, spec, scoring_dates), spec)
 
 
 def with_age(records: DataFrame, spec: PanelSpec, span: int | None = None) -> DataFrame:
@@ -98,18 +122,24 @@ def line_up(
         carry: Further columns to take from a picked record.
     """
     by = [*spec.keys, *per]
-    if spec.aggregate not in PICKS or span is None or span > MAX_PIVOT_SPAN:
+    if not _can_pivot(spec, span):
         return reduce_records(aged, spec, [*by, AGE], carry).repartition(*by)
+    slots = pivot_picks(aged, spec, span, by, F.struct(*spec.measures, *carry))
+    periods = F.posexplode_outer(LAGS).alias(AGE, "_record")
+    return slots.select(*by, periods).where(F.isnotnull("_record")).select(*by, AGE, "_record.*")
 
-    ranking = ranked(aged, spec.order_by, F.struct(*spec.measures, *carry))
+
+def pivot_picks(
+    aged: DataFrame, spec: PanelSpec, span: int, by: Sequence[str], payload: Column
+) -> DataFrame:
+    """One row per group, with the `payload` of the record picked at each age in `LAGS`."""
     slots = (
-        aged.select(*by, AGE, ranking.alias("_ranking"))
+        aged.select(*by, AGE, ranked(aged, spec.order_by, payload).alias("_ranking"))
         .groupBy(*by)
         .pivot(AGE, list(range(span)))
         .agg(picked("_ranking", spec.aggregate))
     )
-    periods = F.posexplode(F.array(*slots.columns[len(by) :])).alias(AGE, "_record")
-    return slots.select(*by, periods).where(F.isnotnull("_record")).select(*by, AGE, "_record.*")
+    return slots.select(*by, F.array(*map(str, range(span))).alias(LAGS))
 
 
 def with_gaps(series: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -129,10 +159,16 @@ def at_month_start(frame: DataFrame) -> DataFrame:
     return frame.withColumn(SCORING_DATE, F.trunc(SCORING_DATE, "MM"))
 
 
-def window_line(series: DataFrame, measure: str, size: int, start: int = 0) -> Line:
-    """Aggregates over a series: the line through `size` of its ages, from `start` on."""
-    weights = Weights.in_window(F.col(AGE) - start, size)
-    return Line.fit(in_whole_units(series, measure), weights, size)
+def weighted_sum(series: DataFrame, measure: str, formula: Formula) -> Column:
+    """An aggregate over a series: a formula, applied to its zero-filled values."""
+    y = in_whole_units(series, measure)
+    return F.sum(y.value * weight_at_age(formula)) / (formula.divisor * y.scale)
+
+
+def weight_at_age(formula: Formula) -> Column:
+    """The weight that a formula gives to a row's `AGE`."""
+    weights = (f"{formula.weights.get(age, 0)}D" for age in range(max(formula.weights) + 1))
+    return F.expr(f"coalesce(get(array({', '.join(weights)}), {AGE}), 0D)")
 
 
 def value_at(series: DataFrame, measure: str, age: int) -> Column:
@@ -159,14 +195,23 @@ def _aged(records: DataFrame, spec: PanelSpec, span: int | None) -> DataFrame:
     )
 
 
+def _can_pivot(spec: PanelSpec, span: int | None) -> bool:
+    return spec.aggregate in PICKS and span is not None and span <= MAX_PIVOT_SPAN
+
+
+def _each_scoring_date(spec: PanelSpec, scoring_dates: Sequence[date]) -> Column:
+    """A generator of each scoring date and its own age at the scoring day."""
+    offsets = F.lit([spec.age_of(day) for day in scoring_dates])
+    calendar = F.arrays_zip(dates.literals(scoring_dates), offsets)
+    return F.inline(calendar).alias(SCORED_ON, "_offset")
+
+
 def _under_scoring_dates(
     aged: DataFrame, spec: PanelSpec, scoring_dates: Sequence[date]
 ) -> DataFrame:
     """Each row once for every scoring date whose range holds it, with its age at that date."""
-    offsets = F.lit([spec.age_of(day) for day in scoring_dates])
-    calendar = F.arrays_zip(dates.literals(scoring_dates), offsets)
     return (
-        aged.select("*", F.inline(calendar).alias(SCORED_ON, "_offset"))
+        aged.select("*", _each_scoring_date(spec, scoring_dates))
         .withColumn(AGE, F.col(AGE) - F.col("_offset"))
         .where(F.col(AGE).between(0, spec.feature_range - 1))
     )

@@ -5,66 +5,110 @@ x = feature_range - age. *Acceleration* is the line through the window slopes, a
 oldest window up to the number of windows; with a single window it is undefined and null.
 Both come as a slope (`_m`) and an intercept (`_b`).
 
-Fitting only groups a series frame by entity, and so adds no shuffle.
+Fitting never adds a shuffle. The settings decide how it is done, and all ways give the same values:
+
+- up to some dozens of features are the sums of one aggregation by entity;
+- more are a projection, if the history is short enough for its periods to lie side by side;
+- otherwise windows and measures are fitted as rows, and spread out afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import lookup, named
-from slopewise.functions.numbers import Scaled, in_whole_units
-from slopewise.functions.regression import Line, Weights
-from slopewise.operators import fitting
+from slopewise.functions.columns import lookup
+from slopewise.functions.numbers import Scaled, in_whole_units, scale_of, units_sql
+from slopewise.operators import windows
+from slopewise.operators.fitting import Element, Label, fit_arrays, fit_rows
 from slopewise.operators.resolve import resolve
-from slopewise.operators.series import AGE, lag_series, unreduced_series
+from slopewise.operators.series import AGE, LAGS, is_short, lag_arrays, lag_series, unreduced_series
+from slopewise.plans.formulas import slope, trend_formulas, window
 from slopewise.plans.names import (
     MEASURE,
     WINDOW_NO,
     Layout,
     acceleration_names,
     feature_names,
+    lag_name,
     velocity_names,
 )
-from slopewise.plans.spec import TrendSpec
+from slopewise.plans.spec import PanelSpec, TrendSpec
 
-# An aggregation of many more sums is no longer compiled as one loop, and runs about ten times
-# slower. Beyond these limits, windows and measures are fitted as rows and spread out afterwards.
+# An aggregation of many more sums is no longer compiled as one loop, and runs ten times slower.
 MAX_SUMS = 56
 MAX_WINDOWS_AT_ONCE = 8
 
 
 def trend_features(
-    records: DataFrame, spec: TrendSpec, layout: Layout | str = Layout.WIDE
+    records: DataFrame,
+    spec: TrendSpec,
+    layout: Layout | str = Layout.WIDE,
+    scoring_dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Velocity and acceleration of every measure, per entity and scoring date.
 
     An entity gets rows for a scoring date if it has a record in that date's range. Absent
     periods, nulls and NaN count as 0, so every fit uses all the points of its window.
+    `scoring_dates` replace those of the spec; records after its scoring day are ignored either way.
     """
-    layout = Layout(layout)
-    spec = resolve(records, spec)
-    if spec.aggregate == "sum" and spec.num_month == 1 and _fits_at_once(spec, layout):
+    layout, spec = Layout(layout), resolve(records, spec)
+    scoring_dates = scoring_dates or spec.scoring_dates
+    fits_at_once = _fits_at_once(spec, layout)
+    if fits_at_once and spec.aggregate == "sum" and len(scoring_dates) == 1:
         # A fit is itself a sum, so adding up each period first would only cost a shuffle.
-        return fit_trends(unreduced_series(records, spec), spec, layout)
-    return fit_trends(lag_series(records, spec), spec, layout)
+        return fit_trends(unreduced_series(records, spec, scoring_dates), spec, layout)
+    if not fits_at_once and is_short(spec, scoring_dates):
+        lags = lag_arrays(records, spec, scoring_dates, _in_units(records, spec.measures))
+        return _fit_side_by_side(lags, [scale_of(records, m) for m in spec.measures], spec, layout)
+    return fit_trends(lag_series(records, spec, scoring_dates), spec, layout)
+
+
+def panel_trend_features(
+    panel: DataFrame, spec: TrendSpec, layout: Layout | str = Layout.WIDE
+) -> DataFrame:
+    """The features of a wide lag panel, to try other windows without the source or any shuffle.
+
+    The panel has the spec's keys, the scoring date and `{measure}_tm{age}` columns. The measures
+    default to all that it holds.
+    """
+    if spec.measures is None:
+        newest = lag_name("", 0)
+        found = [name.removesuffix(newest) for name in panel.columns if name.endswith(newest)]
+        spec = spec.but(measures=[name for name in found if name not in spec.exclude])
+    by_age = [[lag_name(m, age) for m in spec.measures] for age in range(spec.feature_range)]
+    if missing := [name for name in chain(spec.labels, *by_age) if name not in panel.columns]:
+        raise ValueError(f"the panel lacks the columns {missing}")
+    scales, *others = {tuple(scale_of(panel, name) for name in names) for names in by_age}
+    if others:
+        raise TypeError("all lags of a measure must have the same number of decimal places")
+    lags = F.array(*(_in_units(panel, names) for names in by_age)).alias(LAGS)
+    return _fit_side_by_side(panel.select(*spec.labels, lags), scales, spec, Layout(layout))
 
 
 def newest_velocity(records: DataFrame, spec: TrendSpec) -> DataFrame:
     """The newest window's slope, under each measure's own name, per entity and scoring date."""
     spec = resolve(records, spec)
-    series, size = lag_series(records, spec), spec.window_size
-    weights = Weights.in_window(F.col(AGE), size)
-    slopes = {m: Line.fit(in_whole_units(series, m), weights, size).slope for m in spec.measures}
-    return series.groupBy(*spec.labels).agg(*named(slopes))
+    slopes = recent_slopes(records, spec, [spec.window_size], spec.scoring_dates)
+    return slopes.toDF(*spec.labels, *spec.measures)
+
+
+def recent_slopes(
+    records: DataFrame, spec: PanelSpec, sizes: Sequence[int], scoring_dates: Sequence[date]
+) -> DataFrame:
+    """Per entity and scoring date, the newest window's slope for each measure and window size."""
+    slopes = {"velo_m": {size: slope(window(size)) for size in sizes}}
+    series = lag_series(records, spec, scoring_dates)
+    return fit_rows(series, spec.labels, _measures(series, spec), slopes)
 
 
 def fit_trends(series: DataFrame, spec: TrendSpec, layout: Layout = Layout.WIDE) -> DataFrame:
     """The features of a series frame, in any layout."""
-    measures = {m: in_whole_units(series, m) for m in spec.measures}
+    measures = _measures(series, spec)
     if not layout.measures_in_rows and _sum_count(spec) <= MAX_SUMS:
         return _fit(series, spec.labels, measures, spec, layout)
 
@@ -82,24 +126,50 @@ def fit_groups(
     aged: DataFrame, spec: TrendSpec, by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """The wide features of each group of rows with an `AGE`, after any further `aggregates`."""
-    measures = {m: in_whole_units(aged, m) for m in spec.measures}
-    return aged.groupBy(*by).agg(*named(aggregates | fitting.feature_aggregates(measures, spec)))
+    return fit_rows(aged, by, _measures(aged, spec), trend_formulas(spec), **aggregates)
+
+
+def _measures(series: DataFrame, spec: PanelSpec) -> windows.Measures:
+    return {measure: in_whole_units(series, measure) for measure in spec.measures}
+
+
+def _in_units(frame: DataFrame, names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(units_sql(frame, name) for name in names)})")
+
+
+def _fit_side_by_side(
+    lags: DataFrame, scales: Sequence[float], spec: TrendSpec, layout: Layout
+) -> DataFrame:
+    by = spec.labels
+    if layout.measures_in_rows:
+        lags = lags.select("*", F.posexplode(F.lit(list(spec.measures))).alias("_index", MEASURE))
+        measures, by = {None: Element("_index", lookup(scales, "_index"))}, [*by, MEASURE]
+    else:
+        measures = {measure: Element(i, scales[i]) for i, measure in enumerate(spec.measures)}
+    fitted = fit_arrays(lags, by, measures, trend_formulas(spec))
+    return _lay_out_windows(fitted, by, list(measures), spec, layout)
 
 
 def _fit(
-    series: DataFrame, by: list[str], measures: fitting.Measures, spec: TrendSpec, layout: Layout
+    series: DataFrame, by: list[str], measures: windows.Measures, spec: TrendSpec, layout: Layout
 ) -> DataFrame:
-    if spec.window_count > MAX_WINDOWS_AT_ONCE:
-        fitted = fitting.fit_window_by_window(series, by, measures, fitting.Windows.of(spec))
-        if layout.windows_in_rows:
-            return fitting.windows_to_rows(fitted, by, measures, spec.start_period)
-        return fitting.windows_to_columns(fitted, by, measures, spec.window_nos)
+    if spec.window_count <= MAX_WINDOWS_AT_ONCE:
+        fitted = fit_rows(series, by, measures, trend_formulas(spec))
+        return _lay_out_windows(fitted, by, list(measures), spec, layout)
+    fitted = windows.fit_window_by_window(series, by, measures, windows.Windows.of(spec))
+    if layout.windows_in_rows:
+        return windows.windows_to_rows(fitted, by, measures, spec.window_count, spec.start_period)
+    return windows.windows_to_columns(fitted, by, measures, spec.window_nos)
 
-    wide = series.groupBy(*by).agg(*named(fitting.feature_aggregates(measures, spec)))
+
+def _lay_out_windows(
+    fitted: DataFrame, by: list[str], labels: list[Label], spec: TrendSpec, layout: Layout
+) -> DataFrame:
+    """Move the windows from columns into rows, if the layout asks for it."""
     if not layout.windows_in_rows:
-        return wide
-    by_window = fitting.unpivot_windows(velocity_names(measures, [None]), spec.window_nos)
-    return wide.select(*by, by_window, *acceleration_names(measures))
+        return fitted
+    by_window = windows.unpivot_windows(velocity_names(labels, [None]), spec.window_nos)
+    return fitted.select(*by, by_window, *acceleration_names(labels))
 
 
 def _measures_to_columns(by_measure: DataFrame, spec: TrendSpec, layout: Layout) -> DataFrame:

@@ -111,6 +111,7 @@ class PanelSpec:
 
     def span_of(self, scoring_dates: Sequence[date]) -> int:
         """Periods from the start of the oldest scoring date's range to the scoring day."""
+        _require(self.age_of(max(scoring_dates)) >= 0, "scoring dates lie after the scoring day")
         return self.age_of(min(scoring_dates)) + self.feature_range
 
     def age_of(self, day: date) -> int:

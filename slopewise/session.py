@@ -6,18 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-STATE_STORE = "spark.sql.streaming.stateStore"
-
 DEFAULT_SETTINGS = {
     # Zoned timestamps then fall on the same day on every machine.
     "spark.sql.session.timeZone": "UTC",
     # Fitting multiplies the rows that it reads, so even small inputs are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Streams accept records however late, so their state has to live on disk and not on the heap.
-    f"{STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method, so Spark had better split the stage's code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark remove its checkpoints of intermediate results once no frame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans several times slower to build.

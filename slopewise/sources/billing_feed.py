@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.dates import ISO_DATE
 from slopewise.sources.stored import StoredTable
+from slopewise.sources.workspace import cached
 
 
 class Field(NamedTuple):
@@ -76,12 +77,11 @@ def ingest(lines: DataFrame, records: StoredTable, quarantine: StoredTable) -> N
     Lines are known by `line_id`. Each table takes only those that it lacks, so a load can be
     repeated, also after a stop between the two writes.
     """
-    parsed, is_good = parse_lines(lines).persist(), F.isnull("reject_reason")
-    try:
-        _append_new(parsed.where(is_good).select("line_id", *FIELD_NAMES), records)
-        _append_new(parsed.where(~is_good).select(*lines.columns, "reject_reason"), quarantine)
-    finally:
-        parsed.unpersist()
+    is_good = F.isnull("reject_reason")
+    with cached(parse_lines(lines)) as parsed:
+        records.insert_missing(parsed.where(is_good).select("line_id", *FIELD_NAMES), ["line_id"])
+        rejected = parsed.where(~is_good).select(*lines.columns, "reject_reason")
+        quarantine.insert_missing(rejected, ["line_id"])
 
 
 def load_report(records: StoredTable, quarantine: StoredTable) -> DataFrame:
@@ -99,9 +99,3 @@ def _is_bad(field: Field) -> Column:
     if field.required:
         return F.isnull(field.name)
     return F.isnull(field.name) & ~F.col(field.text).isin(*NULL_SPELLINGS[field.kind])
-
-
-def _append_new(rows: DataFrame, table: StoredTable) -> None:
-    if table.exists():
-        rows = rows.join(table.read().select("line_id"), "line_id", "left_anti")
-    table.append(rows)

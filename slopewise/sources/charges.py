@@ -17,7 +17,7 @@ LATE_AFTER = timedelta(hours=72)
 
 
 def distinct_charges(charges: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`charge_id` and the given columns of each charge, once. Works on streams too.
+    """`charge_id` and the given columns of each charge, once.
 
     A charge that is delivered again is an exact copy. Comparing all selected columns therefore
     equals comparing ids, and lets each task drop its own copies by hashing.

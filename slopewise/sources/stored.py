@@ -23,12 +23,22 @@ from pyspark.sql.types import StructType
 from slopewise.operators.joins import join_on
 from slopewise.sources.files import Versions, list_folder
 
+ONLY_PARTITION = "all"
+
+# The most folders that appends may spread one partition over.
+MAX_FOLDERS = 16
+
 
 def by_month(column: str) -> str:
     """Partition by the calendar month of a date or timestamp column."""
     return f"trunc(`{column}`, 'MM')"
 
 
+def by_week(column: str) -> str:
+    """Partition by the week, from Monday on, of a date or timestamp column."""
+    return f"trunc(`{column}`, 'WEEK')"
+
+
 def by_bucket(keys: Sequence[str], buckets: int) -> str:
     """Partition by a hash of the keys."""
     return f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {buckets})"
@@ -64,6 +74,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong to."""
+        if self.partition_by is None:
+            return [ONLY_PARTITION]
         return rows.select(F.collect_set(self._partition())).first()[0]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -82,6 +94,16 @@ class StoredTable:
             return self.spark.range(0).select(*nulls)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of `rows` whose keys are not in the partition that they belong to."""
+        if not self.exists():
+            return rows
+        return join_on(rows, self.read(self.partitions_of(rows)).select(*keys), keys, "left_anti")
+
+    def with_stored_neighbours(self, rows: DataFrame) -> DataFrame:
+        """`rows` and all stored rows of their partitions: what a merge reduces and writes back."""
+        return rows.unionByName(self.read(self.partitions_of(rows))) if self.exists() else rows
+
     def overwrite(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table."""
         self.replace_partitions(rows, self.partitions(), **notes)
@@ -94,21 +116,17 @@ class StoredTable:
         self._commit(state, rows, kept | self._write(rows, state), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows without rewriting any."""
+        """Add rows. Only a partition that many appends have scattered is rewritten with them."""
         state = self._state()
-        old = state["folders"]
+        old = {name: parts for name, parts in state["folders"].items() if len(parts) < MAX_FOLDERS}
+        if scattered := state["folders"].keys() - old.keys():
+            rows = rows.unionByName(self.read(scattered))
         grown = {name: old.get(name, []) + new for name, new in self._write(rows, state).items()}
         self._commit(state, rows, old | grown, notes)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
-        """Insert rows, replacing those with the same keys, and rewrite only their partitions.
-
-        The partitioning must follow from the keys. `rows` is read more than once.
-        """
-        if self.exists():
-            stored = self.read(self.partitions_of(rows))
-            rows = rows.unionByName(join_on(stored, rows.select(*keys), keys, "left_anti"))
-        self.replace_partitions(rows, **notes)
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
+        """Append the rows that the table is `lacking`, so that a repeated call adds none."""
+        self.append(self.lacking(rows, keys), **notes)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version no longer uses.
@@ -132,7 +150,7 @@ class StoredTable:
 
     def _partition(self) -> Column:
         if self.partition_by is None:
-            return F.lit("all")
+            return F.lit(ONLY_PARTITION)
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("null"))
 
     def _partitions_in(self, folder: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-None of them has a watermark, because no record is too late to count. Each applies its
-micro-batches so that a replay changes nothing, which makes restarts exact.
+No record is too late to count, so no watermark could ever clear a state store. What a stream has
+to remember lies in partitioned tables instead, of which a micro-batch reads only the part that it
+touches. Replaying a micro-batch changes nothing, which makes restarts exact.
 """

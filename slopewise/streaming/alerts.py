@@ -1,14 +1,14 @@
 """Alert on steep weekly declines in a stream of daily records.
 
-The state store holds the record that counts for each weekday of each entity and week, and emits
-a week's total whenever a record touches it. Totals and alerts are stored by week, so a batch
-rereads and rewrites only the weeks that it can affect.
+Each entity's weekly total is stored with the record that counts for each day of the week. Totals
+and alerts are laid out by week, so a batch rereads and rewrites only the weeks that it can affect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from slopewise.functions import dates
 from slopewise.functions.columns import add_up, indexes, named
 from slopewise.functions.numbers import usable
-from slopewise.functions.regression import Line
-from slopewise.operators.series import AGE, value_at
-from slopewise.operators.snapshot import picked, ranked
+from slopewise.maintenance.carried import COUNTED_RECORDS
+from slopewise.operators.series import AGE, LAGS, pivot_picks, value_at, weighted_sum
+from slopewise.plans.formulas import slope, window
 from slopewise.plans.names import lag_name
 from slopewise.plans.spec import PanelSpec
 from slopewise.sources.stored import StoredTable
+from slopewise.streaming.picks import carried_columns, prepare, refresh_touched
 from slopewise.streaming.runner import StreamRunner
-from slopewise.streaming.trends import require_pick
 
 WEEK_END = "week_end"
 WEEKS_COMPARED = 3
@@ -43,11 +43,12 @@ def maintain_decline_alerts(
     week without records counts as 0, so falling silent raises an alert too. Late records correct
     or withdraw alerts. Both tables must be partitioned by `WEEK_END`.
     """
-    require_pick(spec)
+    records, spec = prepare(records, spec)
+    day = dates.calendar_date(records, spec.date_column)
 
-    def apply(changed: DataFrame) -> None:
-        weeks, last_day = changed.select(F.collect_set(WEEK_END), F.max("_last_day")).first()
-        totals.upsert(changed.drop("_last_day"), [*spec.keys, WEEK_END])
+    def apply(batch: DataFrame) -> None:
+        weeks, last_day = batch.select(F.collect_set(WEEK_END), F.max(day)).first()
+        refresh_touched(batch, totals, [*spec.keys, WEEK_END], partial(_weekly_totals, spec=spec))
 
         judged_through = date.fromisoformat(alerts.notes().get("judged_through", str(date.min)))
         newest = max(judged_through, last_day or date.min)
@@ -57,20 +58,17 @@ def maintain_decline_alerts(
         raised = _judge(totals.read(_neighbours(due, -1)), spec, due)
         alerts.replace_partitions(raised, emptied=due, judged_through=newest.isoformat())
 
-    return runner.for_each_change(_weekly_totals(records, spec), "decline_alerts", apply)
+    in_weeks = records.withColumn(WEEK_END, F.date_add(day, 6 - F.weekday(day)))
+    return runner.for_each_batch(in_weeks, "decline_alerts", apply)
 
 
 def _weekly_totals(records: DataFrame, spec: PanelSpec) -> DataFrame:
-    day, weekday = dates.calendar_date(records, spec.date_column), F.col("_weekday")
-    ranking = ranked(records, spec.order_by, usable(records, spec.measure))
-    counted = (picked(F.when(weekday == d, F.col("_ranking")), spec.aggregate) for d in range(7))
-    total = add_up([F.coalesce(value, F.lit(0).cast("long")) for value in counted])
-    return (
-        records.where(day.isNotNull())
-        .select(*spec.keys, *named({"_day": day, "_weekday": F.weekday(day), "_ranking": ranking}))
-        .groupBy(*spec.keys, F.date_add("_day", 6 - weekday).alias(WEEK_END))
-        .agg(total.alias("total"), F.max("_day").alias("_last_day"))
-    )
+    by, payload = [*spec.keys, WEEK_END], F.struct(spec.measure, *carried_columns(spec))
+    age = F.datediff(WEEK_END, dates.calendar_date(records, spec.date_column))
+    days = {f"_day{i}": F.get(LAGS, i)[spec.measure] for i in range(7)}
+    weeks = pivot_picks(records.withColumn(AGE, age), spec, 7, by, payload).withColumns(days)
+    total = add_up([F.coalesce(usable(weeks, day), F.lit(0).cast("long")) for day in days])
+    return weeks.select(*by, total.alias("total"), F.col(LAGS).alias(COUNTED_RECORDS))
 
 
 def _neighbours(weeks: Iterable[date], direction: int) -> set[date]:
@@ -83,12 +81,13 @@ def _judge(totals: DataFrame, spec: PanelSpec, weeks: Collection[date]) -> DataF
     ages = reversed(range(WEEKS_COMPARED))
     lags = {lag_name("total", age): value_at(totals, "total", age) for age in ages}
     first, second, last = map(F.col, lags)
+    velocity = weighted_sum(totals, "total", slope(window(WEEKS_COMPARED)))
     return (
-        totals.withColumn(AGE, F.explode(indexes(WEEKS_COMPARED)))
+        totals.repartition(*spec.keys)
+        .withColumn(AGE, F.explode(indexes(WEEKS_COMPARED)))
         .withColumn(WEEK_END, F.date_add(WEEK_END, 7 * F.col(AGE)))
         .where(F.array_contains(dates.literals(weeks), F.col(WEEK_END)))
         .groupBy(*spec.keys, WEEK_END)
-        .agg(*named(lags))
+        .agg(*named(lags), velocity.alias("velo_m"))
         .where((first > second) & (second > last) & (2 * last <= first))
-        .withColumn("velo_m", Line.through([last, second, first]).slope)
     )

@@ -1,14 +1,10 @@
-"""Streams over single charges, which come late and sometimes twice.
-
-A copy may follow its charge after any delay, so the state store remembers every charge. Run
-these streams with the RocksDB state store, as `session.build_session` does.
-"""
+"""Streams over single charges, which come late and sometimes twice."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,75 +12,105 @@ from slopewise.functions import dates
 from slopewise.functions.columns import indexes
 from slopewise.operators.ranges import latest_date
 from slopewise.operators.resolve import NO_RECORDS_DAY
-from slopewise.operators.series import AGE, window_line
-from slopewise.sources.charges import amount_sum, distinct_charges, is_late, with_service_group
+from slopewise.operators.series import AGE, weighted_sum
+from slopewise.operators.snapshot import pick_record
+from slopewise.plans.formulas import line_at, slope, window
+from slopewise.sources.charges import amount_sum, is_late, with_service_group
 from slopewise.sources.stored import StoredTable
+from slopewise.streaming.ledger import Ledger
 from slopewise.streaming.runner import StreamRunner
 
+# What a day remembers of its first charge besides the amount, so that an earlier one can oust it.
+FIRST_CHARGE = ("first_charged_at", "first_charge_id")
+
+# Without a fixed type, a stored sum would gain ten digits with every batch.
+AMOUNT_SUM_TYPE = "decimal(22,2)"
+
 
 def maintain_daily_snapshot(
-    charges: DataFrame, keys: Sequence[str], table: StoredTable, runner: StreamRunner
+    charges: DataFrame, keys: Sequence[str], days: StoredTable, ledger: Ledger, runner: StreamRunner
 ) -> StreamingQuery:
-    """Keep one row per entity and day of charging; each batch upserts the days that it changed."""
-    days = (
-        distinct_charges(charges, [*keys, "charged_at", "received_at", "amount"])
-        .groupBy(*keys, F.to_date("charged_at").alias("day_id"))
-        .agg(
-            F.count("*").alias("charge_count"),
-            amount_sum().alias("amount_sum"),
-            F.min_by("amount", F.struct("charged_at", "charge_id")).alias("first_amount"),
-            F.count_if(is_late()).alias("late_count"),
+    """Keep one row per entity and day of charging. `days` should be partitioned by `day_id`."""
+
+    def add(new: DataFrame) -> DataFrame:
+        one_charge_days = new.select(
+            *keys,
+            F.to_date("charged_at").alias("day_id"),
+            F.col("charged_at").alias("first_charged_at"),
+            F.col("charge_id").alias("first_charge_id"),
+            F.col("amount").alias("first_amount"),
+            F.lit(1).alias("charge_count"),
+            F.coalesce("amount", F.lit(0)).alias("amount_sum"),
+            is_late().cast("int").alias("late_count"),
+        )
+        return pick_record(
+            days.with_stored_neighbours(one_charge_days),
+            [*keys, "day_id"],
+            FIRST_CHARGE,
+            charge_count=F.sum("charge_count"),
+            amount_sum=F.sum("amount_sum").cast(AMOUNT_SUM_TYPE),
+            late_count=F.sum("late_count"),
         )
-    )
-    return runner.for_each_change(
-        days, "daily_snapshot", lambda changed: table.upsert(changed, [*keys, "day_id"])
-    )
 
+    def apply(batch: DataFrame) -> None:
+        ledger.count_once(batch, days, add)
 
-def set_late_charges_aside(charges: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
-    """Append each charge that came too late for live figures to a Parquet table, once."""
-    late = charges.where(is_late()).dropDuplicates()
-    return runner.start(late.writeStream.format("parquet").option("path", path), "late_charges")
+    needed = charges.select("charge_id", *keys, "charged_at", "received_at", "amount")
+    return runner.for_each_batch(needed, "daily_snapshot", apply)
 
 
 def maintain_service_velocity(
     charges: DataFrame,
     services: DataFrame,
+    *,
+    late_charges: StoredTable,
     daily_sums: StoredTable,
     velocities: StoredTable,
+    ledger: Ledger,
     runner: StreamRunner,
     window_days: int = 7,
 ) -> StreamingQuery:
-    """Keep the sliding velocity of each service group's daily revenue, without late charges.
+    """Keep the sliding velocity of each service group's daily revenue, with late charges set aside.
 
-    The stream maintains one sum per group and day. That table is small at any volume of charges,
-    so the windows are simply rebuilt from it; a new day thus also moves silent groups on.
+    `daily_sums` has one row per group and day. That table is small at any volume of charges, so
+    the windows are simply rebuilt from it; a new day thus also moves silent groups on.
     """
-    punctual = distinct_charges(charges.where(~is_late()), ["service_code", "charged_at", "amount"])
-    days = (
-        with_service_group(punctual, services)
-        .groupBy("service_group", F.to_date("charged_at").alias("day_id"))
-        .agg(F.count("*").alias("charge_count"), amount_sum().alias("amount"))
-    )
 
-    def apply(changed: DataFrame) -> None:
-        daily_sums.upsert(changed, ["service_group", "day_id"])
+    def add(new: DataFrame) -> DataFrame:
+        days = (
+            with_service_group(new, services)
+            .groupBy("service_group", F.to_date("charged_at").alias("day_id"))
+            .agg(F.count("*").alias("charge_count"), amount_sum().alias("amount_sum"))
+        )
+        return _add_up(daily_sums.with_stored_neighbours(days), "day_id")
+
+    def apply(batch: DataFrame) -> None:
+        late_charges.insert_missing(batch.where(is_late()).distinct(), ["charge_id"])
+        needed = batch.select("charge_id", "service_code", "charged_at", "received_at", "amount")
+        ledger.count_once(needed.where(~is_late()), daily_sums, add)
         velocities.overwrite(_sliding_velocity(daily_sums.read(), window_days))
 
-    return runner.for_each_change(days, "service_velocity", apply)
+    return runner.for_each_batch(charges, "service_velocity", apply)
 
 
 def _sliding_velocity(days: DataFrame, size: int) -> DataFrame:
     newest = dates.literal(latest_date(days, "day_id") or NO_RECORDS_DAY)
-    line = window_line(days, "amount", size)
-    return (
+    in_windows = (
         days.withColumn(AGE, F.explode(indexes(size)))
-        .groupBy("service_group", F.date_add("day_id", AGE).alias("window_end"))
-        .agg(
-            F.sum("charge_count").alias("charge_count"),
-            F.sum("amount").cast(days.schema["amount"].dataType).alias("amount_sum"),
-            line.slope.alias("velo_m"),
-            line.value_at(size).alias("velo_b"),
-        )
+        .withColumn("window_end", F.date_add("day_id", AGE))
         .where(F.col("window_end") <= newest)
     )
+    return _add_up(
+        in_windows,
+        "window_end",
+        weighted_sum(days, "amount_sum", slope(window(size))).alias("velo_m"),
+        weighted_sum(days, "amount_sum", line_at(window(size), size)).alias("velo_b"),
+    )
+
+
+def _add_up(days: DataFrame, date_column: str, *aggregates: Column) -> DataFrame:
+    return days.groupBy("service_group", date_column).agg(
+        F.sum("charge_count").alias("charge_count"),
+        F.sum("amount_sum").cast(AMOUNT_SUM_TYPE).alias("amount_sum"),
+        *aggregates,
+    )

@@ -1,0 +1,49 @@
+"""Merge micro-batches into tables whose rows carry the records that count for them.
+
+A batch is merged by picking again among the carried records and the new ones. Picking does not
+depend on order or repetition, so late, repeated and replayed records all give a batch job's result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from slopewise.functions import dates
+from slopewise.maintenance.carried import counted_records
+from slopewise.operators.joins import join_on
+from slopewise.operators.resolve import with_measures
+from slopewise.plans.spec import PICKS, PanelSpec
+from slopewise.sources.stored import StoredTable
+
+
+def prepare[Spec: PanelSpec](records: DataFrame, spec: Spec) -> tuple[DataFrame, Spec]:
+    """The dated records, narrowed to the columns that are carried, and the completed spec."""
+    if spec.aggregate not in PICKS:
+        raise ValueError(f"only the aggregates {PICKS} are unaffected by repeated records")
+    spec = with_measures(records, spec)
+    is_dated = dates.calendar_date(records, spec.date_column).isNotNull()
+    return records.where(is_dated).select(spec.columns), spec
+
+
+def carried_columns(spec: PanelSpec) -> list[str]:
+    """What it takes, besides keys and measures, to date a stored record and rank it again."""
+    return [name for name in spec.columns if name not in (*spec.keys, *spec.measures)]
+
+
+def refresh_touched(
+    batch: DataFrame,
+    table: StoredTable,
+    keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace each row that the batch has records for by a summary of those and its own."""
+    if not table.exists():
+        table.overwrite(summarize(batch))
+        return
+    touched = batch.select(*keys).distinct()
+    stored = table.read(table.partitions_of(batch))
+    earlier = counted_records(join_on(stored, touched, keys, "left_semi"), keys)
+    untouched = join_on(stored, touched, keys, "left_anti")
+    table.replace_partitions(summarize(batch.unionByName(earlier)).unionByName(untouched))

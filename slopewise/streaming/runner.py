@@ -1,4 +1,4 @@
-"""Start streams and wait for them."""
+"""Start streams that hand their micro-batches to a function."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass(frozen=True)
@@ -16,51 +16,21 @@ class StreamRunner:
     Attributes:
         checkpoint_root: A shared folder. A stream that is started again with the same folder
             resumes where it stopped.
-        interval: Time between micro-batches, such as `"1 minute"`. Without one, a stream works
+        interval: Time between micro-batches, such as `"1 hour"`. Without one, a stream works
             off everything that has arrived and then stops.
     """
 
     checkpoint_root: str
     interval: str | None = None
 
-    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.checkpoint_root}/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
     def for_each_batch(
         self, rows: DataFrame, name: str, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Hand the new or changed rows of each micro-batch to `apply`, at least once."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-        return self.start(writer, name)
-
-    def for_each_change(
-        self, aggregates: DataFrame, name: str, apply: Callable[[DataFrame], None]
-    ) -> StreamingQuery:
-        """Like `for_each_batch` for a stateful stream, whose state each batch updates only once."""
-
-        def apply_cached(batch: DataFrame) -> None:
-            # Spark cannot cache the raw output of a sort-based streaming aggregation, whose sort
-            # order names columns of the stream's own plan. Coalescing drops that order for free.
-            partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            batch = batch.coalesce(partitions).persist()
-            try:
-                apply(batch)
-            finally:
-                batch.unpersist()
-
-        return self.for_each_batch(aggregates, name, apply_cached)
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while any(query.isActive for query in queries):
-            for query in queries:
-                query.awaitTermination(1)
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+        """Hand each micro-batch to `apply`. One that was cut short comes again, unchanged."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return (
+            rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
+            .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
+            .trigger(**trigger)
+            .start()
+        )

@@ -1,18 +1,16 @@
 """Keep a feature table current from a stream of records.
 
 Each row stores, next to its features, the one record that counts for each period of its range.
-A batch is merged by picking again among those and the new records. Picking does not depend on
-order or repetition, so late, repeated and replayed records all give the batch job's result.
-Scoring dates only move forward, so a record that has left the range can be forgotten, and the
-state stays bounded without a watermark.
+Scoring dates only move forward, so a record that has left the range can be forgotten, and a row
+keeps its size however long the stream runs.
 
 The table should be partitioned `by_bucket` of the keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopewise.functions import dates
 from slopewise.maintenance.carried import counted_records, fit_and_carry
-from slopewise.operators.joins import join_on
 from slopewise.operators.ranges import latest_date
-from slopewise.operators.resolve import NO_RECORDS_DAY, with_measures
+from slopewise.operators.resolve import NO_RECORDS_DAY
 from slopewise.operators.series import AGE, SCORED_ON, line_up, with_age
 from slopewise.operators.snapshot import PERIOD, reduce_records, with_period
 from slopewise.plans.names import SCORING_DATE
-from slopewise.plans.spec import PICKS, PanelSpec, TrendSpec
+from slopewise.plans.spec import TrendSpec
 from slopewise.sources.stored import StoredTable
+from slopewise.streaming.picks import carried_columns, prepare, refresh_touched
 from slopewise.streaming.runner import StreamRunner
 
-Scoring = Callable[[DataFrame, TrendSpec], DataFrame]
-
 
 def maintain_newest_trends(
     records: DataFrame, spec: TrendSpec, table: StoredTable, runner: StreamRunner
@@ -41,19 +37,19 @@ def maintain_newest_trends(
     A batch recomputes only the entities that it has records for. When it brings a newer date,
     everyone moves on, and entities left without a record in range are deleted.
     """
-    records, spec = _prepare(records, spec)
+    records, spec = prepare(records, spec)
 
     def apply(batch: DataFrame) -> None:
         noted = table.notes().get("scoring_day")
         stored_day = date.fromisoformat(noted) if noted else None
         newest = max(filter(None, [stored_day, latest_date(batch, spec.date_column)]), default=None)
-        current = spec.but(scoring_day=newest or NO_RECORDS_DAY)
+        score = partial(_score_on_shared_day, spec=spec.but(scoring_day=newest or NO_RECORDS_DAY))
         if newest == stored_day:
-            _refresh_touched(batch, current, table, _score_on_shared_day)
+            refresh_touched(batch, table, spec.keys, score)
         else:
             if table.exists():
-                batch = batch.unionByName(counted_records(table.read(), spec))
-            table.overwrite(_score_on_shared_day(batch, current), scoring_day=newest.isoformat())
+                batch = batch.unionByName(counted_records(table.read(), spec.keys))
+            table.overwrite(score(batch), scoring_day=newest.isoformat())
 
     return runner.for_each_batch(records, "newest_trends", apply)
 
@@ -62,45 +58,16 @@ def maintain_own_day_trends(
     records: DataFrame, spec: TrendSpec, table: StoredTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Keep every entity's features as of its own newest period, however long ago that was."""
-    records, spec = _prepare(records, spec)
+    records, spec = prepare(records, spec)
 
     def apply(batch: DataFrame) -> None:
-        _refresh_touched(batch, spec, table, _score_on_own_day)
+        refresh_touched(batch, table, spec.keys, partial(_score_on_own_day, spec=spec))
 
     return runner.for_each_batch(records, "own_day_trends", apply)
 
 
-def require_pick(spec: PanelSpec) -> None:
-    if spec.aggregate not in PICKS:
-        raise ValueError(f"only the aggregates {PICKS} are unaffected by repeated records")
-
-
-def _prepare(records: DataFrame, spec: TrendSpec) -> tuple[DataFrame, TrendSpec]:
-    """The dated records, narrowed to the columns that are stored."""
-    require_pick(spec)
-    spec = with_measures(records, spec)
-    is_dated = dates.calendar_date(records, spec.date_column).isNotNull()
-    return records.where(is_dated).select(spec.columns), spec
-
-
-def _carried(spec: TrendSpec) -> list[str]:
-    """What it takes, besides keys and measures, to date a stored record and rank it again."""
-    return [name for name in spec.columns if name not in (*spec.keys, *spec.measures)]
-
-
-def _refresh_touched(batch: DataFrame, spec: TrendSpec, table: StoredTable, score: Scoring) -> None:
-    if not table.exists():
-        table.overwrite(score(batch, spec))
-        return
-    touched = batch.select(*spec.keys).distinct()
-    stored = table.read(table.partitions_of(batch))
-    earlier = counted_records(join_on(stored, touched, spec.keys, "left_semi"), spec)
-    untouched = join_on(stored, touched, spec.keys, "left_anti")
-    table.replace_partitions(score(batch.unionByName(earlier), spec).unionByName(untouched))
-
-
 def _score_on_shared_day(records: DataFrame, spec: TrendSpec) -> DataFrame:
-    span, carried = spec.feature_range, _carried(spec)
+    span, carried = spec.feature_range, carried_columns(spec)
     periods = line_up(with_age(records, spec, span), spec, span, carry=carried)
     periods = periods.withColumn(SCORED_ON, dates.literal(spec.scoring_day))
     features = fit_and_carry(periods, spec, [*spec.keys, SCORED_ON], carried)
@@ -108,12 +75,13 @@ def _score_on_shared_day(records: DataFrame, spec: TrendSpec) -> DataFrame:
 
 
 def _score_on_own_day(records: DataFrame, spec: TrendSpec) -> DataFrame:
+    carried = carried_columns(spec)
     # Picking comes first, so that the window sees one row per period even of a hot entity.
     periods = (
-        reduce_records(with_period(records, spec), spec, [*spec.keys, PERIOD], _carried(spec))
+        reduce_records(with_period(records, spec), spec, [*spec.keys, PERIOD], carried)
         .withColumn("scoring_day", F.max(PERIOD).over(Window.partitionBy(*spec.keys)))
         .withColumn(AGE, dates.age(PERIOD, "scoring_day", spec.mode))
         .where(F.col(AGE) < spec.feature_range)
     )
     by, observed = [*spec.keys, "scoring_day"], F.count("*").cast("int")
-    return fit_and_carry(periods, spec, by, _carried(spec), observed_periods=observed)
+    return fit_and_carry(periods, spec, by, carried, observed_periods=observed)

@@ -72,6 +72,14 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, frame, tmp_path):
     assert_same_rows(table.read(), unbroken.where(~is_may).union(may))
 
 
+def test_a_stray_old_date_does_not_backfill_a_century(spark, frame, tmp_path):
+    months = [date(1900, 1, 1), date(2019, 4, 1), date(2019, 5, 1)]
+    table = StoredTable(spark, str(tmp_path), by_month("month_id"))
+    built = backfill(frame(SCHEMA, [(1, month, 5) for month in months]), SPEC, table)
+    assert built == [date(1900, 3, 1), *months[1:]]
+    assert (table.partitions(), table.version) == (list(map(str, built)), 2)
+
+
 def test_an_advance_needs_only_that_days_records(spark, frame, tmp_path):
     start, spec = date(2019, 5, 3), SPEC.but(mode="daily", num_month=1)
     following = start + timedelta(1)

@@ -1,11 +1,11 @@
 """Runs whose settings come from a table."""
 
+from datetime import date
 from itertools import product
 
-import pytest
-
 from slopewise import TrendSpec
 from slopewise.operators import runs
+from tests.compare import assert_same_rows
 
 BASE = TrendSpec(keys=["key"], date_column="day", measures=["y"])
 SCHEMA = """
@@ -40,7 +40,10 @@ def test_skipped_runs_are_reported_and_the_others_go_on(frame, caplog):
     ]
 
 
-def test_too_many_runs_are_refused_and_not_cut_off(frame):
-    rows = [(i, "monthly", 7, 3, 2, 1, None, None) for i in range(runs.MAX_RUNS + 1)]
-    with pytest.raises(ValueError, match="several batches"):
-        runs.load_runs(frame(SCHEMA, rows), BASE)
+def test_more_runs_than_share_a_scan_are_all_run(frame):
+    rows = [(i, "monthly", 4 + i, 3, i, 2, None, None) for i in range(5)]
+    months = [(1, date(2019, month, 1), month**2) for month in range(1, 10)]
+    records, settings = frame("key int, day date, y int", months), frame(SCHEMA, rows)
+    in_batches = runs.trend_runs(records, BASE, settings, runs_per_scan=2).toArrow()
+    assert set(in_batches["run_id"].to_pylist()) == set(range(5))
+    assert_same_rows(in_batches, runs.trend_runs(records, BASE, settings))

@@ -3,7 +3,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from slopewise.sources import stored
 from slopewise.sources.files import Versions
 from slopewise.sources.stored import StoredTable, by_month
 from slopewise.sources.workspace import materialize, new_workspace, shared_root
@@ -32,13 +34,31 @@ def test_rows_are_laid_out_and_read_by_partition(table):
     assert table.read(["1999-01-01"]).columns == ["key", "day", "y"]
 
 
-def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(table, frame):
+def test_a_merge_leaves_other_partitions_alone(table, frame):
     april_files = table.read(["2019-04-01"]).inputFiles()
-    table.upsert(frame(SCHEMA, [(None, MAY, 21), (4, MAY, 50)]), ["key", "day"])
+    touched = table.with_stored_neighbours(frame(SCHEMA, [(None, MAY, 21), (4, MAY, 50)]))
+    table.replace_partitions(touched.groupBy("key", "day").agg(F.max("y").alias("y")))
     assert rows(table.read()) == ROWS - {(None, MAY, 20)} | {(None, MAY, 21), (4, MAY, 50)}
     assert table.read(["2019-04-01"]).inputFiles() == april_files
 
 
+def test_only_missing_keys_are_inserted_and_null_is_a_key(table, frame):
+    offered = frame(SCHEMA, [(None, MAY, 21), (4, MAY, 50)])
+    assert not any("2019-04-01" in file for file in table.lacking(offered, ["key"]).inputFiles())
+    for _ in range(2):
+        table.insert_missing(offered, ["key"])
+    assert (rows(table.read()), table.read().count()) == (ROWS | {(4, MAY, 50)}, 5)
+
+
+def test_a_partition_that_appends_have_scattered_is_compacted(table, frame, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    added = [(8, MAY, 80), (9, MAY, 90)]
+    for row in added:
+        table.append(frame(SCHEMA, [row]))
+    assert (rows(table.read()), table.read().count()) == (ROWS | set(added), 6)
+    assert len(table.read([MAY]).inputFiles()) == 1
+
+
 def test_a_partition_can_be_emptied(table, frame):
     table.replace_partitions(frame(SCHEMA, []), emptied=["2019-05-01", "null"])
     assert rows(table.read()) == {(1, APRIL, 10)}

@@ -6,12 +6,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slopewise.jobs import features_sql, streams, streams_sql
 from slopewise.jobs.catalog import FOUR_WEEKS, USAGE_SCHEMA
 from slopewise.jobs.panels import DATE_COLUMNS
 from slopewise.sources.stored import StoredTable
 from slopewise.sources.tables import stream_table
+from slopewise.streaming.ledger import Ledger
 from slopewise.streaming.runner import StreamRunner
 from slopewise.streaming.trends import maintain_own_day_trends
 from tests.compare import assert_matches_sql
@@ -19,8 +22,8 @@ from tests.failures import stop_before_commit
 
 # Each stream's table, its commits per batch, and its result.
 STREAMS = {
-    streams.stream_daily_snapshot: ("charges", 1, streams_sql.DAILY_CHARGE_SNAPSHOT),
-    streams.stream_service_velocity: ("charges", 2, streams_sql.SERVICE_GROUP_VELOCITY),
+    streams.stream_daily_snapshot: ("charges", 2, streams_sql.DAILY_CHARGE_SNAPSHOT),
+    streams.stream_service_velocity: ("charges", 4, streams_sql.SERVICE_GROUP_VELOCITY),
     streams.stream_trend_features: ("revenue_monthly", 1, features_sql.NEWEST_MONTH_TRENDS),
     streams.stream_latest_usage_trend: ("usage_daily", 1, streams_sql.LAST_ACTIVE_DAY_TRENDS),
     streams.stream_decline_alerts: ("usage_daily", 2, streams_sql.WEEKLY_DECLINE_ALERTS),
@@ -63,6 +66,26 @@ def test_loads_that_come_late_and_twice_with_a_stop_in_between(spark, awkward_di
     assert_matches_sql(job(spark, inbox.data_dir, state_dir), statement, inbox.data_dir)
 
 
+@pytest.mark.parametrize("commit", [1, 2], ids=["before the sums", "before the ledger"])
+def test_a_ledger_counts_each_event_once_wherever_it_stops(spark, frame, tmp_path, commit):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", "id", "day")
+    sums = StoredTable(spark, f"{tmp_path}/sums")
+
+    def add(new: DataFrame) -> DataFrame:
+        return sums.with_stored_neighbours(new.select("y")).select(F.sum("y").alias("y"))
+
+    def deliver(*ids: int) -> None:
+        events = [(i, date(2019, i, 1), 10**i) for i in ids]
+        ledger.count_once(frame("id int, day date, y long", events), sums, add)
+
+    deliver(1, 2, 2)
+    with stop_before_commit(commit):
+        deliver(2, 3)
+    for ids in [(2, 3), (2, 3), (1, 3, 4)]:
+        deliver(*ids)
+    assert sums.read().collect() == [(11110,)]
+
+
 def test_silence_raises_an_alert_and_a_late_record_withdraws_it(spark, awkward_dir, tmp_path):
     inbox, sunday = Inbox(tmp_path / "data", "usage_daily", awkward_dir), date(2019, 5, 26)
 
@@ -87,7 +110,7 @@ def test_very_late_charges_are_set_aside_once(spark, awkward_dir, tmp_path):
         inbox.deliver(inbox.source)
         streams.stream_service_velocity(spark, inbox.data_dir, str(tmp_path))
     late = "SELECT DISTINCT * FROM charges WHERE received_at > charged_at + INTERVAL 72 HOUR"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/late_charges"), late, awkward_dir)
+    assert_matches_sql(StoredTable(spark, f"{tmp_path}/late_charges").read(), late, awkward_dir)
 
 
 def test_a_running_stream_takes_in_each_new_file(spark, awkward_dir, tmp_path):

@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from slopewise import Layout, TrendSpec, trend_features, trend_features_on_request
+from slopewise import (
+    Layout,
+    TrendSpec,
+    lag_panel,
+    panel_trend_features,
+    trend_features,
+    trend_features_on_request,
+)
 from slopewise.plans.names import feature_names
 from slopewise.plans.spec import PICKS, SUMMARIES
 from tests import brute_force
@@ -104,6 +111,42 @@ def test_all_layouts_hold_the_same_values(frame, measure_count, feature_range):
             assert values == brute_force.features(series[m], 3, 2), (layout, m)
 
 
+@pytest.mark.parametrize("aggregate", ["first", "last", "max"])
+def test_rows_per_measure_come_from_the_same_records_as_the_wide_row(frame, aggregate):
+    random, values = Random(0), [None, nan, 0.0, 1.5, -2.5]
+    rows = [
+        (random.choice([None, 1, 2]), MAY - relativedelta(months=random.randrange(12)), 0, y, fee)
+        for y in values * 4
+        for fee in (None, Decimal("-0.07"), Decimal("19.99"))
+    ]
+    records = frame(f"{SCHEMA}, fee decimal(12,2)", [*rows, (3, MAY, 0, inf, None)])
+    spec = SPEC.but(num_month=3, aggregate=aggregate)
+    by_measure = trend_features(records, spec, Layout.BY_MEASURE).collect()
+    wide = {row[:2]: row for row in trend_features(records, spec).collect()}
+    assert len(by_measure) == 2 * len(wide)
+    for row in by_measure:
+        names = feature_names([row.measure], spec.window_nos)
+        assert list(row[3:]) == [wide[row[:2]][name] for name in names]
+
+
+@pytest.mark.parametrize("layout", [Layout.WIDE, Layout.LONG])
+@pytest.mark.parametrize("stride", [0, 1])
+def test_a_panel_gives_the_features_of_its_source(frame, layout, stride):
+    records = frame(SCHEMA, monthly([30.0, ..., None, 12.0, nan, inf, 6.0]) + monthly([2.0], None))
+    panel = lag_panel(records, SPEC.but(num_month=2)).frame
+    spec = SPEC.but(num_month=2, window_size=4, stride_size=stride)
+    expected = trend_features(records, spec, layout)
+    assert_same_rows(panel_trend_features(panel, spec, layout), expected)
+
+
+def test_a_panel_must_hold_the_whole_range_in_one_unit(frame):
+    panel = frame("key int, month_id date, y_tm1 decimal(9,2), y_tm0 int", [])
+    with pytest.raises(ValueError, match="y_tm2"):
+        panel_trend_features(panel, SPEC.but(feature_range=3))
+    with pytest.raises(TypeError, match="decimal places"):
+        panel_trend_features(panel, SPEC.but(feature_range=2, window_size=2))
+
+
 def test_an_entity_has_rows_only_where_a_record_is_in_range(frame):
     records = monthly([1.0]) + monthly([...] * 8 + [1.0], 2) + monthly([...] * 10 + [1.0], 3)
     labels = by_label(trend_features(frame(SCHEMA, records), SPEC.but(num_month=4)))
