@@ -200,6 +200,11 @@ def velocity_moments(spark: SparkSession, data_dir: str, wide: bool = False) ->
     return moments.velocity_moments(revenue, NEWEST_MONTH, wide=wide)
 
 
+def velocity_moments_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression sums of all revenue windows as one row of 60 columns per subscriber."""
+    return velocity_moments(spark, data_dir, wide=True)
+
+
 def acceleration_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression sums behind each revenue acceleration."""
     revenue = read_table(spark, data_dir, "revenue_monthly")

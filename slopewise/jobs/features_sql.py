@@ -41,13 +41,15 @@ _ACCELERATION_COLUMNS = "max(accel_m) AS accel_m, max(accel_b) AS accel_b"
 _NEWEST_REVENUE_FITS = f"{REVENUE_CELLS}, {panel(REVENUE_MEASURES, 'month', 7)}, {fits()}"
 
 
-def _moment_columns(prefix: str) -> str:
+def _moment_columns(prefix: str, spread_windows: int = 0) -> str:
     terms = {"xy": "x * y", "x": "x", "x2": "x * x", "y": "y", "y2": "y * y"}
+    windows = {f"_pm{j}": f"j = {j}" for j in range(spread_windows)} or {"": "true"}
     return ", ".join(
-        f"CAST(sum({term}) FILTER (measure = '{m}') AS {'DOUBLE' if 'y' in term else 'INT'})"
-        f" AS {prefix}_{moment}_window_{m}"
+        f"CAST(sum({term}) FILTER (measure = '{m}' AND {in_window})"
+        f" AS {'DOUBLE' if 'y' in term else 'INT'}) AS {prefix}_{moment}_window_{m}{suffix}"
         for moment, term in terms.items()
         for m in REVENUE_MEASURES
+        for suffix, in_window in windows.items()
     )
 
 
@@ -208,6 +210,11 @@ VELOCITY_MOMENTS = f"""
     SELECT {SUBSCRIBER}, month_id, j AS window_no, {_moment_columns("sumv")}
     FROM windowed GROUP BY ALL"""
 
+WIDE_VELOCITY_MOMENTS = f"""
+    WITH {REVENUE_CELLS}, {panel(REVENUE_MEASURES, "month", 7)}, {windowed(7, 3, 2)}
+    SELECT {SUBSCRIBER}, month_id, {_moment_columns("sumv", spread_windows=3)}
+    FROM windowed GROUP BY ALL"""
+
 ACCELERATION_MOMENTS = f"""
     WITH {_NEWEST_REVENUE_FITS}
     SELECT {SUBSCRIBER}, month_id, {_moment_columns("suma")}

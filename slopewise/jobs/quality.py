@@ -9,10 +9,12 @@ from slopewise.jobs.catalog import (
     BILLED_MEASURES,
     CLOSING_DAY,
     DATA_REVENUE,
+    DATA_TRAFFIC,
     FOUR_MONTHS,
     LOAD_DATE,
     NEWEST_MONTH,
     NINETY_DAYS,
+    RESTATED_DATA_REVENUE,
     THIRTY_DAY_WINDOWS,
 )
 from slopewise.sources.tables import read_table
@@ -30,6 +32,12 @@ def period_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.withColumnsRenamed({"period_start": "day_id", "period_missing": "day_missing"})
 
 
+def late_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later loads have moved the data revenue velocities of the last four monthly runs."""
+    revenue = read_table(spark, data_dir, "revenue_monthly")
+    return audits.audit_late_loads(revenue, RESTATED_DATA_REVENUE, LOAD_DATE, CLOSING_DAY)
+
+
 def approx_entities_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many subscribers a daily run over 7, 28 or 90 days would cover on each day."""
     usage = read_table(spark, data_dir, "usage_daily")
@@ -65,6 +73,12 @@ def trend_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.fit_quality(read_table(spark, data_dir, "usage_daily"), spec)
 
 
+def gap_aware_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """28-day traffic velocities with and without silent days, to tell rarer from lighter use."""
+    velocities = fit.gap_aware_velocity(read_table(spark, data_dir, "usage_daily"), DATA_TRAFFIC)
+    return velocities.withColumnRenamed("usable_periods", "usable_days")
+
+
 def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well windows of two to seven months predicted data revenue over the last year."""
     revenue = read_table(spark, data_dir, "revenue_monthly")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from slopewise.jobs.shared_sql import (
     INDICATOR_CELLS,
     INDICATOR_MEASURES,
+    LAST_LOADED,
+    NEWEST_DAY,
     NEWEST_MONTH,
+    REVENUE,
     REVENUE_CELLS,
     REVENUE_MEASURES,
     SUBSCRIBER,
@@ -56,6 +59,33 @@ ENTITIES_IN_RANGE = f"""
     FROM scoring JOIN usage_daily ON day_id > scoring_day - feature_range AND day_id <= scoring_day
     GROUP BY ALL"""
 
+LATE_LOAD_EFFECTS = f"""
+    WITH records AS ({REVENUE}),
+    runs AS (
+        SELECT CAST({NEWEST_DAY} - to_months(CAST(back AS INT)) AS DATE) AS scored,
+               unnest([false, true]) AS is_rebuilt
+        FROM range(4) AS steps(back)),
+    aged AS (
+        SELECT {SUBSCRIBER}, scored, is_rebuilt, date_diff('month', day, scored) AS age, data_rev
+        FROM records JOIN runs ON date_diff('month', day, scored) BETWEEN 0 AND 6
+         AND (is_rebuilt OR ddate <= last_day(scored) + 10)
+        QUALIFY row_number() OVER (
+            PARTITION BY {SUBSCRIBER}, scored, is_rebuilt, age ORDER BY {LAST_LOADED}) = 1),
+    slopes AS (
+        SELECT {SUBSCRIBER}, scored, is_rebuilt,
+               ({lag("data_rev", 0)} - {lag("data_rev", 2)}) / 2 AS velo_m
+        FROM aged GROUP BY ALL),
+    pairs AS (
+        SELECT {SUBSCRIBER}, scored, max(velo_m) FILTER (is_rebuilt) AS rebuilt,
+               max(velo_m) FILTER (NOT is_rebuilt) AS original
+        FROM slopes GROUP BY ALL)
+    SELECT scored AS month_id, count(*) AS entity_count,
+           count(*) FILTER (original IS NULL) AS missed_entities,
+           count(*) FILTER (original <> rebuilt) AS changed_entities,
+           count(*) FILTER (sign(original) <> sign(rebuilt)) AS changed_direction,
+           avg(abs(rebuilt - original)) AS mean_abs_change
+    FROM pairs GROUP BY ALL"""
+
 INDICATOR_FEATURE_PROFILE = f"""
     WITH {INDICATOR_CELLS}, {panel(INDICATOR_MEASURES, "month", 7)}, {fits()},
     features AS (
@@ -125,6 +155,13 @@ TRAFFIC_FIT_QUALITY = f"""
            sqrt((sxx * syy - sxy * sxy) / (28 * sxx * sxx)) AS slope_stderr
     FROM sums"""
 
+TRAFFIC_VELOCITY_WITHOUT_GAPS = f"""
+    WITH {USAGE_CELLS}, {panel(["data_kb"], "day", 28)}
+    SELECT {SUBSCRIBER}, month_id, CAST(count(data_kb) AS INT) AS usable_days,
+           regr_slope(coalesce(data_kb, 0), 28 - age) AS velo_m,
+           if(count(data_kb) > 1, regr_slope(data_kb, 28 - age), NULL) AS observed_velo_m
+    FROM panel GROUP BY ALL"""
+
 BACKTEST_ERRORS = f"""
     WITH {REVENUE_CELLS}, {panel(["data_rev"], "month", 8, months=12, newest=NEWEST_MONTH)},
     errors AS (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slopewise.functions import dates
 from slopewise.jobs.catalog import (
     DATA_TRAFFIC,
+    FOUR_MONTHS,
     LINE,
     LOAD_DATE,
     NEWEST_MONTH,
@@ -24,7 +25,9 @@ from slopewise.maintenance import advance, repair
 from slopewise.maintenance.backfill import backfill
 from slopewise.maintenance.carried import COUNTED_RECORDS
 from slopewise.maintenance.restatements import merge_versions
+from slopewise.operators.panel import lag_panel
 from slopewise.operators.resolve import resolve
+from slopewise.operators.trend import panel_trend_features
 from slopewise.sources import billing_feed
 from slopewise.sources.charges import monthly_amounts_by_group
 from slopewise.sources.stored import StoredTable, by_month
@@ -71,6 +74,22 @@ def revenue_restatement_merge(
     return table.read()
 
 
+def trend_features_from_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window_size: int = 4,
+    stride_size: int = 3,
+) -> DataFrame:
+    """Store the revenue lag panels once, then fit other windows without rereading the source."""
+    panels = StoredTable(spark, output_dir or new_workspace(spark, "panels"), MONTHLY_LAYOUT)
+    if not panels.exists():
+        revenue = read_table(spark, data_dir, "revenue_monthly")
+        panels.overwrite(lag_panel(revenue, FOUR_MONTHS).frame)
+    spec = FOUR_MONTHS.but(window_size=window_size, stride_size=stride_size)
+    return panel_trend_features(panels.read(), spec)
+
+
 def feature_table_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

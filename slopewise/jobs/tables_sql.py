@@ -17,6 +17,7 @@ from slopewise.jobs.shared_sql import (
     points,
     same,
     wide_features,
+    wide_trends,
 )
 
 _NEWEST_REVENUE_MONTH = "(SELECT date_trunc('month', max(month_id)) FROM revenue_monthly)"
@@ -72,6 +73,8 @@ CURRENT_REVENUE = f"""
     WINDOW bill AS (PARTITION BY crm_subscription_id, month_id)
     QUALIFY row_number() OVER (bill ORDER BY ddate DESC) = 1"""
 
+FOUR_MONTH_WINDOW_TRENDS = wide_trends(REVENUE_CELLS, REVENUE_MEASURES, shape=(7, 4, 3), months=4)
+
 TRENDS_OF_EVERY_MONTH = f"""
     WITH {REVENUE_CELLS},
     reached AS (

@@ -44,6 +44,7 @@ STATEMENTS = {
     features.velocity: features_sql.REVENUE_VELOCITY,
     features.acceleration: features_sql.REVENUE_ACCELERATION,
     features.velocity_moments: features_sql.VELOCITY_MOMENTS,
+    features.velocity_moments_wide: features_sql.WIDE_VELOCITY_MOMENTS,
     features.acceleration_moments: features_sql.ACCELERATION_MOMENTS,
     features.run_config_check: features_sql.CHECKED_SETTINGS,
     features.trend_runs_from_config: features_sql.CONFIGURED_MONTHLY_RUNS,
@@ -62,15 +63,18 @@ STATEMENTS = {
     tables.revenue_feed_ingest: tables_sql.PARSED_BILLING_LINES,
     tables.service_charge_pivot: tables_sql.MONTHLY_AMOUNTS_BY_GROUP,
     tables.revenue_restatement_merge: tables_sql.CURRENT_REVENUE,
+    tables.trend_features_from_panel: tables_sql.FOUR_MONTH_WINDOW_TRENDS,
     tables.feature_table_backfill: tables_sql.TRENDS_OF_EVERY_MONTH,
     tables.feature_table_daily_advance: tables_sql.NEWEST_TRAFFIC_TRENDS,
     tables.feature_table_late_upsert: tables_sql.REPAIRED_TRENDS,
     quality.source_grain_audit: quality_sql.REVENUE_GRAIN,
     quality.period_coverage_audit: quality_sql.DAILY_COVERAGE,
+    quality.late_load_audit: quality_sql.LATE_LOAD_EFFECTS,
     quality.feature_profile: quality_sql.INDICATOR_FEATURE_PROFILE,
     quality.feature_correlation: quality_sql.INDICATOR_CORRELATIONS,
     quality.feature_drift: quality_sql.VELOCITY_DRIFT,
     quality.trend_fit_quality: quality_sql.TRAFFIC_FIT_QUALITY,
+    quality.gap_aware_velocity: quality_sql.TRAFFIC_VELOCITY_WITHOUT_GAPS,
     quality.trend_backtest: quality_sql.BACKTEST_ERRORS,
     reports.top_decliners: reports_sql.STEEPEST_DECLINES,
     reports.trend_state_transitions: reports_sql.STATE_TRANSITIONS,
