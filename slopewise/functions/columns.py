@@ -31,6 +31,14 @@ def add_up(terms: Sequence[Column]) -> Column:
     return add_up(terms[:middle]) + add_up(terms[middle:])
 
 
+def add_up_sql(terms: Sequence[str]) -> str:
+    """Like `add_up`, for terms in SQL."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({add_up_sql(terms[:middle])} + {add_up_sql(terms[middle:])})"
+
+
 def dot(values: Column | str, weights: Iterable[float]) -> Column:
     """The weighted sum of an array's elements."""
     products = F.zip_with(values, F.lit([float(w) for w in weights]), lambda x, w: x * w)

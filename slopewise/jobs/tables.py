@@ -94,7 +94,9 @@ def feature_table_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the revenue features of every scoring month of the history."""
-    table = StoredTable(spark, output_dir or new_workspace(spark, "backfill"), MONTHLY_LAYOUT)
+    output_dir = output_dir or new_workspace(spark, "backfill")
+    # Features are several times the size of their source, so each task fills its files by itself.
+    table = StoredTable(spark, output_dir, MONTHLY_LAYOUT, rebalance=False)
     backfill(read_table(spark, data_dir, "revenue_monthly"), NEWEST_MONTH, table)
     return table.read()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.operators.joins import join_on
+from slopewise.operators.joins import MAX_BROADCAST_ENTITIES, join_on
 from slopewise.operators.ranges import between_dates
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import lag_series, values_by_age
@@ -24,9 +24,6 @@ from slopewise.sources.workspace import materialize
 
 SERIES = "series"
 
-# Up to this many touched entities are broadcast: some tens of megabytes of keys.
-MAX_BROADCAST_ENTITIES = 1_000_000
-
 
 def initialize(
     records: DataFrame, spec: TrendSpec, table: StoredTable, load_column: str, loaded_through: date

@@ -44,7 +44,7 @@ class ChurnModel:
 
     def probability(self) -> Column:
         """The chance of churn, from a row's feature columns."""
-        return 1 / (1 + F.exp(-self.log_odds(model_inputs(list(self.weights)))))
+        return 1 / (1 + F.exp(-self.log_odds(model_inputs(F.array(*self.weights)))))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the next version in a folder; earlier ones stay."""
@@ -58,17 +58,18 @@ class ChurnModel:
         return cls(**json.loads(versions.read(versions.latest())))
 
 
-def model_inputs(features: Sequence[str]) -> Column:
-    """The features as an array of signed logarithms, which tames their heavy tails."""
-    return F.transform(F.array(*features), lambda x: F.sign(x) * F.log1p(F.abs(x)))
+def model_inputs(features: Column | str) -> Column:
+    """An array of features as signed logarithms, which tames their heavy tails."""
+    return F.transform(features, lambda x: F.sign(x) * F.log1p(F.abs(x)))
 
 
 def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> DataFrame:
     """The `INPUTS` and label counts of each entity and month that has both, checkpointed."""
     spec, months = for_label_months(with_measures(records, spec), label_counts)
     features = trend_features(records, spec, scoring_dates=months)
-    inputs = features.select(*spec.labels, model_inputs(spec.defined_features).alias(INPUTS))
-    return materialize(with_labels(inputs, spec, label_counts).drop(*spec.keys))
+    in_arrays = features.select(*spec.labels, F.array(*spec.defined_features).alias(INPUTS))
+    labelled = with_labels(in_arrays, spec, label_counts).drop(*spec.keys)
+    return materialize(labelled.withColumn(INPUTS, model_inputs(INPUTS)))
 
 
 def fit_model(examples: DataFrame, features: Sequence[str]) -> ChurnModel:

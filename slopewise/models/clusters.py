@@ -30,7 +30,8 @@ def cluster_shapes(
 
     axes = shapes.drop(*spec.keys).columns
     points = shapes.withColumn("_point", array_to_vector(F.array(*axes)))
-    trainer = KMeans(k=clusters, featuresCol="_point", maxIter=100, tol=1e-3)
+    # The block solver, which Spark picks for mostly flat shapes, fails on fewer points than k.
+    trainer = KMeans(k=clusters, featuresCol="_point", maxIter=100, tol=1e-3, solver="row")
     runs = [trainer.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(runs, key=lambda model: model.summary.trainingCost)
     centres = list(map(tuple, best.clusterCenters()))

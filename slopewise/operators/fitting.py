@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import add_up_sql
 from slopewise.functions.numbers import Scaled, zero_filled_sql
 from slopewise.operators.series import LAGS, weight_at_age
 from slopewise.plans.formulas import Features, Formula
@@ -41,7 +42,7 @@ def fit_arrays(
     ]
 
     def weighted_sum(i: int, formula: Formula) -> str:
-        return " + ".join(f"{weight}D * _y{i}_{age}" for age, weight in formula.weights.items())
+        return add_up_sql([f"{weight}D * _y{i}_{age}" for age, weight in formula.weights.items()])
 
     columns = _feature_sql(measures, features, weighted_sum)
     return (

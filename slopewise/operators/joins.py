@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+# The keys of up to this many entities, some tens of megabytes, may be broadcast.
+MAX_BROADCAST_ENTITIES = 1_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

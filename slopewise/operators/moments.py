@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.functions.columns import add_up_sql
 from slopewise.functions.numbers import in_whole_units, scale_of
 from slopewise.operators.resolve import resolve
 from slopewise.operators.series import AGE, lag_series
@@ -80,9 +81,9 @@ def _sums_over_rows(measure: str, scale: float, xs: range) -> dict[str, str]:
 
 def _sums_over_columns(ys: list[str], xs: range) -> dict[str, str]:
     return _sums_of_x(xs) | {
-        "xy": " + ".join(f"`{y}` * {x}" for x, y in zip(xs, ys, strict=True)),
-        "y": " + ".join(f"`{y}`" for y in ys),
-        "y2": " + ".join(f"`{y}` * `{y}`" for y in ys),
+        "xy": add_up_sql([f"`{y}` * {x}" for x, y in zip(xs, ys, strict=True)]),
+        "y": add_up_sql([f"`{y}`" for y in ys]),
+        "y2": add_up_sql([f"`{y}` * `{y}`" for y in ys]),
     }
 
 

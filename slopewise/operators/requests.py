@@ -6,33 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.operators.joins import SALT, join_on, with_salt
-from slopewise.operators.resolve import resolve
+from slopewise.operators.joins import MAX_BROADCAST_ENTITIES, SALT, join_on, with_salt
+from slopewise.operators.resolve import NO_RECORDS_DAY, with_measures
 from slopewise.operators.series import AGE, with_age
 from slopewise.operators.snapshot import reduce_records
 from slopewise.operators.trend import fit_groups
+from slopewise.plans.calendar import month_end
 from slopewise.plans.spec import TrendSpec
 
 
 def trend_features_on_request(
-    records: DataFrame, spec: TrendSpec, requests: DataFrame, day_column: str
+    records: DataFrame,
+    spec: TrendSpec,
+    requests: DataFrame,
+    day_column: str,
+    max_broadcast_entities: int = MAX_BROADCAST_ENTITIES,
 ) -> DataFrame:
     """Append to each request the wide features of its entity as of its own day.
 
     Features are null where the request has no day or its range holds no record. In monthly mode a
     request sees its whole month.
 
+    Only the dates that the requests reach are read. For a short list, the records of all other
+    entities are also dropped before anything is shuffled.
+    """
+    spec, day = with_measures(records, spec), dates.calendar_date(requests, day_column)
+    days = (F.coalesce(bound(day), dates.literal(NO_RECORDS_DAY)) for bound in (F.min, F.max))
+    request_count, first, last = requests.select(F.count("*"), *days).first()
+    spec = spec.but(scoring_day=spec.scoring_day or month_end(last))
+    if request_count <= max_broadcast_entities:
+        requested = F.broadcast(requests.select(*spec.keys).distinct())
+        records = join_on(records, requested, spec.keys, "left_semi")
+    aged = with_age(records, spec, spec.span_of([min(first, spec.scoring_day)]))
+    return _answer(reduce_records(aged, spec, [*spec.keys, AGE]), spec, requests, day_column)
+
+
+def _answer(periods: DataFrame, spec: TrendSpec, requests: DataFrame, day_column: str) -> DataFrame:
+    """Join each request to the periods of its range, and fit them.
+
     History is cut into blocks as long as the range, so a request meets just the two blocks that
     its range touches, in an equi-join. Repeated requests share their work, and are salted so that
     a popular one does not land in one task.
     """
-    spec = resolve(records, spec)
     age, offset = F.col(AGE), F.col("_offset")
 
     def block(of_age: Column) -> Column:
         return F.floor(of_age / spec.feature_range)
 
-    periods = reduce_records(with_age(records, spec), spec, [*spec.keys, AGE])
     salted = with_salt(requests, requests.columns)
     request_key = [*spec.keys, day_column, SALT]
     day = dates.calendar_date(requests, day_column)

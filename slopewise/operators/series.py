@@ -2,7 +2,8 @@
 
 A *series frame* has the keys, the scoring date, `AGE` and the measures, with one row for each
 period of the range that has a record. Gaps have no row. Lag panels, trend features and most
-analyses are one grouped aggregation of such a frame.
+analyses are one grouped aggregation of such a frame. A short series can also be had as one row,
+with its periods side by side in the array `LAGS`.
 
 Records are first reduced to one per entity and period, by an aggregation that starts in each map
 task. Only then does an entity meet in one task, so its size there depends on the range and not on

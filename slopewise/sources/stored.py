@@ -50,12 +50,23 @@ class StoredTable:
     `partition_by` is SQL text, because it is stored with the table and checked at every write.
     Every write takes `notes`: JSON values, such as how far a job has come, that become visible
     together with the rows.
+
+    `rebalance` spends a shuffle to get few files per partition, yet splits a large partition over
+    many tasks. Without it, each task writes a file for every partition that it has rows for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.rebalance = rebalance
         self._versions = Versions(spark, f"{self.path}/versions")
 
     @property
@@ -162,8 +173,7 @@ class StoredTable:
             raise ValueError(f"{self.path} is partitioned by {state['partition_by']}")
         folder = uuid.uuid4().hex
         placed = rows.select("*", self._partition().alias("part"))
-        if self.partition_by is not None:
-            # Rebalancing gives few files per partition, yet splits a large one over many tasks.
+        if self.rebalance and self.partition_by is not None:
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
         return {name: [folder] for name in self._partitions_in(folder)}

@@ -82,6 +82,7 @@ def _judge(totals: DataFrame, spec: PanelSpec, weeks: Collection[date]) -> DataF
     lags = {lag_name("total", age): value_at(totals, "total", age) for age in ages}
     first, second, last = map(F.col, lags)
     velocity = weighted_sum(totals, "total", slope(window(WEEKS_COMPARED)))
+    # Shuffling first moves each total once, and not once for every week that it is compared in.
     return (
         totals.repartition(*spec.keys)
         .withColumn(AGE, F.explode(indexes(WEEKS_COMPARED)))

@@ -15,7 +15,8 @@ def test_entity_estimates_are_within_five_percent(spark, request, tables_in):
     exact = run_sql(quality_sql.ENTITIES_IN_RANGE, data_dir).to_pylist()
     counts = {(row["scoring_day"], row["feature_range"]): row["entity_count"] for row in exact}
     estimates = quality.approx_entities_in_range(spark, data_dir).collect()
-    assert {row[:2]: row.entity_estimate for row in estimates} == pytest.approx(counts, rel=0.05, abs=3)
+    found = {row[:2]: row.entity_estimate for row in estimates}
+    assert found == pytest.approx(counts, rel=0.05, abs=3)
 
 
 @pytest.mark.parametrize("tables_in", TABLES)

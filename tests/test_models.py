@@ -13,6 +13,7 @@ from slopewise import TrendSpec
 from slopewise.jobs import models, models_sql, quality_sql
 from slopewise.jobs.catalog import DATA_REVENUE, FOUR_MONTHS, SUBSCRIBER
 from slopewise.models.churn import ChurnModel, score_churn, train_churn_model
+from slopewise.models.clusters import cluster_shapes
 from slopewise.models.forecaster import learn_forecast
 from slopewise.models.labels import count_labels
 from slopewise.models.selection import select_features
@@ -54,6 +55,13 @@ def test_clusters_describe_the_trend_shapes(spark, request, tables_in):
     assert clusters.where(~F.col("cluster_id").between(0, 5)).isEmpty()
 
 
+def test_fewer_shapes_than_clusters_each_get_their_own(frame):
+    rows = [(key, date(2019, 5, 1), y) for key, y in enumerate([0, 0, 0, 0, 0, 7, 70, -7])]
+    spec = TrendSpec(keys=["key"], date_column="day", measures=["y"])
+    clusters = cluster_shapes(frame("key int, day date, y int", rows), spec).sort("key").collect()
+    assert [row.cluster_id for row in clusters] == [1, 1, 1, 1, 1, 2, 2, 0]
+
+
 def test_clusters_are_tight_and_settled(spark, large_dir):
     clusters = models.trend_clusters(spark, large_dir).toPandas()
     points = clusters.filter(like="shape_")

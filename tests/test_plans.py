@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise import TrendSpec
-from slopewise.jobs import features, panels, quality, reports
-from slopewise.jobs.catalog import DATA_REVENUE
+from slopewise import TrendSpec, trend_features
+from slopewise.jobs import features, panels, quality, reports, tables
+from slopewise.jobs.catalog import DATA_REVENUE, FOUR_MONTHS, SUBSCRIBER
 from slopewise.operators.joins import SALT, with_salt
 from slopewise.operators.series import lag_series
+from slopewise.sources.tables import read_table
 
 SHUFFLES = {
     features.trend_features_multi_anchor: 1,
@@ -32,6 +33,7 @@ SHUFFLES = {
     panels.trailing_range_daily: 0,
     panels.lag_panel_multi_anchor: 1,
     panels.lag_panel_daily_multi_anchor: 2,
+    quality.period_coverage_audit: 3,
     quality.trend_backtest: 3,
     reports.trend_state_transitions: 2,
     reports.decline_streaks: 2,
@@ -40,9 +42,9 @@ SHUFFLES = {
 }
 
 
-def plan(frame: DataFrame) -> str:
+def plan(frame: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 
@@ -89,6 +91,34 @@ def test_a_table_partitioned_by_date_is_pruned(spark, frame, tmp_path):
     assert "2019-05-01" in pruning and "2019-11-30" in pruning
 
 
+def test_a_table_bucketed_by_entity_needs_no_shuffle(spark, sample_dir):
+    revenue = read_table(spark, sample_dir, "revenue_monthly")
+    revenue.write.bucketBy(2, *SUBSCRIBER).saveAsTable("bucketed_revenue")
+    assert "Exchange" not in operators(trend_features(spark.table("bucketed_revenue"), FOUR_MONTHS))
+
+
+def test_a_stored_panel_is_fitted_without_a_shuffle(spark, awkward_dir):
+    assert "Exchange" not in operators(tables.trend_features_from_panel(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.trend_features_multi_anchor,
+        features.trend_features_stride1,
+        features.trend_features_daily,
+        features.trend_features_daily_multi_anchor,
+        features.trend_features_wide_source,
+        features.velocity_moments,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, settings, job):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(job(spark, sample_dir), "codegen"))
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir):
     assert "row_number(), 100, Partial" in plan(reports.top_decliners(spark, sample_dir))
 

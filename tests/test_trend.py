@@ -237,15 +237,18 @@ def test_a_period_column_sums_by_one_date_what_another_selects(frame):
 
 
 @pytest.mark.parametrize("mode", ["daily", "monthly"])
-def test_a_request_gets_the_features_of_a_run_on_its_day(frame, mode):
+@pytest.mark.parametrize("ages", [range(-8, 22), range(3, 5)], ids=["all days", "few days"])
+@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
+def test_a_request_gets_the_features_of_a_run_on_its_day(frame, mode, ages, limit):
     step = timedelta(1) if mode == "daily" else relativedelta(months=1)
     records = [(key, MAY - step * age, 0, float(age**2)) for key in (None, 1) for age in range(20)]
-    days = [MAY - step * age for age in range(-8, 22)]
+    days = [MAY - step * age for age in ages]
     wanted = [(key, day) for key in (None, 1, 1, 2) for day in (*days, None)]
     requests = frame("key int, asked date", wanted).withColumn("note", F.lit("kept"))
     spec = SPEC.but(mode=mode)
 
-    answers = trend_features_on_request(frame(SCHEMA, records), spec, requests, "asked").collect()
+    source = frame(SCHEMA, records)
+    answers = trend_features_on_request(source, spec, requests, "asked", limit).collect()
     assert sorted((row[:2] for row in answers), key=str) == sorted(wanted, key=str)
     for row in answers:
         run = row.asked and brute_force.trend_rows(records, spec.but(scoring_day=row.asked))
