@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from slopewise.cli import all_jobs, main
@@ -24,6 +26,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
+
+
 def test_features_from_a_catalog_table_to_a_catalog_table(spark, awkward_dir):
     read_table(spark, awkward_dir, "revenue_monthly").createOrReplaceTempView("bills")
     main(["features", "--table", "bills", *REVENUE_OPTIONS, "--save-as", "bill_trends"])

@@ -1,5 +1,7 @@
 """Every job with an exact result equals its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slopewise.jobs import (
@@ -98,12 +100,20 @@ STATEMENTS = {
 COARSE_JOBS = (features.trend_features_wide_source, features.trend_features_long)
 
 
-@pytest.mark.parametrize("tables_in", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, request, job, tables_in):
-    data_dir = request.getfixturevalue(tables_in)
+def test_job_matches_sql(spark, job, sample_dir, awkward_dir, empty_dir):
     tolerance = 1e-3 if job in COARSE_JOBS else 1e-6
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir, tolerance)
+
+    def check(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir, tolerance)
+
+    # Such small jobs mostly wait for planning, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        folders = (sample_dir, awkward_dir, empty_dir)
+        sample, awkward, empty = (pool.submit(check, folder) for folder in folders)
+    sample.result()
+    awkward.result()
+    empty.result()
 
 
 def test_the_wide_indicator_row_matches_the_rows_per_measure(spark, awkward_dir):
