@@ -54,10 +54,12 @@ def trend_features(
 
     An entity gets rows for a scoring date if it has a record in that date's range. Absent
     periods, nulls and NaN count as 0, so every fit uses all the points of its window.
-    `scoring_dates` replace those of the spec; records after its scoring day are ignored either way.
+    `scoring_dates` replace those of the spec, and its scoring day then defaults to their newest.
     """
+    if scoring_dates:
+        spec = spec.but(scoring_day=spec.scoring_day or max(scoring_dates))
     layout, spec = Layout(layout), resolve(records, spec)
-    scoring_dates = scoring_dates or spec.scoring_dates
+    scoring_dates = sorted(set(scoring_dates or spec.scoring_dates))
     fits_at_once = _fits_at_once(spec, layout)
     if fits_at_once and spec.aggregate == "sum" and len(scoring_dates) == 1:
         # A fit is itself a sum, so adding up each period first would only cost a shuffle.

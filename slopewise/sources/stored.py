@@ -13,6 +13,7 @@ A table has one writer at a time. Nothing is ever deleted here; see `obsolete_fo
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from slopewise.operators.joins import join_on
 from slopewise.sources.files import Versions, list_folder
 
+log = logging.getLogger(__name__)
+
 ONLY_PARTITION = "all"
 
 # The most folders that appends may spread one partition over.
@@ -124,15 +127,17 @@ class StoredTable:
         state = self._state()
         gone = set(map(str, emptied))
         kept = {name: folders for name, folders in state["folders"].items() if name not in gone}
-        self._commit(state, rows, kept | self._write(rows, state), notes)
+        self._check_fit(rows, state, keeps_rows=bool(kept))
+        self._commit(state, rows, kept | self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows. Only a partition that many appends have scattered is rewritten with them."""
         state = self._state()
+        self._check_fit(rows, state, keeps_rows=bool(state["folders"]))
         old = {name: parts for name, parts in state["folders"].items() if len(parts) < MAX_FOLDERS}
         if scattered := state["folders"].keys() - old.keys():
             rows = rows.unionByName(self.read(scattered))
-        grown = {name: old.get(name, []) + new for name, new in self._write(rows, state).items()}
+        grown = {name: old.get(name, []) + new for name, new in self._write(rows).items()}
         self._commit(state, rows, old | grown, notes)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
@@ -168,9 +173,15 @@ class StoredTable:
         names = list_folder(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
-    def _write(self, rows: DataFrame, state: dict) -> dict[str, list[str]]:
+    def _check_fit(self, rows: DataFrame, state: dict, keeps_rows: bool) -> None:
         if state["partition_by"] != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {state['partition_by']}")
+        if keeps_rows:
+            stored = StructType.fromJson(state["schema"]).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise ValueError(f"{self.path} has other columns: {stored}")
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = uuid.uuid4().hex
         placed = rows.select("*", self._partition().alias("part"))
         if self.rebalance and self.partition_by is not None:
@@ -186,3 +197,4 @@ class StoredTable:
             "notes": state["notes"] | notes,
         }
         self._versions.publish(state["version"], json.dumps(state))
+        log.info("Stored version %d of %s", state["version"], self.path)

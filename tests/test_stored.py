@@ -90,6 +90,15 @@ def test_the_partitioning_of_a_table_is_fixed(spark, table, frame):
         StoredTable(spark, table.path).append(frame(SCHEMA, ROWS))
 
 
+def test_only_an_overwrite_can_change_the_columns(table, frame):
+    renamed = frame("key int, day date, z int", [(5, MAY, 1)])
+    for write in (table.append, table.replace_partitions):
+        with pytest.raises(ValueError, match="other columns"):
+            write(renamed)
+    table.overwrite(renamed)
+    assert table.read().columns == ["key", "day", "z"]
+
+
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()

@@ -153,6 +153,17 @@ def test_an_entity_has_rows_only_where_a_record_is_in_range(frame):
     assert set(labels) == {(1, MAY), (2, date(2019, 3, 1)), (2, date(2019, 2, 1))}
 
 
+@pytest.mark.parametrize("layout", [Layout.WIDE, Layout.BY_MEASURE])
+def test_chosen_scoring_dates_each_get_their_own_run(frame, layout):
+    records = frame("key int, day date, load int, y int", monthly(SQUARES))
+    march, july = date(2019, 3, 9), date(2019, 7, 1)
+    older, newer = (trend_features(records, SPEC.but(scoring_day=d), layout) for d in (march, july))
+    together = trend_features(records, SPEC, layout, scoring_dates=[july, march, july])
+    assert_same_rows(together, older.union(newer))
+    with pytest.raises(ValueError, match="after the scoring day"):
+        trend_features(records, SPEC.but(scoring_day=MAY), layout, scoring_dates=[july])
+
+
 def test_a_null_key_is_not_the_key_zero(frame):
     records = frame(SCHEMA, monthly([2.0], key=None) + monthly([4.0], key=0))
     slopes = {key: row[0] for (key, _), row in by_label(trend_features(records, SPEC)).items()}
