@@ -1,0 +1,135 @@
+"""SimHash fingerprints of word windows, and the keys of their Hamming index, in Spark SQL alone.
+
+A fingerprint's bit is set where most of the window's word hashes have it set. The 64 counts behind
+it are packed as bytes into eight longs, the *lanes*, so one addition advances eight of them.
+
+A window is four *chunks* of `stride` words, and a text has a window at every chunk. Each chunk is
+counted once for all of its windows, and long chunks are added up from shorter ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slopewise.functions.columns import add_up, count_up, stack_rows
+
+CHUNKS_PER_WINDOW = 4
+
+# Each stride is 1, 3 or twice an earlier one. Beyond the last, counts would not fit into a byte.
+STRIDES = (1, 2, 3, 4, 6, 8, 12, 16, 24)
+
+LANES = tuple(f"lane{number}" for number in range(8))
+LOWEST_BITS = 0x0101010101010101
+
+BLOCKS = 4
+BLOCK_BITS = 16
+
+
+def stride_for(word_count: Column) -> Column:
+    """The longest stride with which a passage holds a whole window, wherever it is in a text."""
+    fitting = (F.when(word_count >= (CHUNKS_PER_WINDOW + 1) * s - 1, s) for s in STRIDES)
+    return F.greatest(*fitting)
+
+
+def strided_windows(texts: DataFrame, strides: Sequence[int]) -> DataFrame:
+    """Repeat each row for every window of its `words`, with `stride`, `start` and `fingerprint`."""
+    counted = texts.withColumn("_hashes", _hashes(F.col("words")))
+    for stride in strides:
+        counted = _with_chunks(counted, stride)
+    each_stride = stack_rows({"stride": s, "_chunks": F.col(f"_chunks{s}")} for s in strides)
+    first_chunks = count_up(F.lit(0), F.size("_chunks") - CHUNKS_PER_WINDOW)
+    chunks = {f"_chunk{n}": F.get("_chunks", F.col("_first") + n) for n in range(CHUNKS_PER_WINDOW)}
+    counts = [add_up([F.col(chunk)[lane] for chunk in chunks]) for lane in LANES]
+    return (
+        counted.select(*texts.columns, each_stride)
+        .withColumn("_first", F.explode(first_chunks))
+        .withColumns(chunks)
+        .select(
+            *texts.columns,
+            "stride",
+            (F.col("_first") * F.col("stride")).alias("start"),
+            _majority(counts).alias("fingerprint"),
+        )
+    )
+
+
+def all_windows(passages: DataFrame) -> DataFrame:
+    """Like `strided_windows`, but with a window at every word, for each row's own `stride`."""
+    size = F.col("stride") * CHUNKS_PER_WINDOW
+
+    def lane_count(shift: int) -> Column:
+        return F.aggregate("_hashes", F.lit(0).cast("long"), lambda n, h: n + _lane(h, shift))
+
+    return (
+        passages.withColumn("start", F.explode(count_up(F.lit(0), F.size("words") - size)))
+        .withColumn("_hashes", _hashes(F.slice("words", F.col("start") + 1, size)))
+        .withColumn("fingerprint", _majority([lane_count(n) for n in range(len(LANES))]))
+        .drop("_hashes")
+    )
+
+
+def block_keys() -> Column:
+    """A generator of a window's index keys: each block of its fingerprint, with its place."""
+    keys = (
+        F.shiftleft(F.col("stride") * BLOCKS + block, BLOCK_BITS).bitwiseOR(
+            F.shiftrightunsigned("fingerprint", block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
+        )
+        for block in range(BLOCKS)
+    )
+    return F.explode(F.array(*keys))
+
+
+def block_flips(radius: int) -> list[int]:
+    """The masks that turn a key into all those under which its fingerprint must be indexed.
+
+    Two fingerprints within `radius` have a block that differs in at most `radius // BLOCKS` bits.
+    """
+    return [
+        sum(1 << bit for bit in bits)
+        for flipped in range(radius // BLOCKS + 1)
+        for bits in combinations(range(BLOCK_BITS), flipped)
+    ]
+
+
+def _with_chunks(texts: DataFrame, stride: int) -> DataFrame:
+    """Add the lanes of each chunk of `stride` words, and of the shorter chunks that they need."""
+    if f"_chunks{stride}" in texts.columns:
+        return texts
+    if stride > 3:
+        texts, source, parts = _with_chunks(texts, stride // 2), f"_chunks{stride // 2}", 2
+    else:
+        source, parts = "_hashes", stride
+
+    def lanes(members: Column) -> Column:
+        def count(member: Column, number: int) -> Column:
+            return _lane(member, number) if source == "_hashes" else member[LANES[number]]
+
+        members = [members[f"col{part + 1}"] for part in range(parts)]
+        sums = (add_up([count(m, n) for m in members]).alias(lane) for n, lane in enumerate(LANES))
+        return F.struct(*sums)
+
+    last = F.size(source) - parts
+    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(parts)))
+    groups = F.transform(firsts, lambda i: F.struct(*(F.get(source, i + n) for n in range(parts))))
+    return texts.withColumn(f"_chunks{stride}", F.transform(groups, lanes))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _lane(word_hash: Column, shift: int) -> Column:
+    return F.shiftrightunsigned(word_hash, shift).bitwiseAND(LOWEST_BITS)
+
+
+def _majority(counts: Sequence[Column]) -> Column:
+    """The fingerprint from a window's lanes. A bias lifts just the counts above half to 64."""
+    bias = (63 - F.col("stride") * (CHUNKS_PER_WINDOW // 2)) * LOWEST_BITS
+    bits = (F.shiftleft(_lane(count + bias, 6), shift) for shift, count in enumerate(counts))
+    # It is never null. Saying so keeps joins from computing it once more for a null check.
+    return F.coalesce(reduce(lambda a, b: a.bitwiseOR(b), bits), F.lit(0))
