@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from slopewise.functions import dates
 from slopewise.functions.columns import count_up
-from slopewise.functions.numbers import in_whole_units, usable
+from slopewise.functions.numbers import exact_square, in_whole_units, usable
 from slopewise.functions.regression import Line, Weights, lever, x_variation
 from slopewise.operators.resolve import resolve, resolve_history
 from slopewise.operators.series import AGE, lag_series, line_up, weighted_sum, with_age
@@ -31,7 +32,8 @@ def fit_quality(records: DataFrame, spec: TrendSpec) -> DataFrame:
     y = in_whole_units(series, spec.measure)
     weights = Weights.in_window(F.col(AGE) - F.col("_start"), size)
     line, inside = Line.fit(y, weights, size), F.when(weights.total > 0, y.value)
-    overall, residual = line.variation(F.count(inside), F.var_pop(inside))
+    squares = F.sum(F.when(weights.total > 0, exact_square(series, spec.measure)))
+    overall, residual = line.variation(squares, F.count(inside), F.var_pop(inside))
     return (
         series.select("*", F.inline(windows).alias(WINDOW_NO, "_start"))
         .groupBy(*spec.labels, WINDOW_NO)
@@ -63,8 +65,9 @@ def rolling_velocity(records: DataFrame, spec: PanelSpec) -> DataFrame:
 
     `observed_periods` tells how much of the line rests on records and not on filled zeros.
 
-    A period is added to running sums when it enters the range and subtracted when it leaves, so
-    the work per period does not depend on the length of the range.
+    The sums change only when a period enters or leaves the range. Integers of up to 32 bits are
+    added to and subtracted from running sums, which is exact. Other values would leave rounding
+    errors behind, so their range is summed afresh at each change.
     """
     spec, recorded_periods = resolve_history(records, spec)
     size, age, sign = spec.feature_range, F.col(AGE), F.col("_sign")
@@ -73,6 +76,10 @@ def rolling_velocity(records: DataFrame, spec: PanelSpec) -> DataFrame:
 
     in_time = Window.partitionBy(*spec.keys).orderBy(F.desc("_from_age"))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if isinstance(periods.schema[spec.measure].dataType, ByteType | ShortType | IntegerType):
+        term, in_range = sign * y.value, so_far
+    else:
+        term, in_range = F.when(sign > 0, y.value), in_time.rangeBetween(1 - size, 0)
     stretches = (
         periods.withColumn("_sign", F.explode(F.lit([1, -1])))
         .withColumn("_from_age", F.when(sign > 0, age).otherwise(age - size))
@@ -81,8 +88,8 @@ def rolling_velocity(records: DataFrame, spec: PanelSpec) -> DataFrame:
             "_from_age",
             F.lead("_from_age").over(in_time).alias("_next_change"),
             F.sum(sign).over(so_far).cast("int").alias("observed_periods"),
-            F.sum(sign * y.value).over(so_far).alias("_total"),
-            F.sum(sign * y.value * age).over(so_far).alias("_aged_total"),
+            F.sum(term).over(in_range).alias("_total"),
+            F.sum(term * age).over(in_range).alias("_aged_total"),
         )
         .where(F.col("observed_periods") > 0)
     )
@@ -122,10 +129,11 @@ def trend_breaks(
         F.count("*").over(before).alias("_observed"),
         F.sum(y.value).over(before).alias("_total"),
         F.sum(y.value * age).over(before).alias("_aged_total"),
+        F.sum(exact_square(periods, spec.measure)).over(before).alias("_squares"),
         F.var_pop(y.value).over(before).alias("_variance"),
     )
     line = _line_from_totals(age + 1, size, y.scale)
-    residual = line.variation(F.col("_observed"), F.col("_variance")).residual
+    residual = line.variation(F.col("_squares"), F.col("_observed"), F.col("_variance")).residual
     miss, noise = F.abs(F.col("value") - F.col("expected")), F.col("residual_sd")
     return (
         sums.where(F.col("_observed") >= min_observed)

@@ -111,9 +111,11 @@ def rank_among_peers(
         F.col("group_weight").alias("peer_count"),
         (F.col("weight_below") / others).alias("rank_share"),
     )
+    # Merging partial aggregates leaves a trace of a deviation even where all values are equal.
+    deviation = F.when(F.min("velo_m") < F.max("velo_m"), F.stddev_pop("velo_m"))
     spreads = (
         entities.groupBy(group_column)
-        .agg(F.avg("velo_m").alias("_mean"), F.stddev_pop("velo_m").alias("_deviation"), salts)
+        .agg(F.avg("velo_m").alias("_mean"), deviation.alias("_deviation"), salts)
         .select(group_column, each_salt, "_mean", "_deviation")
     )
     z_score = F.try_divide(F.col("velo_m") - F.col("_mean"), "_deviation")

@@ -41,6 +41,16 @@ def in_whole_units(records: DataFrame, measure: str) -> Scaled:
     return Scaled(F.expr(zero_filled_sql(units_sql(records, measure))), scale_of(records, measure))
 
 
+def exact_square(records: DataFrame, measure: str) -> Column:
+    """The square of `in_whole_units` as a decimal; null for a measure that has no whole units."""
+    if isinstance(records.schema[measure].dataType, DoubleType | FloatType):
+        return F.lit(None).cast("decimal(38,0)")
+    units = in_whole_units(records, measure).value
+    # A value beyond the limit counts as the limit, which is enough to show that sums are inexact.
+    size = F.least(F.abs(units), F.lit(2.0**53)).cast("long").cast("decimal(16,0)")
+    return size * size
+
+
 def scale_of(records: DataFrame, measure: str) -> float:
     """How many of a measure's smallest units make 1."""
     kind = records.schema[measure].dataType

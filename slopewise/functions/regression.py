@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.numbers import Scaled
 
-# The relative error up to which a sum of squares is rounding noise.
-NOISE = 1e-14
+# Up to this sum of squares, the doubles that hold a line's total and tilt are exact.
+MAX_EXACT_SQUARES = 2.0**80
 
 Number = int | float | Column
 
@@ -68,18 +68,27 @@ class Line:
         weighted = self.total * spread + self.tilt * (3.0 * lever(position, self.size))
         return weighted / (self.scale * self.size * spread)
 
-    def variation(self, observed: Column, variance: Column) -> Variation:
-        """How the points scatter, given the number and the scaled variance of the observed ones.
+    def variation(self, squares: Column, observed: Column, variance: Column) -> Variation:
+        """How the points scatter, given the scaled sum of their squares as a whole decimal.
 
-        Starting from a variance, and not from a sum of squares, keeps small changes of a very
-        large value from being rounded away.
+        The differences are then taken in whole numbers, so the smallest jitter on the steepest
+        line shows, and an exact line has a residual of exactly 0. Where the squares are null or
+        too large, the number and the scaled variance of the observed points are used instead.
         """
-        mean = F.try_divide(self.total, observed)
-        around_mean = observed * (variance + mean * mean * (self.size - observed) / self.size)
-        overall = F.coalesce(around_mean, F.lit(0.0)) / self.scale**2
-        residual = overall - self.slope**2 * x_variation(self.size)
-        noise = NOISE * F.sqrt(overall * (overall + (self.total / self.scale) ** 2))
-        return Variation(overall, F.when(residual > noise, residual).otherwise(0.0))
+        numbers = (self.total, self.tilt, self.size)
+        total, tilt, size = (F.lit(number).try_cast("decimal(18,0)") for number in numbers)
+        spread, around_mean = size * size - 1, size * squares - total * total
+        around_line = around_mean * spread - 3 * tilt * tilt
+
+        mean, gaps = F.try_divide(self.total, observed), self.size - observed
+        rounded = F.coalesce(observed * (variance + mean * mean * gaps / self.size), F.lit(0.0))
+        explained = (self.slope * self.scale) ** 2 * x_variation(self.size)
+
+        is_exact = squares <= MAX_EXACT_SQUARES
+        overall = F.when(is_exact, around_mean.cast("double") / self.size).otherwise(rounded)
+        residual = F.when(is_exact, around_line.cast("double") / (6 * tilt_per_slope(self.size)))
+        residual = residual.otherwise(F.greatest(rounded - explained, F.lit(0.0)))
+        return Variation(overall / self.scale**2, residual / self.scale**2)
 
 
 class Variation(NamedTuple):

@@ -24,6 +24,7 @@ SPEC = TrendSpec(
 SERIES = {
     "flat": [TOP] * 28,
     "steep ramp": [70_000_000 * i for i in range(28)],
+    "steep ramp with jitter": [70_000_000 * i + 50 * (i * i % 7) for i in range(28)],
     "ramp at the top": [TOP - i for i in range(28)],
     "jitter at the top": [TOP - (i * i) % 7 * 10 for i in range(28)],
     "spike among gaps": [TOP if i == 9 else 5 * (i % 3) for i in range(28)],
@@ -60,11 +61,19 @@ def test_fit_quality_survives_huge_values(frame):
         assert statistics == pytest.approx(tuple(map(float, expected)), rel=1e-9, abs=1e-7), key
 
 
+@pytest.mark.parametrize("kind", ["double", "bigint"])
+def test_values_beyond_exact_sums_still_get_their_residual(frame, kind):
+    values = [3 * 10**17 * i + 10**16 * (i * i % 7) for i in range(28)]
+    records = daily(frame, {"key": values if kind == "bigint" else list(map(float, values))}, kind)
+    [row] = fit_quality(records, SPEC).collect()
+    assert row.slope_stderr == pytest.approx(sqrt(exact_fit(values)[2] / 26 / 1827), rel=1e-6)
+
+
 def test_only_a_line_with_noise_can_be_broken(frame):
     series = {key: [-TOP, *values] for key, values in SERIES.items()}
     breaks = trend_breaks(daily(frame, series), SPEC, min_observed=19).collect()
     today = {row.key: row for row in breaks if row.period_start == TODAY}
-    assert set(today) == {"jitter at the top", "spike among gaps"}
+    assert set(today) == {"steep ramp with jitter", "jitter at the top", "spike among gaps"}
     for key, row in today.items():
         slope, intercept, residual = exact_fit(SERIES[key])
         expected = (float(slope * 29 + intercept), sqrt(residual / 26))
@@ -81,3 +90,13 @@ def test_a_rolling_line_forgets_a_spike_and_pauses_during_silence(frame):
         for day, ys in ranges.items()
         if any(ys)
     }
+
+
+def test_a_rolling_line_of_doubles_keeps_no_trace_of_a_spike(frame):
+    values = [0.1] * 60 + [1e15] + [0.1] * 30
+    rolling = rolling_velocity(daily(frame, {"key": values}, "double"), SPEC).collect()
+    assert len(rolling) == len(values) - 27
+    for row in rolling:
+        in_range = values[(TODAY - row.scoring_day).days :][:28]
+        expected = tuple(map(float, exact_fit(in_range)[:2]))
+        assert row[-2:] == pytest.approx(expected, abs=1e-12 * max(in_range))

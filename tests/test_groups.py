@@ -1,10 +1,14 @@
-"""Chains and running totals, against plain Python."""
+"""Chains, running totals and peer ranks, against plain Python."""
 
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 from random import Random
 
 import pytest
 
+from slopewise import TrendSpec
+from slopewise.analytics.segments import rank_among_peers
 from slopewise.operators.chains import label_chains
 from slopewise.operators.ranking import with_weight_below
 
@@ -47,3 +51,18 @@ def test_running_totals_continue_across_slices(frame, settings):
         group = [(value, weight) for name, value, weight in rows if name == row.name]
         assert row.group_weight == sum(weight for _, weight in group)
         assert row.weight_below == sum(weight for value, weight in group if value < row.value)
+
+
+def test_peers_on_a_flat_fee_have_no_z_score_however_they_are_partitioned(frame, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plans = [(line, line % 100) for line in range(20_000)]
+    fees = [(line, date(2019, 5, 1), Decimal(1999 + 37 * plan) / 100) for line, plan in plans]
+    ranked = rank_among_peers(
+        frame("line int, day date, fee decimal(12,2)", fees),
+        TrendSpec(keys=["line"], date_column="day", measures=["fee"]),
+        frame("line int, plan int", plans),
+        "plan",
+    )
+    assert ranked.select("peer_count", "z_score", "rank_share").distinct().collect() == [
+        (200, None, 0)
+    ]
