@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# The keys of up to this many entities, some tens of megabytes, may be broadcast.
-MAX_BROADCAST_ENTITIES = 1_000_000
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +21,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_spread(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join rows to a frame with one row per key, salted so that no key ends up in one task."""
+    salted = with_salt(rows, spread_by)
+    repeated = join_on(salted.select(*keys, SALT).distinct(), unique, keys)
+    return join_on(salted, repeated, [*keys, SALT], how).drop(SALT)
+
+
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of frames with one row per key, as a single aggregation."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

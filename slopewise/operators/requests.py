@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
-from slopewise.operators.joins import MAX_BROADCAST_ENTITIES, SALT, join_on, with_salt
+from slopewise.operators.joins import join_on, join_spread
+from slopewise.operators.ranges import date_bounds
 from slopewise.operators.resolve import NO_RECORDS_DAY, with_measures
 from slopewise.operators.series import AGE, with_age
 from slopewise.operators.snapshot import reduce_records
@@ -16,56 +17,46 @@ from slopewise.plans.spec import TrendSpec
 
 
 def trend_features_on_request(
-    records: DataFrame,
-    spec: TrendSpec,
-    requests: DataFrame,
-    day_column: str,
-    max_broadcast_entities: int = MAX_BROADCAST_ENTITIES,
+    records: DataFrame, spec: TrendSpec, requests: DataFrame, day_column: str
 ) -> DataFrame:
     """Append to each request the wide features of its entity as of its own day.
 
     Features are null where the request has no day or its range holds no record. In monthly mode a
-    request sees its whole month.
-
-    Only the dates that the requests reach are read. For a short list, the records of all other
-    entities are also dropped before anything is shuffled.
+    request sees its whole month. Repeated requests share one fit, and the way back to them is
+    salted, so that a popular one does not land in one task.
     """
-    spec, day = with_measures(records, spec), dates.calendar_date(requests, day_column)
-    days = (F.coalesce(bound(day), dates.literal(NO_RECORDS_DAY)) for bound in (F.min, F.max))
-    request_count, first, last = requests.select(F.count("*"), *days).first()
-    spec = spec.but(scoring_day=spec.scoring_day or month_end(last))
-    if request_count <= max_broadcast_entities:
-        requested = F.broadcast(requests.select(*spec.keys).distinct())
-        records = join_on(records, requested, spec.keys, "left_semi")
-    aged = with_age(records, spec, spec.span_of([min(first, spec.scoring_day)]))
-    return _answer(reduce_records(aged, spec, [*spec.keys, AGE]), spec, requests, day_column)
+    fits = fit_requested(records, spec, requests, day_column)
+    return join_spread(requests, fits, [*spec.keys, day_column], requests.columns, "left")
 
 
-def _answer(periods: DataFrame, spec: TrendSpec, requests: DataFrame, day_column: str) -> DataFrame:
-    """Join each request to the periods of its range, and fit them.
+def fit_requested(
+    records: DataFrame, spec: TrendSpec, requests: DataFrame, day_column: str
+) -> DataFrame:
+    """The wide features of each distinct entity and day that is requested and has a record.
 
-    History is cut into blocks as long as the range, so a request meets just the two blocks that
-    its range touches, in an equi-join. Repeated requests share their work, and are salted so that
-    a popular one does not land in one task.
+    Only the dates that the requests reach are read. They are cut into blocks as long as the range,
+    so a request meets just the periods of the two blocks that its range touches, in an equi-join.
     """
+    spec, day = with_measures(records, spec), dates.calendar_date(requests, day_column)
+    first, last = date_bounds(requests, day_column) or (NO_RECORDS_DAY, NO_RECORDS_DAY)
+    spec = spec.but(scoring_day=spec.scoring_day or month_end(last))
     age, offset = F.col(AGE), F.col("_offset")
 
     def block(of_age: Column) -> Column:
         return F.floor(of_age / spec.feature_range)
 
-    salted = with_salt(requests, requests.columns)
-    request_key = [*spec.keys, day_column, SALT]
-    day = dates.calendar_date(requests, day_column)
+    aged = with_age(records, spec, spec.span_of([min(first, spec.scoring_day)]))
+    periods = reduce_records(aged, spec, [*spec.keys, AGE]).withColumn("_block", block(age))
     touched = F.sequence(block(offset), block(offset + spec.feature_range - 1))
     wanted = (
-        salted.select(*request_key)
+        requests.select(*spec.keys, day_column)
         .distinct()
         .withColumn("_offset", dates.age(day, dates.literal(spec.scoring_day), spec.mode))
         .withColumn("_block", F.explode(touched))
     )
     series = (
-        join_on(wanted, periods.withColumn("_block", block(age)), [*spec.keys, "_block"])
+        join_on(wanted, periods, [*spec.keys, "_block"])
         .withColumn(AGE, age - offset)
         .where(age.between(0, spec.feature_range - 1))
     )
-    return join_on(salted, fit_groups(series, spec, request_key), request_key, "left").drop(SALT)
+    return fit_groups(series, spec, [*spec.keys, day_column])

@@ -139,11 +139,12 @@ def _periods_per_scoring_day(
 def _series_per_run(periods: DataFrame, base: TrendSpec, runs: Sequence[TrendSpec]) -> DataFrame:
     """Each period once for every run and scoring date whose range holds it."""
     scoring_day, age = F.col("_scoring_day"), F.col(AGE)
-    run_days = F.posexplode(dates.literals(run.scoring_day for run in runs))
+    days = sorted({run.scoring_day for run in runs})
+    numbers = [[n for n, run in enumerate(runs) if run.scoring_day == day] for day in days]
+    own_runs = F.map_from_arrays(dates.literals(days), F.lit(numbers))[scoring_day]
     months_back = indexes(_of_run([len(run.scoring_dates) for run in runs]))
     return (
-        periods.select("*", run_days.alias("_run", "_run_day"))
-        .where(F.col("_run_day") == scoring_day)
+        periods.withColumn("_run", F.explode(own_runs))
         .withColumn("_back", F.explode(months_back))
         .withColumn(SCORING_DATE, dates.step_back(scoring_day, F.col("_back"), MONTHLY))
         .withColumn(AGE, age - dates.age(SCORING_DATE, scoring_day, base.mode))

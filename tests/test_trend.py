@@ -17,6 +17,7 @@ from slopewise import (
     trend_features,
     trend_features_on_request,
 )
+from slopewise.operators.requests import fit_requested
 from slopewise.plans.names import feature_names
 from slopewise.plans.spec import PICKS, SUMMARIES
 from tests import brute_force
@@ -249,8 +250,7 @@ def test_a_period_column_sums_by_one_date_what_another_selects(frame):
 
 @pytest.mark.parametrize("mode", ["daily", "monthly"])
 @pytest.mark.parametrize("ages", [range(-8, 22), range(3, 5)], ids=["all days", "few days"])
-@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
-def test_a_request_gets_the_features_of_a_run_on_its_day(frame, mode, ages, limit):
+def test_a_request_gets_the_features_of_a_run_on_its_day(frame, mode, ages):
     step = timedelta(1) if mode == "daily" else relativedelta(months=1)
     records = [(key, MAY - step * age, 0, float(age**2)) for key in (None, 1) for age in range(20)]
     days = [MAY - step * age for age in ages]
@@ -259,8 +259,20 @@ def test_a_request_gets_the_features_of_a_run_on_its_day(frame, mode, ages, limi
     spec = SPEC.but(mode=mode)
 
     source = frame(SCHEMA, records)
-    answers = trend_features_on_request(source, spec, requests, "asked", limit).collect()
+    answers = trend_features_on_request(source, spec, requests, "asked").collect()
     assert sorted((row[:2] for row in answers), key=str) == sorted(wanted, key=str)
     for row in answers:
         run = row.asked and brute_force.trend_rows(records, spec.but(scoring_day=row.asked))
         assert list(row[2:]) == ["kept", *(run or {}).get(row[:2], [None] * 8)]
+
+
+def test_thousands_of_requests_for_one_entity_share_a_fit_per_day(frame):
+    records = [(1, MAY - timedelta(age), 0, float(age**2)) for age in range(20)]
+    wanted = [(number, 1, MAY - timedelta(number % 3)) for number in range(6_000)]
+    source, requests = frame(SCHEMA, records), frame("number int, key int, asked date", wanted)
+    spec = SPEC.but(mode="daily")
+
+    fits = [tuple(row) for row in fit_requested(source, spec, requests, "asked").collect()]
+    answers = trend_features_on_request(source, spec, requests, "asked").collect()
+    assert (len(fits), len(answers)) == (3, 6_000)
+    assert {row[1:] for row in answers} == set(fits)
