@@ -68,7 +68,7 @@ def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFra
     spec, months = for_label_months(with_measures(records, spec), label_counts)
     features = trend_features(records, spec, scoring_dates=months)
     in_arrays = features.select(*spec.labels, F.array(*spec.defined_features).alias(INPUTS))
-    labelled = with_labels(in_arrays, spec, label_counts).drop(*spec.keys)
+    labelled = with_labels(in_arrays, spec, label_counts)
     return materialize(labelled.withColumn(INPUTS, model_inputs(INPUTS)))
 
 

@@ -8,6 +8,7 @@ search needs only the covariance matrix, so it costs no pass over the data per c
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.analytics.correlation import joint_spread
-from slopewise.functions import dates
 from slopewise.functions.columns import dot
 from slopewise.models.churn import INPUTS, fit_model, labelled_examples
 from slopewise.models.evaluation import SCORE_NO, area_under_curves
-from slopewise.operators.ranges import latest_date
-from slopewise.operators.resolve import NO_RECORDS_DAY, with_measures
-from slopewise.plans.calendar import MONTHLY, periods_before
-from slopewise.plans.names import SCORING_DATE
+from slopewise.models.labels import CHURNED, STAYED
+from slopewise.operators.resolve import with_measures
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 # A feature with less of its variance left than this is a combination of those already chosen.
 MIN_OWN_VARIANCE = 1e-6
 
@@ -46,49 +46,48 @@ def select_features(
     records: DataFrame,
     spec: TrendSpec,
     label_counts: DataFrame,
-    max_features: int = 24,
     enough: float = 0.9,
-    holdout_months: int = 3,
+    holdout_percent: int = 20,
 ) -> DataFrame:
-    """The chosen features, most important first. There are none if training lacks a class.
+    """The chosen features, most important first. There are none if the labels lack a class.
 
     `importance` is the share of the full model's variance that a feature adds to those ranked
-    above it, and `explained_share` the running total, at `enough` of which the search stops.
-    `weight` is its log-odds weight in the final set. `holdout_auc` scores the features down to
-    this rank, and `all_features_auc` the full model, on the newest `holdout_months` of labels,
-    which neither the fit nor the search sees.
+    above it, and `explained_share` the running total. The search ends when that is `enough`.
+    `weight` is the feature's log-odds weight in a last fit of the chosen set to all labels.
+
+    `holdout_auc` scores the features down to this rank, and `all_features_auc` the full model, on
+    `holdout_percent` of the entities, which the search does not see. Both are null if the labels
+    are too few to spare both classes for that.
     """
     features = with_measures(records, spec).defined_features
     examples = labelled_examples(records, spec, label_counts)
-    newest = latest_date(examples, SCORING_DATE) or NO_RECORDS_DAY
-    last_trained = dates.literal(periods_before(newest, holdout_months, MONTHLY))
-    is_held_out = F.col(SCORING_DATE) > last_trained
-    training = examples.where(~is_held_out)
-    full_model = fit_model(training, features)
-    if not any(full_model.weights.values()):
+    training, held_out = _split(examples, spec, holdout_percent)
+    target = np.array(list(fit_model(training, features).weights.values()))
+    if not target.any():
+        log.warning("No features are chosen: the labels lack a class, or no feature varies")
         return small_table(records.sparkSession, [], REPORT_SCHEMA)
 
     covariances = joint_spread(training, INPUTS, len(features)).covariances
-    target = np.array(list(full_model.weights.values()))
-    choices = forward_select(covariances, target, max_features, enough)
-    aucs = _holdout_aucs(examples.where(is_held_out), target, choices)
+    choices = forward_select(covariances, target, enough)
+    chosen = F.array(*(F.col(INPUTS)[choice.position] for choice in choices))
+    aucs = _holdout_aucs(held_out.withColumn("_chosen", chosen), target, choices)
+    names = [features[choice.position] for choice in choices]
+    weights = fit_model(examples.withColumn(INPUTS, chosen), names).weights
     explained = np.cumsum([choice.gain for choice in choices])
     report = [
-        (i + 1, features[c.position], c.gain, explained[i], weight, aucs.get(i + 1), aucs.get(0))
-        for i, (c, weight) in enumerate(zip(choices, choices[-1].weights, strict=True))
+        (i + 1, name, choices[i].gain, explained[i], weights[name], aucs.get(i + 1), aucs.get(0))
+        for i, name in enumerate(names)
     ]
     return small_table(records.sparkSession, report, REPORT_SCHEMA)
 
 
-def forward_select(
-    covariances: np.ndarray, target: np.ndarray, limit: int, enough: float
-) -> list[Choice]:
+def forward_select(covariances: np.ndarray, target: np.ndarray, enough: float) -> list[Choice]:
     """Greedy least squares for the sum of some inputs that has the weights `target`."""
     with_target = covariances @ target
     total = target @ with_target
     left, floor = covariances.copy(), MIN_OWN_VARIANCE * np.diag(covariances)
     choices: list[Choice] = []
-    while len(choices) < limit and sum(choice.gain for choice in choices) < enough:
+    while sum(choice.gain for choice in choices) < enough:
         own = np.diag(left)
         gains = np.divide((left @ target) ** 2, own, out=np.zeros_like(own), where=own > floor)
         best = int(gains.argmax())
@@ -101,12 +100,19 @@ def forward_select(
     return choices
 
 
+def _split(examples: DataFrame, spec: TrendSpec, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out examples, by entity. All train if the split would cost a class."""
+    is_held_out = F.pmod(F.xxhash64(*spec.keys), F.lit(100)) < percent
+    if not all(examples.where(~is_held_out).select(F.sum(CHURNED), F.sum(STAYED)).first()):
+        is_held_out = F.lit(False)
+    return examples.where(~is_held_out), examples.where(is_held_out)
+
+
 def _holdout_aucs(
     held_out: DataFrame, target: np.ndarray, choices: list[Choice]
 ) -> dict[int, float | None]:
     """By number of chosen features, the area under the curve; that of the full model is at 0."""
-    chosen = F.array(*(F.col(INPUTS)[choice.position] for choice in choices))
     partial = (dot(F.slice("_chosen", 1, len(c.weights)), c.weights) for c in choices)
     scores = F.array(dot(INPUTS, target), *partial)
-    aucs = area_under_curves(held_out.withColumn("_chosen", chosen), scores)
+    aucs = area_under_curves(held_out, scores)
     return dict(aucs.select(SCORE_NO, "auc").collect())
