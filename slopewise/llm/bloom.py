@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import staged
+from slopewise.sources.workspace import staged
 
 WORDS = tuple(f"_word{number}" for number in range(8))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import unicodedata
 from array import array
 from collections.abc import Callable, Sequence
@@ -23,6 +24,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from slopewise.llm.frames import per_row, restore, set_aside, text_of
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 # The pattern by which byte-level tokenizers cut a text into pieces. No merge crosses two pieces.
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -53,6 +56,13 @@ class Merges(NamedTuple):
         return cls(ranks, results)
 
 
+def default_tokenizer(folder: str | None = None) -> BytePairs:
+    """The `TOKENIZER_FILE` in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return BytePairs.from_file(Path(folder) / TOKENIZER_FILE)
+
+
 def encode_texts(rows: DataFrame, tokenizer: BytePairs, text_column: str = "text") -> DataFrame:
     """Add `token_ids`, the tokens of each whole text. A null or empty text has none.
 

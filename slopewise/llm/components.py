@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import staged
+from slopewise.sources.workspace import staged
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.columns import array_sum, count_up
 from slopewise.llm import simhash
-from slopewise.llm.frames import identity, restore, set_aside, staged, text_of
+from slopewise.llm.frames import identity, restore, set_aside, text_of
+from slopewise.sources.workspace import staged
 
 WORD = r"[\p{L}\p{N}]+"
 
@@ -45,7 +46,7 @@ class LeakSearch:
 
     shingle_size: int = 5
     min_similarity: float = 0.5
-    min_line_words: int = 13
+    min_line_words: int = 14
     radius: int = 7
     max_index_rows: int = 2_000_000
 
@@ -61,10 +62,11 @@ def flag_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add `contaminated`, and `leaks`: each span that matches an (item_id, text) of `benchmark`.
+    """Add `contaminated`, and `leaks`: one for each (item_id, text) of `benchmark` that is found.
 
-    A leak has its `first_word`, counted from 0, its `word_count`, the `item_id` and the
-    `similarity`. Words are the lower-cased runs of letters and digits of the whole text.
+    A leak has the `item_id`, and the `similarity`, `word_count` and `first_word` of the best span:
+    the most similar, then the longest, then the last. Words are the lower-cased runs of letters
+    and digits of the whole text, counted from 0.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Items with the same
     words count once, under their smallest id. Items with less than one shingle or four words are
@@ -73,11 +75,14 @@ def flag_contaminated(
     """
     doc = identity(id_column, text_column)
     texts = docs.select(doc.alias("doc"), _words(text_column).alias("words"))
-    leak = F.struct("first_word", "word_count", "item_id", "similarity")
-    leaks = _find_leaks(texts, _searchable_items(benchmark, search), search)
-    by_doc = leaks.groupBy("doc").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    by_doc = staged(by_doc, "leaks-by-document")
-    judged = set_aside(docs, doc=doc).join(by_doc, "doc", "left")
+    by_doc = (
+        _find_leaks(texts, _searchable_items(benchmark, search), search)
+        .groupBy("doc", "item_id")
+        .agg(F.max(F.struct("similarity", "word_count", "first_word")).alias("best"))
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("leaks"))
+    )
+    judged = set_aside(docs, doc=doc).join(staged(by_doc, "leaks-by-document"), "doc", "left")
     return restore(
         judged, docs, contaminated=F.isnotnull("leaks"), leaks=F.coalesce("leaks", F.array())
     )
@@ -166,8 +171,8 @@ def _verified(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFra
         .join(F.broadcast(details.select("item", "item_size")), "item")
         .withColumn("first_word", F.greatest(F.col("start") - F.col("offset"), F.lit(0)))
         .withColumn("span", F.slice("words", F.col("first_word") + 1, F.col("item_size")))
+        # The text's words are dropped before the second join, where rows begin to be copied.
         .select("doc", "item", "first_word", "span")
-        .distinct()
         .join(F.broadcast(details), "item")
         .withColumn("found", _shingles("span", search))
         .withColumns({"word_count": F.size("span"), "similarity": similarity})

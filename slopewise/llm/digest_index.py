@@ -13,8 +13,9 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import identity, restore, set_aside, staged, text_of
+from slopewise.llm.frames import identity, restore, set_aside, text_of
 from slopewise.sources.files import Versions
+from slopewise.sources.workspace import staged
 
 # The characters that two equal texts may differ in: ASCII white space.
 WHITE_SPACE = " \t\n\x0b\x0c\r"

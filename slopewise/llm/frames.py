@@ -1,4 +1,4 @@
-"""What the corpus operators share: row identity, the caller's columns, staging and Python calls."""
+"""What the corpus operators share: row identity, the caller's columns and Python calls."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from slopewise.functions.columns import named
-from slopewise.sources.workspace import new_workspace
-
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
 
@@ -47,24 +44,13 @@ def restore(worked: DataFrame, rows: DataFrame, /, *columns: str, **results: Col
     A given column makes way for a new one of the same name, in whatever case.
     """
     replaced = {name.lower() for name in (*columns, *results)}
-    given = (
-        F.col(f"_given{position}").alias(name)
+    given = {
+        f"_given{position}": name
         for position, name in enumerate(rows.columns)
         if name.lower() not in replaced
-    )
-    return worked.select(*given, *columns, *named(results))
-
-
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to a new folder under `spark.checkpoint.dir` and read it back.
-
-    Like a checkpoint, this survives the loss of any executor. Parquet is also several times
-    smaller, lets later steps read single columns, and tells the optimizer the frame's size.
-    """
-    spark = frame.sparkSession
-    path = new_workspace(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    }
+    chosen = worked.select(*given, *columns, *results.values())
+    return chosen.toDF(*given.values(), *columns, *results)
 
 
 def per_row(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:

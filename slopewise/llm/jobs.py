@@ -5,13 +5,10 @@ Each is a function of `(spark, data_dir)` that chooses tables and settings and r
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.bpe import BytePairs, decode_tokens, encode_texts
+from slopewise.llm.bpe import decode_tokens, default_tokenizer, encode_texts
 from slopewise.llm.decontamination import flag_contaminated
 from slopewise.llm.digest_index import DigestIndex
 from slopewise.llm.languages import identify_languages, train_language_model
@@ -24,8 +21,6 @@ from slopewise.llm.urls import filter_urls
 from slopewise.sources.tables import read_table, small_table
 from slopewise.sources.workspace import new_workspace
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-
 # The crawl's rules, as (verdict, host, path).
 URL_RULES = (
     ("allow", "com", "/"),
@@ -39,13 +34,6 @@ URL_RULES = (
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
-def default_tokenizer(folder: str | None = None) -> BytePairs:
-    """The byte-level tokenizer in `folder`, by default the one that `TOKENIZER_DIR` names."""
-    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return BytePairs.from_file(Path(folder) / TOKENIZER_FILE)
-
-
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

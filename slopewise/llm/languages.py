@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import per_row, restore, set_aside, staged, text_of
+from slopewise.llm.frames import per_row, restore, set_aside, text_of
+from slopewise.sources.workspace import staged
 
 UNDETERMINED = "und"
 

@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from slopewise.functions.columns import indexes
 from slopewise.llm.bloom import fetch, sharing_a_key
 from slopewise.llm.components import smallest_connected
-from slopewise.llm.frames import identity, per_row, restore, set_aside, staged, text_of
+from slopewise.llm.frames import identity, per_row, restore, set_aside, text_of
 from slopewise.llm.hashing import mix, powers
 from slopewise.llm.probminhash import (
     Shingles,
@@ -33,6 +33,7 @@ from slopewise.llm.probminhash import (
     signature,
     weighted_shingles,
 )
+from slopewise.sources.workspace import staged
 
 # What a node adds to a tile besides its text, in characters. It bounds the number of short texts.
 NODE_OVERHEAD = 2_000

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.bloom import fetch, sharing_a_key
 from slopewise.llm.edits import variant_keys, within_edits
-from slopewise.llm.frames import identity, per_row, restore, set_aside, staged
+from slopewise.llm.frames import identity, per_row, restore, set_aside
+from slopewise.sources.workspace import staged
 
 UNITS = ("word", "character")
 BLANKS = " \t\r"

@@ -20,8 +20,8 @@ from slopewise.functions.columns import add_up, count_up, stack_rows
 
 CHUNKS_PER_WINDOW = 4
 
-# Each stride is 1, 3 or twice an earlier one. Beyond the last, counts would not fit into a byte.
-STRIDES = (1, 2, 3, 4, 6, 8, 12, 16, 24)
+# Each stride is two or three times an earlier one. Beyond the last, counts would overflow.
+STRIDES = (1, 2, 3, 6, 9, 12, 18, 24)
 
 LANES = tuple(f"lane{number}" for number in range(8))
 LOWEST_BITS = 0x0101010101010101
@@ -100,23 +100,22 @@ def _with_chunks(texts: DataFrame, stride: int) -> DataFrame:
     """Add the lanes of each chunk of `stride` words, and of the shorter chunks that they need."""
     if f"_chunks{stride}" in texts.columns:
         return texts
-    if stride > 3:
-        texts, source, parts = _with_chunks(texts, stride // 2), f"_chunks{stride // 2}", 2
-    else:
-        source, parts = "_hashes", stride
+    shorter = max((s for s in STRIDES if s < stride and stride % s == 0), default=1)
+    parts, source = stride // shorter, "_hashes" if shorter == 1 else f"_chunks{shorter}"
+    if shorter > 1:
+        texts = _with_chunks(texts, shorter)
 
-    def lanes(members: Column) -> Column:
-        def count(member: Column, number: int) -> Column:
-            return _lane(member, number) if source == "_hashes" else member[LANES[number]]
+    def count(member: Column, lane: int) -> Column:
+        return _lane(member, lane) if shorter == 1 else member[LANES[lane]]
 
-        members = [members[f"col{part + 1}"] for part in range(parts)]
+    def lanes(first: Column) -> Column:
+        members = [F.get(source, first + part if part else first) for part in range(parts)]
         sums = (add_up([count(m, n) for m in members]).alias(lane) for n, lane in enumerate(LANES))
         return F.struct(*sums)
 
     last = F.size(source) - parts
     firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(parts)))
-    groups = F.transform(firsts, lambda i: F.struct(*(F.get(source, i + n) for n in range(parts))))
-    return texts.withColumn(f"_chunks{stride}", F.transform(groups, lanes))
+    return texts.withColumn(f"_chunks{stride}", F.transform(firsts, lanes))
 
 
 def _hashes(words: Column) -> Column:

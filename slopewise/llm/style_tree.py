@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from slopewise.llm.frames import per_row, restore, set_aside, staged, text_of
+from slopewise.llm.frames import per_row, restore, set_aside, text_of
 from slopewise.llm.html_outline import Outline
 from slopewise.llm.urls import URL_PARTS
+from slopewise.sources.workspace import staged
 
 BLOCKS = "array<struct<box int, text string>>"
 BOXES = """array<struct<
@@ -80,17 +81,19 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
     """One row per `site` and `node`: its number of `styles`, `presentation` and `content`.
 
     The text of furniture does not count, and a node without any other text has no content.
+    `mean_chars` is how much text the node holds on an average page.
     """
     pages, base, is_style = F.col("count"), F.log("pages"), F.col("is_style")
     texts = F.when(F.col("furniture"), F.array()).otherwise(F.col("texts"))
     features = F.posexplode(F.concat(F.array("style"), texts)).alias("position", "feature")
     nodes = (
-        boxes.select("site", "node", features)
+        boxes.select("site", "node", "chars", features)
         .groupBy("site", "node", (F.col("position") == 0).alias("is_style"), "feature")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
         .groupBy("site", "node")
         .agg(
             F.sum(F.when(is_style, pages)).alias("pages"),
+            F.sum(F.when(is_style, F.col("chars"))).alias("chars"),
             F.count_if(is_style).alias("styles"),
             F.sum(F.when(is_style, pages * F.log(pages))).alias("style_mass"),
             F.avg(F.when(~is_style, F.log(pages))).alias("text_spread"),
@@ -105,6 +108,7 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
         "site",
         "node",
         "styles",
+        (F.col("chars") / F.col("pages")).alias("mean_chars"),
         importance(F.col("style_mass") / F.col("pages")).alias("presentation"),
         F.coalesce(importance(F.col("text_spread")), F.lit(0.0)).alias("content"),
     )
@@ -114,7 +118,7 @@ def _noise_by_page(boxes: DataFrame, tree: DataFrame, threshold: float) -> DataF
     """For each `page`, whether the text of each of its boxes `is_noise`."""
     tree = staged(tree, "style-tree")
     cuts = staged(tree.groupBy("site").agg((F.max("content") * threshold).alias("cut")), "cuts")
-    measures = ("parent", "furniture", "chars", "styles", "presentation", "content")
+    measures = ("parent", "furniture", "chars", "mean_chars", "styles", "presentation", "content")
     prune = per_row(boxes.sparkSession, _prune, "array<boolean>")
     measured = (
         boxes.join(tree.join(cuts, "site"), ["site", "node"])
@@ -128,17 +132,16 @@ def _prune(boxes: Sequence[dict], cut: float) -> np.ndarray:
     """Which boxes of a page hold noise: unimportant text, or any text of an unimportant branch.
 
     A branch's importance blends its presentation with the importance of its parts, weighted by
-    their text. The more styles it has, the more the presentation counts. An article's parts are
-    not held against it, though: the way to the page's most informative box is never cut.
+    their text. The more styles it has, the more the presentation counts. What surrounds an article
+    is not held against it, though: the way to the box that usually tells the most is never cut.
     """
-    furniture, content, chars = (
-        np.array([box[name] for box in boxes]) for name in ("furniture", "content", "chars")
-    )
+    names = ("furniture", "content", "chars", "mean_chars")
+    furniture, content, chars, mean_chars = (np.array([box[n] for box in boxes]) for n in names)
     is_noise = furniture | (content < cut)
     chars[furniture] = 0
     information = content * chars
 
-    holds_main = ~is_noise & (information == information.max(where=~is_noise, initial=0))
+    holds_main = np.arange(len(boxes)) == (content * mean_chars * ~is_noise).argmax()
     is_weak = np.zeros(len(boxes), bool)
     for number in range(len(boxes) - 1, 0, -1):
         box = boxes[number]

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.llm.components import smallest_connected
-from slopewise.llm.frames import identity, per_row, staged, text_of
+from slopewise.llm.frames import identity, per_row, text_of
 from slopewise.llm.quotes import own_text, passages
 from slopewise.operators.ranking import with_weight_below
+from slopewise.sources.workspace import staged
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "user"

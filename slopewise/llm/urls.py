@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.bloom import MAX_BLOCKS, BloomFilter
-from slopewise.llm.frames import restore, set_aside, staged, text_of
+from slopewise.llm.frames import restore, set_aside, text_of
+from slopewise.sources.workspace import staged
 
 ALLOW, BLOCK = "allow", "block"
 
