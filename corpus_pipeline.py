@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.bpe import encode_texts
+from slopewise.llm.bpe import default_tokenizer, encode_texts
 from slopewise.llm.decontamination import flag_contaminated
-from slopewise.llm.frames import identity, staged
-from slopewise.llm.jobs import default_tokenizer
+from slopewise.llm.frames import identity
 from slopewise.llm.languages import identify_languages, train_language_model
 from slopewise.llm.near_copies import group_near_copies
 from slopewise.llm.repeated_lines import remove_repeated_lines
 from slopewise.sources.tables import read_table
+from slopewise.sources.workspace import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
