@@ -8,6 +8,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,29 +23,41 @@ from slopewise.session import build_session
 
 JOB_MODULES = (features, panels, tables, streams, quality, reports, models)
 
+# How the text of an option becomes each type of setting that a job can take.
+CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, Layout: Layout}
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    """Run a command. The ready-made jobs are the public functions of `modules`."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("slopewise").setLevel(logging.INFO)
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        print("\n".join(f"{name:35} {job.__doc__}" for name, job in all_jobs().items()))
-        return
+    parser, options = _parser(), argparse.Namespace(jobs=all_jobs(modules))
+    _, options.job_arguments = parser.parse_known_args(arguments, options)
+    if options.job_arguments and options.command != "run":
+        parser.error(f"unrecognized arguments: {' '.join(options.job_arguments)}")
+    if "job" in options and options.job not in options.jobs:
+        parser.error(f"there is no job {options.job!r}; see the list command")
 
-    # Settings are checked before a session starts, so that a typo costs no cluster time.
-    try:
-        compute = options.prepare(options)
-    except ValueError as error:
-        parser.error(str(error))
-    _deliver(compute(build_session(dict(options.conf))), options)
+    if options.command == "list":
+        print("\n".join(f"{name:35} {job.__doc__}" for name, job in options.jobs.items()))
+    elif options.command == "describe":
+        _job_parser(options.jobs[options.job]).print_help()
+    else:
+        # Settings are checked before a session starts, so that a typo costs no cluster time.
+        try:
+            compute = options.prepare(options)
+        except ValueError as error:
+            parser.error(str(error))
+        _deliver(compute(build_session(dict(options.conf))), options)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
@@ -60,14 +74,35 @@ def _panel(options: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
 
 
 def _job(options: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
-    job = all_jobs().get(options.job)
-    if job is None:
-        raise ValueError(f"there is no job {options.job!r}; see the list command")
-    if options.state_dir is None:
-        return lambda spark: job(spark, options.data_dir)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.job} keeps no state")
-    return lambda spark: job(spark, options.data_dir, output_dir=options.state_dir)
+    job = options.jobs[options.job]
+    settings = vars(_job_parser(job).parse_args(options.job_arguments))
+    if options.state_dir is not None:
+        if "output_dir" not in inspect.signature(job).parameters:
+            raise ValueError(f"{options.job} keeps no state")
+        settings["output_dir"] = options.state_dir
+    return lambda spark: job(spark, options.data_dir, **settings)
+
+
+def _job_parser(job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    """An option for each parameter of a job that has a default and can be written as text."""
+    parser = argparse.ArgumentParser(
+        prog=f"slopewise run {job.__name__}", description=job.__doc__, add_help=False
+    )
+    hints = get_type_hints(job)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is parameter.empty or name == "output_dir":
+            continue
+        kind = next(iter(get_args(hints[name])), hints[name])
+        flag, default = f"--{name.replace('_', '-')}", parameter.default
+        if kind is bool:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif kind in CONVERTERS:
+            count = "*" if get_origin(hints[name]) is Sequence else None
+            shown = " ".join(map(str, default)) or None if count else default
+            parser.add_argument(
+                flag, type=CONVERTERS[kind], nargs=count, default=default, help=f"default: {shown}"
+            )
+    return parser
 
 
 def _spec[Spec: PanelSpec](kind: type[Spec], options: argparse.Namespace) -> Spec:
@@ -99,8 +134,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slopewise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made jobs")
-
-    run = commands.add_parser("run", parents=[_run_options()], help="run a ready-made job")
+    commands.add_parser("describe", help="show a job's own options").add_argument("job")
+
+    run = commands.add_parser(
+        "run",
+        parents=[_run_options()],
+        help="run a ready-made job",
+        epilog="The job's own options follow; the describe command shows them.",
+        allow_abbrev=False,
+    )
     run.add_argument("job")
     run.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per table")
     run.add_argument("--state-dir", help="where the job keeps its tables; reuse it to resume")

@@ -1,4 +1,7 @@
-"""Feature runs: velocity and acceleration for different sources, calendars and layouts."""
+"""Feature runs: velocity and acceleration for different sources, calendars and layouts.
+
+`scoring_day` defaults to the source's newest date, which costs a scan of its date column.
+"""
 
 from __future__ import annotations
 
@@ -33,14 +36,20 @@ from slopewise.sources.charges import distinct_charges, with_clean_service_code
 from slopewise.sources.tables import read_table
 
 
-def trend_features_multi_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_multi_anchor(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The main job: features of every revenue measure, per subscriber, for four scoring months."""
-    return trend_features(read_table(spark, data_dir, "revenue_monthly"), FOUR_MONTHS)
+    revenue = read_table(spark, data_dir, "revenue_monthly")
+    return trend_features(revenue, FOUR_MONTHS.on(scoring_day))
 
 
-def trend_features_single_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_single_anchor(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The scoring run: revenue features for the newest month only."""
-    return trend_features(read_table(spark, data_dir, "revenue_monthly"), NEWEST_MONTH)
+    revenue = read_table(spark, data_dir, "revenue_monthly")
+    return trend_features(revenue, NEWEST_MONTH.on(scoring_day))
 
 
 def trend_features_scoring_day(
@@ -51,52 +60,71 @@ def trend_features_scoring_day(
     return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec)
 
 
-def trend_features_stride0(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_stride0(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Only the newest window of each revenue measure, which leaves acceleration null."""
     spec = FOUR_MONTHS.but(stride_size=0)
-    return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec)
+    return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec.on(scoring_day))
 
 
-def trend_features_stride3(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_stride3(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """A year of revenue in four windows that share no month, one per quarter."""
     spec = NEWEST_MONTH.but(feature_range=12, stride_size=3)
-    return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec)
+    return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec.on(scoring_day))
 
 
-def trend_features_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_year_over_year(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The last three months' velocity against that of the same months a year earlier."""
     spec = NEWEST_MONTH.but(feature_range=18, stride_size=12)
-    return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec)
+    return trend_features(read_table(spark, data_dir, "revenue_monthly"), spec.on(scoring_day))
 
 
-def trend_features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_as_known(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Four months of data revenue features, each from the loads that its own run could see."""
-    revenue, spec = read_table(spark, data_dir, "revenue_monthly"), RESTATED_DATA_REVENUE
+    revenue = read_table(spark, data_dir, "revenue_monthly")
+    spec = RESTATED_DATA_REVENUE.on(scoring_day)
     return at_month_start(fit_trends(series_as_known(revenue, spec, LOAD_DATE, CLOSING_DAY), spec))
 
 
 def trend_features_daily(
-    spark: SparkSession, data_dir: str, layout: Layout = Layout.BY_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    layout: Layout = Layout.BY_WINDOW,
+    scoring_day: date | None = None,
 ) -> DataFrame:
     """Usage features over the last 90 days, one row for each of the 44 three-day windows."""
-    return trend_features(read_table(spark, data_dir, "usage_daily"), NINETY_DAYS, layout)
+    usage = read_table(spark, data_dir, "usage_daily")
+    return trend_features(usage, NINETY_DAYS.on(scoring_day), layout)
 
 
-def trend_features_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_daily_wide(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The 90-day usage features as one model-ready row of 270 features per subscriber."""
-    return trend_features_daily(spark, data_dir, Layout.WIDE)
+    return trend_features_daily(spark, data_dir, Layout.WIDE, scoring_day)
 
 
-def trend_features_daily_multi_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_daily_multi_anchor(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """30-day usage velocities and their acceleration, for four scoring dates a month apart."""
     spec = THIRTY_DAY_WINDOWS.but(num_month=4)
-    return trend_features(read_table(spark, data_dir, "usage_daily"), spec)
+    return trend_features(read_table(spark, data_dir, "usage_daily"), spec.on(scoring_day))
 
 
-def trend_features_stride1(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_stride1(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Short-term momentum: a seven-day usage velocity for each of the last eight days."""
     spec = NINETY_DAYS.but(feature_range=14, window_size=7, stride_size=1)
-    return trend_features(read_table(spark, data_dir, "usage_daily"), spec)
+    return trend_features(read_table(spark, data_dir, "usage_daily"), spec.on(scoring_day))
 
 
 def trend_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,31 +138,44 @@ def trend_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trend_features_billing_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_billing_month(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Monthly features from daily usage, selected by day of use and summed by billing month."""
     usage = read_table(spark, data_dir, "usage_daily")
     spec = NEWEST_MONTH.but(date_column="day_id", period_column="month_id", aggregate="sum")
-    return trend_features(current_usage(usage), resolve(usage, spec))
+    return trend_features(current_usage(usage), resolve(usage, spec.on(scoring_day)))
 
 
 def trend_features_wide_source(
-    spark: SparkSession, data_dir: str, layout: Layout = Layout.BY_MEASURE
+    spark: SparkSession,
+    data_dir: str,
+    layout: Layout = Layout.BY_MEASURE,
+    scoring_day: date | None = None,
 ) -> DataFrame:
     """The main job on the indicator table, one row for each measure found in its schema."""
-    return trend_features(read_table(spark, data_dir, "kpi_monthly"), FOUR_MONTHS, layout)
+    indicators = read_table(spark, data_dir, "kpi_monthly")
+    return trend_features(indicators, FOUR_MONTHS.on(scoring_day), layout)
 
 
-def trend_features_wide_source_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_wide_source_wide(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The indicator table's 320 features as one model-ready row per subscriber and month."""
-    return trend_features_wide_source(spark, data_dir, Layout.WIDE)
+    return trend_features_wide_source(spark, data_dir, Layout.WIDE, scoring_day)
 
 
-def trend_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_long(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Indicator features by measure and window, in a schema that new measures do not change."""
-    return trend_features(read_table(spark, data_dir, "kpi_monthly"), NEWEST_MONTH, Layout.LONG)
+    indicators = read_table(spark, data_dir, "kpi_monthly")
+    return trend_features(indicators, NEWEST_MONTH.on(scoring_day), Layout.LONG)
 
 
-def trend_features_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_by_service(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Monthly features of the charged amount per subscriber and service."""
     charges = read_table(spark, data_dir, "charges")
     spec = TrendSpec(
@@ -145,13 +186,15 @@ def trend_features_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
         num_month=1,
     )
     counted = distinct_charges(charges, [*spec.keys, "charged_at", "amount"])
-    return trend_features(with_clean_service_code(counted), resolve(charges, spec))
+    return trend_features(with_clean_service_code(counted), resolve(charges, spec.on(scoring_day)))
 
 
-def trend_features_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_multi_source(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Monthly data revenue and daily data traffic features in one row, as of the newest usage."""
     usage = read_table(spark, data_dir, "usage_daily")
-    daily = resolve(usage, DATA_TRAFFIC)
+    daily = resolve(usage, DATA_TRAFFIC.on(scoring_day))
     monthly = DATA_REVENUE.but(scoring_day=daily.scoring_day)
     sources = [
         trend_features(read_table(spark, data_dir, "revenue_monthly"), monthly),
@@ -161,7 +204,9 @@ def trend_features_multi_source(spark: SparkSession, data_dir: str) -> DataFrame
     return side_by_side(sources, daily.labels).select(*daily.labels, *features)
 
 
-def trend_features_other_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_other_source(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The main job on an unrelated table: monthly shipment trends per supplier and return flag."""
     spec = TrendSpec(
         keys=("l_suppkey", "l_returnflag"),
@@ -169,46 +214,54 @@ def trend_features_other_source(spark: SparkSession, data_dir: str) -> DataFrame
         measures=("l_quantity", "l_extendedprice"),
         aggregate="sum",
     )
-    return trend_features(read_table(spark, data_dir, "lineitem"), spec)
+    return trend_features(read_table(spark, data_dir, "lineitem"), spec.on(scoring_day))
 
 
-def trend_features_sparse_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_features_sparse_zero_fill(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """Monthly order value trends per customer, a source where most months are filled zeros."""
     spec = TrendSpec(
         keys=["o_custkey"], date_column="o_orderdate", measures=["o_totalprice"], aggregate="sum"
     )
-    return trend_features(read_table(spark, data_dir, "orders"), spec)
+    return trend_features(read_table(spark, data_dir, "orders"), spec.on(scoring_day))
 
 
-def velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def velocity(spark: SparkSession, data_dir: str, scoring_day: date | None = None) -> DataFrame:
     """The newest month's revenue velocity alone, one row per subscriber and measure."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
-    features = trend_features(revenue, NEWEST_MONTH, Layout.BY_MEASURE)
+    features = trend_features(revenue, NEWEST_MONTH.on(scoring_day), Layout.BY_MEASURE)
     return features.drop(*acceleration_names([None]))
 
 
-def acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceleration(spark: SparkSession, data_dir: str, scoring_day: date | None = None) -> DataFrame:
     """The newest month's revenue acceleration alone, one row per subscriber and measure."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
-    features = trend_features(revenue, NEWEST_MONTH, Layout.BY_MEASURE)
+    features = trend_features(revenue, NEWEST_MONTH.on(scoring_day), Layout.BY_MEASURE)
     return features.drop(*velocity_names([None], NEWEST_MONTH.window_nos))
 
 
-def velocity_moments(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+def velocity_moments(
+    spark: SparkSession, data_dir: str, wide: bool = False, scoring_day: date | None = None
+) -> DataFrame:
     """The regression sums behind each revenue velocity, one row per window unless `wide`."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
-    return moments.velocity_moments(revenue, NEWEST_MONTH, wide=wide)
+    return moments.velocity_moments(revenue, NEWEST_MONTH.on(scoring_day), wide=wide)
 
 
-def velocity_moments_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def velocity_moments_wide(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The regression sums of all revenue windows as one row of 60 columns per subscriber."""
-    return velocity_moments(spark, data_dir, wide=True)
+    return velocity_moments(spark, data_dir, wide=True, scoring_day=scoring_day)
 
 
-def acceleration_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceleration_moments(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The regression sums behind each revenue acceleration."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
-    return moments.acceleration_moments(revenue, NEWEST_MONTH)
+    return moments.acceleration_moments(revenue, NEWEST_MONTH.on(scoring_day))
 
 
 def run_config_check(spark: SparkSession, data_dir: str) -> DataFrame:

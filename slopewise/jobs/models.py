@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.analytics.correlation import principal_components
+from slopewise.functions import dates
 from slopewise.jobs.catalog import BILLED_MEASURES, DATA_REVENUE, FOUR_MONTHS, NEWEST_MONTH
 from slopewise.models.churn import ChurnModel, score_churn, train_churn_model
 from slopewise.models.clusters import cluster_shapes
@@ -12,10 +16,31 @@ from slopewise.models.evaluation import signal_by_window
 from slopewise.models.forecaster import learn_forecast
 from slopewise.models.labels import count_labels
 from slopewise.models.robust import robust_lines
+from slopewise.models.scaling import apply_scales, learn_scales
 from slopewise.models.selection import select_features
 from slopewise.operators.resolve import resolve
+from slopewise.operators.trend import trend_features
+from slopewise.plans.names import SCORING_DATE, Layout, feature_names
+from slopewise.sources.stored import StoredTable
 from slopewise.sources.tables import read_table
-from slopewise.sources.workspace import new_workspace
+from slopewise.sources.workspace import new_workspace, staged
+
+
+def feature_scaling(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_day: date | None = None,
+) -> DataFrame:
+    """Clip and standardize the indicator features by stored scales from the three older months."""
+    indicators = read_table(spark, data_dir, "kpi_monthly")
+    spec = resolve(indicators, FOUR_MONTHS.on(scoring_day))
+    features = staged(trend_features(indicators, spec, Layout.BY_MEASURE), "unscaled")
+    older = features.where(F.col(SCORING_DATE) < dates.literal(spec.scoring_day))
+    names = feature_names([None], spec.window_nos)
+    scales = StoredTable(spark, output_dir or new_workspace(spark, "scales"))
+    scales.overwrite(learn_scales(older, names), scoring_day=spec.scoring_day.isoformat())
+    return apply_scales(features, scales.read(), names)
 
 
 def robust_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from slopewise.jobs.features_sql import INDICATOR_TRENDS_BY_MEASURE
 from slopewise.jobs.shared_sql import REVENUE_CELLS, SUBSCRIBER, lag, panel, same
 
 _SHAPES = ", ".join(
@@ -10,6 +11,28 @@ _SHAPES = ", ".join(
     for j in range(3)
 )
 
+_FEATURES = [f"velo_{kind}_wm{j}" for kind in "mb" for j in range(3)] + ["accel_m", "accel_b"]
+
+SCALED_INDICATOR_TRENDS = f"""
+    WITH ranked AS (
+        SELECT *, month_id < newest AS trains,
+               row_number() OVER (PARTITION BY measure, feature, month_id = newest ORDER BY y) AS k,
+               count(*) OVER (PARTITION BY measure, feature, month_id = newest) AS n
+        FROM (SELECT *, max(month_id) OVER () AS newest FROM ({INDICATOR_TRENDS_BY_MEASURE}))
+        UNPIVOT (y FOR feature IN ({", ".join(_FEATURES)}))),
+    bounded AS (
+        SELECT *, min(y) FILTER (trains AND k = ceil(n / 100)) OVER own AS low,
+               min(y) FILTER (trains AND k = ceil(99 * n / 100)) OVER own AS high
+        FROM ranked WINDOW own AS (PARTITION BY measure, feature)),
+    scaled AS (
+        SELECT *, if(high - low < 0.001, 0, (clipped - avg(clipped) FILTER (trains) OVER own)
+                                            / stddev_pop(clipped) FILTER (trains) OVER own) AS z
+        FROM (SELECT *, least(greatest(y, low), high) AS clipped FROM bounded)
+        WINDOW own AS (PARTITION BY measure, feature))
+    SELECT {SUBSCRIBER}, month_id, measure,
+           {", ".join(f"min(z) FILTER (feature = '{name}') AS {name}" for name in _FEATURES)}
+    FROM scaled GROUP BY ALL"""
+
 TREND_SHAPES = f"""
     WITH {REVENUE_CELLS}, {panel(["data_rev"], "month", 7)}
     SELECT {SUBSCRIBER}, {_SHAPES} FROM points GROUP BY ALL"""

@@ -45,10 +45,12 @@ def trailing_range_monthly(
     )
 
 
-def trailing_range_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_range_daily(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The usage records of the newest 90 days, unchanged."""
     usage = read_table(spark, data_dir, "usage_daily")
-    return trailing_range(usage, "day_id", mode=DAILY, feature_range=90)
+    return trailing_range(usage, "day_id", mode=DAILY, feature_range=90, scoring_day=scoring_day)
 
 
 def snapshot_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,35 +65,48 @@ def snapshot_aggs(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumnRenamed("day_id", "month_id")
 
 
-def lag_panel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_panel_monthly(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """One row per subscriber with each revenue measure in each of the last seven months."""
-    return lag_panel(read_table(spark, data_dir, "revenue_monthly"), NEWEST_MONTH).frame
+    revenue = read_table(spark, data_dir, "revenue_monthly")
+    return lag_panel(revenue, NEWEST_MONTH.on(scoring_day)).frame
 
 
-def lag_panel_multi_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_panel_multi_anchor(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The seven-month revenue panels of four scoring months in one table."""
-    return lag_panel(read_table(spark, data_dir, "revenue_monthly"), FOUR_MONTHS).frame
+    revenue = read_table(spark, data_dir, "revenue_monthly")
+    return lag_panel(revenue, FOUR_MONTHS.on(scoring_day)).frame
 
 
-def lag_panel_daily(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+def lag_panel_daily(
+    spark: SparkSession, data_dir: str, wide: bool = False, scoring_day: date | None = None
+) -> DataFrame:
     """Each subscriber's usage on each of the last 90 days, one row per day unless `wide`."""
-    return lag_panel(read_table(spark, data_dir, "usage_daily"), NINETY_DAYS, wide=wide).frame
+    usage = read_table(spark, data_dir, "usage_daily")
+    return lag_panel(usage, NINETY_DAYS.on(scoring_day), wide=wide).frame
 
 
-def lag_panel_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_panel_daily_wide(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The 90-day usage panel as one row of 270 lags per subscriber."""
-    return lag_panel_daily(spark, data_dir, wide=True)
+    return lag_panel_daily(spark, data_dir, wide=True, scoring_day=scoring_day)
 
 
 def lag_panel_daily_multi_anchor(
-    spark: SparkSession, data_dir: str, wide: bool = False
+    spark: SparkSession, data_dir: str, wide: bool = False, scoring_day: date | None = None
 ) -> DataFrame:
     """The 90-day usage panels of four scoring dates a month apart in one table."""
     usage = read_table(spark, data_dir, "usage_daily")
-    return lag_panel(usage, NINETY_DAYS.but(num_month=4), wide=wide).frame
+    return lag_panel(usage, NINETY_DAYS.but(num_month=4).on(scoring_day), wide=wide).frame
 
 
-def zero_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_filled_series(
+    spark: SparkSession, data_dir: str, scoring_day: date | None = None
+) -> DataFrame:
     """The gap-free monthly revenue series that the regressions see."""
     revenue = read_table(spark, data_dir, "revenue_monthly")
-    return zero_filled(revenue, NEWEST_MONTH).drop(SCORING_DATE)
+    return zero_filled(revenue, NEWEST_MONTH.on(scoring_day)).drop(SCORING_DATE)

@@ -19,7 +19,8 @@ from slopewise.jobs.catalog import (
     USAGE_SCHEMA,
 )
 from slopewise.maintenance.carried import COUNTED_RECORDS
-from slopewise.sources.stored import StoredTable, by_bucket, by_month, by_week
+from slopewise.maintenance.upserts import KeyedTable
+from slopewise.sources.stored import StoredTable, by_month, by_week
 from slopewise.sources.tables import read_table, stream_table
 from slopewise.sources.workspace import new_workspace
 from slopewise.streaming.alerts import WEEK_END, maintain_decline_alerts
@@ -28,16 +29,20 @@ from slopewise.streaming.ledger import Ledger
 from slopewise.streaming.runner import StreamRunner
 from slopewise.streaming.trends import maintain_newest_trends, maintain_own_day_trends
 
-SUBSCRIBER_LAYOUT = by_bucket(SUBSCRIBER, 8)
+# Bounds what a micro-batch holds, and so what a stop can lose while a long history is worked off.
+FILES_PER_BATCH = 1_000
 
 
 def stream_daily_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one record per subscriber and day current from the charges."""
     output_dir = output_dir or new_workspace(spark, "daily_snapshot")
     table = StoredTable(spark, f"{output_dir}/days", by_week("day_id"))
-    charges = stream_table(spark, data_dir, "charges", CHARGES_SCHEMA)
+    charges = stream_table(spark, data_dir, "charges", CHARGES_SCHEMA, files_per_batch)
     ledger, runner = _charge_ledger(spark, output_dir), _runner(output_dir)
     maintain_daily_snapshot(charges, SUBSCRIBER, table, ledger, runner).awaitTermination()
     figures = ["charge_count", "amount_sum", "first_amount", "late_count"]
@@ -45,13 +50,16 @@ def stream_daily_snapshot(
 
 
 def stream_service_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each service group's seven-day revenue velocity current; set very late charges aside."""
     output_dir = output_dir or new_workspace(spark, "service_velocity")
     velocities = StoredTable(spark, f"{output_dir}/velocities")
     maintain_service_velocity(
-        stream_table(spark, data_dir, "charges", CHARGES_SCHEMA),
+        stream_table(spark, data_dir, "charges", CHARGES_SCHEMA, files_per_batch),
         read_table(spark, data_dir, "services"),
         late_charges=StoredTable(spark, f"{output_dir}/late_charges", by_month("received_at")),
         daily_sums=StoredTable(spark, f"{output_dir}/daily_sums"),
@@ -63,35 +71,45 @@ def stream_service_velocity(
 
 
 def stream_trend_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the newest month's revenue features current as monthly loads arrive."""
     output_dir = output_dir or new_workspace(spark, "newest_trends")
-    table = StoredTable(spark, f"{output_dir}/features", SUBSCRIBER_LAYOUT)
-    revenue = stream_table(spark, data_dir, "revenue_monthly", REVENUE_SCHEMA)
+    table = KeyedTable(StoredTable(spark, f"{output_dir}/features"), SUBSCRIBER)
+    revenue = stream_table(spark, data_dir, "revenue_monthly", REVENUE_SCHEMA, files_per_batch)
     maintain_newest_trends(revenue, NEWEST_MONTH, table, _runner(output_dir)).awaitTermination()
     return table.read().drop(COUNTED_RECORDS)
 
 
 def stream_latest_usage_trend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each subscriber's four-week usage features current, as of their own last active day."""
     output_dir = output_dir or new_workspace(spark, "usage_trends")
-    table = StoredTable(spark, f"{output_dir}/features", SUBSCRIBER_LAYOUT)
-    usage = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA)
+    table = KeyedTable(StoredTable(spark, f"{output_dir}/features"), SUBSCRIBER)
+    usage = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA, files_per_batch)
     maintain_own_day_trends(usage, FOUR_WEEKS, table, _runner(output_dir)).awaitTermination()
     return table.read().drop(COUNTED_RECORDS).withColumnRenamed("observed_periods", "observed_days")
 
 
 def stream_decline_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep alerts for subscribers whose weekly data traffic falls steeply or stops."""
     output_dir = output_dir or new_workspace(spark, "decline_alerts")
     totals = StoredTable(spark, f"{output_dir}/weekly_totals", WEEK_END)
     alerts = StoredTable(spark, f"{output_dir}/alerts", WEEK_END)
-    usage, runner = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA), _runner(output_dir)
+    usage = stream_table(spark, data_dir, "usage_daily", USAGE_SCHEMA, files_per_batch)
+    runner = _runner(output_dir)
     maintain_decline_alerts(usage, DATA_TRAFFIC, totals, alerts, runner).awaitTermination()
     return alerts.read()
 

@@ -2,10 +2,14 @@
 
 Each takes an `output_dir`. Run again with the same one, a job resumes or finds nothing left to
 do. Without one it starts afresh in a new folder under `spark.checkpoint.dir`.
+
+`scoring_day` is the day to bring a table to, and `loaded_through` the last load that the run sees;
+left out, they are the newest. Settings that begin with `first_` say what a new table starts from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +26,13 @@ from slopewise.jobs.catalog import (
     SUBSCRIBER,
 )
 from slopewise.maintenance import advance, repair
-from slopewise.maintenance.backfill import backfill
+from slopewise.maintenance.backfill import backfill, publish, revise
 from slopewise.maintenance.carried import COUNTED_RECORDS
+from slopewise.maintenance.closing import close_month
+from slopewise.maintenance.loads import load_sizes, loaded_by
+from slopewise.maintenance.panels import refresh_panel, start_panel
 from slopewise.maintenance.restatements import merge_versions
+from slopewise.maintenance.upserts import KeyedTable
 from slopewise.operators.panel import lag_panel
 from slopewise.operators.resolve import resolve
 from slopewise.operators.trend import panel_trend_features
@@ -36,16 +44,28 @@ from slopewise.sources.workspace import new_workspace
 
 MONTHLY_LAYOUT = by_month("month_id")
 
+# The monthly jobs default to a table that was published for April 2019, and to the run for May.
+APRIL_END, APRIL_LOADS_THROUGH, MAY_END = date(2019, 4, 30), date(2019, 5, 3), date(2019, 5, 31)
+
 
 def revenue_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load raw billing lines into a typed table, quarantine the bad ones, and report on each."""
     output_dir = output_dir or new_workspace(spark, "revenue_feed")
-    records = StoredTable(spark, f"{output_dir}/records", MONTHLY_LAYOUT)
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
-    billing_feed.ingest(read_table(spark, data_dir, "revenue_feed"), records, quarantine)
-    return billing_feed.load_report(records, quarantine)
+    return billing_feed.load_report(*_ingest_feed(spark, data_dir, output_dir))
+
+
+def monthly_close_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_day: date = MAY_END
+) -> DataFrame:
+    """Store a month's revenue features, with billing lines standing in for bills not yet booked."""
+    output_dir = output_dir or new_workspace(spark, "monthly_close")
+    accepted, _ = _ingest_feed(spark, data_dir, output_dir)
+    booked = read_table(spark, data_dir, "revenue_monthly")
+    table = _feature_history(spark, f"{output_dir}/features")
+    closed = close_month(booked, accepted.read(), "line_id", NEWEST_MONTH.on(scoring_day), table)
+    return closed.withColumnRenamed("provisional_periods", "provisional_months")
 
 
 def service_charge_pivot(
@@ -80,36 +100,81 @@ def trend_features_from_panel(
     output_dir: str | None = None,
     window_size: int = 4,
     stride_size: int = 3,
+    refresh: bool = True,
 ) -> DataFrame:
-    """Store the revenue lag panels once, then fit other windows without rereading the source."""
+    """Fit other windows from stored revenue lag panels, which are rebuilt only after new loads."""
     panels = StoredTable(spark, output_dir or new_workspace(spark, "panels"), MONTHLY_LAYOUT)
-    if not panels.exists():
+    if refresh or not panels.exists():
         revenue = read_table(spark, data_dir, "revenue_monthly")
-        panels.overwrite(lag_panel(revenue, FOUR_MONTHS).frame)
+        if (sizes := load_sizes(revenue, LOAD_DATE)) != panels.notes().get("load_sizes"):
+            panels.overwrite(lag_panel(revenue, FOUR_MONTHS).frame, load_sizes=sizes)
     spec = FOUR_MONTHS.but(window_size=window_size, stride_size=stride_size)
     return panel_trend_features(panels.read(), spec)
 
 
+def lag_panel_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_day: date | None = None,
+    loaded_through: date | None = None,
+    first_scoring_day: date = APRIL_END,
+    first_loads_through: date = APRIL_LOADS_THROUGH,
+) -> DataFrame:
+    """Move a stored revenue lag panel on and fill its gaps, from the fresh records alone."""
+    table = KeyedTable(StoredTable(spark, output_dir or new_workspace(spark, "panel")), SUBSCRIBER)
+    revenue = _revenue(spark, data_dir, loaded_through)
+    start_panel(revenue, NEWEST_MONTH.on(first_scoring_day), table, LOAD_DATE, first_loads_through)
+    refresh_panel(revenue, NEWEST_MONTH.on(scoring_day), table, LOAD_DATE)
+    return table.read().drop(COUNTED_RECORDS).withColumnRenamed("fresh_periods", "fresh_months")
+
+
 def feature_table_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_day: date | None = None,
+    loaded_through: date | None = None,
+    rebuild_months: Sequence[date] = (),
 ) -> DataFrame:
-    """Store the revenue features of every scoring month of the history."""
-    output_dir = output_dir or new_workspace(spark, "backfill")
-    # Features are several times the size of their source, so each task fills its files by itself.
-    table = StoredTable(spark, output_dir, MONTHLY_LAYOUT, rebalance=False)
-    backfill(read_table(spark, data_dir, "revenue_monthly"), NEWEST_MONTH, table)
+    """Store the revenue features of every scoring month of the history, and redo any named ones."""
+    table = _feature_history(spark, output_dir or new_workspace(spark, "backfill"))
+    revenue = _revenue(spark, data_dir, loaded_through)
+    backfill(revenue, NEWEST_MONTH.on(scoring_day), table, rebuild=rebuild_months)
+    return table.read()
+
+
+def feature_table_month_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_day: date = MAY_END,
+    loaded_through: date | None = None,
+    rebuild_months: Sequence[date] = (APRIL_END,),
+    first_scoring_day: date = APRIL_END,
+    first_loads_through: date = APRIL_LOADS_THROUGH,
+) -> DataFrame:
+    """Add new months to a published feature history and redo the named ones, but no others."""
+    table = _feature_history(spark, output_dir or new_workspace(spark, "history"))
+    first_loads = _revenue(spark, data_dir, first_loads_through)
+    publish(first_loads, NEWEST_MONTH.on(first_scoring_day), table)
+    revenue = _revenue(spark, data_dir, loaded_through)
+    revise(revenue, NEWEST_MONTH.on(scoring_day), table, rebuild_months)
     return table.read()
 
 
 def feature_table_daily_advance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_days_back: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_days_back: int = 3,
+    scoring_day: date | None = None,
 ) -> DataFrame:
-    """Advance the stored data traffic features night by night to the newest day of usage."""
+    """Advance the stored data traffic features night by night, by default to the newest usage."""
     table = StoredTable(spark, output_dir or new_workspace(spark, "daily_features"))
     usage = read_table(spark, data_dir, "usage_daily")
-    spec = resolve(usage, DATA_TRAFFIC)
-    start = spec.scoring_day - timedelta(days=start_days_back)
-    advance.initialize(usage, spec.but(scoring_day=start), table)
+    spec = resolve(usage, DATA_TRAFFIC.on(scoring_day))
+    advance.initialize(usage, spec.on(spec.scoring_day - timedelta(days=start_days_back)), table)
     advance.catch_up(usage, spec, table, until=spec.scoring_day)
     return table.read().drop(COUNTED_RECORDS)
 
@@ -119,10 +184,33 @@ def feature_table_late_upsert(
     data_dir: str,
     output_dir: str | None = None,
     first_loads_through: date = date(2019, 6, 4),
+    scoring_day: date | None = None,
+    loaded_through: date | None = None,
 ) -> DataFrame:
     """Store data revenue features from the first loads, then repair what later loads touch."""
-    table = StoredTable(spark, output_dir or new_workspace(spark, "repair"), MONTHLY_LAYOUT)
-    revenue = read_table(spark, data_dir, "revenue_monthly")
-    repair.initialize(revenue, RESTATED_DATA_REVENUE, table, LOAD_DATE, first_loads_through)
-    repair.repair(revenue, RESTATED_DATA_REVENUE, table, LOAD_DATE)
-    return table.read().drop(repair.SERIES)
+    stored = StoredTable(spark, output_dir or new_workspace(spark, "repair"), MONTHLY_LAYOUT)
+    revenue = _revenue(spark, data_dir, loaded_through)
+    spec = resolve(revenue, RESTATED_DATA_REVENUE.on(scoring_day))
+    table = KeyedTable(stored, spec.labels)
+    repair.open_months(revenue, spec, table, LOAD_DATE, first_loads_through)
+    repair.repair(revenue, spec, table, LOAD_DATE, spread_by=[LINE])
+    return repair.with_change_kind(table.read())
+
+
+def _revenue(spark: SparkSession, data_dir: str, loaded_through: date | None) -> DataFrame:
+    return loaded_by(read_table(spark, data_dir, "revenue_monthly"), LOAD_DATE, loaded_through)
+
+
+def _feature_history(spark: SparkSession, path: str) -> StoredTable:
+    # Features are several times the size of their source, so each task fills its files by itself.
+    return StoredTable(spark, path, MONTHLY_LAYOUT, rebalance=False)
+
+
+def _ingest_feed(
+    spark: SparkSession, data_dir: str, output_dir: str
+) -> tuple[StoredTable, StoredTable]:
+    """Load the billing lines, and return the tables of the accepted and the rejected ones."""
+    records = StoredTable(spark, f"{output_dir}/records", MONTHLY_LAYOUT)
+    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
+    billing_feed.ingest(read_table(spark, data_dir, "revenue_feed"), records, quarantine)
+    return records, quarantine

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from slopewise.jobs.shared_sql import (
     CLEAN_CHARGES,
+    FIRST_LOADED,
     LAST_LOADED,
+    NEWEST_DAY,
     NEWEST_MONTH,
     REVENUE,
     REVENUE_CELLS,
@@ -20,6 +22,7 @@ from slopewise.jobs.shared_sql import (
     wide_trends,
 )
 
+_APRIL_LOADS = f"{REVENUE} WHERE ddate <= '2019-05-03'"
 _NEWEST_REVENUE_MONTH = "(SELECT date_trunc('month', max(month_id)) FROM revenue_monthly)"
 _SERIES = f"SELECT {SUBSCRIBER}, month_id, list(y ORDER BY age) AS series FROM points GROUP BY ALL"
 
@@ -28,6 +31,21 @@ def _amount(condition: str) -> str:
     return f"CAST(coalesce(sum(amount) FILTER ({condition}), 0) AS DECIMAL(22, 2))"
 
 
+def _history(cells: str, last_month: str) -> str:
+    """The features of every month from the first with a full range up to `last_month`."""
+    return f"""
+    WITH {cells},
+    reached AS (
+        SELECT {SUBSCRIBER}, CAST(period + to_months(CAST(age AS INT)) AS DATE) AS month_id, age,
+               {", ".join(REVENUE_MEASURES)}
+        FROM (SELECT *, unnest(range(7)) AS age FROM cells)),
+    aged AS (
+        FROM reached
+        WHERE month_id BETWEEN (SELECT min(period) FROM cells) + INTERVAL 6 MONTH AND {last_month}),
+    {points(REVENUE_MEASURES, 7)}, {fits()}
+    SELECT {SUBSCRIBER}, month_id, {wide_features(REVENUE_MEASURES)} FROM fits GROUP BY ALL"""
+
+
 PARSED_BILLING_LINES = r"""
     WITH split AS (
         SELECT line_id, [trim(piece, ' ') FOR piece IN string_split(raw_line, '|')] AS f
@@ -75,18 +93,50 @@ CURRENT_REVENUE = f"""
 
 FOUR_MONTH_WINDOW_TRENDS = wide_trends(REVENUE_CELLS, REVENUE_MEASURES, shape=(7, 4, 3), months=4)
 
-TRENDS_OF_EVERY_MONTH = f"""
-    WITH {REVENUE_CELLS},
-    reached AS (
-        SELECT {SUBSCRIBER}, CAST(period + to_months(CAST(age AS INT)) AS DATE) AS month_id, age,
-               {", ".join(REVENUE_MEASURES)}
-        FROM (SELECT *, unnest(range(7)) AS age FROM cells)),
-    aged AS (
-        FROM reached
-        WHERE month_id BETWEEN (SELECT min(period) FROM cells) + INTERVAL 6 MONTH
-                           AND {NEWEST_MONTH}),
-    {points(REVENUE_MEASURES, 7)}, {fits()}
-    SELECT {SUBSCRIBER}, month_id, {wide_features(REVENUE_MEASURES)} FROM fits GROUP BY ALL"""
+TRENDS_OF_EVERY_MONTH = _history(REVENUE_CELLS, NEWEST_MONTH)
+
+REVISED_HISTORY = f"""
+    WITH published AS (
+        {_history(first_cells(_APRIL_LOADS, "month"), "DATE '2019-04-01'")}),
+    latest AS (
+        SELECT *, month_id BETWEEN (SELECT date_trunc('month', min(day)) FROM ({_APRIL_LOADS}))
+                                   + INTERVAL 6 MONTH AND '2019-04-01' AS was_published
+        FROM ({_history(REVENUE_CELLS, "DATE '2019-05-01'")})),
+    revised AS (
+        SELECT *, 'kept' AS month_state FROM published WHERE month_id != '2019-04-01'
+        UNION ALL
+        SELECT * EXCLUDE (was_published), if(was_published, 'rebuilt', 'added') FROM latest
+        WHERE was_published IS NOT TRUE OR month_id = '2019-04-01')
+    SELECT {SUBSCRIBER}, month_id, month_state, COLUMNS('^(velo|accel)_') FROM revised"""
+
+_REVENUE_LAGS = ", ".join(
+    f"first({measure}) FILTER (age = {age}) AS {measure}_tm{age}"
+    for age in reversed(range(7))
+    for measure in REVENUE_MEASURES
+)
+_FRESH_REVENUE = f"SELECT *, ddate > '2019-05-03' OR day > '2019-04-30' AS fresh FROM ({REVENUE})"
+_REFRESH_DAY = f"greatest(DATE '2019-04-30', {NEWEST_DAY})"
+
+REFRESHED_PANEL = f"""
+    WITH {first_cells(_FRESH_REVENUE, "month")},
+         {panel([*REVENUE_MEASURES, "fresh"], "month", 7, newest=_REFRESH_DAY)}
+    SELECT {SUBSCRIBER}, month_id, CAST(count(*) FILTER (fresh) AS INT) AS fresh_months,
+           {_REVENUE_LAGS}
+    FROM aged GROUP BY ALL"""
+
+_BILLS_AND_LINES = f"""
+    {REVENUE} UNION ALL BY NAME
+    SELECT *, month_id AS day FROM ({PARSED_BILLING_LINES}) WHERE reject_reason IS NULL"""
+
+CLOSED_MONTH_TRENDS = f"""
+    WITH {first_cells(_BILLS_AND_LINES, "month", order=f"line_id NULLS FIRST, {FIRST_LOADED}")},
+    {panel(REVENUE_MEASURES, "month", 7, newest="DATE '2019-05-31'")}, {fits()},
+    stand_ins AS (
+        SELECT {SUBSCRIBER}, CAST(count(line_id) AS INT) AS provisional_months FROM cells
+        WHERE period BETWEEN '2018-11-01' AND '2019-05-01' GROUP BY ALL)
+    SELECT fits.analytic_id, fits.register_date, month_id, provisional_months,
+           {wide_features(REVENUE_MEASURES)}
+    FROM fits JOIN stand_ins ON {same("fits", "stand_ins")} GROUP BY ALL"""
 
 NEWEST_TRAFFIC_TRENDS = f"""
     WITH {USAGE_CELLS}, {panel(["data_kb"], "day", 28)}, {fits(28, 14, 7)},

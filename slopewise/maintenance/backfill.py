@@ -1,71 +1,134 @@
-"""Build monthly features for the whole history, in steps that a later run can resume."""
+"""Build monthly features for the whole history, in steps that a later run can resume.
+
+The table is partitioned by scoring month. The months of one step share a scan and a shuffle, and
+are committed together, so a stop loses at most one step.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from slopewise.functions import dates
 from slopewise.operators.ranges import recorded_months
 from slopewise.operators.resolve import NO_RECORDS_DAY
 from slopewise.operators.trend import trend_features
 from slopewise.plans.calendar import MONTHLY, first_day, month_end, periods_before, periods_between
+from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+MONTHS_PER_STEP = 12
+
+
+class Coverage(NamedTuple):
+    """A run covers the months from `first` to `last`, which have a full range behind them.
+
+    Only the `filled` ones have a record in that range, so a stray old date adds little work.
+    """
+
+    first: date
+    last: date
+    filled: Sequence[date] = ()
+
+    @classmethod
+    def of(cls, records: DataFrame, spec: TrendSpec) -> Coverage:
+        recorded = recorded_months(records, spec.date_column)
+        last = first_day(spec.scoring_day or max(recorded, default=NO_RECORDS_DAY), MONTHLY)
+        ages = [periods_between(month, last, MONTHLY) for month in recorded]
+        covered = range(max(ages, default=0) - spec.feature_range + 1, -1, -1)
+        if not covered:
+            return cls(periods_before(last, -1, MONTHLY), last)
+        in_reach = {age - later for age in ages for later in range(spec.feature_range)}
+        filled = [periods_before(last, age, MONTHLY) for age in covered if age in in_reach]
+        return cls(filled[0], last, filled)
+
+    def covers(self, day: date) -> bool:
+        return self.first <= first_day(day, MONTHLY) <= self.last
+
 
 def backfill(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, months_per_step: int = 12
+    records: DataFrame,
+    spec: TrendSpec,
+    table: StoredTable,
+    months_per_step: int = MONTHS_PER_STEP,
+    rebuild: Iterable[date] = (),
 ) -> list[date]:
-    """Build every scoring month with a full range behind it that is not finished yet.
+    """Build the covered months that are not finished or are named in `rebuild`, and list them."""
+    coverage = Coverage.of(records, spec)
+    due = [*_unfinished(coverage, table), *filter(coverage.covers, rebuild)]
+    return rebuild_months(records, spec, table, due, months_per_step)
+
 
-    `table` is partitioned by scoring month. The months of one step share a scan and a shuffle,
-    and are committed together; a stop loses at most one step. Returns the months built.
+def publish(records: DataFrame, spec: TrendSpec, table: StoredTable) -> None:
+    """Backfill a history of `kept` months for `revise` to change, unless that is done already."""
+    if "published" not in table.notes():
+        coverage = Coverage.of(records, spec)
+        due = _unfinished(coverage, table)
+        rebuild_months(records, spec, table, due, month_state=F.lit("kept"))
+        table.note(published=[coverage.first.isoformat(), coverage.last.isoformat()])
+
+
+def revise(
+    records: DataFrame, spec: TrendSpec, table: StoredTable, rebuild: Iterable[date]
+) -> list[date]:
+    """Add the months that a published history lacks, and replace those named in `rebuild`.
+
+    `month_state` is `rebuilt` for a month that was published, and else `added`. All other months
+    stay as they are, even those that were published without a row. Returns the months written.
     """
-    finished = set(table.notes().get("finished_months", ()))
-    pending = [m for m in _scoring_months(records, spec) if m.isoformat() not in finished]
+    published = Coverage(*map(date.fromisoformat, table.notes()["published"]))
+    coverage = Coverage.of(records, spec)
+    added = [month for month in _unfinished(coverage, table) if not published.covers(month)]
+    was_published = F.col(SCORING_DATE).between(*map(dates.literal, published[:2]))
+    state = F.when(was_published, "rebuilt").otherwise("added")
+    due = [*added, *filter(coverage.covers, rebuild)]
+    return rebuild_months(records, spec, table, due, month_state=state)
+
+
+def rebuild_months(
+    records: DataFrame,
+    spec: TrendSpec,
+    table: StoredTable,
+    months: Iterable[date],
+    months_per_step: int = MONTHS_PER_STEP,
+    **labels: Column,
+) -> list[date]:
+    """Replace the given scoring months whole, with any further `labels`, and touch no other."""
+    months = sorted({first_day(month, MONTHLY) for month in months})
 
     def step_of(month: date) -> int:
-        return periods_between(pending[0], month, MONTHLY) // months_per_step
+        return periods_between(months[0], month, MONTHLY) // months_per_step
 
-    for _, step in groupby(pending, step_of):
-        rebuild_months(records, spec, table, list(step))
+    for step in (list(step) for _, step in groupby(months, step_of)):
+        log.info("Building %d scoring months from %s to %s", len(step), step[0], step[-1])
+        finished = sorted({*table.notes().get("finished_months", ()), *map(date.isoformat, step)})
+        features = _features(records, spec, step, labels)
+        table.replace_partitions(features, emptied=step, finished_months=finished)
     if not table.exists():
-        table.overwrite(_features(records.limit(0), spec, [NO_RECORDS_DAY]))
-    return pending
+        table.overwrite(_features(records.limit(0), spec, [NO_RECORDS_DAY], labels))
+    return months
 
 
-def rebuild_months(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, months: Sequence[date]
-) -> None:
-    """Replace the given scoring months and leave all others untouched."""
-    months = sorted({first_day(month, MONTHLY) for month in months})
-    log.info("Building %d scoring months from %s to %s", len(months), months[0], months[-1])
-    finished = {*table.notes().get("finished_months", ()), *map(date.isoformat, months)}
-    table.replace_partitions(
-        _features(records, spec, months), emptied=months, finished_months=sorted(finished)
-    )
-
-
-def _scoring_months(records: DataFrame, spec: TrendSpec) -> list[date]:
-    """The months whose range is full and holds a record; a stray old date adds only a few."""
-    recorded = recorded_months(records, spec.date_column)
-    if not recorded:
-        return []
-    newest = first_day(spec.scoring_day or recorded[-1], MONTHLY)
-    recorded_ages = [periods_between(month, newest, MONTHLY) for month in recorded]
-    with_record = {age - later for age in recorded_ages for later in range(spec.feature_range)}
-    full = reversed(range(recorded_ages[0] - spec.feature_range + 2))
-    return [periods_before(newest, age, MONTHLY) for age in full if age in with_record]
-
-
-def _features(records: DataFrame, spec: TrendSpec, months: Sequence[date]) -> DataFrame:
+def _unfinished(coverage: Coverage, table: StoredTable) -> list[date]:
+    finished = set(table.notes().get("finished_months", ()))
+    return [month for month in coverage.filled if month.isoformat() not in finished]
+
+
+def _features(
+    records: DataFrame, spec: TrendSpec, months: Sequence[date], labels: dict[str, Column]
+) -> DataFrame:
     if spec.mode != MONTHLY:
         raise ValueError("a backfill by scoring month needs a monthly spec")
     last_day = min(month_end(months[-1]), spec.scoring_day or date.max)
-    return trend_features(records, spec.but(scoring_day=last_day), scoring_dates=months)
+    features = trend_features(records, spec.but(scoring_day=last_day), scoring_dates=months)
+    names = features.columns[len(spec.labels) :]
+    return features.withColumns(labels).select(*spec.labels, *labels, *names)

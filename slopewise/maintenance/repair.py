@@ -1,93 +1,100 @@
 """Repair a monthly feature table after late and restated records.
 
-Each row keeps its zero-filled series next to its features. That tells exactly which rows a repair
-changed, so that consumers need to rescore only those.
+Each row keeps its zero-filled series next to its features, and also the series that the first
+loads gave. That tells exactly which rows have changed, so that consumers can rescore only those.
+The table is keyed by entity and scoring month, and partitioned by that month, which counts whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions import dates
-from slopewise.operators.joins import MAX_BROADCAST_ENTITIES, join_on
-from slopewise.operators.ranges import between_dates
-from slopewise.operators.resolve import resolve
-from slopewise.operators.series import lag_series, values_by_age
+from slopewise.maintenance.loads import is_unseen, load_sizes, loaded_by
+from slopewise.maintenance.upserts import KeyedTable
+from slopewise.operators.joins import join_on, join_spread
+from slopewise.operators.series import AGE, lag_series, values_by_age, with_age
 from slopewise.operators.trend import fit_groups
-from slopewise.plans.calendar import first_day
+from slopewise.plans.calendar import first_day, month_end
 from slopewise.plans.spec import TrendSpec
-from slopewise.sources.stored import StoredTable
-from slopewise.sources.workspace import materialize
+from slopewise.sources.workspace import staged
 
 SERIES = "series"
+FIRST_SERIES = "first_series"
 
 
-def initialize(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, load_column: str, loaded_through: date
+def open_months(
+    records: DataFrame, spec: TrendSpec, table: KeyedTable, load_column: str, first_loads: date
 ) -> None:
-    """Build the table from the loads up to a day, unless it exists. This fixes its months."""
-    if table.exists():
+    """Give the table the scoring months of a resolved spec, and drop those that it has outgrown.
+
+    A month that it lacks is built from the loads up to `first_loads`, a day that the table keeps
+    from its first run. `repair` then has to take in all later loads for it.
+    """
+    notes = table.stored.notes()
+    held = set(map(date.fromisoformat, notes.get("months", ())))
+    if not (lacking := sorted(set(_months(spec)) - held)):
         return
-    spec = resolve(records, spec)
-    known = between_dates(records, load_column, date.min, loaded_through)
-    table.overwrite(
-        _unchanged(_features(known, spec)),
-        scoring_day=spec.scoring_day.isoformat(),
-        loaded_through=loaded_through.isoformat(),
+    last_load = notes.get("first_loads", first_loads.isoformat())
+    known = loaded_by(records, load_column, date.fromisoformat(last_load))
+    seen = notes["load_sizes"] if held else load_sizes(known, load_column)
+    table.upsert(
+        _features(known, spec, lacking).withColumn(FIRST_SERIES, F.col(SERIES)),
+        emptied=held.difference(_months(spec)),
+        months=list(map(str, _months(spec))),
+        first_loads=last_load,
+        load_sizes={day: size for day, size in seen.items() if day <= last_load},
     )
 
 
 def repair(
     records: DataFrame,
     spec: TrendSpec,
-    table: StoredTable,
+    table: KeyedTable,
     load_column: str,
-    max_broadcast_entities: int = MAX_BROADCAST_ENTITIES,
-) -> int:
-    """Recompute the entities that have a load the table has not seen; return their number.
+    spread_by: Sequence[str],
+) -> bool:
+    """Recompute the entities that have an unseen load, and upsert the rows whose series changed.
 
-    Afterwards `change_kind` says of every row whether this repair `inserted` it, `updated` it or
-    left it `unchanged`. Without new loads nothing is written.
+    `spread_by` are columns that differ among the records of a very large entity, such as its lines.
+    Without unseen loads nothing is written, and the result is False.
     """
-    notes = table.notes()
-    spec = resolve(records, spec.but(scoring_day=notes["scoring_day"]))
-    loaded = dates.calendar_date(records, load_column)
-    later = records.where(loaded > dates.literal(date.fromisoformat(notes["loaded_through"])))
-    loads = materialize(later.groupBy(*spec.keys).agg(F.max(loaded).alias("_loaded")))
-    entity_count, loaded_through = loads.select(F.count("*"), F.max("_loaded")).first()
-    if entity_count == 0:
-        return 0
-
-    touched = loads.select(*spec.keys)
-    if entity_count <= max_broadcast_entities:
-        touched = F.broadcast(touched)
-        recomputed = _features(join_on(records, touched, spec.keys, "left_semi"), spec)
-    else:
-        # A shuffled join on raw records would put a hot entity into one task, so reduce first.
-        recomputed = join_on(_features(records, spec), touched, spec.keys, "left_semi")
-
-    stored = table.read()
-    before = stored.select(*spec.labels, F.col(SERIES).alias("_before"))
+    sizes, seen = load_sizes(records, load_column), table.stored.notes()["load_sizes"]
+    if sizes.items() <= seen.items():
+        return False
+    in_range = with_age(records, _whole_months(spec), spec.span_of(spec.scoring_dates)).drop(AGE)
+    touched = in_range.where(is_unseen(records, load_column, sizes, seen)).select(*spec.keys)
+    theirs = join_spread(in_range, touched.distinct(), spec.keys, spread_by, "left_semi")
+    recomputed = staged(_features(theirs, spec, _months(spec)), "recomputed")
+
+    before = table.rows_of(recomputed).select(*spec.labels, SERIES, FIRST_SERIES)
+    compared = join_on(recomputed, before.withColumnRenamed(SERIES, "_before"), spec.labels, "left")
+    table.upsert(compared.where(~F.equal_null(SERIES, "_before")).drop("_before"), load_sizes=sizes)
+    return True
+
+
+def with_change_kind(rows: DataFrame) -> DataFrame:
+    """In place of the series, say whether later loads have `inserted` or `updated` each row."""
     change_kind = (
-        F.when(F.isnull("_before"), "inserted")
-        .when(F.col("_before") == F.col(SERIES), "unchanged")
+        F.when(F.isnull(FIRST_SERIES), "inserted")
+        .when(F.col(FIRST_SERIES) == F.col(SERIES), "unchanged")
         .otherwise("updated")
     )
-    compared = join_on(recomputed, before, spec.labels, "left")
-    repaired = compared.withColumn("change_kind", change_kind).drop("_before")
-    untouched = _unchanged(join_on(stored, touched, spec.keys, "left_anti"))
-    table.overwrite(repaired.unionByName(untouched), loaded_through=loaded_through.isoformat())
-    return entity_count
+    return rows.withColumn("change_kind", change_kind).drop(SERIES, FIRST_SERIES)
 
 
-def _features(records: DataFrame, spec: TrendSpec) -> DataFrame:
-    series = lag_series(records, spec, [first_day(day, spec.mode) for day in spec.scoring_dates])
-    values = (values_by_age(series, m, spec.feature_range).alias(m) for m in spec.measures)
-    return fit_groups(series, spec, spec.labels, **{SERIES: F.struct(*values)})
+def _months(spec: TrendSpec) -> list[date]:
+    return [first_day(day, spec.mode) for day in spec.scoring_dates]
 
 
-def _unchanged(features: DataFrame) -> DataFrame:
-    return features.withColumn("change_kind", F.lit("unchanged"))
+def _whole_months(spec: TrendSpec) -> TrendSpec:
+    return spec.on(month_end(spec.scoring_day))
+
+
+def _features(records: DataFrame, spec: TrendSpec, months: Sequence[date]) -> DataFrame:
+    series = lag_series(records, _whole_months(spec), months)
+    values = (values_by_age(series, m, spec.feature_range).alias(m) for m in spec.measures)
+    return fit_groups(series, spec, spec.labels, **{SERIES: F.struct(*values)})

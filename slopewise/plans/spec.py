@@ -76,6 +76,10 @@ class PanelSpec:
         """A copy with some settings changed, validated again."""
         return replace(self, **changes)
 
+    def on(self, scoring_day: date | None) -> Self:
+        """A copy for a scoring day; None stands for the newest date in the table."""
+        return self.but(scoring_day=scoring_day)
+
     @property
     def measure(self) -> str:
         """The one measure of an analysis that follows no more than one."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +42,6 @@ def by_week(column: str) -> str:
     return f"trunc(`{column}`, 'WEEK')"
 
 
-def by_bucket(keys: Sequence[str], buckets: int) -> str:
-    """Partition by a hash of the keys."""
-    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {buckets})"
-
-
 class StoredTable:
     """A table at `path`, partitioned by a date or integer.
 
@@ -86,6 +81,10 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._state()["folders"])
 
+    def is_compact(self) -> bool:
+        """Whether all rows of each partition were written in one go."""
+        return all(len(folders) == 1 for folders in self._state()["folders"].values())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong to."""
         if self.partition_by is None:
@@ -125,21 +124,35 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[object] = (), **notes) -> None:
         """Replace the partitions that occur in `rows`, and those in `emptied` in any case."""
         state = self._state()
-        gone = set(map(str, emptied))
-        kept = {name: folders for name, folders in state["folders"].items() if name not in gone}
+        kept = _without(state["folders"], emptied)
         self._check_fit(rows, state, keeps_rows=bool(kept))
         self._commit(state, rows, kept | self._write(rows), notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows. Only a partition that many appends have scattered is rewritten with them."""
+    def append(
+        self,
+        rows: DataFrame,
+        emptied: Iterable[object] = (),
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **notes,
+    ) -> None:
+        """Add rows, after dropping the partitions in `emptied`.
+
+        Only a partition that many appends have scattered is rewritten, as `compact` returns it.
+        """
         state = self._state()
-        self._check_fit(rows, state, keeps_rows=bool(state["folders"]))
-        old = {name: parts for name, parts in state["folders"].items() if len(parts) < MAX_FOLDERS}
-        if scattered := state["folders"].keys() - old.keys():
-            rows = rows.unionByName(self.read(scattered))
+        kept = _without(state["folders"], emptied)
+        self._check_fit(rows, state, keeps_rows=bool(kept))
+        old = {name: parts for name, parts in kept.items() if len(parts) < MAX_FOLDERS}
+        if scattered := kept.keys() - old.keys():
+            rows = compact(rows.unionByName(self.read(scattered)))
         grown = {name: old.get(name, []) + new for name, new in self._write(rows).items()}
         self._commit(state, rows, old | grown, notes)
 
+    def note(self, **notes) -> None:
+        """Change the notes of an existing table, and none of its rows."""
+        state = self._state()
+        self._commit(state, self.read(()), state["folders"], notes)
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Append the rows that the table is `lacking`, so that a repeated call adds none."""
         self.append(self.lacking(rows, keys), **notes)
@@ -198,3 +211,8 @@ class StoredTable:
         }
         self._versions.publish(state["version"], json.dumps(state))
         log.info("Stored version %d of %s", state["version"], self.path)
+
+
+def _without(folders: dict[str, list[str]], partitions: Iterable[object]) -> dict[str, list[str]]:
+    gone = set(map(str, partitions))
+    return {name: parts for name, parts in folders.items() if name not in gone}

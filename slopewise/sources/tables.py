@@ -14,12 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int
 ) -> DataFrame:
-    """Read a table as a stream in which each new file is a load."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table as a stream in which each new file is a load, so many of them at a time."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a glob; the braces make it one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

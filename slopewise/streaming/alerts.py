@@ -1,7 +1,7 @@
 """Alert on steep weekly declines in a stream of daily records.
 
 Each entity's weekly total is stored with the record that counts for each day of the week. Totals
-and alerts are laid out by week, so a batch rereads and rewrites only the weeks that it can affect.
+and alerts are laid out by week, so a batch reads and judges only the weeks that it can affect.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from slopewise.functions import dates
 from slopewise.functions.columns import add_up, indexes, named
 from slopewise.functions.numbers import usable
 from slopewise.maintenance.carried import COUNTED_RECORDS
+from slopewise.maintenance.picks import carried_columns, prepare, refresh_touched
+from slopewise.maintenance.upserts import KeyedTable
 from slopewise.operators.series import AGE, LAGS, pivot_picks, value_at, weighted_sum
 from slopewise.plans.formulas import slope, window
 from slopewise.plans.names import lag_name
 from slopewise.plans.spec import PanelSpec
 from slopewise.sources.stored import StoredTable
-from slopewise.streaming.picks import carried_columns, prepare, refresh_touched
 from slopewise.streaming.runner import StreamRunner
 
 WEEK_END = "week_end"
@@ -45,17 +46,18 @@ def maintain_decline_alerts(
     """
     records, spec = prepare(records, spec)
     day = dates.calendar_date(records, spec.date_column)
+    current = KeyedTable(totals, [*spec.keys, WEEK_END])
 
     def apply(batch: DataFrame) -> None:
         weeks, last_day = batch.select(F.collect_set(WEEK_END), F.max(day)).first()
-        refresh_touched(batch, totals, [*spec.keys, WEEK_END], partial(_weekly_totals, spec=spec))
+        refresh_touched(batch, current, partial(_weekly_totals, spec=spec))
 
         judged_through = date.fromisoformat(alerts.notes().get("judged_through", str(date.min)))
         newest = max(judged_through, last_day or date.min)
         recorded = map(date.fromisoformat, totals.partitions())
         unjudged = {week for week in _neighbours(recorded, 1) if week > judged_through}
         due = {week for week in _neighbours(weeks, 1) | unjudged if week <= newest}
-        raised = _judge(totals.read(_neighbours(due, -1)), spec, due)
+        raised = _judge(current.read(_neighbours(due, -1)), spec, due)
         alerts.replace_partitions(raised, emptied=due, judged_through=newest.isoformat())
 
     in_weeks = records.withColumn(WEEK_END, F.date_add(day, 6 - F.weekday(day)))

@@ -4,12 +4,11 @@ Each row stores, next to its features, the one record that counts for each perio
 Scoring dates only move forward, so a record that has left the range can be forgotten, and a row
 keeps its size however long the stream runs.
 
-The table should be partitioned `by_bucket` of the keys.
+The table is keyed by entity, so a batch writes one row for each entity that it has records for.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -18,19 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopewise.functions import dates
 from slopewise.maintenance.carried import counted_records, fit_and_carry
-from slopewise.operators.ranges import latest_date
-from slopewise.operators.resolve import NO_RECORDS_DAY
+from slopewise.maintenance.picks import carried_columns, prepare, refresh_touched, take_in
+from slopewise.maintenance.upserts import KeyedTable
 from slopewise.operators.series import AGE, SCORED_ON, line_up, with_age
 from slopewise.operators.snapshot import PERIOD, reduce_records, with_period
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
-from slopewise.sources.stored import StoredTable
-from slopewise.streaming.picks import carried_columns, prepare, refresh_touched
 from slopewise.streaming.runner import StreamRunner
 
 
 def maintain_newest_trends(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, runner: StreamRunner
+    records: DataFrame, spec: TrendSpec, table: KeyedTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Keep every entity's features as of the newest date that the whole stream has shown.
 
@@ -40,28 +37,19 @@ def maintain_newest_trends(
     records, spec = prepare(records, spec)
 
     def apply(batch: DataFrame) -> None:
-        noted = table.notes().get("scoring_day")
-        stored_day = date.fromisoformat(noted) if noted else None
-        newest = max(filter(None, [stored_day, latest_date(batch, spec.date_column)]), default=None)
-        score = partial(_score_on_shared_day, spec=spec.but(scoring_day=newest or NO_RECORDS_DAY))
-        if newest == stored_day:
-            refresh_touched(batch, table, spec.keys, score)
-        else:
-            if table.exists():
-                batch = batch.unionByName(counted_records(table.read(), spec.keys))
-            table.overwrite(score(batch), scoring_day=newest.isoformat())
+        take_in(batch, spec.on(None), table, _score_on_shared_day)
 
     return runner.for_each_batch(records, "newest_trends", apply)
 
 
 def maintain_own_day_trends(
-    records: DataFrame, spec: TrendSpec, table: StoredTable, runner: StreamRunner
+    records: DataFrame, spec: TrendSpec, table: KeyedTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Keep every entity's features as of its own newest period, however long ago that was."""
     records, spec = prepare(records, spec)
 
     def apply(batch: DataFrame) -> None:
-        refresh_touched(batch, table, spec.keys, partial(_score_on_own_day, spec=spec))
+        refresh_touched(batch, table, partial(_score_on_own_day, spec=spec))
 
     return runner.for_each_batch(records, "own_day_trends", apply)
 

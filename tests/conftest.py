@@ -51,14 +51,21 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples) -> str:
     """Enough subscribers to measure the accuracy of models and sketches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,6 +87,18 @@ def awkward_dir(write_tables) -> str:
     return write_tables(**awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory, awkward_dir) -> str:
+    """The awkward tables, each dealt over five files."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for source in Path(awkward_dir).iterdir():
+        rows = pq.read_table(source)
+        (folder / source.name).mkdir()
+        for part in range(5):
+            pq.write_table(rows[part::5], folder / source.name / f"{part}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(write_tables) -> str:
     return write_tables(**{name: [] for name in awkward.tables(seed=1)})

@@ -58,12 +58,43 @@ def test_a_job_keeps_its_table_in_the_state_folder(spark, awkward_dir, tmp_path)
     assert_matches_sql(stored, tables_sql.MONTHLY_AMOUNTS_BY_GROUP, awkward_dir)
 
 
+def test_every_job_can_describe_its_options(capsys):
+    for name in all_jobs():
+        main(["describe", name])
+    assert "--rebuild-months" in capsys.readouterr().out
+
+
+def test_a_job_takes_a_scoring_day_and_a_switch(spark, awkward_dir, tmp_path):
+    run = ["run", "lag_panel_daily_multi_anchor", "--data-dir", awkward_dir]
+    main([*run, "--scoring-day", "2019-03-31", "--wide", "--output", f"{tmp_path}/wide"])
+    main([*run, "--scoring-day", "2019-03-31", "--output", f"{tmp_path}/long"])
+    wide = {row[:3]: row for row in spark.read.parquet(f"{tmp_path}/wide").collect()}
+    by_age = spark.read.parquet(f"{tmp_path}/long").collect()
+    days = sorted({str(day) for _, _, day in wide})
+    assert days == ["2018-12-31", "2019-01-31", "2019-02-28", "2019-03-31"]
+    assert len(by_age) == 90 * len(wide)
+    for row in by_age:
+        for measure in ("voice_sec", "data_kb", "sms_cnt"):
+            assert wide[row[:3]][f"{measure}_tm{row.age}"] == row[measure]
+
+
+def test_a_backfill_takes_a_load_cut_off_and_months_to_rebuild(spark, awkward_dir, tmp_path):
+    run = ["run", "feature_table_backfill", "--data-dir", awkward_dir, "--state-dir", str(tmp_path)]
+    main([*run, "--scoring-day", "2019-04-30", "--loaded-through", "2019-05-03"])
+    main([*run, "--rebuild-months", "2019-04-01"])
+    revised = f"SELECT * EXCLUDE (month_state) FROM ({tables_sql.REVISED_HISTORY})"
+    assert_matches_sql(StoredTable(spark, str(tmp_path)).read(), revised, awkward_dir)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         ("features --table t --keys k --date-column d --window-size 9", "exceeds feature_range"),
         ("run nothing --data-dir d", "there is no job"),
         ("run latest_period --data-dir d --state-dir s", "keeps no state"),
+        ("run latest_period --data-dir d --scoring-day 2019-05-01", "unrecognized arguments"),
+        ("run velocity --data-dir d --scoring-day soon", "invalid"),
+        ("list --wide", "unrecognized arguments"),
     ],
 )
 def test_bad_settings_end_with_a_message(capsys, arguments, complaint):

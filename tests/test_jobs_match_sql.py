@@ -69,6 +69,9 @@ STATEMENTS = {
     tables.feature_table_backfill: tables_sql.TRENDS_OF_EVERY_MONTH,
     tables.feature_table_daily_advance: tables_sql.NEWEST_TRAFFIC_TRENDS,
     tables.feature_table_late_upsert: tables_sql.REPAIRED_TRENDS,
+    tables.feature_table_month_rebuild: tables_sql.REVISED_HISTORY,
+    tables.lag_panel_refresh: tables_sql.REFRESHED_PANEL,
+    tables.monthly_close_run: tables_sql.CLOSED_MONTH_TRENDS,
     quality.source_grain_audit: quality_sql.REVENUE_GRAIN,
     quality.period_coverage_audit: quality_sql.DAILY_COVERAGE,
     quality.late_load_audit: quality_sql.LATE_LOAD_EFFECTS,
@@ -93,6 +96,7 @@ STATEMENTS = {
     streams.stream_trend_features: features_sql.NEWEST_MONTH_TRENDS,
     streams.stream_latest_usage_trend: streams_sql.LAST_ACTIVE_DAY_TRENDS,
     streams.stream_decline_alerts: streams_sql.WEEKLY_DECLINE_ALERTS,
+    models.feature_scaling: models_sql.SCALED_INDICATOR_TRENDS,
     models.churn_signal_by_window: models_sql.CHURN_SIGNAL,
 }
 
@@ -116,6 +120,23 @@ def test_job_matches_sql(spark, job, sample_dir, awkward_dir, empty_dir):
     empty.result()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.feature_profile,
+        quality.feature_correlation,
+        quality.feature_drift,
+        quality.trend_fit_quality,
+        reports.peer_velocity_rank,
+        models.feature_scaling,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_statistics_do_not_depend_on_partitions(spark, settings, scattered_dir, job):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_matches_sql(job(spark, scattered_dir), STATEMENTS[job], scattered_dir)
+
+
 def test_the_wide_indicator_row_matches_the_rows_per_measure(spark, awkward_dir):
     wide = features.trend_features_wide_source_wide(spark, awkward_dir).toArrow().to_pylist()
     by_label = {tuple(row.values())[:3]: row for row in wide}

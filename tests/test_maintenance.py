@@ -1,13 +1,15 @@
 """Jobs on stored tables can be stopped and repeated, and touch no more than they must."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from slopewise import TrendSpec, trend_features
 from slopewise.jobs import tables, tables_sql
-from slopewise.jobs.catalog import LINE, LOAD_DATE, RESTATED_DATA_REVENUE
+from slopewise.jobs.catalog import LINE, LOAD_DATE, SUBSCRIBER
 from slopewise.maintenance import advance, repair
 from slopewise.maintenance.backfill import backfill, rebuild_months
 from slopewise.maintenance.carried import COUNTED_RECORDS
@@ -16,6 +18,7 @@ from slopewise.sources.stored import StoredTable, by_month
 from slopewise.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import stop_before_commit
+from tests.inbox import Inbox
 
 SCHEMA = "key int, day date, y int"
 SPEC = TrendSpec(keys=["key"], date_column="day", feature_range=3, window_size=2, stride_size=1)
@@ -27,9 +30,22 @@ STOPS = {
     tables.revenue_restatement_merge: (tables_sql.CURRENT_REVENUE, 2),
     tables.feature_table_daily_advance: (tables_sql.NEWEST_TRAFFIC_TRENDS, 3),
     tables.feature_table_late_upsert: (tables_sql.REPAIRED_TRENDS, 2),
+    tables.feature_table_month_rebuild: (tables_sql.REVISED_HISTORY, 2),
+    tables.lag_panel_refresh: (tables_sql.REFRESHED_PANEL, 2),
+    tables.monthly_close_run: (tables_sql.CLOSED_MONTH_TRENDS, 3),
 }
 
 
+def bills(inbox: Inbox, *records: tuple[int, int, date]) -> pa.Table:
+    """Made-up bills of 2019, each given as its subscriber, its month and the day of its load."""
+    rows = [
+        {"crm_subscription_id": 900 + key, "analytic_id": key, "ddate": loaded}
+        | {"month_id": datetime(2019, month, 1), "data_rev": Decimal(key + loaded.day)}
+        for key, month, loaded in records
+    ]
+    return pa.Table.from_pylist(rows, inbox.source.schema)
+
+
 @pytest.mark.parametrize("job", STOPS, ids=lambda job: job.__name__)
 def test_a_job_can_be_stopped_resumed_and_repeated(spark, awkward_dir, tmp_path, job):
     statement, commit = STOPS[job]
@@ -98,12 +114,78 @@ def test_an_advance_needs_only_that_days_records(spark, frame, tmp_path):
     assert_same_rows(table.read().drop("last_seen", COUNTED_RECORDS), rebuilt)
 
 
-def test_a_repair_too_large_to_broadcast_gives_the_same_table(spark, awkward_dir, tmp_path):
-    revenue, spec = read_table(spark, awkward_dir, "revenue_monthly"), RESTATED_DATA_REVENUE
-    table = StoredTable(spark, str(tmp_path), by_month("month_id"))
-    repair.initialize(revenue, spec, table, LOAD_DATE, date(2019, 6, 4))
-    late = revenue.where(F.col(LOAD_DATE) > date(2019, 6, 4)).select(*spec.keys).distinct()
+def test_a_repair_fits_only_touched_entities_and_writes_only_changed_rows(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    fitted, fit_groups = [], repair.fit_groups
+    monkeypatch.setattr(
+        repair, "fit_groups", lambda rows, *a, **b: fitted.append(rows) or fit_groups(rows, *a, **b)
+    )
+    repaired = tables.feature_table_late_upsert(spark, sample_dir, str(tmp_path))
+    revenue = read_table(spark, sample_dir, "revenue_monthly")
+    late = revenue.where(F.col(LOAD_DATE) > date(2019, 6, 4)).select(*SUBSCRIBER)
+    assert set(fitted[1].select(*SUBSCRIBER).collect()) <= set(late.collect())
 
-    assert repair.repair(revenue, spec, table, LOAD_DATE, max_broadcast_entities=0) == late.count()
-    assert_matches_sql(table.read().drop(repair.SERIES), tables_sql.REPAIRED_TRENDS, awkward_dir)
-    assert (repair.repair(revenue, spec, table, LOAD_DATE), table.version) == (0, 2)
+    table = StoredTable(spark, str(tmp_path))
+    updated = repaired.where(F.col("change_kind") == "updated").count()
+    assert updated > 0 and table.read().count() == repaired.count() + updated
+    tables.feature_table_late_upsert(spark, sample_dir, str(tmp_path))
+    assert (table.version, table.obsolete_folders()) == (2, [])
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (tables.feature_table_late_upsert, tables_sql.REPAIRED_TRENDS),
+        (tables.lag_panel_refresh, tables_sql.REFRESHED_PANEL),
+        (tables.trend_features_from_panel, tables_sql.FOUR_MONTH_WINDOW_TRENDS),
+    ],
+    ids=["repair", "panel", "fit from panels"],
+)
+def test_a_kept_table_follows_its_source(spark, awkward_dir, tmp_path, job, statement):
+    inbox = Inbox(tmp_path / "data", "revenue_monthly", awkward_dir)
+    last_load = max(inbox.source[LOAD_DATE].to_pylist())
+    second_load_of_a_day = bills(inbox, (77, 5, last_load), (1, 4, last_load))
+    new_month = bills(inbox, (78, 6, last_load + timedelta(1)), (1, 6, last_load + timedelta(1)))
+    for load in (inbox.source, second_load_of_a_day, new_month):
+        inbox.deliver(load)
+        result = job(spark, inbox.data_dir, str(tmp_path / "state"))
+        assert_matches_sql(result, statement, inbox.data_dir)
+
+
+def test_a_panel_is_refreshed_without_the_history(spark, awkward_dir, tmp_path):
+    april, loads = tables.APRIL_END, tables.APRIL_LOADS_THROUGH
+    state_dir, revenue = f"{tmp_path}/state", read_table(spark, awkward_dir, "revenue_monthly")
+    first = tables.lag_panel_refresh(spark, awkward_dir, state_dir, april, loads)
+    assert first.select("month_id", "fresh_months").distinct().collect() == [(april, 0)]
+
+    fresh = revenue.where((F.col(LOAD_DATE) > loads) | (F.to_date("month_id") > april))
+    fresh.write.parquet(f"{tmp_path}/revenue_monthly.parquet")
+    for _ in range(2):
+        refreshed = tables.lag_panel_refresh(spark, str(tmp_path), state_dir)
+        assert_matches_sql(refreshed, tables_sql.REFRESHED_PANEL, awkward_dir)
+    assert StoredTable(spark, state_dir).version == 2
+    with pytest.raises(ValueError, match="cannot go back"):
+        tables.lag_panel_refresh(spark, awkward_dir, state_dir, april)
+
+
+def test_a_revision_leaves_published_months_alone_even_if_empty(spark, awkward_dir, tmp_path):
+    inbox = Inbox(tmp_path / "data", "revenue_monthly", awkward_dir)
+    oldest = {"crm_subscription_id": 1, "ddate": date(2018, 7, 2), "month_id": datetime(2018, 6, 1)}
+    inbox.deliver(pa.Table.from_pylist([oldest], inbox.source.schema))
+    inbox.deliver(bills(inbox, (5, 3, date(2019, 4, 2)), (6, 1, date(2019, 6, 9))))
+
+    history = tables.feature_table_month_rebuild(spark, inbox.data_dir, f"{tmp_path}/state")
+    counts = history.groupBy(F.month("month_id"), "month_state").count().collect()
+    assert sorted(counts) == [(3, "kept", 1), (4, "rebuilt", 2), (5, "added", 2), (12, "kept", 1)]
+    [replaced] = StoredTable(spark, f"{tmp_path}/state").obsolete_folders()
+    assert replaced.endswith("2019-04-01")
+
+
+def test_each_close_replaces_only_its_own_month(spark, awkward_dir, tmp_path):
+    for day in (date(2019, 4, 30), date(2019, 5, 10), date(2019, 5, 31)):
+        tables.monthly_close_run(spark, awkward_dir, str(tmp_path), day)
+    stored = StoredTable(spark, f"{tmp_path}/features").read().select("month_id").distinct()
+    assert sorted(stored.collect()) == [(date(2019, 4, 30),), (date(2019, 5, 31),)]
+    quarantine = StoredTable(spark, f"{tmp_path}/quarantine").read()
+    assert 0 < quarantine.count() == quarantine.select("line_id").distinct().count()

@@ -17,6 +17,7 @@ from slopewise.models.clusters import cluster_shapes
 from slopewise.models.forecaster import learn_forecast
 from slopewise.models.labels import count_labels
 from slopewise.models.selection import select_features
+from slopewise.sources.stored import StoredTable
 from slopewise.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
@@ -161,9 +162,40 @@ def test_selection_finds_the_one_measure_that_matters_and_skips_its_copy(frame):
     assert chosen.holdout_auc > max(0.9, chosen.all_features_auc - 0.01)
 
 
+@pytest.mark.parametrize(("label_months", "held_out"), [(1, 20), (3, 20), (1, 100)])
+def test_a_short_history_of_labels_gives_a_ranked_set(frame, label_months, held_out):
+    random, months = Random(0), [date(2019, month, 1) for month in range(1, 5)]
+    leaves = {key: key % 2 == 0 for key in range(300)}
+    records = [
+        (key, month, random.gauss(-9.0 * month.month * left, 1), random.gauss(0, 1))
+        for key, left in leaves.items()
+        for month in months
+    ]
+    labels = [(key, month, leaves[key]) for key in leaves for month in months[-label_months:]]
+    spec = TrendSpec(keys=["key"], date_column="day", feature_range=2, window_size=2)
+    counts = count_labels(frame("key int, day date, left boolean", labels), spec, "day", "left")
+    source = frame("key int, day date, signal double, noise double", records)
+
+    report = select_features(source, spec, counts, holdout_percent=held_out).collect()
+    assert [row.importance_rank for row in report] == list(range(1, len(report) + 1))
+    assert report[-1].explained_share >= 0.9 and report[0].weight != 0
+
+
+def test_scales_are_stored_and_ignore_the_newest_month(spark, sample_dir, tmp_path):
+    indicators = read_table(spark, sample_dir, "kpi_monthly")
+    inflated = F.when(F.col("month_id") == "2019-05-31", 1e9).otherwise(F.col("topup_amt"))
+    indicators.withColumn("topup_amt", inflated).write.parquet(f"{tmp_path}/kpi_monthly.parquet")
+    for name, data_dir in (("plain", sample_dir), ("inflated", str(tmp_path))):
+        models.feature_scaling(spark, data_dir, f"{tmp_path}/{name}")
+    plain, changed = (StoredTable(spark, f"{tmp_path}/{n}").read() for n in ("plain", "inflated"))
+    assert plain.count() == 320
+    assert_same_rows(plain, changed)
+
+
 def test_a_few_indicators_predict_churn_about_as_well_as_all(spark, large_dir):
     report = models.churn_feature_selection(spark, large_dir).toPandas()
-    assert list(report.importance_rank) == list(range(1, len(report) + 1)) and len(report) <= 24
+    assert list(report.importance_rank) == list(range(1, len(report) + 1))
+    assert report.explained_share.iloc[-2] < 0.9 <= report.explained_share.iloc[-1]
     assert report.holdout_auc.iloc[-1] >= max(0.65, report.all_features_auc.iloc[0] - 0.02)
 
 

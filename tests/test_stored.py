@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from slopewise.maintenance.upserts import KeyedTable
 from slopewise.sources import stored
 from slopewise.sources.files import Versions
 from slopewise.sources.stored import StoredTable, by_month
@@ -124,3 +125,16 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_upserts_append_until_a_compaction_drops_replaced_rows(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    table = KeyedTable(StoredTable(spark, str(tmp_path)), ["key"])
+    current, rows_on_disk = {}, []
+    for rows in ([(None, 9), (1, 9), (2, 9)], [(None, 5)], [(1, 3), (3, 3)], [(3, None)]):
+        table.upsert(frame("key int, y int", rows))
+        current |= dict(rows)
+        found = table.read().collect()
+        assert (dict(found), len(found)) == (current, len(current))
+        rows_on_disk.append(table.stored.read().count())
+    assert rows_on_disk == [3, 4, 4, 5]

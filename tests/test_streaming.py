@@ -1,17 +1,16 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
 from datetime import date, timedelta
-from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.jobs import features_sql, streams, streams_sql
-from slopewise.jobs.catalog import FOUR_WEEKS, USAGE_SCHEMA
+from slopewise.jobs.catalog import FOUR_WEEKS, SUBSCRIBER, USAGE_SCHEMA
 from slopewise.jobs.panels import DATE_COLUMNS
+from slopewise.maintenance.upserts import KeyedTable
 from slopewise.sources.stored import StoredTable
 from slopewise.sources.tables import stream_table
 from slopewise.streaming.ledger import Ledger
@@ -19,6 +18,7 @@ from slopewise.streaming.runner import StreamRunner
 from slopewise.streaming.trends import maintain_own_day_trends
 from tests.compare import assert_matches_sql
 from tests.failures import stop_before_commit
+from tests.inbox import Inbox
 
 # Each stream's table, its commits per batch, and its result.
 STREAMS = {
@@ -30,19 +30,6 @@ STREAMS = {
 }
 
 
-class Inbox:
-    """A data folder whose one table grows by a file at a time."""
-
-    def __init__(self, folder: Path, name: str, source_dir: str) -> None:
-        self.data_dir, self._table = str(folder), folder / f"{name}.parquet"
-        self._table.mkdir(parents=True)
-        self.source = pq.read_table(f"{source_dir}/{name}.parquet")
-        pq.write_table(pq.read_table(f"{source_dir}/services.parquet"), folder / "services.parquet")
-
-    def deliver(self, rows: pa.Table) -> None:
-        pq.write_table(rows, self._table / f"load-{len(list(self._table.iterdir()))}.parquet")
-
-
 @pytest.fixture(autouse=True)
 def few_state_partitions(settings):
     settings({"spark.sql.shuffle.partitions": "2"})
@@ -66,6 +53,36 @@ def test_loads_that_come_late_and_twice_with_a_stop_in_between(spark, awkward_di
     assert_matches_sql(job(spark, inbox.data_dir, state_dir), statement, inbox.data_dir)
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path, job):
+    name, _, statement = STREAMS[job]
+    inbox = Inbox(tmp_path / "data", name, awkward_dir)
+    for part in range(3):
+        inbox.deliver(inbox.source[part::3])
+    result = job(spark, inbox.data_dir, str(tmp_path / "state"), files_per_batch=2)
+    assert_matches_sql(result, statement, inbox.data_dir)
+    assert len(list(tmp_path.glob("state/progress/*/commits/[0-9]*"))) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_trend_features, streams.stream_latest_usage_trend],
+    ids=lambda job: job.__name__,
+)
+def test_a_load_writes_one_row_for_each_of_its_entities(spark, sample_dir, tmp_path, job):
+    name, _, statement = STREAMS[job]
+    inbox = Inbox(tmp_path / "data", name, sample_dir)
+    on_disk = StoredTable(spark, f"{tmp_path}/features")
+    in_time = inbox.source.drop_null().sort_by(DATE_COLUMNS[name])
+    inbox.deliver(pa.concat_tables([in_time[:-45], in_time[-40:]]))
+    entities = job(spark, inbox.data_dir, str(tmp_path)).count()
+
+    inbox.deliver(late := in_time[-45:-40])
+    assert_matches_sql(job(spark, inbox.data_dir, str(tmp_path)), statement, inbox.data_dir)
+    touched = late.group_by(list(SUBSCRIBER)).aggregate([]).num_rows
+    assert (on_disk.read().count(), on_disk.obsolete_folders()) == (entities + touched, [])
+
+
 @pytest.mark.parametrize("commit", [1, 2], ids=["before the sums", "before the ledger"])
 def test_a_ledger_counts_each_event_once_wherever_it_stops(spark, frame, tmp_path, commit):
     ledger = Ledger(spark, f"{tmp_path}/ledger", "id", "day")
@@ -119,7 +136,7 @@ def test_a_running_stream_takes_in_each_new_file(spark, awkward_dir, tmp_path):
     usage = stream_table(spark, inbox.data_dir, "usage_daily", USAGE_SCHEMA, files_per_batch=1)
     table = StoredTable(spark, f"{tmp_path}/features")
     runner = StreamRunner(f"{tmp_path}/progress", interval="100 milliseconds")
-    query = maintain_own_day_trends(usage, FOUR_WEEKS, table, runner)
+    query = maintain_own_day_trends(usage, FOUR_WEEKS, KeyedTable(table, SUBSCRIBER), runner)
     try:
         query.processAllAvailable()
         inbox.deliver(inbox.source[100:])
@@ -130,7 +147,8 @@ def test_a_running_stream_takes_in_each_new_file(spark, awkward_dir, tmp_path):
 
 
 def test_sums_are_refused_because_a_replay_would_double_them(spark, awkward_dir, tmp_path):
-    usage = stream_table(spark, awkward_dir, "usage_daily", USAGE_SCHEMA)
-    table, runner = StoredTable(spark, str(tmp_path)), StreamRunner(str(tmp_path))
+    usage = stream_table(spark, awkward_dir, "usage_daily", USAGE_SCHEMA, files_per_batch=1)
+    table = KeyedTable(StoredTable(spark, str(tmp_path)), SUBSCRIBER)
+    runner = StreamRunner(str(tmp_path))
     with pytest.raises(ValueError, match="repeated records"):
         maintain_own_day_trends(usage, FOUR_WEEKS.but(aggregate="sum"), table, runner)
