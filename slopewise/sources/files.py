@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,10 @@ class Versions:
             stream.close()
 
     def publish(self, number: int, text: str) -> None:
-        """Write a document under a draft name, then rename it. None is ever replaced."""
+        """Write a document under a draft name, then rename it. None is ever replaced.
+
+        Object stores rename by copying. There, two writers at once may both seem to succeed.
+        """
         draft, target = self._path(f"_draft-{uuid.uuid4().hex}"), self._path(number)
         stream = self._files.create(draft, False)
         try:
@@ -54,6 +58,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(path)]
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named as in `DataFrame.inputFiles`."""
+    path = unquote(uri)
+    return _file_system(spark, path).getFileStatus(_hadoop_path(spark, path)).getLen()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

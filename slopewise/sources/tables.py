@@ -8,11 +8,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slopewise.sources.files import file_size
+
+# Parquet's usual row group size. A smaller file is most likely read by a single task.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for rows that cost much work: a few small files are dealt to all cores."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = table.inputFiles()
+    if len(files) < cores and all(file_size(spark, uri) < ROW_GROUP_BYTES for uri in files):
+        return table.repartition(cores)
+    return table
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int
 ) -> DataFrame:
