@@ -5,9 +5,9 @@
    and all buckets of one pivot form a *cell*, so a text travels once per cell, not once per band.
 3. Cells are cut into tiles of bounded size, each with the pivot. A task verifies the nodes of a
    tile that share a bucket, and returns one link per node, never all pairs.
-4. In a cell of several tiles, the nodes that are not yet connected with the pivot then meet the
-   rest of the cell, tile by tile. So no bucket is capped, yet a huge group of near copies costs
-   one comparison per member.
+4. In a cell of several tiles, the *strays* that are not yet connected with the pivot then meet the
+   rest of the cell, tile by tile, unless too much of their text is their own. So no bucket is
+   capped, yet neither a huge group of near copies nor a crowd around one passage is quadratic.
 5. The classes are the connected components of the links.
 """
 
@@ -26,13 +26,7 @@ from slopewise.llm.bloom import fetch, sharing_a_key
 from slopewise.llm.components import smallest_connected
 from slopewise.llm.frames import identity, per_row, restore, set_aside, text_of
 from slopewise.llm.hashing import mix, powers
-from slopewise.llm.probminhash import (
-    Shingles,
-    jaccard_ceiling,
-    probability_jaccard,
-    signature,
-    weighted_shingles,
-)
+from slopewise.llm.probminhash import merge_similar, signature, weighted_shingles
 from slopewise.sources.workspace import staged
 
 # What a node adds to a tile besides its text, in characters. It bounds the number of short texts.
@@ -142,47 +136,92 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
 
 def _connect(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
     """The `root` of each `node` that verified pairs connect with a smaller one."""
-    sizes = _block_counts(members, search, blocks=F.lit(True))
-    members = members.join(sizes, "pivot")
+    members = members.join(_block_counts(members, search, blocks=F.lit(True)), "pivot")
     is_pivot = F.col("node") == F.col("pivot")
     blocks = F.when(is_pivot, indexes(F.col("blocks"))).otherwise(F.array(_own_block("blocks")))
     tiles = members.withColumn("tile", F.explode(blocks)).withColumn("root", F.col("node"))
     roots = smallest_connected(_verify(tiles, texts, search))
 
-    tiles = staged(_stray_tiles(members.where(F.col("blocks") > 1), roots, search), "stray-tiles")
-    if tiles.isEmpty():
+    split = staged(
+        members.where(F.col("blocks") > 1)
+        .join(roots, "node", "left")
+        .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("stray", F.col("root") != F.coalesce("pivot_root", "pivot")),
+        "split-cells",
+    )
+    if split.where("stray").isEmpty():
         return roots
+    tiles = _stray_tiles(_with_shared_weight(split, texts, search), search)
     return smallest_connected(roots.unionByName(_verify(tiles, texts, search)))
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame, search: NearCopySearch) -> DataFrame:
-    """Tiles in which each *stray*, a node outside its pivot's class, meets its whole cell.
+def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
+    """Add `shared`, a bound on the weight of a node's shingles that any other member has too.
 
-    They form a grid with a row per block of strays and a column per block of the cell.
+    It is worked out where the strays fill several blocks. Elsewhere they are cheap, and it is 1.
     """
-    members = staged(
-        members.join(roots, "node", "left")
-        .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-        .withColumn("stray", F.col("root") != F.coalesce("pivot_root", "pivot")),
-        "split-cells",
+    sizes = _block_counts(members, search, strays=F.col("stray"))
+    crowded = sizes.where(F.col("strays") > 1)
+    if crowded.isEmpty():
+        return members.withColumn("shared", F.lit(1.0))
+
+    def arrays_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+        hashes, weights = weighted_shingles(text, search.shingle_size)
+        return hashes.view(np.int64), weights
+
+    read = per_row(texts.sparkSession, arrays_of, "hash array<bigint>, weight array<double>")
+    own_weights = (
+        texts.join(members.join(crowded, "pivot", "left_semi"), "node", "left_semi")
+        .select("node", read("text").alias("shingles"))
+        .select("node", F.inline(F.arrays_zip("shingles.hash", "shingles.weight")))
+        .groupBy("hash")
+        .agg(F.count("*").alias("nodes"), *(F.min(name).alias(name) for name in ("node", "weight")))
+        .where(F.col("nodes") == 1)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("own"))
     )
+    weighed = members.join(staged(own_weights, "own-weights"), "node", "left")
+    return weighed.withColumn("shared", 1 - F.coalesce("own", F.lit(0.0)))
+
+
+def _stray_tiles(members: DataFrame, search: NearCopySearch) -> DataFrame:
+    """Tiles in which each stray meets all members of its cell that it could be similar to.
+
+    For a similarity of t, both texts must share t of their weight, and one of them 2t / (1 + t).
+    """
+    least, stray = search.min_similarity - TOLERANCE, F.col("stray")
+    strong = F.col("shared") >= 2 * least / (1 + least)
+    members = members.where(F.col("shared") >= least)
+    with_all = _grid(members, search, stray & strong, F.lit(True))
+    with_strong = _grid(members, search, stray & ~strong, ~stray & strong)
+    return with_all.unionByName(with_strong.withColumn("tile", -1 - F.col("tile")))
+
+
+def _grid(members: DataFrame, search: NearCopySearch, one: Column, other: Column) -> DataFrame:
+    """A tile for each block of the members that meet `one` condition with each of the `other`."""
 
     def tile(row: Column, column: Column) -> Column:
-        return row * F.col("blocks") + column
+        return row * F.col("columns") + column
+
+    own_row = F.transform(indexes(F.col("columns")), lambda n: tile(_own_block("rows"), n))
+    own_column = F.transform(indexes(F.col("rows")), lambda n: tile(n, _own_block("columns")))
+    tiles = F.when(one & other, F.array_union(own_row, own_column))
+    tiles = tiles.when(one, own_row).when(other, own_column)
+    sizes = _block_counts(members, search, rows=one, columns=other)
+    sizes = sizes.where(F.least("rows", "columns") > 0)
+    return members.join(sizes, "pivot").withColumn("tile", F.explode(tiles))
+
 
-    own_column = F.transform(indexes(F.col("rows")), lambda row: tile(row, _own_block("blocks")))
-    own_row = F.transform(indexes(F.col("blocks")), lambda col: tile(_own_block("rows"), col))
-    tiles = F.when(F.col("stray"), F.array_union(own_row, own_column)).otherwise(own_column)
-    grids = _block_counts(members, search, rows=F.col("stray"))
-    return members.join(grids, "pivot").withColumn("tile", F.explode(tiles))
+def _block_counts(members: DataFrame, search: NearCopySearch, **conditions: Column) -> DataFrame:
+    """Per pivot, into how many blocks the members that meet each condition have to be cut."""
 
+    def count(condition: Column) -> Column:
+        load = F.sum(F.when(condition, F.col("load")))
+        return F.least(F.ceil(load / search.tile_chars), F.count_if(condition))
 
-def _block_counts(members: DataFrame, search: NearCopySearch, **counted: Column) -> DataFrame:
-    """Per pivot, into how many blocks the members that meet a condition have to be cut."""
-    [(name, condition)] = counted.items()
-    count = F.least(F.ceil(F.sum("load") / search.tile_chars), F.count("*"))
-    return staged(members.where(condition).groupBy("pivot").agg(count.alias(name)), "cell-sizes")
+    counts = (count(condition).alias(name) for name, condition in conditions.items())
+    return staged(members.groupBy("pivot").agg(*counts), "cell-sizes")
 
 
 def _own_block(count: str) -> Column:
@@ -190,49 +229,14 @@ def _own_block(count: str) -> Column:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
+    """Merge the classes of each tile's similar nodes, and link each merged one to its new root."""
+
     def links_of(tile: pa.Table) -> pa.Table:
-        return _tile_links(tile.sort_by("node"), search)
+        tile = tile.sort_by("node")
+        shingled = [weighted_shingles(t, search.shingle_size) for t in tile["text"].to_pylist()]
+        known, bands = tile["root"].to_numpy(), tile["bands"].to_numpy()
+        roots = merge_similar(shingled, known, bands, search.min_similarity - TOLERANCE)
+        return pa.table({"node": known[known != roots], "root": roots[known != roots]})
 
     filled = tiles.select("pivot", "tile", "node", "root", "bands").join(texts, "node")
     return filled.groupBy("pivot", "tile").applyInArrow(links_of, "node bigint, root bigint")
-
-
-def _tile_links(tile: pa.Table, search: NearCopySearch) -> pa.Table:
-    """Merge the classes of a tile's similar nodes, and link each merged class to its new root.
-
-    Nodes that are in one class already are not compared.
-    """
-    known, bands = tile["root"].to_numpy(), tile["bands"].to_numpy()
-    texts = [weighted_shingles(text, search.shingle_size) for text in tile["text"].to_pylist()]
-    ceilings, least = _Ceilings(texts), search.min_similarity - TOLERANCE
-    roots = known.copy()
-    for one, text in enumerate(texts):
-        is_open = (bands[one:] & bands[one] != 0) & (roots[one:] != roots[one])
-        others = one + np.flatnonzero(is_open)
-        for other in others[ceilings.between(one, others) >= least]:
-            if roots[one] != roots[other] and probability_jaccard(text, texts[other]) >= least:
-                low, high = sorted((roots[one], roots[other]))
-                roots[roots == high] = low
-    merged = known != roots
-    return pa.table({"node": known[merged], "root": roots[merged]})
-
-
-class _Ceilings:
-    """Upper bounds on the similarity of one text of a tile with many others at once."""
-
-    def __init__(self, texts: list[Shingles]) -> None:
-        hashes, self._weights = zip(*texts, strict=True)
-        vocabulary, places = np.unique(np.concatenate(hashes), return_inverse=True)
-        self._sizes = np.array([len(own) for own in hashes])
-        self._places = np.split(places, self._sizes.cumsum()[:-1])
-        self._vocabulary_size = len(vocabulary)
-
-    def between(self, one: int, others: np.ndarray) -> np.ndarray:
-        if not len(others):
-            return np.zeros(0)
-        weight_at = np.zeros(self._vocabulary_size)
-        weight_at[self._places[one]] = self._weights[one]
-        here = weight_at[np.concatenate([self._places[other] for other in others])]
-        there = np.concatenate([self._weights[other] for other in others]) * (here > 0)
-        starts = self._sizes[others].cumsum() - self._sizes[others]
-        return jaccard_ceiling(np.add.reduceat(here, starts), np.add.reduceat(there, starts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from math import ceil, log
 from typing import NamedTuple
 
@@ -79,3 +80,42 @@ def jaccard_ceiling(one_share: np.ndarray, other_share: np.ndarray) -> np.ndarra
     """The highest `probability_jaccard` of texts that have these weights on shared shingles."""
     both = one_share * other_share
     return both / np.maximum(one_share + other_share - both, np.finfo(float).tiny)
+
+
+def merge_similar(
+    texts: Sequence[Shingles], classes: np.ndarray, masks: np.ndarray, least: float
+) -> np.ndarray:
+    """The smallest of the `classes` that each text is connected to by similarities of `least`.
+
+    Two texts are compared if their `masks` share a bit and their classes are not merged yet.
+    """
+    ceilings, classes = _Ceilings(texts), classes.copy()
+    for one, text in enumerate(texts):
+        is_open = (masks[one:] & masks[one] != 0) & (classes[one:] != classes[one])
+        others = one + np.flatnonzero(is_open)
+        for other in others[ceilings.between(one, others) >= least]:
+            if classes[one] != classes[other] and probability_jaccard(text, texts[other]) >= least:
+                low, high = sorted((classes[one], classes[other]))
+                classes[classes == high] = low
+    return classes
+
+
+class _Ceilings:
+    """Upper bounds on the similarity of one of some texts with many others at once."""
+
+    def __init__(self, texts: Sequence[Shingles]) -> None:
+        hashes, self._weights = zip(*texts, strict=True)
+        vocabulary, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        self._sizes = np.array([len(own) for own in hashes])
+        self._places = np.split(places, self._sizes.cumsum()[:-1])
+        self._vocabulary_size = len(vocabulary)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        if not len(others):
+            return np.zeros(0)
+        weight_at = np.zeros(self._vocabulary_size)
+        weight_at[self._places[one]] = self._weights[one]
+        here = weight_at[np.concatenate([self._places[other] for other in others])]
+        there = np.concatenate([self._weights[other] for other in others]) * (here > 0)
+        starts = self._sizes[others].cumsum() - self._sizes[others]
+        return jaccard_ceiling(np.add.reduceat(here, starts), np.add.reduceat(there, starts))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from slopewise.llm import jobs
+from slopewise.llm import jobs, near_copies
 from slopewise.llm.components import smallest_connected
 from slopewise.llm.near_copies import NearCopySearch, group_near_copies
 from slopewise.llm.probminhash import Shingles, jaccard_ceiling, probability_jaccard, signature
@@ -91,6 +91,24 @@ def test_classes_equal_those_of_all_pairs(frame, tile_chars):
     ]
 
 
+def test_a_huge_group_and_a_crowd_around_one_passage_cost_linear_work(frame, monkeypatch):
+    tile_rows, verify = [], near_copies._verify
+
+    def counting(tiles, *arguments):
+        tile_rows.extend(row["count"] for row in tiles.groupBy("pivot", "tile").count().collect())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_copies, "_verify", counting)
+    texts = [f"{prose(0, 100)} copy{number}" for number in range(600)]
+    texts += [f"{prose(1, 90)} {prose(number, 14 + number % 15)}" for number in range(600, 1_200)]
+    texts += [f"{texts[-1]} again"]
+    grouped = group_near_copies(frame(DOCS, enumerate(texts)), NearCopySearch(tile_chars=50_000))
+
+    expected = [*[0] * 600, *range(600, 1_200), 1_199]
+    assert [row.class_id for row in sorted(grouped.collect())] == expected
+    assert max(tile_rows) < 80 and sum(tile_rows) < 8 * len(texts)
+
+
 def test_components_equal_those_of_a_search(frame):
     random = Random(0)
     path = random.sample(range(100), 40)
