@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.bpe import default_tokenizer, encode_texts
+from slopewise.llm.bpe import decode_tokens, default_tokenizer, encode_texts
 from slopewise.llm.decontamination import flag_contaminated
-from slopewise.llm.frames import identity
+from slopewise.llm.frames import identity, text_of
 from slopewise.llm.languages import identify_languages, train_language_model
 from slopewise.llm.near_copies import group_near_copies
 from slopewise.llm.repeated_lines import remove_repeated_lines
-from slopewise.sources.tables import read_table
+from slopewise.sources.tables import read_spread, read_table
 from slopewise.sources.workspace import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -50,10 +50,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids`. A null text has none."""
-    encoded = encode_texts(docs, default_tokenizer())
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", "n_chars", n_tokens, "token_ids")
+    """Replace each text by its `token_ids`, and say if they decode to it. Null counts as empty."""
+    tokenizer = default_tokenizer()
+    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
+        *(name for name in DOCUMENT_COLUMNS if name != "text"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == text_of("text")).alias("decodes_exactly"),
+    )
 
 
 STAGES = [
@@ -67,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table. Each result is written as Parquet and reread."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_spread(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name)
     return docs

@@ -18,7 +18,7 @@ from slopewise.llm.repeated_lines import remove_repeated_lines
 from slopewise.llm.style_tree import extract_main_text
 from slopewise.llm.threads import build_conversations
 from slopewise.llm.urls import filter_urls
-from slopewise.sources.tables import read_table, small_table
+from slopewise.sources.tables import read_spread, read_table, small_table
 from slopewise.sources.workspace import new_workspace
 
 # The crawl's rules, as (verdict, host, path).
@@ -39,7 +39,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of both results."""
     tokenizer = default_tokenizer(tokenizer_dir)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    encoded = encode_texts(read_spread(spark, data_dir, "documents"), tokenizer)
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_tokens(encoded, tokenizer).select(
         "doc_id",
@@ -60,7 +60,7 @@ def url_verdicts(
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what its site puts around it."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_spread(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
@@ -68,7 +68,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of every document, and how often and where it has one of the base phrases."""
     scanner = LicenseScanner()
     base_templates = [scanner.words.index(words_of(phrase)) for phrase in BASE_PHRASES]
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"), scanner)
+    scanned = scan_licenses(read_spread(spark, data_dir, "documents"), scanner)
     base = F.filter("spans", lambda span: span.template.isin(base_templates))
     return scanned.select(
         "doc_id",
@@ -90,19 +90,20 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether it is the one to keep."""
-    grouped = group_near_copies(read_table(spark, data_dir, "documents"))
+    grouped = group_near_copies(read_spread(spark, data_dir, "documents"))
     return grouped.select("doc_id", "class_id", "class_size", "kept")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and where."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_contaminated(docs, benchmark).select("doc_id", "contaminated", "leaks")
+    docs = read_spread(spark, data_dir, "documents")
+    judged = flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return judged.select("doc_id", "contaminated", "leaks")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that a quarter of them is held out from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_spread(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     docs = docs.withColumn("held_out", F.equal_null(fold, F.lit(2)))
     identified = identify_languages(docs, train_language_model(docs.where(~F.col("held_out"))))
@@ -111,7 +112,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line up to one word."""
-    rewritten = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    rewritten = remove_repeated_lines(read_spread(spark, data_dir, "documents"))
     return rewritten.select("doc_id", "text", "n_lines", "n_removed")
 
 

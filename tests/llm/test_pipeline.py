@@ -34,6 +34,7 @@ def test_each_stage_takes_effect(spark, sample_dir, write_tables):
     encoded = corpus_pipeline.run(spark, data_dir).collect()
     found = {row.doc_id: (decode(np.array(row.token_ids)), row.lang) for row in encoded}
     assert found == clean | {12: (line("en", 12), "en")}
+    assert all(row.decodes_exactly for row in encoded)
 
 
 @pytest.mark.parametrize(
