@@ -52,6 +52,12 @@ def test_odd_rows_make_the_round_trip(frame):
         assert row.decoded == (row.text or "")
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # The text is corrupted on purpose for this test.
+    broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert decode_tokens(encode_texts(broken, OURS), OURS).first().decoded == "a\ufffdb"
+
+
 def test_null_and_unknown_ids_are_skipped(frame):
     rows = frame("token_ids array<int>", [(None,), ([],), ([64, None, -1, 10**6, 65],)])
     assert [row.decoded for row in decode_tokens(rows, OURS).collect()] == ["", "", "ab"]
