@@ -1,20 +1,18 @@
 """What keeps the jobs fast on large tables: few scans and shuffles, and no overloaded task."""
 
-import contextlib
-import io
 import re
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise import TrendSpec, trend_features
 from slopewise.jobs import features, panels, quality, reports, tables
 from slopewise.jobs.catalog import DATA_REVENUE, FOUR_MONTHS, SUBSCRIBER
-from slopewise.operators.joins import SALT, with_salt
+from slopewise.operators.joins import SALT, join_spread, with_salt
 from slopewise.operators.series import lag_series
 from slopewise.sources.tables import read_table
+from tests.explain import operators, plan
 
 SHUFFLES = {
     features.trend_features_multi_anchor: 1,
@@ -42,16 +40,6 @@ SHUFFLES = {
 }
 
 
-def plan(frame: DataFrame, mode: str = "formatted") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
-def operators(frame: DataFrame) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan(frame), re.MULTILINE)
-
-
 @pytest.mark.parametrize("job", SHUFFLES, ids=lambda job: job.__name__)
 def test_one_scan_few_shuffles_and_neither_joins_nor_python(spark, sample_dir, job):
     used = operators(job(spark, sample_dir))
@@ -144,3 +132,11 @@ def test_a_salt_spreads_one_key_evenly(spark):
     rows = with_salt(spark.range(8_000).withColumn("key", F.lit(1)), ["id"])
     sizes = [row["count"] for row in rows.groupBy("key", SALT).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1_200
+
+
+def test_a_spread_join_deals_one_key_to_many_tasks(spark, frame, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(8_000).withColumn("key", F.lit(None).cast("int"))
+    joined = join_spread(rows, frame("key int", [(None,), (2,)]), ["key"], ["id"], "left_semi")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 4_000
