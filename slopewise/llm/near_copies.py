@@ -32,6 +32,9 @@ from slopewise.sources.workspace import staged
 # What a node adds to a tile besides its text, in characters. It bounds the number of short texts.
 NODE_OVERHEAD = 2_000
 
+# Up to this many blocks of strays in a cell, comparing them all costs less than ruling some out.
+FEW_STRAY_BLOCKS = 4
+
 # A similarity that is exactly the threshold must not fail by a rounding error.
 TOLERANCE = 1e-9
 
@@ -159,10 +162,10 @@ def _connect(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> Da
 def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
     """Add `shared`, a bound on the weight of a node's shingles that any other member has too.
 
-    It is worked out where the strays fill several blocks. Elsewhere they are cheap, and it is 1.
+    It is worked out for cells with many strays, and is 1 elsewhere.
     """
     sizes = _block_counts(members, search, strays=F.col("stray"))
-    crowded = sizes.where(F.col("strays") > 1)
+    crowded = sizes.where(F.col("strays") > FEW_STRAY_BLOCKS)
     if crowded.isEmpty():
         return members.withColumn("shared", F.lit(1.0))
 

@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 from slopewise.llm import jobs, jobs_sql
 from slopewise.llm.digest_index import DigestIndex
 from tests.compare import assert_matches_sql
+from tests.explain import operators
 from tests.llm.made_up import DOCS, bag, prose, with_clashes, without_clashes
-from tests.test_plans import operators
 
 ODD_TEXTS = [None, "", " \t\n", "a b", "ab", " a\x0b\x0c\rb", "a\nb\n\n\n", "A b", "a\xa0b"]
 ODD_TEXTS += ["é 😀", "é😀 ", prose(0, 200_000), prose(0, 200_000) + "\n", prose(0, 200_000) + "."]
