@@ -98,7 +98,7 @@ def _job_parser(job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif kind in CONVERTERS:
             count = "*" if get_origin(hints[name]) is Sequence else None
-            shown = " ".join(map(str, default)) or None if count else default
+            shown = (" ".join(map(str, default)) or None) if count else default
             parser.add_argument(
                 flag, type=CONVERTERS[kind], nargs=count, default=default, help=f"default: {shown}"
             )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopewise.functions import dates
-from slopewise.maintenance.carried import counted_records, fit_and_carry
+from slopewise.maintenance.carried import fit_and_carry
 from slopewise.maintenance.picks import carried_columns, prepare, refresh_touched, take_in
 from slopewise.maintenance.upserts import KeyedTable
 from slopewise.operators.series import AGE, SCORED_ON, line_up, with_age
