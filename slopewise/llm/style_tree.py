@@ -7,7 +7,8 @@ occurs on m pages has two importances from 0 to 1, both entropies to the base m:
 - `content`: one minus how evenly its texts are spread over the pages, on average.
 
 What a site repeats has low importance, and its branches are removed from each page. The tree is a
-table with a row per node, built by aggregation, so no host ever meets in one task.
+table with a row per node, built by aggregation, so no host ever meets in one task. It is pruned
+once for each distinct *layout*, or sequence of boxes, and these decisions are joined to the pages.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from slopewise.llm.html_outline import Outline
 from slopewise.llm.urls import URL_PARTS
 from slopewise.sources.workspace import staged
 
-BLOCKS = "array<struct<box int, text string>>"
-BOXES = """array<struct<
+BLOCKS = "layout bigint, blocks array<struct<box int, text string>>"
+BOXES = """layout bigint, boxes array<struct<
     node bigint, parent int, furniture boolean, style bigint, chars int, texts array<bigint>>>"""
 
 # How much of a branch's importance comes from its children, if it has a single style.
@@ -58,23 +59,22 @@ def extract_main_text(
     """
     spark, html = pages.sparkSession, text_of(html_column)
     host = F.nullif(F.lower(F.regexp_extract(text_of(url_column), URL_PARTS, 1)), F.lit(""))
-    site = F.xxhash64(F.coalesce(host, html))
-    page = F.struct(site.alias("site"), F.xxhash64(html).alias("html_hash"))
-
-    boxes_of = per_row(spark, _boxes, BOXES)
-    outlines = pages.select(page.alias("page"), boxes_of(html).alias("boxes"))
-    outlines = staged(outlines.dropDuplicates(["page"]), "page-outlines")
-    boxes = outlines.select("page", F.posexplode("boxes").alias("number", "box"))
-    boxes = boxes.select("page", "page.site", "number", "box.*")
-    if not trust_markup:
-        boxes = boxes.withColumn("furniture", F.lit(False))
-    noise = _noise_by_page(boxes, site_style_tree(boxes, min_pages), threshold)
-
-    blocks_of = per_row(spark, lambda html: Outline(html).blocks, BLOCKS)
-    judged = set_aside(pages, page=page, blocks=blocks_of(html)).join(noise, "page", "left")
-    kept = F.filter("blocks", lambda block: ~F.get("is_noise", block.box))
-    judged = judged.withColumn("text", F.array_join(kept["text"], "\n"))
-    return restore(judged, pages, "text", n_chars=F.length("text").cast("long"))
+    site = F.xxhash64(F.coalesce(host, html)).alias("site")
+
+    boxes_of = per_row(spark, lambda html: _boxes(html, trust_markup), BOXES)
+    outlines = pages.select(site, F.xxhash64(html).alias("page"), boxes_of(html).alias("read"))
+    outlines = outlines.dropDuplicates(["site", "page"]).select("site", "read.*")
+    outlines = staged(outlines, "page-outlines")
+    tree = staged(site_style_tree(outlines.select("site", F.inline("boxes")), min_pages), "tree")
+
+    kept = F.filter("read.blocks", lambda block: ~F.get("is_noise", block.box))
+    extracted = (
+        set_aside(pages, site=site, read=per_row(spark, _blocks, BLOCKS)(html))
+        .withColumn("layout", F.col("read.layout"))
+        .join(_noise_by_layout(outlines, tree, threshold), ["site", "layout"], "left")
+        .withColumn("text", F.array_join(kept["text"], "\n"))
+    )
+    return restore(extracted, pages, "text", n_chars=F.length("text").cast("long"))
 
 
 def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
@@ -114,38 +114,41 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
     )
 
 
-def _noise_by_page(boxes: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
-    """For each `page`, whether the text of each of its boxes `is_noise`."""
-    tree = staged(tree, "style-tree")
+def _noise_by_layout(outlines: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
+    """For each `site` and `layout`, whether the text of each of its boxes `is_noise`."""
     cuts = staged(tree.groupBy("site").agg((F.max("content") * threshold).alias("cut")), "cuts")
-    measures = ("parent", "furniture", "chars", "mean_chars", "styles", "presentation", "content")
-    prune = per_row(boxes.sparkSession, _prune, "array<boolean>")
-    measured = (
-        boxes.join(tree.join(cuts, "site"), ["site", "node"])
-        .groupBy("page", "cut")
+    measures = ("parent", "furniture", "mean_chars", "styles", "presentation", "content")
+    prune = per_row(outlines.sparkSession, _prune, "array<boolean>")
+    pruned = (
+        outlines.dropDuplicates(["site", "layout"])
+        .select("site", "layout", F.posexplode("boxes").alias("number", "box"))
+        .select("site", "layout", "number", "box.*")
+        .join(tree.join(cuts, "site"), ["site", "node"])
+        .groupBy("site", "layout", "cut")
         .agg(F.sort_array(F.collect_list(F.struct("number", *measures))).alias("boxes"))
+        .select("site", "layout", prune("boxes", "cut").alias("is_noise"))
     )
-    return staged(measured.select("page", prune("boxes", "cut").alias("is_noise")), "page-noise")
+    return staged(pruned, "layout-noise")
 
 
 def _prune(boxes: Sequence[dict], cut: float) -> np.ndarray:
-    """Which boxes of a page hold noise: unimportant text, or any text of an unimportant branch.
+    """Which boxes of a layout hold noise: unimportant text, or any text of an unimportant branch.
 
     A branch's importance blends its presentation with the importance of its parts, weighted by
     their text. The more styles it has, the more the presentation counts. What surrounds an article
-    is not held against it, though: the way to the box that usually tells the most is never cut.
+    is not held against it, though: the way to the most informative box is never cut.
     """
-    names = ("furniture", "content", "chars", "mean_chars")
-    furniture, content, chars, mean_chars = (np.array([box[n] for box in boxes]) for n in names)
-    is_noise = furniture | (content < cut)
+    names = ("furniture", "content", "mean_chars")
+    furniture, content, chars = (np.array([box[name] for box in boxes]) for name in names)
     chars[furniture] = 0
+    is_noise = furniture | (content < cut)
     information = content * chars
 
-    holds_main = np.arange(len(boxes)) == (content * mean_chars * ~is_noise).argmax()
+    holds_main = np.arange(len(boxes)) == (information * ~is_noise).argmax()
     is_weak = np.zeros(len(boxes), bool)
     for number in range(len(boxes) - 1, 0, -1):
         box = boxes[number]
-        of_parts = information[number] / max(chars[number], 1)
+        of_parts = information[number] / chars[number] if chars[number] else 0.0
         share = ATTENUATION ** box["styles"]
         importance = max(of_parts, (1 - share) * box["presentation"] + share * of_parts)
         is_weak[number] = importance < cut and not holds_main[number]
@@ -157,18 +160,27 @@ def _prune(boxes: Sequence[dict], cut: float) -> np.ndarray:
     return is_noise | is_weak
 
 
-def _boxes(html: str) -> list[tuple]:
-    """A page's boxes in the form of `BOXES`."""
+def _boxes(html: str, trust_markup: bool) -> tuple[int, list[tuple]]:
+    """A page in the form of `BOXES`, with hashes in place of paths, styles and texts."""
     outline = Outline(html)
-    texts: list[list[str]] = [[] for _ in outline.boxes]
+    texts: list[set[int]] = [set() for _ in outline.boxes]
     for box, text in outline.blocks:
-        texts[box].append(text)
+        texts[box].add(_hash(text))
     rows: list[tuple] = []
     for box, own in zip(outline.boxes, texts, strict=True):
         node = _hash(box.label, seed=rows[box.parent][0] if rows else 0)
-        style, hashes = _hash(" ".join(box.style)), sorted(set(map(_hash, own)))
-        rows.append((node, box.parent, box.furniture, style, box.chars, hashes))
-    return rows
+        style = _hash(" ".join(box.style))
+        rows.append((node, box.parent, box.furniture and trust_markup, style, box.chars, list(own)))
+    return _layout(outline), rows
+
+
+def _blocks(html: str) -> tuple[int, list[tuple[int, str]]]:
+    outline = Outline(html)
+    return _layout(outline), outline.blocks
+
+
+def _layout(outline: Outline) -> int:
+    return _hash(" ".join(f"{box.parent}>{box.label}{box.furniture}" for box in outline.boxes))
 
 
 def _hash(text: str, seed: int = 0) -> int:
