@@ -38,7 +38,7 @@ CLOSED_BY = {
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
+    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies share sidebar sponsor "
     "sponsored subscribe".split()
 )
@@ -152,16 +152,21 @@ class Outline:
         box, kind = self._open[-1][1], ".".join([tag, *names])
         self.boxes[box].style.append(kind)
         if tag in LAYOUT or names:
-            is_banner = tag == "header" and not self._open_tags["article"] + self._open_tags["main"]
-            furniture = is_banner or tag in FURNITURE_TAGS or tag == "form"
-            furniture |= not FURNITURE_WORDS.isdisjoint(names)
-            self.boxes.append(Box(box, tag, f"{kind}[{self._siblings[box, kind]}]", furniture))
+            label = f"{kind}[{self._siblings[box, kind]}]"
+            self.boxes.append(Box(box, tag, label, self._is_furniture(tag, names)))
             self._siblings[box, kind] += 1
             box = len(self.boxes) - 1
         if tag in ("h1", "main"):
             self._landmarks[tag] = box
         return box
 
+    def _is_furniture(self, tag: str, names: list[str]) -> bool:
+        if tag in FURNITURE_TAGS or tag == "form" or not FURNITURE_WORDS.isdisjoint(names):
+            return True
+        # Inside an article, a header is that of the article and not of the site.
+        in_article = self._open_tags["article"] or self._open_tags["main"]
+        return tag in LAYOUT and "header" in (tag, *names) and not in_article
+
     def _push(self, tag: str, box: int, hidden: bool) -> None:
         if hidden and self._hidden_from is None:
             self._hidden_from = len(self._open)

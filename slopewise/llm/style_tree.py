@@ -27,7 +27,8 @@ from slopewise.sources.workspace import staged
 
 BLOCKS = "layout bigint, blocks array<struct<box int, text string>>"
 BOXES = """layout bigint, boxes array<struct<
-    node bigint, parent int, furniture boolean, style bigint, chars int, texts array<bigint>>>"""
+    node bigint, parent int, furniture boolean, article boolean, style bigint, chars int,
+    texts array<bigint>>>"""
 
 # How much of a branch's importance comes from its children, if it has a single style.
 ATTENUATION = 0.9
@@ -50,8 +51,8 @@ def extract_main_text(
         threshold: A branch is noise below this share of the host's highest content importance.
         min_pages: A node on fewer distinct pages offers no evidence, and has importance 1.
         trust_markup: Give importance 0 to what the markup declares to be a menu, advert, form,
-            comment or the like. Entropy cannot tell those from an article if they differ on every
-            page, or if a host has only one.
+            comment or the like, and 1 to an article's own text. Entropy cannot tell them apart if
+            both differ on every page, or if a host has only one.
 
     Null html gives an empty text, as does a page with nothing but noise. A page whose URL is null
     or has no host is a site of its own. Equal pages of a host count once. Every row stays, and
@@ -117,7 +118,7 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
 def _noise_by_layout(outlines: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """For each `site` and `layout`, whether the text of each of its boxes `is_noise`."""
     cuts = staged(tree.groupBy("site").agg((F.max("content") * threshold).alias("cut")), "cuts")
-    measures = ("parent", "furniture", "mean_chars", "styles", "presentation", "content")
+    measures = ("parent", "furniture", "article", "mean_chars", "styles", "presentation", "content")
     prune = per_row(outlines.sparkSession, _prune, "array<boolean>")
     pruned = (
         outlines.dropDuplicates(["site", "layout"])
@@ -138,9 +139,9 @@ def _prune(boxes: Sequence[dict], cut: float) -> np.ndarray:
     their text. The more styles it has, the more the presentation counts. What surrounds an article
     is not held against it, though: the way to the most informative box is never cut.
     """
-    names = ("furniture", "content", "mean_chars")
-    furniture, content, chars = (np.array([box[name] for box in boxes]) for name in names)
-    chars[furniture] = 0
+    names = ("furniture", "article", "content", "mean_chars")
+    furniture, article, content, chars = (np.array([box[name] for box in boxes]) for name in names)
+    content[article], chars[furniture] = 1, 0
     is_noise = furniture | (content < cut)
     information = content * chars
 
@@ -169,8 +170,8 @@ def _boxes(html: str, trust_markup: bool) -> tuple[int, list[tuple]]:
     rows: list[tuple] = []
     for box, own in zip(outline.boxes, texts, strict=True):
         node = _hash(box.label, seed=rows[box.parent][0] if rows else 0)
-        style = _hash(" ".join(box.style))
-        rows.append((node, box.parent, box.furniture and trust_markup, style, box.chars, list(own)))
+        roles = (box.furniture, box.tag == "article") if trust_markup else (False, False)
+        rows.append((node, box.parent, *roles, _hash(" ".join(box.style)), box.chars, list(own)))
     return _layout(outline), rows
 
 

@@ -49,6 +49,7 @@ def test_a_line_that_many_articles_share_stays_in_them(frame):
         url: f'<div class="ad">{url}</div><article><p>{"<p>".join(blocks)}</article>'
         for url, blocks in articles.items()
     }
+    pages["http://mirror.test/about"], articles["http://mirror.test/about"] = "<div>Us", ["Us"]
     assert texts_of(frame, pages) == {url: "\n".join(blocks) for url, blocks in articles.items()}
 
 
@@ -74,6 +75,7 @@ def test_importances_are_entropies_to_the_base_of_the_page_count(frame):
         ('<div>x</div><main>a<div id="readerComments">y</div><form>z</form></main>', ["a"]),
         ('<form><div class="has-sidebar"><h1>a</h1>b<div class=sidebar>x</div>', ["a", "b"]),
         ("<div><a href=1>x</a> <a href=2>yyyy</a></div><p>see <a href=3>a</a> b", ["see a b"]),
+        ('<div class="site-header">x</div><h2 class="section-header">a</h2>', ["a"]),
         ("</div></p>a<p>b<a href='cut", ["a", "b"]),
     ],
 )
