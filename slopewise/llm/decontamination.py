@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, with DataFrame functions alone.
 
-1. Items are grouped by length. Each group has a window nearly as long as its items, and a stride
-   so short that any copy of an item holds one of the text's windows whole.
+1. Items are grouped by length. Each group has a window that is shorter than its items by about
+   its stride, so that any copy of an item holds one of the text's windows whole.
 2. Every window of every item goes into a multi-index of SimHash blocks. Looking up the blocks of a
    text's window finds all indexed fingerprints within the Hamming radius.
 3. A hit tells where the item would begin. The item-sized span from there is compared with the item
@@ -69,7 +69,7 @@ def flag_contaminated(
     and digits of the whole text, counted from 0.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Items with the same
-    words count once, under their smallest id. Items with less than one shingle or four words are
+    words count once, under their smallest id. Items with less than one shingle or six words are
     ignored. Every row stays, also with a null or repeated id, and is judged by its own text. Input
     columns named like the results are replaced.
     """
@@ -91,11 +91,12 @@ def flag_contaminated(
 def close_windows(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Each window of `texts` with every `item` and `offset` whose window is within the radius.
 
-    Both frames have `words`, and `items` also a `stride`. The index of `items` is broadcast.
+    Both frames have `words`, and `items` also a `window_size`. The index of `items` is broadcast.
     """
-    strides = sorted(items.select(F.collect_set("stride")).first()[0]) or [max(simhash.STRIDES)]
+    sizes = sorted(items.select(F.collect_set("window_size")).first()[0]) or [min(simhash.STRIDES)]
+    texts, items = (f.withColumn("features", simhash.features_of("words")) for f in (texts, items))
     index = (
-        simhash.all_windows(items)
+        simhash.all_windows(items, sizes)
         .withColumn("key", simhash.block_keys())
         .withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
         .select(
@@ -106,7 +107,7 @@ def close_windows(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
         )
     )
     return (
-        simhash.strided_windows(texts, strides)
+        simhash.strided_windows(texts, sizes)
         .withColumn("key", simhash.block_keys())
         .join(F.broadcast(index), "key")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
@@ -114,7 +115,7 @@ def close_windows(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 
 
 def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each `item` or long line with its `words`, `stride` and its shingles in `tiers` by weight."""
+    """Each `item` or long line, with `words`, `window_size` and shingles in `tiers` by weight."""
     item_id = F.min("item_id").alias("item_id")
     whole = benchmark.groupBy(_words("text").alias("words")).agg(item_id)
     lines = (
@@ -127,8 +128,8 @@ def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
     items = staged(
         whole.unionByName(lines.select(*whole.columns))
-        .withColumn("stride", simhash.stride_for(F.size("words")))
-        .where(F.isnotnull("stride") & (F.size("words") >= search.shingle_size))
+        .withColumn("window_size", simhash.size_for(F.size("words")))
+        .where(F.isnotnull("window_size") & (F.size("words") >= search.shingle_size))
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-words",
     )
@@ -146,7 +147,7 @@ def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def _find_leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    windows = F.size("words") - F.col("stride") * simhash.CHUNKS_PER_WINDOW + 1
+    windows = F.size("words") - F.col("window_size")
     rows_per_window = simhash.BLOCKS * len(simhash.block_flips(search.radius))
     index_rows = (items.select(F.sum(windows)).first()[0] or 0) * rows_per_window
     part_count = max(ceil(index_rows / search.max_index_rows), 1)

@@ -1,82 +1,84 @@
 """SimHash fingerprints of word windows, and the keys of their Hamming index, in Spark SQL alone.
 
-A fingerprint's bit is set where most of the window's word hashes have it set. The 64 counts behind
-it are packed as bytes into eight longs, the *lanes*, so one addition advances eight of them.
+A fingerprint's bit is set where most of the window's feature hashes have it set. The 64 counts
+behind it are kept as *planes*: plane k is a long with bit k of every count, so a few bitwise
+operations add up all of them at once.
 
-A window is four *chunks* of `stride` words, and a text has a window at every chunk. Each chunk is
-counted once for all of its windows, and long chunks are added up from shorter ones.
+A window is up to four *chunks* of `stride` words, and a text has a window at every chunk. Each
+chunk is counted once for all of its windows, and long chunks are added up from shorter ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
+from itertools import batched, chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.functions.columns import add_up, count_up, stack_rows
+from slopewise.functions.columns import count_up, indexes, named, stack_rows
 
-CHUNKS_PER_WINDOW = 4
+# The window sizes in words, each with its stride.
+STRIDES = {3: 3, 6: 3, 9: 3, 12: 3, 18: 6, 24: 6, 36: 12, 48: 12, 72: 24, 96: 24}
+MAX_CHUNKS = 4
 
-# Each stride is two or three times an earlier one. Beyond the last, counts would overflow.
-STRIDES = (1, 2, 3, 6, 9, 12, 18, 24)
-
-LANES = tuple(f"lane{number}" for number in range(8))
-LOWEST_BITS = 0x0101010101010101
+# A word of at most so many bytes is frequent in any text, and would make all windows look alike.
+SHORT_WORD = 3
 
 BLOCKS = 4
 BLOCK_BITS = 16
 
+type Planes = list[Column]
 
-def stride_for(word_count: Column) -> Column:
-    """The longest stride with which a passage holds a whole window, wherever it is in a text."""
-    fitting = (F.when(word_count >= (CHUNKS_PER_WINDOW + 1) * s - 1, s) for s in STRIDES)
-    return F.greatest(*fitting)
 
+def features_of(words: str) -> Column:
+    """A hash for each word but the last. A short word is hashed together with the next one."""
 
-def strided_windows(texts: DataFrame, strides: Sequence[int]) -> DataFrame:
-    """Repeat each row for every window of its `words`, with `stride`, `start` and `fingerprint`."""
-    counted = texts.withColumn("_hashes", _hashes(F.col("words")))
-    for stride in strides:
-        counted = _with_chunks(counted, stride)
-    each_stride = stack_rows({"stride": s, "_chunks": F.col(f"_chunks{s}")} for s in strides)
-    first_chunks = count_up(F.lit(0), F.size("_chunks") - CHUNKS_PER_WINDOW)
-    chunks = {f"_chunk{n}": F.get("_chunks", F.col("_first") + n) for n in range(CHUNKS_PER_WINDOW)}
-    counts = [add_up([F.col(chunk)[lane] for chunk in chunks]) for lane in LANES]
-    return (
-        counted.select(*texts.columns, each_stride)
-        .withColumn("_first", F.explode(first_chunks))
-        .withColumns(chunks)
-        .select(
-            *texts.columns,
-            "stride",
-            (F.col("_first") * F.col("stride")).alias("start"),
-            _majority(counts).alias("fingerprint"),
-        )
-    )
+    def feature(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD, F.get(words, at + 1)))
 
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), feature)
 
-def all_windows(passages: DataFrame) -> DataFrame:
-    """Like `strided_windows`, but with a window at every word, for each row's own `stride`."""
-    size = F.col("stride") * CHUNKS_PER_WINDOW
 
-    def lane_count(shift: int) -> Column:
-        return F.aggregate("_hashes", F.lit(0).cast("long"), lambda n, h: n + _lane(h, shift))
+def size_for(word_count: Column) -> Column:
+    """The largest size of which a passage holds a whole window, wherever it stands in a text."""
+    fitting = (F.when(word_count >= size + stride, size) for size, stride in STRIDES.items())
+    return F.greatest(*fitting)
+
 
-    return (
-        passages.withColumn("start", F.explode(count_up(F.lit(0), F.size("words") - size)))
-        .withColumn("_hashes", _hashes(F.slice("words", F.col("start") + 1, size)))
-        .withColumn("fingerprint", _majority([lane_count(n) for n in range(len(LANES))]))
-        .drop("_hashes")
+def strided_windows(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Repeat each row for every window of its `features`: its `size`, `start` and `fingerprint`."""
+    longest = max(STRIDES[size] for size in sizes)
+    each_size = stack_rows(
+        {"size": size, "_stride": STRIDES[size], "_count": size // STRIDES[size]}
+        | {"_chunks": F.col(f"_chunks{STRIDES[size]}")}
+        for size in sizes
     )
+    windows = (
+        _with_chunks(texts, longest)
+        .select(*texts.columns, each_size)
+        .withColumn("_first", F.explode(count_up(F.lit(0), F.size("_chunks") - F.col("_count"))))
+    )
+    windows, total = _with_total(windows, longest.bit_length())
+    start = (F.col("_first") * F.col("_stride")).alias("start")
+    fingerprint = _exceeds(total, F.shiftright("size", 1)).alias("fingerprint")
+    return windows.select(*texts.columns, "size", start, fingerprint)
+
+
+def all_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Like `strided_windows`, but at every word, and only of each row's own `window_size`."""
+    stride = F.create_map(*map(F.lit, chain(*STRIDES.items())))[F.col("window_size")]
+    shifted = passages.withColumn("_shift", F.explode(indexes(stride))).withColumn(
+        "features", F.slice("features", F.col("_shift") + 1, F.size("features"))
+    )
+    windows = strided_windows(shifted, sizes).where(F.col("size") == F.col("window_size"))
+    return windows.withColumn("start", F.col("start") + F.col("_shift")).drop("_shift")
 
 
 def block_keys() -> Column:
     """A generator of a window's index keys: each block of its fingerprint, with its place."""
     keys = (
-        F.shiftleft(F.col("stride") * BLOCKS + block, BLOCK_BITS).bitwiseOR(
+        F.shiftleft(F.col("size") * BLOCKS + block, BLOCK_BITS).bitwiseOR(
             F.shiftrightunsigned("fingerprint", block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
         )
         for block in range(BLOCKS)
@@ -96,39 +98,64 @@ def block_flips(radius: int) -> list[int]:
     ]
 
 
-def _with_chunks(texts: DataFrame, stride: int) -> DataFrame:
-    """Add the lanes of each chunk of `stride` words, and of the shorter chunks that they need."""
-    if f"_chunks{stride}" in texts.columns:
-        return texts
-    shorter = max((s for s in STRIDES if s < stride and stride % s == 0), default=1)
-    parts, source = stride // shorter, "_hashes" if shorter == 1 else f"_chunks{shorter}"
-    if shorter > 1:
-        texts = _with_chunks(texts, shorter)
+def _with_chunks(texts: DataFrame, longest: int) -> DataFrame:
+    """Add the planes of each chunk for every stride up to the `longest`, as `_chunks{stride}`."""
+    source, parts = "features", 3
+    for stride in sorted({stride for stride in STRIDES.values() if stride <= longest}):
+        last = F.size(source) - parts
+        firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(parts)))
+
+        def chunk(first: Column) -> Column:
+            members = [F.get(source, first + part if part else first) for part in range(parts)]
+            if source == "features":
+                planes = _full_adder(*members)
+            else:
+                planes = _add(*(_planes(member, stride.bit_length() - 1) for member in members))
+            zeros = [F.lit(0).cast("long")] * (longest.bit_length() - len(planes))
+            return F.struct(*named({f"plane{k}": plane for k, plane in enumerate(planes + zeros)}))
+
+        texts = texts.withColumn(f"_chunks{stride}", F.transform(firsts, chunk))
+        source, parts = f"_chunks{stride}", 2
+    return texts
+
+
+def _with_total(windows: DataFrame, plane_count: int) -> tuple[DataFrame, Planes]:
+    """Add up each window's chunks in pairs. Every step's planes become columns, to be shared."""
+    chunks = {
+        f"_chunk{n}": F.when(F.col("_count") > n, F.get("_chunks", F.col("_first") + n))
+        for n in range(MAX_CHUNKS)
+    }
+    windows = windows.withColumns(chunks)
+    terms = [[F.coalesce(p, F.lit(0)) for p in _planes(F.col(c), plane_count)] for c in chunks]
+    while len(terms) > 1:
+        names = [[f"_term{n}_{k}" for k in range(len(term))] for n, term in enumerate(terms)]
+        windows = windows.withColumns(dict(zip(chain(*names), chain(*terms), strict=True)))
+        terms = [_add(*(list(map(F.col, term)) for term in pair)) for pair in batched(names, 2)]
+    return windows, terms[0]
+
 
-    def count(member: Column, lane: int) -> Column:
-        return _lane(member, lane) if shorter == 1 else member[LANES[lane]]
+def _planes(chunk: Column, count: int) -> Planes:
+    return [chunk[f"plane{k}"] for k in range(count)]
 
-    def lanes(first: Column) -> Column:
-        members = [F.get(source, first + part if part else first) for part in range(parts)]
-        sums = (add_up([count(m, n) for m in members]).alias(lane) for n, lane in enumerate(LANES))
-        return F.struct(*sums)
 
-    last = F.size(source) - parts
-    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(parts)))
-    return texts.withColumn(f"_chunks{stride}", F.transform(firsts, lanes))
+def _add(one: Planes, other: Planes) -> Planes:
+    planes = [one[0].bitwiseXOR(other[0]), one[0].bitwiseAND(other[0])]
+    for a, b in zip(one[1:], other[1:], strict=True):
+        planes += _full_adder(a, b, planes.pop())
+    return planes
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _full_adder(a: Column, b: Column, carry: Column) -> Planes:
+    return [a.bitwiseXOR(b).bitwiseXOR(carry), _majority(a, b, carry)]
 
 
-def _lane(word_hash: Column, shift: int) -> Column:
-    return F.shiftrightunsigned(word_hash, shift).bitwiseAND(LOWEST_BITS)
+def _majority(a: Column, b: Column, c: Column) -> Column:
+    return a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))
 
 
-def _majority(counts: Sequence[Column]) -> Column:
-    """The fingerprint from a window's lanes. A bias lifts just the counts above half to 64."""
-    bias = (63 - F.col("stride") * (CHUNKS_PER_WINDOW // 2)) * LOWEST_BITS
-    bits = (F.shiftleft(_lane(count + bias, 6), shift) for shift, count in enumerate(counts))
-    # It is never null. Saying so keeps joins from computing it once more for a null check.
-    return F.coalesce(reduce(lambda a, b: a.bitwiseOR(b), bits), F.lit(0))
+def _exceeds(counts: Planes, limit: Column) -> Column:
+    """A long with a bit for each count above the limit: the carry of adding its complement."""
+    carry = F.lit(0)
+    for k, plane in enumerate(counts):
+        carry = _majority(F.getbit(limit, F.lit(k)) - 1, plane, carry)
+    return carry

@@ -5,10 +5,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from slopewise.llm import jobs, simhash
 from slopewise.llm.decontamination import LeakSearch, close_windows, flag_contaminated
+from tests.explain import plan
 from tests.llm.made_up import DOCS, edited, prose, with_clashes, without_clashes, words
 
 ITEMS = "item_id long, text string"
@@ -21,34 +21,36 @@ def leaks_of(frame, docs: list[str], items: list[str], **settings) -> list[list[
     return [list(map(tuple, row.leaks)) for row in judged]
 
 
-def test_fingerprints_are_the_majority_bits_of_their_words(frame):
+def test_fingerprints_are_the_majority_bits_of_their_features(frame):
     texts = frame("words array<string>", [(words(0, 110) + ["same"] * 100,)])
-    hashes = texts.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    texts = texts.select(simhash.features_of("words").alias("features"))
+    hashes = texts.first().features
 
     def majority(window: list[int]) -> int:
         bits = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in window) > len(window))
         return sum(1 << bit for bit in bits)
 
-    windows = simhash.strided_windows(texts, simhash.STRIDES).drop("words").collect()
-    assert {(stride, start): bits % 2**64 for stride, start, bits in windows} == {
-        (stride, start): majority(hashes[start : start + 4 * stride])
-        for stride in simhash.STRIDES
-        for start in range(0, len(hashes) - 4 * stride + 1, stride)
+    windows = simhash.strided_windows(texts, list(simhash.STRIDES)).drop("features").collect()
+    assert {(size, start): bits % 2**64 for size, start, bits in windows} == {
+        (size, start): majority(hashes[start : start + size])
+        for size, stride in simhash.STRIDES.items()
+        for start in range(0, len(hashes) - size + 1, stride)
     }
 
 
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_the_index_finds_all_fingerprints_within_the_radius(frame, radius):
     random = Random(0)
-    copies = [(doc, edited(words(doc % 3, 50), doc % 4, random)) for doc in range(60)]
+    copies = [(doc, edited(words(doc % 3, 50), doc % 4, random)) for doc in range(200)]
     texts = frame("doc int, words array<string>", copies)
-    originals = [(item, words(item, 50), 9) for item in range(3)]
-    items = frame("item int, words array<string>, stride int", originals)
+    originals = [(item, words(item, 50), 36) for item in range(3)]
+    items = frame("item int, words array<string>, window_size int", originals)
 
-    indexed = simhash.all_windows(items).collect()
+    features = simhash.features_of("words")
+    indexed = simhash.all_windows(items.withColumn("features", features), [36]).collect()
     distances = {
         (a.doc, a.start, b.item, b.start): ((a.fingerprint ^ b.fingerprint) % 2**64).bit_count()
-        for a in simhash.strided_windows(texts, [9]).collect()
+        for a in simhash.strided_windows(texts.withColumn("features", features), [36]).collect()
         for b in indexed
     }
     found = close_windows(texts, items, radius).select("doc", "start", "item", "offset").collect()
@@ -58,7 +60,7 @@ def test_the_index_finds_all_fingerprints_within_the_radius(frame, radius):
 
 @pytest.mark.parametrize("max_index_rows", [10**6, 15_000], ids=["one pass", "several passes"])
 def test_a_copy_is_found_at_any_length_and_position(frame, max_index_rows):
-    sizes = [5, 8, 9, 13, 14, 15, 28, 29, 30, 44, 59, 60, 89, 119, 300]
+    sizes = [6, 9, 12, 14, 15, 23, 24, 29, 30, 47, 48, 60, 96, 120, 300]
     items = [prose(size, size) for size in sizes]
     cases = [(item, start) for item in range(len(items)) for start in range(25)]
     docs = [f"{prose(1, start)} {items[item].upper().replace(' ', ',\n')}" for item, start in cases]
@@ -77,6 +79,14 @@ def test_candidates_are_judged_by_their_weighted_shingles(frame):
     assert leaks_of(frame, [*docs, question], items) == expected
 
 
+def test_the_window_loop_is_short_enough_to_be_compiled(frame, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    originals = [(size, words(size, 120), size) for size in simhash.STRIDES]
+    items = frame("item int, words array<string>, window_size int", originals)
+    windows = close_windows(frame("words array<string>", [(words(0, 200),)]), items, 7)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(windows, "codegen")))) < 7_000
+
+
 def test_odd_rows(frame):
     item, unnamed = prose(0, 20), prose(1, 20)
     items = [(3, item), (2, item.upper()), (2, item), (None, unnamed), (4, None), (5, "too short")]
