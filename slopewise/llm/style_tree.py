@@ -4,7 +4,7 @@ The DOMs of one host are merged into a tree: boxes with the same path are one *n
 occurs on m pages has two importances from 0 to 1, both entropies to the base m:
 
 - `presentation`: how much the arrangement of its children varies from page to page;
-- `content`: one minus how evenly its texts are spread over the pages, on average.
+- `content`: one minus how widely its texts are spread over the pages, on average.
 
 What a site repeats has low importance, and its branches are removed from each page. The tree is a
 table with a row per node, built by aggregation, so no host ever meets in one task. It is pruned
@@ -33,6 +33,10 @@ BOXES = """layout bigint, boxes array<struct<
 # How much of a branch's importance comes from its children, if it has a single style.
 ATTENUATION = 0.9
 
+# A text on this many pages is as widely spread as one on all of them. Otherwise an advert that
+# rotates among some dozens of texts would pass for content on all but the largest sites.
+WIDESPREAD_PAGES = 10
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -84,7 +88,7 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
     The text of furniture does not count, and a node without any other text has no content.
     `mean_chars` is how much text the node holds on an average page.
     """
-    pages, base, is_style = F.col("count"), F.log("pages"), F.col("is_style")
+    pages, is_style, widespread = F.col("count"), F.col("is_style"), F.lit(WIDESPREAD_PAGES)
     texts = F.when(F.col("furniture"), F.array()).otherwise(F.col("texts"))
     features = F.posexplode(F.concat(F.array("style"), texts)).alias("position", "feature")
     nodes = (
@@ -97,21 +101,22 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
             F.sum(F.when(is_style, F.col("chars"))).alias("chars"),
             F.count_if(is_style).alias("styles"),
             F.sum(F.when(is_style, pages * F.log(pages))).alias("style_mass"),
-            F.avg(F.when(~is_style, F.log(pages))).alias("text_spread"),
+            F.avg(F.when(~is_style, F.log(F.least(pages, widespread)))).alias("text_spread"),
         )
     )
 
-    def importance(sameness: Column) -> Column:
-        evidence = F.when(F.col("pages") >= max(min_pages, 2), 1 / base).otherwise(0.0)
+    def importance(sameness: Column, base: Column) -> Column:
+        evidence = F.when(F.col("pages") >= max(min_pages, 2), 1 / F.log(base)).otherwise(0.0)
         return F.round(1 - sameness * evidence, 9)
 
+    content = importance(F.col("text_spread"), F.least("pages", widespread))
     return nodes.select(
         "site",
         "node",
         "styles",
         (F.col("chars") / F.col("pages")).alias("mean_chars"),
-        importance(F.col("style_mass") / F.col("pages")).alias("presentation"),
-        F.coalesce(importance(F.col("text_spread")), F.lit(0.0)).alias("content"),
+        importance(F.col("style_mass") / F.col("pages"), F.col("pages")).alias("presentation"),
+        F.coalesce(content, F.lit(0.0)).alias("content"),
     )
 
 

@@ -42,6 +42,11 @@ def test_the_tree_alone_removes_what_a_site_repeats(frame):
     assert texts_of(frame, pages, trust_markup=False) == expected
 
 
+def test_the_tree_alone_finds_an_advert_that_rotates_among_many_texts(frame):
+    pages = {f"http://a.test/{n}": f"<div>Offer {n % 40}</div><p>{prose(n, 9)}" for n in range(200)}
+    assert set(texts_of(frame, pages).values()) == {prose(n, 9) for n in range(200)}
+
+
 def test_a_line_that_many_articles_share_stays_in_them(frame):
     articles = {f"http://a.test/{n}": [*article(n), "Thanks for reading."] for n in range(8)}
     articles |= {f"http://mirror.test/{n}": article(1) for n in range(4)}
