@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.llm.components import smallest_connected
+from slopewise.llm.bloom import BloomFilter
 from slopewise.llm.frames import identity, per_row, text_of
 from slopewise.llm.quotes import own_text, passages
+from slopewise.operators.chains import label_chains
 from slopewise.operators.ranking import with_weight_below
 from slopewise.sources.workspace import staged
 
@@ -49,8 +50,8 @@ def build_conversations(
     returns = "chars int, passages array<struct<level int, key bigint, words int>>"
     parse = per_row(spark, lambda text: (len(own_text(text)), passages(text)), returns)
     parsed = rows.select("message", parse("text").alias("parsed")).select("message", "parsed.*")
-    parsed = staged(parsed.dropDuplicates(["message"]), "passages")
-    places = _places(parsed, _reply_links(parsed), part_chars)
+    parsed = staged(parsed, "passages")
+    places = _places(parsed.select("message", "chars"), _reply_links(parsed), part_chars)
 
     content = per_row(spark, own_text, "string")("text").alias("content")
     contents = rows.select("message", content).dropDuplicates(["message"])
@@ -60,11 +61,11 @@ def build_conversations(
 def _reply_links(parsed: DataFrame) -> DataFrame:
     """Each `message` that replies to another, with that `parent`."""
     hashed = parsed.select("message", "message.conv", F.inline("passages"))
-    originals = hashed.where(F.col("level") == 0).groupBy("conv", "key")
-    originals = originals.agg(F.min("message").alias("source"))
+    quoted = hashed.where(F.col("level") > 0)
+    written = BloomFilter(quoted, "key").possible_hits(hashed.where(F.col("level") == 0))
+    originals = written.groupBy("conv", "key").agg(F.min("message").alias("source"))
     sources = (
-        hashed.where(F.col("level") > 0)
-        .join(staged(originals, "original-passages"), ["conv", "key"])
+        quoted.join(staged(originals, "original-passages"), ["conv", "key"])
         .where(F.col("source") < F.col("message"))
         .groupBy("message", "level", "source")
         .agg(F.sum("words").alias("words"))
@@ -79,20 +80,17 @@ def _reply_links(parsed: DataFrame) -> DataFrame:
     )
     best = F.max(F.struct("first_hand", "source"))["source"].alias("parent")
     claims = claims.where(F.col("source") < F.col("message"))
-    return staged(claims.groupBy("message").agg(best), "reply-links")
+    return claims.groupBy("message").agg(best)
 
 
-def _places(parsed: DataFrame, links: DataFrame, part_chars: int) -> DataFrame:
+def _places(sizes: DataFrame, links: DataFrame, part_chars: int) -> DataFrame:
     """Each `message` with its `parent`, the `root` of its thread and its `part`."""
-    threaded = (
-        parsed.join(links, "message", "left")
-        .join(smallest_connected(links).toDF("message", "root"), "message", "left")
-        .select(
-            "message.conv",
-            F.struct(F.coalesce("root", "message").alias("root"), "message").alias("order"),
-            "parent",
-            (F.col("chars") + MESSAGE_OVERHEAD).alias("load"),
-        )
+    linked = staged(sizes.dropDuplicates(["message"]).join(links, "message", "left"), "replies")
+    threaded = linked.join(label_chains(linked, "message", "parent"), "message").select(
+        "message.conv",
+        F.struct(F.col("chain").alias("root"), "message").alias("order"),
+        "parent",
+        (F.col("chars") + MESSAGE_OVERHEAD).alias("load"),
     )
     placed = with_weight_below(staged(threaded, "threads"), ["conv"], "order", "load")
     part = F.floor(F.col("weight_below") / part_chars).alias("part")
