@@ -5,9 +5,9 @@
    and all buckets of one pivot form a *cell*, so a text travels once per cell, not once per band.
 3. Cells are cut into tiles of bounded size, each with the pivot. A task verifies the nodes of a
    tile that share a bucket, and returns one link per node, never all pairs.
-4. In a cell of several tiles, the *strays* that are not yet connected with the pivot then meet the
-   rest of the cell, tile by tile, unless too much of their text is their own. So no bucket is
-   capped, yet neither a huge group of near copies nor a crowd around one passage is quadratic.
+4. In a cell of several tiles, the *strays* outside its largest class then meet the rest of the
+   cell, tile by tile, unless too much of their text is their own. So no bucket is capped, yet
+   neither a huge group of near copies nor a crowd around one passage takes quadratic work.
 5. The classes are the connected components of the links.
 """
 
@@ -145,20 +145,22 @@ def _connect(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> Da
     tiles = members.withColumn("tile", F.explode(blocks)).withColumn("root", F.col("node"))
     roots = smallest_connected(_verify(tiles, texts, search))
 
-    split = staged(
-        members.where(F.col("blocks") > 1)
-        .join(roots, "node", "left")
-        .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-        .withColumn("stray", F.col("root") != F.coalesce("pivot_root", "pivot")),
-        "split-cells",
-    )
+    split = _with_strays_marked(members.where(F.col("blocks") > 1), roots)
     if split.where("stray").isEmpty():
         return roots
     tiles = _stray_tiles(_with_shared_weight(split, texts, search), search)
     return smallest_connected(roots.unionByName(_verify(tiles, texts, search)))
 
 
+def _with_strays_marked(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each member's `root`, and whether it is a `stray`: outside its cell's largest class."""
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
+    largest = classes.groupBy("pivot").agg(F.max(F.struct("load", "root"))["root"].alias("largest"))
+    marked = members.join(staged(largest, "largest-classes"), "pivot")
+    return staged(marked.withColumn("stray", F.col("root") != F.col("largest")), "split-cells")
+
+
 def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
     """Add `shared`, a bound on the weight of a node's shingles that any other member has too.
 

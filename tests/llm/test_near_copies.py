@@ -101,10 +101,11 @@ def test_a_huge_group_and_a_crowd_around_one_passage_cost_linear_work(frame, mon
     monkeypatch.setattr(near_copies, "_verify", counting)
     texts = [f"{prose(0, 100)} copy{number}" for number in range(600)]
     texts += [f"{prose(1, 90)} {prose(number, 14 + number % 15)}" for number in range(600, 1_200)]
-    texts += [f"{texts[-1]} again"]
+    # Its copies make the last text a pivot of the huge group, which it is not similar enough to.
+    texts += [f"{texts[-1]} again", *[f"{prose(0, 100)} {prose(2, 30)}"] * 4]
     grouped = group_near_copies(frame(DOCS, enumerate(texts)), NearCopySearch(tile_chars=50_000))
 
-    expected = [*[0] * 600, *range(600, 1_200), 1_199]
+    expected = [*[0] * 600, *range(600, 1_200), 1_199, *[1_201] * 4]
     assert [row.class_id for row in sorted(grouped.collect())] == expected
     assert max(tile_rows) < 80 and sum(tile_rows) < 8 * len(texts)
 
