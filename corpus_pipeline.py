@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.bpe import decode_tokens, default_tokenizer, encode_texts
+from slopewise.llm.bpe import default_tokenizer, encode_texts
 from slopewise.llm.decontamination import flag_contaminated
 from slopewise.llm.frames import identity, text_of
 from slopewise.llm.languages import identify_languages, train_language_model
@@ -51,8 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and say if they decode to it. Null counts as empty."""
-    tokenizer = default_tokenizer()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_texts(docs, default_tokenizer(), round_trip=True).select(
         *(name for name in DOCUMENT_COLUMNS if name != "text"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

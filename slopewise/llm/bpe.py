@@ -63,13 +63,22 @@ def default_tokenizer(folder: str | None = None) -> BytePairs:
     return BytePairs.from_file(Path(folder) / TOKENIZER_FILE)
 
 
-def encode_texts(rows: DataFrame, tokenizer: BytePairs, text_column: str = "text") -> DataFrame:
+def encode_texts(
+    rows: DataFrame, tokenizer: BytePairs, text_column: str = "text", *, round_trip: bool = False
+) -> DataFrame:
     """Add `token_ids`, the tokens of each whole text. A null or empty text has none.
 
-    Every row stays, repeated or not, and an input column named `token_ids` is replaced.
+    `round_trip` also adds `decoded`, as `decode_tokens` would, but in the same Python worker.
+    Every row stays, repeated or not, and input columns named like the results are replaced.
     """
-    encode = per_row(rows.sparkSession, tokenizer.encode, "array<int>")
-    return restore(set_aside(rows, token_ids=encode(text_of(text_column))), rows, "token_ids")
+
+    def results(text: str) -> tuple[np.ndarray, str | None]:
+        ids = tokenizer.encode(text)
+        return ids, tokenizer.decode(ids) if round_trip else None
+
+    encode = per_row(rows.sparkSession, results, "token_ids array<int>, decoded string")
+    encoded = set_aside(rows, both=encode(text_of(text_column))).select("*", "both.*")
+    return restore(encoded, rows, "token_ids", *(["decoded"] if round_trip else []))
 
 
 def decode_tokens(
@@ -86,28 +95,23 @@ def decode_tokens(
 
 
 class BytePairs:
-    """A byte-level BPE tokenizer, from the parsed content of its JSON file."""
+    """A byte-level BPE tokenizer, from the content of its JSON file.
 
-    def __init__(self, definition: dict) -> None:
+    Only that text is sent to the tasks. Its far larger tables are built where they are used.
+    """
+
+    def __init__(self, content: str) -> None:
+        definition = json.loads(content)
         _require_byte_level(definition)
-        vocabulary, alphabet = definition["model"]["vocab"], _byte_alphabet()
-        self._merges = Merges.of(definition["model"])
-        self._byte_ids = [vocabulary[character] for character in alphabet]
+        self._content = content
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-        byte_of = {character: byte for byte, character in enumerate(alphabet)}
-        ids = vocabulary | self._added
-        self._spellings = np.full(max(ids.values()) + 1, b"", object)
-        for token, number in ids.items():
-            is_added = token in self._added
-            self._spellings[number] = token.encode() if is_added else bytes(map(byte_of.get, token))
-
     @classmethod
     def from_file(cls, path: str | Path) -> BytePairs:
-        """Read a tokenizer file. Only the calling process needs it; tasks get its tables."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+        """Read a tokenizer file, which only the calling process needs to have."""
+        return cls(Path(path).read_text(encoding="utf-8"))
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text. The spelling of an added token gives that token."""
@@ -124,12 +128,23 @@ class BytePairs:
         known = ids[(ids >= 0) & (ids < len(self._spellings))].astype(np.intp)
         return b"".join(self._spellings[known].tolist()).decode(errors="replace")
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_cached_piece"}
+    def __reduce__(self) -> tuple:
+        return type(self), (self._content,)
+
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+        ids = json.loads(self._content)["model"]["vocab"] | self._added
+        spellings = np.full(max(ids.values()) + 1, b"", object)
+        for token, number in ids.items():
+            is_added = token in self._added
+            spellings[number] = token.encode() if is_added else bytes(map(byte_of.get, token))
+        return spellings
 
     @cached_property
     def _cached_piece(self) -> Callable[[str], bytes]:
-        byte_ids, merges = self._byte_ids, self._merges
+        model = json.loads(self._content)["model"]
+        byte_ids, merges = list(map(model["vocab"].get, _byte_alphabet())), Merges.of(model)
 
         @lru_cache(CACHED_PIECES)
         def packed_ids(piece: str) -> bytes:

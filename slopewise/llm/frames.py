@@ -65,14 +65,14 @@ def per_row(spark: SparkSession, function: Callable, returns: str) -> Callable[.
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *map(_values, columns))), arrow_type)
+        return pa.array(list(map(function, *map(python_values, columns))), arrow_type)
 
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
     return F.arrow_udf(on_batch, spark_type).asNondeterministic()
 
 
-def _values(column: pa.Array) -> Iterable:
-    """Spark lets strings hold bytes that are no UTF-8. They become U+FFFD, and stop no job."""
+def python_values(column: pa.Array) -> Iterable:
+    """A column's values. Spark lets strings hold bytes that are no UTF-8; they become U+FFFD."""
     if pa.types.is_string(column.type):
-        return (raw.decode(errors="replace") for raw in _values(column.cast(pa.binary())))
+        return (raw.decode(errors="replace") for raw in python_values(column.cast(pa.binary())))
     return column.to_numpy(zero_copy_only=False)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.llm.bpe import decode_tokens, default_tokenizer, encode_texts
+from slopewise.llm.bpe import default_tokenizer, encode_texts
 from slopewise.llm.decontamination import flag_contaminated
 from slopewise.llm.digest_index import DigestIndex
 from slopewise.llm.languages import identify_languages, train_language_model
@@ -38,10 +38,9 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of both results."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    encoded = encode_texts(read_spread(spark, data_dir, "documents"), tokenizer)
+    docs = read_spread(spark, data_dir, "documents")
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_tokens(encoded, tokenizer).select(
+    return encode_texts(docs, default_tokenizer(tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),

@@ -8,16 +8,17 @@ for a language by how often its classifier was right about that language.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.llm.frames import per_row, restore, set_aside, text_of
+from slopewise.llm.frames import per_row, python_values, restore, set_aside, text_of
 from slopewise.sources.workspace import staged
 
 UNDETERMINED = "und"
@@ -32,6 +33,8 @@ EXCERPT_WORDS = (1, 2, 4, 12)
 EPOCHS = 4
 LEARNING_RATE = 4.0
 
+CLASSIFIER = "number long, reliability array<double>, features array<long>, weights array<float>"
+
 
 class Ngrams(NamedTuple):
     """A sparse vector of length 1: the square roots of the n-grams' relative frequencies."""
@@ -73,26 +76,31 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from at most `max_documents` distinct texts, an equal number for each language.
 
-    Only that sample's n-gram vectors leave the executors. It is chosen by a hash of the texts, so
-    the model depends neither on row order nor on repeated rows. Rows with a null label or without
-    a letter are ignored. With nothing to learn from, the model knows no language.
+    One task fits that sample, and only the weights come back. The texts are chosen by their hash,
+    so the model depends neither on row order nor on repeated rows. Rows with a null label or
+    without a letter are ignored. With nothing to learn from, the model knows no language.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"), text_of(text_column).alias("text")
     )
     rows = rows.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-    vectors = "array<struct<features array<int>, values array<float>>>"
-    examples_of = per_row(labelled.sparkSession, _training_vectors, vectors)
-    sample = _sample(rows, max_documents).select("label", "hash", examples_of("text").alias("all"))
-    sample = sample.toArrow().sort_by([("hash", "ascending"), ("label", "ascending")])
+    languages, sample = _sample(rows, max_documents)
+    code = codewords(len(languages))
 
-    languages, numbers = np.unique(sample["label"].to_pylist(), return_inverse=True)
-    examples = [
-        (number, Ngrams(**vector))
-        for number, vectors in zip(numbers, sample["all"].to_numpy(), strict=True)
-        for vector in vectors
-    ]
-    return _fit(languages.tolist(), examples)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [
+            (languages.index(label), vector)
+            for batch in batches
+            for label, text in zip(*map(python_values, batch.columns), strict=True)
+            for vector in _training_vectors(text)
+        ]
+        yield from _fit_bits(code, examples)
+
+    in_order = sample.repartition(1).sortWithinPartitions("hash", "label").select("label", "text")
+    reliability, weights = np.zeros_like(code), _no_weights(code)
+    for bit in in_order.mapInArrow(fit, CLASSIFIER).collect():
+        reliability[:, bit.number], weights[bit.features, bit.number] = bit.reliability, bit.weights
+    return LanguageModel(languages, code, reliability, weights)
 
 
 def identify_languages(
@@ -152,8 +160,8 @@ def codewords(language_count: int) -> np.ndarray:
     return min(codes, key=lambda code: np.triu(code @ code.T, 1).max())
 
 
-def _sample(rows: DataFrame, max_documents: int) -> DataFrame:
-    """For each label, its share of the distinct texts with the smallest hashes."""
+def _sample(rows: DataFrame, max_documents: int) -> tuple[list[str], DataFrame]:
+    """The labels in order, and for each its share of the distinct texts with the lowest hashes."""
     rows = rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("hash").alias("texts"))
     sizes = staged(sizes, "language-sizes")
@@ -166,7 +174,8 @@ def _sample(rows: DataFrame, max_documents: int) -> DataFrame:
     thinned = staged(thinned, "language-sample")
     rank = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
     chosen = thinned.select("label", "hash", rank.alias("rank")).where(F.col("rank") <= quota)
-    return thinned.join(F.broadcast(chosen), ["label", "hash"], "left_semi")
+    labels = sorted(row.label for row in sizes.collect())
+    return labels, thinned.join(F.broadcast(chosen), ["label", "hash"], "left_semi")
 
 
 def _training_vectors(text: str) -> list[Ngrams]:
@@ -176,11 +185,13 @@ def _training_vectors(text: str) -> list[Ngrams]:
     return [ngrams(example) for example in (text, *excerpts)]
 
 
-def _fit(languages: Sequence[str], examples: Sequence[tuple[int, Ngrams]]) -> LanguageModel:
-    """Fit a logistic regression for every bit at once, by stochastic gradient descent."""
-    code = codewords(len(languages))
-    weights = np.zeros((2**FEATURE_BITS, code.shape[1]), np.float32)
-    random = np.random.default_rng(0)
+def _no_weights(code: np.ndarray) -> np.ndarray:
+    return np.zeros((2**FEATURE_BITS, code.shape[1]), np.float32)
+
+
+def _fit_bits(code: np.ndarray, examples: Sequence[tuple[int, Ngrams]]) -> Iterator[pa.RecordBatch]:
+    """A logistic `CLASSIFIER` for each bit, all fitted at once by stochastic gradient descent."""
+    weights, random = _no_weights(code), np.random.default_rng(0)
     for epoch in range(EPOCHS):
         for index in random.permutation(len(examples)):
             language, (features, values) = examples[index]
@@ -192,4 +203,7 @@ def _fit(languages: Sequence[str], examples: Sequence[tuple[int, Ngrams]]) -> La
     for language, (features, values) in examples:
         times_right[language] += code[language] * (values @ weights[features]) > 0
     reliability = times_right / times_right.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, code, reliability, weights)
+    used = np.flatnonzero(weights.any(axis=1))
+    for number in range(code.shape[1]):
+        row = {"number": number, "reliability": reliability[:, number], "features": used}
+        yield pa.RecordBatch.from_pylist([row | {"weights": weights[used, number]}])

@@ -72,7 +72,7 @@ def test_other_kinds_of_tokenizer_are_refused():
         BytePairs.from_file(FOLDER / "word_bpe_49k.json")
     definition = json.loads((FOLDER / bpe.TOKENIZER_FILE).read_text())
     with pytest.raises(ValueError, match="normalizer"):
-        BytePairs(definition | {"normalizer": {"type": "NFC"}})
+        BytePairs(json.dumps(definition | {"normalizer": {"type": "NFC"}}))
 
 
 def test_the_job_reports_the_digests_of_the_library(spark, sample_dir):
