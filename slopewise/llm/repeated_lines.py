@@ -60,33 +60,47 @@ def remove_repeated_lines(
     A null text stays null and has no lines. Every row stays, and rows that repeat both id and text
     get the same result. Input columns named like the results are replaced.
     """
-    doc, lines = identity(id_column, text_column), F.split(F.col(text_column).cast("string"), "\n")
-    placed = docs.select(doc.alias("doc"), lines.alias("lines"))
-    placed = placed.select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
-    placed = placed.where(~_is_blank(F.col("line")))
-    placed = placed.select(F.struct("doc", "line_no").alias("place"), "line")
-
-    staying = _first_places(placed, match)
+    doc, text = identity(id_column, text_column), F.col(text_column).cast("string")
+    lines = (
+        docs.select(doc.alias("doc"), F.split(text, "\n").alias("lines"))
+        .select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where(~_is_blank(F.col("line")))
+        .select(F.struct("doc", "line_no").alias("place"), "line")
+    )
+    staying = _first_places(lines, match)
     if match.max_edits > 0:
-        staying = staying.join(_near_repeats(placed, staying, match), "place", "left_anti")
-    by_doc = staying.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("staying"))
+        staying = staying.join(_near_repeats(lines, staying, match), "place", "left_anti")
 
-    numbered = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
-    kept = F.sort_array(F.concat(F.coalesce("staying", F.array()), F.array_compact(numbered)))
+    before, after = F.array_size("lines"), F.array_size("kept")
+    results = {
+        text_column: F.array_join("kept", "\n"),
+        "n_lines": F.coalesce(before, F.lit(0)),
+        "n_removed": F.coalesce(before - after, F.lit(0)),
+    }
     rewritten = (
-        set_aside(docs, doc=doc, text=F.col(text_column).cast("string"))
-        .join(staged(by_doc, "staying-lines"), "doc", "left")
+        set_aside(docs, doc=doc, text=text)
+        .join(_masks(staying), "doc", "left")
         .withColumn("lines", F.split("text", "\n"))
-        .withColumn("kept", kept)
+        .withColumn("kept", F.filter("lines", lambda line, n: F.get("stays", n) | _is_blank(line)))
     )
-    results = {
-        text_column: F.array_join(F.transform("kept", lambda n: F.get("lines", n)), "\n"),
-        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
-        "n_removed": F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)),
-    }
     return restore(rewritten, docs, **results)
 
 
+def _masks(staying: DataFrame) -> DataFrame:
+    """For each `doc`, whether each line `stays`, up to the last one that does."""
+
+    def step(number: Column, previous: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(False), number - previous - 1), True)
+
+    previous = F.slice(F.array_prepend("numbers", -1), 1, F.size("numbers"))
+    masks = (
+        staying.groupBy("place.doc")
+        .agg(F.sort_array(F.collect_list("place.line_no")).alias("numbers"))
+        .select("doc", F.flatten(F.zip_with("numbers", previous, step)).alias("stays"))
+    )
+    return staged(masks, "staying-lines")
+
+
 def _first_places(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The earliest `place` of each distinct line, with the keys of its `segments`."""
     digest = F.unhex(F.md5(F.concat_ws(" ", "tokens")))

@@ -85,6 +85,12 @@ def test_of_thousands_of_variants_of_a_line_only_the_first_stays(frame):
     assert [row.doc_id for row in kept] == [0]
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_after_its_rewrite(frame):
+    docs = frame(DOCS, [(1, "\n".join(str(n // 2) for n in range(200_000)))])
+    [row] = remove_repeated_lines(docs).where("text != ''").collect()
+    assert row.text == "\n".join(map(str, range(100_000)))
+
+
 def test_odd_rows(frame):
     long_line = prose(0, 100_000)
     rows = [(None, "a\nb"), (1, None), (2, ""), (3, "a\r\n\na\nc"), (3, "a\r\n\na\nc"), (3, "d")]
