@@ -6,9 +6,12 @@
 3. Cells are cut into tiles of bounded size, each with the pivot. A task verifies the nodes of a
    tile that share a bucket, and returns one link per node, never all pairs.
 4. In a cell of several tiles, the *strays* outside its largest class then meet the rest of the
-   cell, tile by tile, unless too much of their text is their own. So no bucket is capped, yet
-   neither a huge group of near copies nor a crowd around one passage takes quadratic work.
-5. The classes are the connected components of the links.
+   cell, tile by tile, unless too much of their text is found in their own class alone.
+5. A large class of strays, a *rival*, meets only what the triangle inequality cannot rule out.
+6. The classes are the connected components of the links.
+
+So no bucket is capped, yet neither huge groups of near copies nor a crowd around one passage take
+quadratic work.
 """
 
 from __future__ import annotations
@@ -22,11 +25,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from slopewise.functions.columns import indexes
-from slopewise.llm.bloom import fetch, sharing_a_key
+from slopewise.llm.bloom import BloomFilter, fetch, sharing_a_key
 from slopewise.llm.components import smallest_connected
-from slopewise.llm.frames import identity, per_row, restore, set_aside, text_of
+from slopewise.llm.frames import identity, per_row, python_values, restore, set_aside, text_of
 from slopewise.llm.hashing import mix, powers
-from slopewise.llm.probminhash import merge_similar, signature, weighted_shingles
+from slopewise.llm.probminhash import (
+    Shingles,
+    merge_similar,
+    probability_jaccard,
+    signature,
+    weighted_shingles,
+)
 from slopewise.sources.workspace import staged
 
 # What a node adds to a tile besides its text, in characters. It bounds the number of short texts.
@@ -35,6 +44,9 @@ NODE_OVERHEAD = 2_000
 # Up to this many blocks of strays in a cell, comparing them all costs less than ruling some out.
 FEW_STRAY_BLOCKS = 4
 
+# Distances from a rival's centre are rounded to rings, so many to the distance of a similar pair.
+RINGS_IN_REACH = 8
+
 # A similarity that is exactly the threshold must not fail by a rounding error.
 TOLERANCE = 1e-9
 
@@ -148,7 +160,12 @@ def _connect(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> Da
     split = _with_strays_marked(members.where(F.col("blocks") > 1), roots)
     if split.where("stray").isEmpty():
         return roots
-    tiles = _stray_tiles(_with_shared_weight(split, texts, search), search)
+    rivals = _rivals(split, search)
+    rest = split.join(rivals, ["pivot", "root"], "left_anti")
+    tiles = _stray_tiles(_with_shared_weight(rest, texts, search), search)
+    if not rivals.isEmpty():
+        of_rivals = _rival_tiles(split, rivals, texts, search)
+        tiles = tiles.unionByName(of_rivals, allowMissingColumns=True)
     return smallest_connected(roots.unionByName(_verify(tiles, texts, search)))
 
 
@@ -161,8 +178,58 @@ def _with_strays_marked(members: DataFrame, roots: DataFrame) -> DataFrame:
     return staged(marked.withColumn("stray", F.col("root") != F.col("largest")), "split-cells")
 
 
+def _rivals(members: DataFrame, search: NearCopySearch) -> DataFrame:
+    """The `pivot` and `root` of each large class of strays, with one of them as its `centre`."""
+    classes = members.groupBy("pivot", "root").agg(
+        _block_count(F.col("stray"), search).alias("blocks"), F.min("node").alias("centre")
+    )
+    return staged(classes.where(F.col("blocks") > FEW_STRAY_BLOCKS).drop("blocks"), "rivals")
+
+
+def _rival_tiles(
+    members: DataFrame, rivals: DataFrame, texts: DataFrame, search: NearCopySearch
+) -> DataFrame:
+    """Tiles in which each rival meets all other members of its cell that it could be similar to.
+
+    One minus the similarity is a metric, so similar texts are about equally far from the centre.
+    Each ring of a rival becomes a cell of its own, with the outsiders of the rings within reach.
+    """
+    paired = members.join(rivals.withColumnRenamed("root", "rival"), "pivot")
+    paired = paired.join(_distances(paired, texts, search), ["centre", "node"])
+
+    ring_width = (1 - search.min_similarity + 2 * TOLERANCE) / RINGS_IN_REACH
+    ring, inside = F.floor(F.col("distance") / ring_width), F.col("root") == F.col("rival")
+    reach = F.when(inside, 0).otherwise(RINGS_IN_REACH)
+    rings = (
+        staged(paired, "rival-cells")
+        .withColumn("ring", F.explode(F.sequence(ring - reach, ring + reach)))
+        .withColumn("pivot", F.xxhash64("pivot", "centre", "ring"))
+    )
+    return _grid(rings, search, inside, ~inside)
+
+
+def _distances(pairs: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
+    """The `distance` of each `centre` and `node`. A centre's text travels once for each tile."""
+
+    def measure(tile: pa.Table) -> pa.Table:
+        shingled = _shingled(tile, search)
+        centre = shingled[tile["node"].index(tile["pivot"][0]).as_py()]
+        distances = [1 - probability_jaccard(centre, text) for text in shingled]
+        return pa.table({"centre": tile["pivot"], "node": tile["node"], "distance": distances})
+
+    nodes = pairs.select(F.col("centre").alias("pivot"), "node", "load").distinct()
+    is_centre = F.col("node") == F.col("pivot")
+    return (
+        _grid(nodes, search, is_centre, ~is_centre)
+        .join(texts, "node")
+        .groupBy("pivot", "tile")
+        .applyInArrow(measure, "centre bigint, node bigint, distance double")
+        .dropDuplicates(["centre", "node"])
+    )
+
+
 def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
-    """Add `shared`, a bound on the weight of a node's shingles that any other member has too.
+    """Add `shared`, a bound on the weight of a node's shingles that another class has too.
 
     It is worked out for cells with many strays, and is 1 elsewhere.
     """
@@ -176,18 +243,24 @@ def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySe
         return hashes.view(np.int64), weights
 
     read = per_row(texts.sparkSession, arrays_of, "hash array<bigint>, weight array<double>")
-    own_weights = (
-        texts.join(members.join(crowded, "pivot", "left_semi"), "node", "left_semi")
-        .select("node", read("text").alias("shingles"))
-        .select("node", F.inline(F.arrays_zip("shingles.hash", "shingles.weight")))
-        .groupBy("hash")
-        .agg(F.count("*").alias("nodes"), *(F.min(name).alias(name) for name in ("node", "weight")))
-        .where(F.col("nodes") == 1)
+    in_crowds = members.join(crowded, "pivot", "left_semi")
+    shingles = (
+        texts.join(in_crowds.select("node", "root").distinct(), "node")
+        .select("node", "root", read("text").alias("shingles"))
+        .select("node", "root", F.inline(F.arrays_zip("shingles.hash", "shingles.weight")))
+    )
+    classes = shingles.groupBy("hash").agg((F.min("root") < F.max("root")).alias("in_several"))
+    common = staged(classes.where("in_several").select("hash"), "common-shingles")
+    shared = (
+        BloomFilter(common, "hash")
+        .possible_hits(shingles)
+        .join(common, "hash")
         .groupBy("node")
-        .agg(F.sum("weight").alias("own"))
+        .agg(F.sum("weight").alias("shared"))
     )
-    weighed = members.join(staged(own_weights, "own-weights"), "node", "left")
-    return weighed.withColumn("shared", 1 - F.coalesce("own", F.lit(0.0)))
+    elsewhere = members.join(crowded, "pivot", "left_anti").withColumn("shared", F.lit(1.0))
+    weighed = in_crowds.join(shared, "node", "left").fillna({"shared": 0.0})
+    return staged(weighed.unionByName(elsewhere), "weighed-cells")
 
 
 def _stray_tiles(members: DataFrame, search: NearCopySearch) -> DataFrame:
@@ -220,13 +293,13 @@ def _grid(members: DataFrame, search: NearCopySearch, one: Column, other: Column
 
 def _block_counts(members: DataFrame, search: NearCopySearch, **conditions: Column) -> DataFrame:
     """Per pivot, into how many blocks the members that meet each condition have to be cut."""
+    counts = (_block_count(condition, search).alias(name) for name, condition in conditions.items())
+    return staged(members.groupBy("pivot").agg(*counts), "cell-sizes")
 
-    def count(condition: Column) -> Column:
-        load = F.sum(F.when(condition, F.col("load")))
-        return F.least(F.ceil(load / search.tile_chars), F.count_if(condition))
 
-    counts = (count(condition).alias(name) for name, condition in conditions.items())
-    return staged(members.groupBy("pivot").agg(*counts), "cell-sizes")
+def _block_count(condition: Column, search: NearCopySearch) -> Column:
+    load = F.sum(F.when(condition, F.col("load")))
+    return F.least(F.ceil(load / search.tile_chars), F.count_if(condition))
 
 
 def _own_block(count: str) -> Column:
@@ -238,10 +311,14 @@ def _verify(tiles: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataF
 
     def links_of(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        shingled = [weighted_shingles(t, search.shingle_size) for t in tile["text"].to_pylist()]
+        shingled = _shingled(tile, search)
         known, bands = tile["root"].to_numpy(), tile["bands"].to_numpy()
         roots = merge_similar(shingled, known, bands, search.min_similarity - TOLERANCE)
         return pa.table({"node": known[known != roots], "root": roots[known != roots]})
 
     filled = tiles.select("pivot", "tile", "node", "root", "bands").join(texts, "node")
     return filled.groupBy("pivot", "tile").applyInArrow(links_of, "node bigint, root bigint")
+
+
+def _shingled(tile: pa.Table, search: NearCopySearch) -> list[Shingles]:
+    return [weighted_shingles(text, search.shingle_size) for text in python_values(tile["text"])]

@@ -54,6 +54,19 @@ def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
     return smallest_of_classes(texts, links)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of texts in each tile that is verified during a test."""
+    counts, verify = [], near_copies._verify
+
+    def counting(tiles, *arguments):
+        counts.extend(row["count"] for row in tiles.groupBy("pivot", "tile").count().collect())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_copies, "_verify", counting)
+    return counts
+
+
 @given(WEIGHTS, WEIGHTS)
 def test_the_similarity_is_exact_and_below_its_ceiling(x, y):
     exact = probability_jaccard(shingles_of(x), shingles_of(y))
@@ -62,6 +75,13 @@ def test_the_similarity_is_exact_and_below_its_ceiling(x, y):
     assert exact <= jaccard_ceiling(*shares) + 1e-10
 
 
+@given(WEIGHTS, WEIGHTS, WEIGHTS)
+def test_one_minus_the_similarity_obeys_the_triangle_inequality(x, y, z):
+    pairs = combinations(map(shingles_of, (x, y, z)), 2)
+    sides = [1 - probability_jaccard(*pair) for pair in pairs]
+    assert 2 * max(sides) <= sum(sides) + 1e-10
+
+
 @pytest.mark.parametrize("size", [2, 30, 3_000])
 def test_signatures_agree_with_the_probability_jaccard(size):
     random = Random(size)
@@ -91,14 +111,7 @@ def test_classes_equal_those_of_all_pairs(frame, tile_chars):
     ]
 
 
-def test_a_huge_group_and_a_crowd_around_one_passage_cost_linear_work(frame, monkeypatch):
-    tile_rows, verify = [], near_copies._verify
-
-    def counting(tiles, *arguments):
-        tile_rows.extend(row["count"] for row in tiles.groupBy("pivot", "tile").count().collect())
-        return verify(tiles, *arguments)
-
-    monkeypatch.setattr(near_copies, "_verify", counting)
+def test_a_huge_group_and_a_crowd_around_one_passage_cost_linear_work(frame, tile_rows):
     texts = [f"{prose(0, 100)} copy{number}" for number in range(600)]
     texts += [f"{prose(1, 90)} {prose(number, 14 + number % 15)}" for number in range(600, 1_200)]
     # Its copies make the last text a pivot of the huge group, which it is not similar enough to.
@@ -110,6 +123,37 @@ def test_a_huge_group_and_a_crowd_around_one_passage_cost_linear_work(frame, mon
     assert max(tile_rows) < 80 and sum(tile_rows) < 8 * len(texts)
 
 
+def test_huge_groups_and_many_small_ones_in_one_bucket_cost_linear_work(frame, tile_rows):
+    templates = [f"{prose(0, 90)} {prose(seed, 20)}" for seed in (1, 2)]
+    texts = [f"{template} copy{number}" for template in templates for number in range(500)]
+    # These hold a whole template without being similar to it, so no shingle is one group's own.
+    texts += [f"{template} {prose(3 + n, 32)}" for n, template in enumerate(templates)]
+    texts += [f"{prose(5, 90)} {prose(number // 2, 22)} {number}" for number in range(1_002, 2_000)]
+    grouped = group_near_copies(frame(DOCS, enumerate(texts)), NearCopySearch(tile_chars=50_000))
+
+    expected = [*[0] * 500, *[500] * 500, 1_000, 1_001, *(n - n % 2 for n in range(1_002, 2_000))]
+    assert [row.class_id for row in sorted(grouped.collect())] == expected
+    assert max(tile_rows) < 80 and sum(tile_rows) < 8 * len(texts)
+
+
+def test_a_single_pair_joins_two_large_classes_of_a_cell(frame):
+    # Excerpts of one text, which are similar if they start at most ten words apart.
+    groups = [[0] * 30, [30] * 20 + [40], [60] * 20 + [50], [71] * 20 + [81], [91], [15]]
+    starts, story = [start for group in groups for start in group], words(0, 200)
+    texts = {n: " ".join([*story[at : at + 104], f"copy{n}"]) for n, at in enumerate(starts)}
+    firsts = [starts.index(group[0]) for group in groups for _ in group]
+    cells = {(pivot, node, 1_000, 1) for node in texts for pivot in (0, firsts[node])}
+
+    roots = near_copies._connect(
+        frame("pivot long, node long, load int, bands long", cells),
+        frame("node long, text string", texts.items()),
+        NearCopySearch(tile_chars=4_000),
+    )
+    expected = classes_by_all_pairs(texts)
+    assert sorted(Counter(expected.values()).values()) == [1, 22, 30, 42]
+    assert {node: node for node in texts} | dict(roots.collect()) == expected
+
+
 def test_components_equal_those_of_a_search(frame):
     random = Random(0)
     path = random.sample(range(100), 40)
@@ -131,6 +175,13 @@ def test_odd_rows(frame):
     )
 
 
+def test_texts_with_bytes_that_are_no_utf8_are_compared(frame):
+    # The texts are corrupted on purpose for this test.
+    docs = frame(DOCS, [(1, prose(0, 60)), (2, prose(0, 61))])
+    broken = docs.selectExpr("doc_id", "concat(text, CAST(X'FF' AS STRING)) AS text")
+    assert [row.class_id for row in group_near_copies(broken).drop("text").collect()] == [1, 1]
+
+
 def test_an_empty_table_gives_no_rows(frame):
     assert group_near_copies(frame(DOCS, [])).collect() == []
 
