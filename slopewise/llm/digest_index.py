@@ -65,9 +65,19 @@ class DigestIndex:
         rows = set_aside(docs, doc=identity(id_column, text_column)).dropDuplicates(["doc"])
         return restore(rows.join(keepers.select("doc").distinct(), "doc"), docs)
 
+    def copy_to(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """Add all entries to the index in `path`, and return that one. This one stays as it is.
+
+        Every load adds a file to each bucket. A new copy has a single sorted file for each again,
+        and may have more `buckets`. Copying again, also after a stop, adds only what is missing.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self._stored_layout()["buckets"])
+        copy._append(self.entries())
+        return copy
+
     def entries(self) -> DataFrame:
         """The whole index: each `digest` with the identity of its `keeper`."""
-        layout = json.loads(self._layout.read(1))
+        layout = self._stored_layout()
         location = f"{self.path}/entries".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} ({layout['columns']}) USING parquet "
@@ -79,9 +89,12 @@ class DigestIndex:
 
     def lacking(self, entries: DataFrame) -> DataFrame:
         """Those of `entries` whose digest is not in the index, partitioned like its buckets."""
-        in_buckets = entries.repartition(json.loads(self._layout.read(1))["buckets"], "digest")
+        in_buckets = entries.repartition(self._stored_layout()["buckets"], "digest")
         return in_buckets.join(self.entries().hint("merge"), "digest", "left_anti")
 
+    def _stored_layout(self) -> dict:
+        return json.loads(self._layout.read(1))
+
     def _decide(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         text = text_of(text_column)
         fingerprints = docs.select(

@@ -46,6 +46,19 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, frame, tmp_pat
     assert (used.count("SortMergeJoin"), used.count("Exchange")) == (1, 1)
 
 
+def test_a_copy_has_one_sorted_file_per_bucket_and_the_same_entries(spark, frame, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for first in (0, 100):
+        index.add(frame(DOCS, [(n, str(n)) for n in range(first, first + 100)]))
+    for _ in range(2):
+        copy = index.copy_to(f"{tmp_path}/new", buckets=5)
+
+    paths = (tmp_path / "new").rglob("*.parquet")
+    files = [pq.read_table(path)["digest"].to_pylist() for path in paths]
+    assert len(files) == 5 and all(digests == sorted(digests) for digests in files)
+    assert sorted(copy.entries().collect()) == sorted(index.entries().collect())
+
+
 def test_odd_rows(spark, frame, tmp_path):
     rows = [(None, "a"), (9, "a"), (None, "b"), (1, "c"), (1, "c"), (1, "d")]
     docs, index = with_clashes(frame(DOCS, rows)), DigestIndex(spark, f"{tmp_path}/it's here")
