@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from slopewise.functions.columns import indexes
-from slopewise.llm.bloom import BloomFilter, fetch, sharing_a_key
+from slopewise.llm.bloom import fetch, sharing_a_key
 from slopewise.llm.components import smallest_connected
 from slopewise.llm.frames import identity, per_row, python_values, restore, set_aside, text_of
 from slopewise.llm.hashing import mix, powers
@@ -237,30 +237,46 @@ def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySe
     crowded = sizes.where(F.col("strays") > FEW_STRAY_BLOCKS)
     if crowded.isEmpty():
         return members.withColumn("shared", F.lit(1.0))
+    nodes = members.join(crowded, "pivot", "left_semi").select("node", "root", "load").distinct()
+    weighed = members.join(_own_weights(nodes, texts, search), "node", "left")
+    return weighed.withColumn("shared", 1 - F.coalesce("own", F.lit(0.0)))
 
-    def arrays_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-        hashes, weights = weighted_shingles(text, search.shingle_size)
-        return hashes.view(np.int64), weights
 
-    read = per_row(texts.sparkSession, arrays_of, "hash array<bigint>, weight array<double>")
-    in_crowds = members.join(crowded, "pivot", "left_semi")
-    shingles = (
-        texts.join(in_crowds.select("node", "root").distinct(), "node")
-        .select("node", "root", read("text").alias("shingles"))
-        .select("node", "root", F.inline(F.arrays_zip("shingles.hash", "shingles.weight")))
-    )
-    classes = shingles.groupBy("hash").agg((F.min("root") < F.max("root")).alias("in_several"))
-    common = staged(classes.where("in_several").select("hash"), "common-shingles")
-    shared = (
-        BloomFilter(common, "hash")
-        .possible_hits(shingles)
-        .join(common, "hash")
+def _own_weights(nodes: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataFrame:
+    """Each node's `own` weight: that of the shingles which have a single owner.
+
+    A small class owns its shingles together. In one too large for a task, each node is an owner.
+    A common shingle is reduced to one row in each task, and is never joined back to its holders.
+    """
+
+    def holders(owned: pa.Table) -> pa.Table:
+        hashes, weights = zip(*_shingled(owned, search), strict=True)
+        columns = {
+            "hash": np.concatenate(hashes).view(np.int64),
+            "node": owned["node"].to_numpy().repeat([len(own) for own in hashes]),
+            "weight": np.concatenate(weights),
+        }
+        by_hash = pa.table(columns).group_by("hash", use_threads=False)
+        return by_hash.aggregate([("node", "list"), ("weight", "list")])
+
+    is_small = _block_count(F.lit(True), search) <= FEW_STRAY_BLOCKS
+    classes = staged(nodes.groupBy("root").agg(is_small.alias("is_small")), "crowd-classes")
+    own_weights = (
+        nodes.join(classes, "root")
+        .select("node", F.when(F.col("is_small"), F.col("root")).otherwise(F.col("node")))
+        .toDF("node", "owner")
+        .join(texts, "node")
+        .groupBy("owner")
+        .applyInArrow(holders, "hash bigint, node_list array<bigint>, weight_list array<double>")
+        .withColumn("holders", F.arrays_zip("node_list", "weight_list"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("owners"), F.any_value("holders").alias("holders"))
+        .where(F.col("owners") == 1)
+        .select(F.inline("holders").alias("node", "weight"))
         .groupBy("node")
-        .agg(F.sum("weight").alias("shared"))
+        .agg(F.sum("weight").alias("own"))
     )
-    elsewhere = members.join(crowded, "pivot", "left_anti").withColumn("shared", F.lit(1.0))
-    weighed = in_crowds.join(shared, "node", "left").fillna({"shared": 0.0})
-    return staged(weighed.unionByName(elsewhere), "weighed-cells")
+    return staged(own_weights, "own-weights")
 
 
 def _stray_tiles(members: DataFrame, search: NearCopySearch) -> DataFrame:
