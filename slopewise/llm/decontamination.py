@@ -1,33 +1,32 @@
 """Find benchmark items inside documents, with DataFrame functions alone.
 
-1. Items are grouped by length. Each group has a window that is shorter than its items by about
-   its stride, so that any copy of an item holds one of the text's windows whole.
-2. Every window of every item goes into a multi-index of SimHash blocks. Looking up the blocks of a
-   text's window finds all indexed fingerprints within the Hamming radius.
-3. A hit tells where the item would begin. The item-sized span from there is compared with the item
-   by their exact word shingles.
-
-A copy that differs only in case, punctuation and spacing is always found. An edited one is found
-if one of its windows stays within the radius. Windows never leave the task that reads their text.
+1. The shingle at every word of a text is looked up among those of the items. Only these *hits*
+   leave the task that reads the text.
+2. An item's *anchors* are its heaviest shingles, so many that the others cannot reach the threshold.
+   A text is a candidate for the items of which it has an anchor, so a shared prompt makes few.
+3. A candidate's hits give the similarity of its best item-sized span.
+
+The result is that of comparing every span of every text with every item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.functions.columns import array_sum, count_up
-from slopewise.llm import simhash
 from slopewise.llm.frames import identity, restore, set_aside, text_of
 from slopewise.sources.workspace import staged
 
 WORD = r"[\p{L}\p{N}]+"
 
+# A similarity that is exactly the threshold must not fail by a rounding error.
+TOLERANCE = 1e-9
+
 
 @dataclass(frozen=True, kw_only=True)
 class LeakSearch:
@@ -39,7 +38,6 @@ class LeakSearch:
             weighs one over the number of items that hold it, so a shared prompt counts for little.
         min_line_words: A line of so many words that only one item has is also searched for by
             itself, so that a question is found without its answer.
-        radius: The number of bits, out of 64, in which two fingerprints may differ.
         max_index_rows: The size of the index that is broadcast at once. A larger benchmark is
             split into parts of about this size, and the documents are read once for each.
     """
@@ -47,11 +45,10 @@ class LeakSearch:
     shingle_size: int = 5
     min_similarity: float = 0.8
     min_line_words: int = 14
-    radius: int = 7
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if self.shingle_size < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
+        if self.shingle_size < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"these settings are out of range: {self}")
 
 
@@ -88,34 +85,8 @@ def flag_contaminated(
     )
 
 
-def close_windows(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Each window of `texts` with every `item` and `offset` whose window is within the radius.
-
-    Both frames have `words`, and `items` also a `window_size`. The index of `items` is broadcast.
-    """
-    sizes = sorted(items.select(F.collect_set("window_size")).first()[0]) or [min(simhash.STRIDES)]
-    texts, items = (f.withColumn("features", simhash.features_of("words")) for f in (texts, items))
-    index = (
-        simhash.all_windows(items, sizes)
-        .withColumn("key", simhash.block_keys())
-        .withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
-        .select(
-            F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
-            F.col("fingerprint").alias("indexed"),
-            "item",
-            F.col("start").alias("offset"),
-        )
-    )
-    return (
-        simhash.strided_windows(texts, sizes)
-        .withColumn("key", simhash.block_keys())
-        .join(F.broadcast(index), "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
-    )
-
-
 def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each `item` or long line, with `words`, `window_size` and shingles in `tiers` by weight."""
+    """Each `item` or long line, with its `shingles` and their `weights`, the lightest first."""
     item_id = F.min("item_id").alias("item_id")
     whole = benchmark.groupBy(_words("text").alias("words")).agg(item_id)
     lines = (
@@ -128,60 +99,97 @@ def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
     items = staged(
         whole.unionByName(lines.select(*whole.columns))
-        .withColumn("window_size", simhash.size_for(F.size("words")))
-        .where(F.isnotnull("window_size") & (F.size("words") >= search.shingle_size))
+        .where(F.size("words") >= max(search.shingle_size, 6))
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-words",
     )
     shingle = F.explode(_shingles("words", search)).alias("shingle")
     weights = whole.select(shingle).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    tiers = (
-        items.select("item", shingle)
+    weighted = (
+        items.select("item", "item_id", F.size("words").alias("item_size"), shingle)
         .join(weights, "shingle")
-        .groupBy("item", "weight")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("tiers"))
+        .groupBy("item", "item_id", "item_size")
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "shingle"))).alias("ranked"))
+        .withColumns({"shingles": F.col("ranked.shingle"), "weights": F.col("ranked.weight")})
     )
-    return staged(items.join(tiers, "item"), "benchmark-items")
+    return staged(weighted.drop("ranked"), "benchmark-items")
 
 
 def _find_leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    windows = F.size("words") - F.col("window_size")
-    rows_per_window = simhash.BLOCKS * len(simhash.block_flips(search.radius))
-    index_rows = (items.select(F.sum(windows)).first()[0] or 0) * rows_per_window
-    part_count = max(ceil(index_rows / search.max_index_rows), 1)
-    part = F.pmod(F.xxhash64("words"), F.lit(part_count))
-    found = [
-        staged(_verified(texts, items.where(part == number), search), "leaks")
-        for number in range(part_count)
-    ]
-    return reduce(DataFrame.unionByName, found)
+    """The best span of each `doc` for each `item`, where that is similar enough."""
+    least = search.min_similarity - TOLERANCE
+    index = _index(items, least)
+    hits = _hits(texts, index, search)
+    candidates = hits.join(index.where("is_anchor"), "shingle").select("doc", "item").distinct()
+    return (
+        candidates.join(index, "item")
+        .join(hits, ["doc", "shingle"])
+        .groupBy("doc", "text_size", "item")
+        .agg(F.sort_array(F.collect_set(F.struct("at", "rank"))).alias("hits"))
+        .join(items.drop("shingles"), "item")
+        .select("doc", "item_id", F.inline(F.array(_best_span(search))))
+        .where(F.col("similarity") >= least)
+    )
 
 
-def _verified(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The item-sized spans that the index points to and that are similar enough to their item."""
+def _index(items: DataFrame, least: float) -> DataFrame:
+    """Each `shingle` of each `item`, with its `rank` by weight and whether it `is_anchor`."""
+    ranked = F.posexplode(F.arrays_zip("shingles", "weights")).alias("rank", "own")
+    weight, item = F.sum("own.weights"), Window.partitionBy("item")
+    is_anchor = weight.over(item.orderBy("rank")) >= least * weight.over(item)
+    index = items.select("item", ranked).select(
+        "item", "rank", F.col("own.shingles").alias("shingle"), is_anchor.alias("is_anchor")
+    )
+    return staged(index, "benchmark-index")
+
+
+def _hits(texts: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
+    part_count = max(ceil(index.count() / search.max_index_rows), 1)
+    words = index.select(F.split("shingle", " ").alias("words"))
+    keys = words.select(_key(F.lit(0), search)).distinct()
+    parts = (keys.where(F.pmod("key", F.lit(part_count)) == n) for n in range(part_count))
+    found = [staged(_look_up(texts, part, search), "shingle-hits") for part in parts]
+    return reduce(DataFrame.unionByName, found)
 
-    def weight_of(pick: Callable[[Column], Column]) -> Column:
-        return array_sum(F.transform("tiers", lambda t: t.weight * F.size(pick(t.shingles))))
 
-    details = items.select("item", "item_id", F.size("words").alias("item_size"), "tiers")
-    similarity = weight_of(lambda own: F.array_intersect(own, "found")) / weight_of(lambda own: own)
+def _look_up(texts: DataFrame, keys: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each `shingle` of the texts whose hash is among the keys, and the word that it is `at`."""
+    at, size = F.col("at"), search.shingle_size
+    shingle = F.concat_ws(" ", F.slice("words", at + 1, size)).alias("shingle")
     return (
-        close_windows(texts, items, search.radius)
-        .join(F.broadcast(details.select("item", "item_size")), "item")
-        .withColumn("first_word", F.greatest(F.col("start") - F.col("offset"), F.lit(0)))
-        .withColumn("span", F.slice("words", F.col("first_word") + 1, F.col("item_size")))
-        # The text's words are dropped before the second join, where rows begin to be copied.
-        .select("doc", "item", "first_word", "span")
-        .join(F.broadcast(details), "item")
-        .withColumn("found", _shingles("span", search))
-        .withColumns({"word_count": F.size("span"), "similarity": similarity})
-        .where(F.col("similarity") >= search.min_similarity)
-        .select("doc", "first_word", "word_count", "item_id", "similarity")
+        texts.withColumn("at", F.explode(count_up(F.lit(0), F.size("words") - size)))
+        .select("*", _key(at, search))
+        .join(F.broadcast(keys), "key", "left_semi")
+        .select("doc", F.size("words").alias("text_size"), "at", shingle)
     )
 
 
+def _best_span(search: LeakSearch) -> Column:
+    """The best item-sized span, from a text's `hits` in order of position.
+
+    A span loses nothing by moving on until it begins with a hit or ends with the text.
+    """
+    item_size, text_size = F.col("item_size"), F.col("text_size")
+    word_count, reach = F.least(item_size, text_size), item_size - search.shingle_size + 1
+
+    def span(hit: Column, number: Column) -> Column:
+        inside = F.filter(F.slice("hits", number + 1, reach), lambda h: h.at < hit.at + reach)
+        ranks = F.sort_array(F.array_distinct(inside["rank"]))
+        weight = array_sum(F.transform(ranks, lambda rank: F.get("weights", rank)))
+        return F.struct(
+            (weight / array_sum("weights")).alias("similarity"),
+            word_count.alias("word_count"),
+            F.least(hit.at, text_size - word_count).alias("first_word"),
+        )
+
+    return F.array_max(F.transform("hits", span))
+
+
+def _key(at: Column, search: LeakSearch) -> Column:
+    """A hash of the shingle at a position of `words`."""
+    return F.xxhash64(*(F.get("words", at + n) for n in range(search.shingle_size))).alias("key")
+
+
 def _words(text_column: str) -> Column:
     return F.regexp_extract_all(F.lower(text_of(text_column)), F.lit(WORD), 0)
 

@@ -1,13 +1,15 @@
 """The benchmark items here are made up for the tests."""
 
 import re
+from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from slopewise.llm import jobs, simhash
-from slopewise.llm.decontamination import LeakSearch, close_windows, flag_contaminated
+from slopewise.llm import decontamination, jobs
+from slopewise.llm.decontamination import LeakSearch, flag_contaminated
 from tests.explain import plan
 from tests.llm.made_up import DOCS, edited, prose, with_clashes, without_clashes, words
 
@@ -21,44 +23,43 @@ def leaks_of(frame, docs: list[str], items: list[str], **settings) -> list[list[
     return [list(map(tuple, row.leaks)) for row in judged]
 
 
-def test_fingerprints_are_the_majority_bits_of_their_features(frame):
-    texts = frame("words array<string>", [(words(0, 110) + ["same"] * 100,)])
-    texts = texts.select(simhash.features_of("words").alias("features"))
-    hashes = texts.first().features
+def leaks_by_all_spans(docs: list[list[str]], items: list[list[str]]) -> list[list[tuple]]:
+    def shingles(tokens: list[str]) -> set[tuple]:
+        return set(zip(*(tokens[at:] for at in range(5))))
 
-    def majority(window: list[int]) -> int:
-        bits = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in window) > len(window))
-        return sum(1 << bit for bit in bits)
+    holders = Counter(shingle for item in items for shingle in shingles(item))
 
-    windows = simhash.strided_windows(texts, list(simhash.STRIDES)).drop("features").collect()
-    assert {(size, start): bits % 2**64 for size, start, bits in windows} == {
-        (size, start): majority(hashes[start : start + size])
-        for size, stride in simhash.STRIDES.items()
-        for start in range(0, len(hashes) - size + 1, stride)
-    }
+    def weight(found: set[tuple]) -> Fraction:
+        return sum(Fraction(1, holders[shingle]) for shingle in found)
 
+    leaks, held = [[] for _ in docs], list(map(shingles, docs))
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        for doc, found in ((d, f) for d, f, h in zip(docs, leaks, held) if own & h):
+            spans = ((doc[at : at + len(item)], at) for at in range(len(doc)))
+            best, *place = max((weight(own & shingles(span)), len(span), at) for span, at in spans)
+            if best / weight(own) >= Fraction(4, 5):
+                found.append((item_id, pytest.approx(float(best / weight(own))), *place))
+    return leaks
 
-@pytest.mark.parametrize("radius", [3, 7, 9])
-def test_the_index_finds_all_fingerprints_within_the_radius(frame, radius):
+
+@pytest.mark.parametrize("max_index_rows", [10**6, 300], ids=["one pass", "several passes"])
+def test_edited_leaks_equal_those_of_all_spans(frame, max_index_rows):
     random = Random(0)
-    copies = [(doc, edited(words(doc % 3, 50), doc % 4, random)) for doc in range(200)]
-    texts = frame("doc int, words array<string>", copies)
-    originals = [(item, words(item, 50), 36) for item in range(3)]
-    items = frame("item int, words array<string>, window_size int", originals)
-
-    features = simhash.features_of("words")
-    indexed = simhash.all_windows(items.withColumn("features", features), [36]).collect()
-    distances = {
-        (a.doc, a.start, b.item, b.start): ((a.fingerprint ^ b.fingerprint) % 2**64).bit_count()
-        for a in simhash.strided_windows(texts.withColumn("features", features), [36]).collect()
-        for b in indexed
-    }
-    found = close_windows(texts, items, radius).select("doc", "start", "item", "offset").collect()
-    assert set(map(tuple, found)) == {pair for pair in distances if distances[pair] <= radius}
-    assert {radius, radius + 1} <= set(distances.values())
-
-
-@pytest.mark.parametrize("max_index_rows", [10**6, 15_000], ids=["one pass", "several passes"])
+    items = [words(size, size) for size in (9, 20, 30, 33, 35, 48, 54, 59, 100)]
+    items += [words(1, 25) + words(seed, 20) for seed in (2, 3)] + [words(4, 8) * 4]
+    copies = [edited(item, edits, random) for item in items for edits in (1, 2, 3) * 15]
+    copies += [item[:15] + item + item[15:] for item in items]
+    copies += [item[15:] + item[:15] for item in items]
+    docs = [words(5, n % 25) + copy + words(6, n % 7) for n, copy in enumerate(copies)]
+    expected = leaks_by_all_spans(docs, items)
+    docs, items = (list(map(" ".join, texts)) for texts in (docs, items))
+    found = leaks_of(frame, docs, items, max_index_rows=max_index_rows)
+    assert 100 < sum(map(bool, found)) == sum(map(bool, expected)) < len(docs) - 100
+    assert found == expected
+
+
+@pytest.mark.parametrize("max_index_rows", [10**6, 300], ids=["one pass", "several passes"])
 def test_a_copy_is_found_at_any_length_and_position(frame, max_index_rows):
     sizes = [6, 9, 12, 14, 15, 23, 24, 29, 30, 47, 48, 60, 96, 120, 300]
     items = [prose(size, size) for size in sizes]
@@ -81,9 +82,8 @@ def test_candidates_are_judged_by_their_weighted_shingles(frame):
 
 def test_the_window_loop_is_short_enough_to_be_compiled(frame, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    originals = [(size, words(size, 120), size) for size in simhash.STRIDES]
-    items = frame("item int, words array<string>, window_size int", originals)
-    windows = close_windows(frame("words array<string>", [(words(0, 200),)]), items, 7)
+    texts = frame("doc int, words array<string>", [(0, words(0, 200))])
+    windows = decontamination._look_up(texts, frame("key long", [(1,)]), LeakSearch())
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(windows, "codegen")))) < 7_000
 
 
