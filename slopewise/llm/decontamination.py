@@ -36,15 +36,16 @@ class LeakSearch:
         shingle_size: Words per shingle. Items with fewer words are too short to search for.
         min_similarity: The share of an item's shingle weight that a span must have. A shingle
             weighs one over the number of items that hold it, so a shared prompt counts for little.
-        min_line_words: A line of so many words that only one item has is also searched for by
-            itself, so that a question is found without its answer.
+        min_line_words: The lines that only one item has are also searched for by themselves, so
+            that a question is found without its answer. Those found in one text are a leak if
+            they have so many words together. Fewer words are often the same by chance.
         max_index_rows: The size of the index that is broadcast at once. A larger benchmark is
             split into parts of about this size, and the documents are read once for each.
     """
 
     shingle_size: int = 5
     min_similarity: float = 0.8
-    min_line_words: int = 14
+    min_line_words: int = 8
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -72,10 +73,15 @@ def flag_contaminated(
     """
     doc = identity(id_column, text_column)
     texts = docs.select(doc.alias("doc"), _words(text_column).alias("words"))
+    best = F.max(F.struct("similarity", "word_count", "first_word"))
+    positions = F.sequence("first_word", F.col("first_word") + F.col("word_count") - 1)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(positions))))
+    is_leak = F.bool_or("is_whole") | (covered >= search.min_line_words)
     by_doc = (
         _find_leaks(texts, _searchable_items(benchmark, search), search)
         .groupBy("doc", "item_id")
-        .agg(F.max(F.struct("similarity", "word_count", "first_word")).alias("best"))
+        .agg(best.alias("best"), is_leak.alias("is_leak"))
+        .where("is_leak")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("leaks"))
     )
@@ -86,19 +92,20 @@ def flag_contaminated(
 
 
 def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each `item` or long line, with its `shingles` and their `weights`, the lightest first."""
+    """Each `item` or own line, with its `shingles` and their `weights`, the lightest first."""
     item_id = F.min("item_id").alias("item_id")
     whole = benchmark.groupBy(_words("text").alias("words")).agg(item_id)
     lines = (
         benchmark.select("item_id", "text", F.xxhash64(_words("text")).alias("owner"))
-        .withColumn("line", F.explode(F.split("text", "\n")))
-        .groupBy(_words("line").alias("words"))
+        .withColumn("words", F.explode(_lines("text", search)))
+        .groupBy("words")
         .agg(item_id, (F.min("owner") == F.max("owner")).alias("has_one_owner"))
-        .where(F.col("has_one_owner") & (F.size("words") >= search.min_line_words))
+        .where("has_one_owner")
         .join(whole, "words", "left_anti")
     )
     items = staged(
-        whole.unionByName(lines.select(*whole.columns))
+        whole.withColumn("is_whole", F.lit(True))
+        .unionByName(lines.select(*whole.columns, F.lit(False).alias("is_whole")))
         .where(F.size("words") >= max(search.shingle_size, 6))
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-words",
@@ -106,9 +113,10 @@ def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     shingle = F.explode(_shingles("words", search)).alias("shingle")
     weights = whole.select(shingle).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = (
-        items.select("item", "item_id", F.size("words").alias("item_size"), shingle)
-        .join(weights, "shingle")
-        .groupBy("item", "item_id", "item_size")
+        items.select("item", "item_id", "is_whole", F.size("words").alias("item_size"), shingle)
+        .join(weights, "shingle", "left")
+        .fillna({"weight": 1.0})
+        .groupBy("item", "item_id", "is_whole", "item_size")
         .agg(F.sort_array(F.collect_list(F.struct("weight", "shingle"))).alias("ranked"))
         .withColumns({"shingles": F.col("ranked.shingle"), "weights": F.col("ranked.weight")})
     )
@@ -127,7 +135,7 @@ def _find_leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
         .groupBy("doc", "text_size", "item")
         .agg(F.sort_array(F.collect_set(F.struct("at", "rank"))).alias("hits"))
         .join(items.drop("shingles"), "item")
-        .select("doc", "item_id", F.inline(F.array(_best_span(search))))
+        .select("doc", "item_id", "is_whole", F.inline(F.array(_best_span(search))))
         .where(F.col("similarity") >= least)
     )
 
@@ -190,8 +198,25 @@ def _key(at: Column, search: LeakSearch) -> Column:
     return F.xxhash64(*(F.get("words", at + n) for n in range(search.shingle_size))).alias("key")
 
 
+def _lines(text_column: str, search: LeakSearch) -> Column:
+    """The words of each line, and those of the first and last together if both are short.
+
+    Removing repeated lines leaves just these two of a copy that begins and ends within a line.
+    """
+    lines = F.transform(F.split(text_of(text_column), "\n"), _words_in)
+    lines = F.filter(lines, lambda line: F.size(line) > 0)
+    first, last = F.get(lines, 0), F.get(lines, F.size(lines) - 1)
+    ends, enough = F.concat(first, last), search.min_line_words
+    needs_both = (F.greatest(F.size(first), F.size(last)) < enough) & (F.size(ends) >= enough)
+    return F.when((F.size(lines) > 2) & needs_both, F.array_append(lines, ends)).otherwise(lines)
+
+
 def _words(text_column: str) -> Column:
-    return F.regexp_extract_all(F.lower(text_of(text_column)), F.lit(WORD), 0)
+    return _words_in(text_of(text_column))
+
+
+def _words_in(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def _shingles(words: str, search: LeakSearch) -> Column:

@@ -80,6 +80,13 @@ def test_candidates_are_judged_by_their_weighted_shingles(frame):
     assert leaks_of(frame, [*docs, question], items) == expected
 
 
+def test_the_short_lines_of_one_item_add_up(frame):
+    first, last, other = prose(0, 7), prose(1, 6), prose(2, 7)
+    items = [f"{first}\n{prose(3, 30)}\n{last}", f"{other}\n{prose(4, 30)}"]
+    docs = [f"{first} {prose(5, 50)} {line}" for line in (last, other, first)]
+    assert leaks_of(frame, docs, items) == [[(0, 1.0, 7, 0)], [], []]
+
+
 def test_the_window_loop_is_short_enough_to_be_compiled(frame, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     texts = frame("doc int, words array<string>", [(0, words(0, 200))])

@@ -37,6 +37,22 @@ def test_each_stage_takes_effect(spark, sample_dir, write_tables):
     assert all(row.decodes_exactly for row in encoded)
 
 
+def test_a_leak_is_dropped_after_its_inner_line_was_removed_as_repeated(spark, write_tables):
+    # The benchmark items are made up for this test.
+    ends = [(13, 6), (11, 11), (9, 2), (6, 5), (4, 4)]
+    items = [
+        f"{prose(10 + n, first)}\n{prose(20 + n, 30)}\n{prose(30 + n, last)}"
+        for n, (first, last) in enumerate(ends)
+    ]
+    planted = enumerate([*items, *items, "clean"])
+    texts = {n: f"{prose(100 + n, 40)} {item} {prose(200 + n, 40)}" for n, item in planted}
+    data_dir = write_tables(
+        documents=[{"doc_id": n, "text": text, "lang": "en"} for n, text in texts.items()],
+        benchmark=[{"item_id": n, "text": item} for n, item in enumerate(items)],
+    )
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()) == [10]
+
+
 @pytest.mark.parametrize(
     ("name", "kept_ids"),
     [
