@@ -237,8 +237,12 @@ def _with_shared_weight(members: DataFrame, texts: DataFrame, search: NearCopySe
     crowded = sizes.where(F.col("strays") > FEW_STRAY_BLOCKS)
     if crowded.isEmpty():
         return members.withColumn("shared", F.lit(1.0))
-    nodes = members.join(crowded, "pivot", "left_semi").select("node", "root", "load").distinct()
-    weighed = members.join(_own_weights(nodes, texts, search), "node", "left")
+    in_crowds = members.join(crowded, "pivot", "left_semi")
+    nodes = in_crowds.select("node", "root", "load").distinct()
+    # What is a node's own among the crowds may still be shared with a member of its other cells.
+    weighed = in_crowds.join(_own_weights(nodes, texts, search), "node", "left").unionByName(
+        members.join(crowded, "pivot", "left_anti"), allowMissingColumns=True
+    )
     return weighed.withColumn("shared", 1 - F.coalesce("own", F.lit(0.0)))
 
 

@@ -154,6 +154,20 @@ def test_a_single_pair_joins_two_large_classes_of_a_cell(frame):
     assert {node: node for node in texts} | dict(roots.collect()) == expected
 
 
+def test_a_member_of_a_crowd_meets_its_near_copy_in_another_cell(frame):
+    texts = {node: prose(node, 100) for node in [*range(12), *range(100, 112)]}
+    texts |= {200 + node: f"{texts[node]} again" for node in range(12)}
+    cells = [(0, node, 1_000, 1) for node in range(12)]
+    cells += [(100 + n, first + n, 1_000, 1) for n in range(12) for first in (0, 100, 200)]
+
+    roots = near_copies._connect(
+        frame("pivot long, node long, load int, bands long", cells),
+        frame("node long, text string", texts.items()),
+        NearCopySearch(tile_chars=1_000),
+    )
+    assert dict(roots.collect()) == {200 + node: node for node in range(12)}
+
+
 def test_components_equal_those_of_a_search(frame):
     random = Random(0)
     path = random.sample(range(100), 40)
