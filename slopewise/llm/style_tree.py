@@ -35,6 +35,7 @@ ATTENUATION = 0.9
 
 # A text on this many pages is as widely spread as one on all of them. Otherwise an advert that
 # rotates among some dozens of texts would pass for content on all but the largest sites.
+# An article's own texts count as on one page, however often it was crawled.
 WIDESPREAD_PAGES = 10
 
 
@@ -68,9 +69,10 @@ def extract_main_text(
 
     boxes_of = per_row(spark, lambda html: _boxes(html, trust_markup), BOXES)
     outlines = pages.select(site, F.xxhash64(html).alias("page"), boxes_of(html).alias("read"))
-    outlines = outlines.dropDuplicates(["site", "page"]).select("site", "read.*")
+    outlines = outlines.dropDuplicates(["site", "page"]).select("site", "page", "read.*")
     outlines = staged(outlines, "page-outlines")
-    tree = staged(site_style_tree(outlines.select("site", F.inline("boxes")), min_pages), "tree")
+    boxes = _with_main_text(outlines, min_pages)
+    tree = staged(site_style_tree(boxes, min_pages, by_article=True), "tree")
 
     kept = F.filter("read.blocks", lambda block: ~F.get("is_noise", block.box))
     extracted = (
@@ -82,26 +84,35 @@ def extract_main_text(
     return restore(extracted, pages, "text", n_chars=F.length("text").cast("long"))
 
 
-def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
+def site_style_tree(boxes: DataFrame, min_pages: int, *, by_article: bool = False) -> DataFrame:
     """One row per `site` and `node`: its number of `styles`, `presentation` and `content`.
 
     The text of furniture does not count, and a node without any other text has no content.
     `mean_chars` is how much text the node holds on an average page.
+
+    `by_article` needs the `main` box of each page. A text that is always in that box, or always
+    beside the same main text, then counts once. Any other is held against `WIDESPREAD_PAGES`.
     """
-    pages, is_style, widespread = F.col("count"), F.col("is_style"), F.lit(WIDESPREAD_PAGES)
+    pages, is_style = F.col("count"), F.col("is_style")
+    spread, content_base = F.count("*"), F.col("pages")
+    if by_article:
+        in_main = F.bool_and(F.col("node") == F.col("main.node"))
+        is_own = in_main | (F.min("main.text") == F.max("main.text"))
+        spread = F.least(spread, F.when(is_own, 1).otherwise(WIDESPREAD_PAGES))
+        content_base = F.least(content_base, F.lit(WIDESPREAD_PAGES))
     texts = F.when(F.col("furniture"), F.array()).otherwise(F.col("texts"))
     features = F.posexplode(F.concat(F.array("style"), texts)).alias("position", "feature")
     nodes = (
-        boxes.select("site", "node", "chars", features)
+        boxes.select("*", features)
         .groupBy("site", "node", (F.col("position") == 0).alias("is_style"), "feature")
-        .agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
+        .agg(F.count("*").alias("count"), F.sum("chars").alias("chars"), spread.alias("spread"))
         .groupBy("site", "node")
         .agg(
             F.sum(F.when(is_style, pages)).alias("pages"),
             F.sum(F.when(is_style, F.col("chars"))).alias("chars"),
             F.count_if(is_style).alias("styles"),
             F.sum(F.when(is_style, pages * F.log(pages))).alias("style_mass"),
-            F.avg(F.when(~is_style, F.log(F.least(pages, widespread)))).alias("text_spread"),
+            F.avg(F.when(~is_style, F.log("spread"))).alias("text_spread"),
         )
     )
 
@@ -109,7 +120,7 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
         evidence = F.when(F.col("pages") >= max(min_pages, 2), 1 / F.log(base)).otherwise(0.0)
         return F.round(1 - sameness * evidence, 9)
 
-    content = importance(F.col("text_spread"), F.least("pages", widespread))
+    content = importance(F.col("text_spread"), content_base)
     return nodes.select(
         "site",
         "node",
@@ -120,6 +131,25 @@ def site_style_tree(boxes: DataFrame, min_pages: int) -> DataFrame:
     )
 
 
+def _with_main_text(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """All boxes, with the `node` and a hash of the `text` of their page's `main` box.
+
+    That is the most informative one, by entropies to the base of each node's real page count.
+    """
+    boxes = outlines.select("site", "page", F.inline("boxes")).where(~F.col("furniture"))
+    contents = site_style_tree(boxes, min_pages).select("site", "node", "content")
+    information = F.when(F.col("article"), 1.0).otherwise(F.col("content")) * F.col("chars")
+    main = F.struct(information, "node", F.xxhash64(F.sort_array("texts")).alias("text"))
+    mains = (
+        boxes.where(F.col("chars") > 0)
+        .join(staged(contents, "node-contents"), ["site", "node"])
+        .groupBy("site", "page")
+        .agg(F.max(main).alias("main"))
+    )
+    marked = outlines.join(staged(mains, "main-boxes"), ["site", "page"], "left")
+    return marked.select("site", "main", F.inline("boxes"))
+
+
 def _noise_by_layout(outlines: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """For each `site` and `layout`, whether the text of each of its boxes `is_noise`."""
     cuts = staged(tree.groupBy("site").agg((F.max("content") * threshold).alias("cut")), "cuts")

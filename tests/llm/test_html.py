@@ -47,6 +47,19 @@ def test_the_tree_alone_finds_an_advert_that_rotates_among_many_texts(frame):
     assert set(texts_of(frame, pages).values()) == {prose(n, 9) for n in range(200)}
 
 
+@pytest.mark.parametrize("crawls", [4, 12])
+def test_an_article_that_was_crawled_several_times_stays(frame, crawls):
+    articles = {n: [f"Title {n // crawls}", *article(n // crawls)] for n in range(50 * crawls)}
+    pages = {
+        f"http://a.test/{n}": f"""<div class="t1">{title}</div><div class="c7"><p>{"<p>".join(body)}
+            </div><div class="k2"><div>{prose(1, 60)}</div><div>Visitor {n}</div></div>
+            <div>Offer {n % 40}</div>"""
+        for n, (title, *body) in articles.items()
+    }
+    expected = {f"http://a.test/{n}": "\n".join(blocks) for n, blocks in articles.items()}
+    assert texts_of(frame, pages) == expected
+
+
 def test_a_line_that_many_articles_share_stays_in_them(frame):
     articles = {f"http://a.test/{n}": [*article(n), "Thanks for reading."] for n in range(8)}
     articles |= {f"http://mirror.test/{n}": article(1) for n in range(4)}
