@@ -67,9 +67,9 @@ def flag_contaminated(
     and digits of the whole text, counted from 0.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Items with the same
-    words count once, under their smallest id. Items with less than one shingle or six words are
-    ignored. Every row stays, also with a null or repeated id, and is judged by its own text. Input
-    columns named like the results are replaced.
+    words count once, under their smallest id. Items with less than one shingle are ignored. Every
+    row stays, also with a null or repeated id, and is judged by its own text. Input columns named
+    like the results are replaced.
     """
     doc = identity(id_column, text_column)
     texts = docs.select(doc.alias("doc"), _words(text_column).alias("words"))
@@ -106,7 +106,7 @@ def _searchable_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = staged(
         whole.withColumn("is_whole", F.lit(True))
         .unionByName(lines.select(*whole.columns, F.lit(False).alias("is_whole")))
-        .where(F.size("words") >= max(search.shingle_size, 6))
+        .where(F.size("words") >= search.shingle_size)
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-words",
     )

@@ -61,7 +61,7 @@ def test_edited_leaks_equal_those_of_all_spans(frame, max_index_rows):
 
 @pytest.mark.parametrize("max_index_rows", [10**6, 300], ids=["one pass", "several passes"])
 def test_a_copy_is_found_at_any_length_and_position(frame, max_index_rows):
-    sizes = [6, 9, 12, 14, 15, 23, 24, 29, 30, 47, 48, 60, 96, 120, 300]
+    sizes = [5, 6, 9, 12, 14, 15, 23, 24, 29, 30, 47, 48, 60, 96, 120, 300]
     items = [prose(size, size) for size in sizes]
     cases = [(item, start) for item in range(len(items)) for start in range(25)]
     docs = [f"{prose(1, start)} {items[item].upper().replace(' ', ',\n')}" for item, start in cases]
