@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from math import log
 
-from pyspark.ml.feature import VarianceThresholdSelector
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.functions import dates
 from slopewise.functions.columns import dot
-from slopewise.models.labels import CHURNED, STAYED, for_label_months, with_labels
+from slopewise.models.inputs import INPUTS, input_moments
+from slopewise.models.labels import CHURNED, ENTITY, STAYED, for_label_months, with_labels
 from slopewise.operators.resolve import resolve, with_measures
 from slopewise.operators.series import at_month_start
 from slopewise.operators.trend import trend_features
@@ -23,12 +22,13 @@ from slopewise.plans.calendar import MONTHLY, first_day
 from slopewise.plans.names import SCORING_DATE
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.files import Versions
-from slopewise.sources.workspace import cached, materialize
-
-INPUTS = "_inputs"
+from slopewise.sources.workspace import staged
 
 # The penalty on squared weights, relative to the summed variance of the labels.
 RIDGE = 0.1
+# A fit ends once a step moves neither a weight nor the intercept this far.
+TOLERANCE = 1e-3
+MAX_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -64,39 +64,38 @@ def model_inputs(features: Column | str) -> Column:
 
 
 def labelled_examples(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> DataFrame:
-    """The `INPUTS` and label counts of each entity and month that has both, checkpointed."""
+    """The `INPUTS` and label counts of each entity and month that has both, staged."""
     spec, months = for_label_months(with_measures(records, spec), label_counts)
-    features = trend_features(records, spec, scoring_dates=months)
-    in_arrays = features.select(*spec.labels, F.array(*spec.defined_features).alias(INPUTS))
-    labelled = with_labels(in_arrays, spec, label_counts)
-    return materialize(labelled.withColumn(INPUTS, model_inputs(INPUTS)))
+    by_entity = records.withColumn(ENTITY, F.struct(*spec.keys))
+    features = trend_features(by_entity, spec.but(keys=[ENTITY]), scoring_dates=months)
+    in_arrays = features.select(ENTITY, SCORING_DATE, F.array(*spec.defined_features).alias(INPUTS))
+    examples = with_labels(in_arrays, spec, label_counts).select(
+        f"{ENTITY}.*", SCORING_DATE, model_inputs(INPUTS).alias(INPUTS), CHURNED, STAYED
+    )
+    return staged(examples, "examples", compression="zstd")
 
 
 def fit_model(examples: DataFrame, features: Sequence[str]) -> ChurnModel:
-    """Fit rows that have `INPUTS` and label counts. With a class missing, the model is constant."""
+    """Fit rows that have `INPUTS` and label counts. With a class missing, the model is constant.
+
+    Every step reads the examples again, so no second copy of them has to be kept.
+    """
     churned, stayed = (n or 0 for n in examples.select(F.sum(CHURNED), F.sum(STAYED)).first())
     constant = ChurnModel(log((churned + 0.5) / (stayed + 0.5)), dict.fromkeys(features, 0.0))
     if not (churned and stayed):
         return constant
 
-    labels = F.col(CHURNED) + F.col(STAYED)
-    shares = examples.where(labels > 0).select(
-        array_to_vector(INPUTS).alias(INPUTS),
-        (F.col(CHURNED) / labels).alias("label"),
-        labels.alias("weight"),
-    )
-    varying = VarianceThresholdSelector(featuresCol=INPUTS, outputCol="features").fit(shares)
-    names = [features[position] for position in varying.selectedFeatures]
-    if not names:
+    labelled = examples.where(F.col(CHURNED) + F.col(STAYED) > 0)
+    coefficients = _first_guess(labelled, len(features))
+    if coefficients is None:
         return constant
     # Newton steps need about ten passes over these correlated inputs; L-BFGS needs a hundred.
-    trainer = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=RIDGE, tol=1e-3
-    )
-    with cached(varying.transform(shares).drop(INPUTS)) as training:
-        fitted = trainer.fit(training)
-    weights = dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True))
-    return ChurnModel(fitted.intercept, constant.weights | weights)
+    for _ in range(MAX_STEPS):
+        before, coefficients = coefficients, _newton_step(labelled, coefficients)
+        if np.abs(coefficients - before).max() < TOLERANCE:
+            break
+    intercept, *weights = coefficients.tolist()
+    return ChurnModel(intercept, dict(zip(features, weights, strict=True)))
 
 
 def train_churn_model(records: DataFrame, spec: TrendSpec, label_counts: DataFrame) -> ChurnModel:
@@ -111,3 +110,37 @@ def score_churn(records: DataFrame, spec: TrendSpec, model: ChurnModel) -> DataF
     """Each entity's chance of leaving, at each of the spec's scoring months."""
     features = at_month_start(trend_features(records, spec))
     return features.select(*spec.labels, model.probability().alias("churn_score"))
+
+
+def _first_guess(examples: DataFrame, count: int) -> np.ndarray | None:
+    """An intercept and `count` weights that a fit can start from; None if no input varies.
+
+    They come from a ridge regression of the labels' smoothed log-odds, with all standardized.
+    """
+
+    def weighting(_, churned: np.ndarray, stayed: np.ndarray):
+        return churned + stayed, np.log((churned + 0.5) / (stayed + 0.5))
+
+    moments = input_moments(examples, count, weighting)
+    variances, deviation = np.diag(moments.covariances), np.sqrt(moments.target_variance)
+    if not variances.any():
+        return None
+    penalties = RIDGE * np.where(variances > 0, variances, 1)
+    penalized = deviation * moments.covariances + np.diag(penalties)
+    weights = np.linalg.solve(penalized, deviation * moments.with_target)
+    return np.append(moments.target_mean - weights @ moments.means, weights)
+
+
+def _newton_step(examples: DataFrame, start: np.ndarray) -> np.ndarray:
+    """Improve an intercept and the weights that follow it, by reweighted least squares."""
+
+    def weighting(inputs: np.ndarray, churned: np.ndarray, stayed: np.ndarray):
+        log_odds, labels = start[0] + inputs @ start[1:], churned + stayed
+        chance = np.exp(-np.logaddexp(0, -log_odds)).clip(1e-16, 1 - 1e-16)
+        variance = labels * chance * (1 - chance)
+        return variance, log_odds + (churned - labels * chance) / variance
+
+    moments = input_moments(examples, len(start) - 1, weighting)
+    penalized = moments.covariances + RIDGE * np.eye(len(start) - 1)
+    weights = np.linalg.solve(penalized, moments.with_target)
+    return np.append(moments.target_mean - weights @ moments.means, weights)

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.operators.joins import join_on
 from slopewise.operators.ranges import recorded_months
 from slopewise.operators.resolve import NO_RECORDS_DAY
 from slopewise.plans.calendar import month_end
@@ -16,6 +15,8 @@ from slopewise.plans.spec import PanelSpec
 
 CHURNED = "churned_count"
 STAYED = "stayed_count"
+# All keys in one struct. Structs are equal also where both have a null field.
+ENTITY = "_entity"
 
 
 def count_labels(labels: DataFrame, spec: PanelSpec, date_column: str, outcome: str) -> DataFrame:
@@ -37,5 +38,17 @@ def for_label_months[Spec: PanelSpec](
 
 
 def with_labels(rows: DataFrame, spec: PanelSpec, label_counts: DataFrame) -> DataFrame:
-    """Add the label counts to rows per entity and scoring month; drop those without a label."""
-    return join_on(rows, label_counts, spec.labels)
+    """Add the label counts to rows per entity and scoring month; drop those without a label.
+
+    Spark guesses the size of `rows` from their compressed source, hundreds of times too low, and
+    without the hint would collect them for a broadcast. Rows that were grouped by `ENTITY`, in
+    place of the keys, are not even shuffled: their labels come to them.
+    """
+    keys = F.struct(*spec.keys)
+    labels = label_counts.select(
+        keys.alias("_labelled"), F.col(SCORING_DATE).alias("_month"), CHURNED, STAYED
+    )
+    entity = F.col(ENTITY) if ENTITY in rows.columns else keys
+    # As an equality, the month would become a join key that the rows are not partitioned by.
+    matches = (entity == F.col("_labelled")) & (F.datediff(SCORING_DATE, "_month") == 0)
+    return rows.join(labels.hint("shuffle_hash"), matches).drop("_labelled", "_month")

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from slopewise.analytics.correlation import joint_spread
 from slopewise.functions.columns import dot
-from slopewise.models.churn import INPUTS, fit_model, labelled_examples
+from slopewise.models.churn import fit_model, labelled_examples
 from slopewise.models.evaluation import SCORE_NO, area_under_curves
+from slopewise.models.inputs import INPUTS
 from slopewise.models.labels import CHURNED, STAYED
 from slopewise.operators.resolve import with_measures
 from slopewise.plans.spec import TrendSpec
 from slopewise.sources.tables import small_table
+from slopewise.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +74,8 @@ def select_features(
     chosen = F.array(*(F.col(INPUTS)[choice.position] for choice in choices))
     aucs = _holdout_aucs(held_out.withColumn("_chosen", chosen), target, choices)
     names = [features[choice.position] for choice in choices]
-    weights = fit_model(examples.withColumn(INPUTS, chosen), names).weights
+    narrow = examples.select(chosen.alias(INPUTS), CHURNED, STAYED)
+    weights = fit_model(staged(narrow, "chosen", compression="zstd"), names).weights
     explained = np.cumsum([choice.gain for choice in choices])
     report = [
         (i + 1, name, choices[i].gain, explained[i], weights[name], aucs.get(i + 1), aucs.get(0))

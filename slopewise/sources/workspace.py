@@ -36,15 +36,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to a new workspace and read it back.
+def staged(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write a frame to a new workspace, with any `options` of the writer, and read it back.
 
     Like a checkpoint, this survives the loss of any executor. Parquet is also several times
     smaller, lets later steps read single columns, and tells the optimizer the frame's size.
     """
     spark = frame.sparkSession
     path = new_workspace(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -7,19 +7,23 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from slopewise import TrendSpec
 from slopewise.jobs import models, models_sql, quality_sql
 from slopewise.jobs.catalog import DATA_REVENUE, FOUR_MONTHS, SUBSCRIBER
+from slopewise.models import churn
 from slopewise.models.churn import ChurnModel, score_churn, train_churn_model
 from slopewise.models.clusters import cluster_shapes
 from slopewise.models.forecaster import learn_forecast
-from slopewise.models.labels import count_labels
+from slopewise.models.labels import CHURNED, STAYED, count_labels, with_labels
 from slopewise.models.selection import select_features
 from slopewise.sources.stored import StoredTable
 from slopewise.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.explain import operators, plan
 
 SMALL_TABLES = ["sample_dir", "awkward_dir", "empty_dir"]
 
@@ -145,6 +149,53 @@ def test_with_one_class_the_churn_score_is_constant(spark, awkward_dir):
     assert 0 < score < 0.05
 
 
+def test_features_meet_their_labels_without_a_broadcast_or_shuffle(frame, monkeypatch):
+    months = [date(2019, month, 1) for month in range(1, 4)]
+    entities = [(0, 0), (0, None), (None, 0), (None, None)]
+    measures = ", ".join(f"y{i} double" for i in range(10))
+    rows = [(*entity, month, *[1.0] * 10) for entity in [*entities, (1, 1)] for month in months]
+    labels = [(*entity, m, i, m.month) for i, entity in enumerate(entities) for m in months[1:]]
+    unmatched = [(0, 0, None, 1, 1), *((key, key, months[1], 1, 1) for key in range(2, 200))]
+    spec = TrendSpec(keys=["a", "b"], date_column="day")
+    schema = f"a int, b int, {spec.labels[-1]} date, {CHURNED} long, {STAYED} long"
+    joins = []
+
+    def watched(*arguments):
+        joins.append(with_labels(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(churn, "with_labels", watched)
+    records = frame(f"a int, b int, day date, {measures}", rows)
+    examples = churn.labelled_examples(records, spec, frame(schema, labels + unmatched))
+
+    assert_same_rows(examples.drop(churn.INPUTS), frame(schema, labels))
+    assert "BroadcastExchange" not in operators(joins[0])
+    shuffles = [step for step in plan(joins[0]).split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any(churn.INPUTS in step for step in shuffles)
+
+
+def test_the_churn_fit_is_the_penalized_logistic_regression(frame):
+    random, rows = Random(0), []
+    for _ in range(300):
+        x, noise = random.gauss(3, 2), random.gauss(0, 1)
+        rows.append(([x, 2 * x, noise, 0.7], int(x + random.gauss(0, 2) > 5), random.randrange(3)))
+    examples = frame(f"{churn.INPUTS} array<double>, {CHURNED} long, {STAYED} long", rows)
+    model = churn.fit_model(examples, ["signal", "signal_twice", "noise", "flat"])
+
+    labels = F.col(CHURNED) + F.col(STAYED)
+    shares = examples.where(labels > 0).select(
+        array_to_vector(F.slice(churn.INPUTS, 1, 3)).alias("features"),
+        (F.col(CHURNED) / labels).alias("label"),
+        labels.alias("weight"),
+    )
+    expected = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=churn.RIDGE, tol=1e-3
+    ).fit(shares)
+    assert list(model.weights.values()) == pytest.approx([*expected.coefficients, 0], abs=1e-9)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-9)
+    assert model.weights["flat"] == 0
+
+
 def test_selection_finds_the_one_measure_that_matters_and_skips_its_copy(frame):
     random, months = Random(0), [date(2019, month, 1) for month in range(1, 9)]
     records, labels = [], []
